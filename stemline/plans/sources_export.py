@@ -1,0 +1,41 @@
+"""Jobs that publish file contents: a store of distinct blobs, and importable history streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stemline.archives.unpack import Unpacked, unpack
+from stemline.history.snapshots import file_changes
+from stemline.runtime.scratch import materialize
+from stemline.sinks import fast_import
+from stemline.sinks.store import Store
+
+
+def store_blobs(files: DataFrame, store: Store) -> None:
+    """Publish each distinct source file once in ``blobs``, and where it occurs in ``blob_paths``."""
+    unpacked = unpack(files, git_ids=True, contents_of="").stored()
+    with store.release() as release:
+        release.replace("blobs", unpacked.contents.select("blob_id", "content"))
+        release.replace("blob_paths", unpacked.tree_files.drop("sha256"))
+
+
+def blob_usage(store: Store) -> DataFrame:
+    """For each stored blob, how many files and archives have it."""
+    return (
+        store.read("blob_paths")
+        .groupBy("blob_id", "size_bytes")
+        .agg(F.expr("count(*) AS n_files"), F.expr("count(DISTINCT archive) AS n_archives"))
+    )
+
+
+def store_import_streams(commits: DataFrame, unpacked: Unpacked, store: Store) -> None:
+    """Publish a ``git fast-import`` stream per run under ``streams``, listed in ``stream_index``.
+
+    ``commits`` have their texts and archives, and ``unpacked`` holds all file contents.
+    """
+    changes = materialize(file_changes(commits, unpacked.trees))
+    commands = fast_import.import_commands(commits, changes, unpacked.contents)
+    with store.release() as release:
+        release.replace_files("streams", lambda path: fast_import.write_streams(commands, path))
+        release.replace("stream_index", fast_import.summarize_streams(commands))
