@@ -32,6 +32,31 @@ def match_archives(versions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def suspect_matches(versions: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The references of ``versions`` whose archive seems to belong to another version.
+
+    'X-1' is found in 'X-12.zip'. A match is suspect if the longest reference of ``lines`` in the
+    path, its ``likely_owner``, extends the one that was looked for. ``better_archive`` is the
+    smallest candidate that is not suspect, if there is one.
+    """
+    candidates = materialize(candidate_paths(distinct_references(lines), files))
+    owners = candidates.groupBy("path").agg(
+        F.expr("max_by(reference, struct(length(reference), reference)) AS likely_owner")
+    )
+    suspect = "likely_owner != reference AND contains(likely_owner, reference)"
+    return (
+        lookup(candidates, owners, ["path"])
+        .groupBy("reference")
+        .agg(
+            F.expr("min(path) AS archive"),
+            F.expr("min_by(likely_owner, path) AS likely_owner"),
+            F.expr(f"min(if({suspect}, NULL, path)) AS better_archive"),
+        )
+        .where(suspect)
+        .join(distinct_references(versions), "reference", "left_semi")
+    )
+
+
 def unused_archives(files: DataFrame, references: DataFrame) -> DataFrame:
     """The archives that no commit uses, each with the ``reason`` that comes closest to being used.
 

@@ -53,10 +53,23 @@ def nearest_archived_ancestors(commits: DataFrame) -> DataFrame:
     )
 
 
+def _sources(commits: DataFrame, *columns: str) -> DataFrame:
+    """What decides the files of a commit: its archive, less the paths that staging ``left_out``."""
+    return commits.select(*columns, "archive", *{"left_out"}.intersection(commits.columns))
+
+
+def _with_files(sources: DataFrame, trees: DataFrame) -> DataFrame:
+    found = lookup(sources, trees, ["archive"])
+    if "left_out" in found.columns:
+        staged = "filter(files, f -> array_contains(left_out, f.rel_path) IS NOT TRUE)"
+        found = found.withColumn("files", F.expr(staged))
+    return found.drop("archive", "left_out")
+
+
 def snapshots(commits: DataFrame, trees: DataFrame) -> DataFrame:
     """Every file of every commit. Trees stay packed in one row until after the join."""
-    with_sources = commits.select(*COMMIT_KEY, "archive").where("archive IS NOT NULL")
-    return lookup(with_sources, trees, ["archive"], "inner").selectExpr(*COMMIT_KEY, "inline(files)")
+    sources = _sources(commits, *COMMIT_KEY).where("archive IS NOT NULL")
+    return _with_files(sources, trees).selectExpr(*COMMIT_KEY, "inline(files)")
 
 
 def file_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
@@ -65,13 +78,12 @@ def file_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
     Most commits keep their parent's archive and drop out before any file is looked at. For the
     others the two trees meet in one row, so single files are never shuffled.
     """
-    parents = commits.selectExpr("node AS parent", "archive AS old_archive")
-    children = commits.where("commit_seq > 0").select(*COMMIT_KEY, "node", "parent", "archive")
-    switches = lookup(children, parents, ["parent"]).where("archive IS DISTINCT FROM old_archive")
-    hashes = trees.selectExpr("archive", "map_from_arrays(files.rel_path, files.sha256) AS new")
-    both = lookup(
-        lookup(switches, hashes, ["archive"]), hashes.toDF("old_archive", "old"), ["old_archive"]
-    )
+    parents = _sources(commits, "node").selectExpr("node AS parent", "struct(* EXCEPT (node)) AS was")
+    children = _sources(commits.where("commit_seq > 0"), *COMMIT_KEY, "node", "parent")
+    switches = lookup(children, parents, ["parent"]).where("archive IS DISTINCT FROM was.archive")
+    hashes = "map_from_arrays(files.rel_path, files.sha256)"
+    new = _with_files(switches, trees).selectExpr(*COMMIT_KEY, "node", f"{hashes} AS new", "was.*")
+    both = _with_files(new, trees).withColumn("old", F.expr(hashes))
     compared = """map_zip_with(
         coalesce(old, map()), coalesce(new, map()), (path, old, new) -> struct(old, new)
     )"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemline.functions import commit_text
@@ -22,28 +22,27 @@ from stemline.sources.exports import Exports
 def column_profile(exports: Exports) -> DataFrame:
     """Missing, distinct, padded and multi-line values and the greatest length of each column."""
 
-    def cells(source: str, export: DataFrame) -> DataFrame:
+    def value_counts(source: str, export: DataFrame) -> DataFrame:
         texts = [name for name in export.columns if name != "row_no"]
-        unpivoted = spread(export).unpivot([], texts, "column_name", "value")
-        return unpivoted.selectExpr(f"'{source}' AS source", "column_name", "nullif(value, '') AS value")
-
-    values = reduce(DataFrame.unionByName, [cells(*item) for item in exports.items()])
-
-    def rows_where(condition: str, name: str):
-        return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
-
-    return (
-        values.groupBy("source", "column_name", "value")
-        .count()
-        .groupBy("source", "column_name")
-        .agg(
-            rows_where("true", "n_rows"),
-            rows_where("value IS NULL", "n_missing"),
-            F.expr("count(value) AS n_distinct"),
-            rows_where("startswith(value, ' ') OR endswith(value, ' ')", "n_padded"),
-            rows_where(r"contains(value, '\n') OR contains(value, '\r')", "n_multiline"),
-            F.expr("max(length(value)) AS max_length"),
-        )
+        # A blank line that counts for nothing keeps the columns of an empty export in the report.
+        blank = export.sparkSession.sql("SELECT 0 AS weight")
+        weighted = spread(export).selectExpr("*", "1 AS weight").unionByName(blank, True)
+        cells = weighted.unpivot(["weight"], texts, "column_name", "value")
+        return cells.groupBy(
+            F.lit(source).alias("source"), "column_name", F.expr("nullif(value, '') AS value")
+        ).agg(F.expr("sum(weight) AS n"))
+
+    def rows_where(condition: str, name: str) -> Column:
+        return F.expr(f"sum(if({condition}, n, 0)) AS {name}")
+
+    values = reduce(DataFrame.unionByName, [value_counts(*item) for item in exports.items()])
+    return values.groupBy("source", "column_name").agg(
+        rows_where("true", "n_rows"),
+        rows_where("value IS NULL", "n_missing"),
+        F.expr("count(value) AS n_distinct"),
+        rows_where("startswith(value, ' ') OR endswith(value, ' ')", "n_padded"),
+        rows_where(r"contains(value, '\n') OR contains(value, '\r')", "n_multiline"),
+        F.expr("max(length(value)) AS max_length"),
     )
 
 

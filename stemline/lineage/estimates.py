@@ -23,16 +23,24 @@ def distinct_sketch(column: str) -> Column:
 
 def target_cardinality(lines: DataFrame) -> DataFrame:
     """Rows and estimated distinct references, predecessors and authors, per target and in total."""
-    estimates = {"reference": "n_references", "based_on": "n_predecessors", "author": "n_authors"}
-    per_target = lines.groupBy("target").agg(
-        F.expr("count(*) AS n_rows"), *[distinct_sketch(name).alias(name) for name in estimates]
+    counted = {"n_references": "reference", "n_predecessors": "based_on", "n_authors": "author"}
+    per_target = materialize(
+        lines.groupBy("target").agg(
+            F.expr("count(*) AS n_rows"),
+            *[distinct_sketch(column).alias(name) for name, column in counted.items()],
+        )
+    )
+    total = per_target.agg(
+        F.expr("true AS is_total"),
+        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+        *[F.hll_union_agg(name).alias(name) for name in counted],
     )
-    rolled_up = per_target.rollup("target").agg(
-        F.expr("grouping(target) = 1 AS is_total"),
-        F.expr("sum(n_rows) AS n_rows"),
-        *[F.expr(f"hll_sketch_estimate(hll_union_agg({c})) AS {n}") for c, n in estimates.items()],
+    return per_target.unionByName(total, allowMissingColumns=True).selectExpr(
+        "is_total IS NOT NULL AS is_total",
+        "target",
+        "n_rows",
+        *[f"hll_sketch_estimate({name}) AS {name}" for name in counted],
     )
-    return rolled_up.select("is_total", "target", "n_rows", *estimates.values())
 
 
 def release_gaps(registry: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemline.lineage.links import link_versions
@@ -121,6 +121,11 @@ def list_families(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def chain_label() -> Column:
+    """A name for a chain: ``<base reference>_<chain id>``."""
+    return F.expr("concat(coalesce(base_reference, ''), '_', chain_id) AS label")
+
+
 def select_families(chains: DataFrame, selector: str) -> DataFrame:
     """The rows whose base reference contains ``selector`` literally."""
     return chains.where(F.col("base_reference").contains(selector))

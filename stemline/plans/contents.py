@@ -9,7 +9,7 @@ from stemline.archives.unpack import Unpacked, unpack
 from stemline.history.snapshots import file_changes
 from stemline.runtime.scratch import materialize
 from stemline.sinks import fast_import
-from stemline.sinks.store import Store
+from stemline.sinks.store import Release, Store
 
 
 def store_blobs(files: DataFrame, store: Store) -> None:
@@ -29,13 +29,12 @@ def blob_usage(store: Store) -> DataFrame:
     )
 
 
-def store_import_streams(commits: DataFrame, unpacked: Unpacked, store: Store) -> None:
+def replace_import_streams(release: Release, commits: DataFrame, unpacked: Unpacked) -> None:
     """Publish a ``git fast-import`` stream per run under ``streams``, listed in ``stream_index``.
 
     ``commits`` have their texts and archives, and ``unpacked`` holds all file contents.
     """
     changes = materialize(file_changes(commits, unpacked.trees))
     commands = fast_import.import_commands(commits, changes, unpacked.contents)
-    with store.release() as release:
-        release.replace_files("streams", lambda path: fast_import.write_streams(commands, path))
-        release.replace("stream_index", fast_import.summarize_streams(commands))
+    release.replace_files("streams", lambda path: fast_import.write_streams(commands, path))
+    release.replace("stream_index", fast_import.summarize_streams(commands))

@@ -12,6 +12,7 @@ from stemline.lineage.registry import DEFAULT_TARGET_PATTERN
 from stemline.plans.prepare import prepare
 from stemline.plans.replay import (
     DEFAULT_OPTIONS,
+    HISTORY_TABLES,
     MEMBER_COLUMNS,
     ReplayOptions,
     commit_table,
@@ -80,6 +81,7 @@ def migrate_in_waves(
     lines: DataFrame,
     n_waves: int = DEFAULT_WAVES,
     target_pattern: str = DEFAULT_TARGET_PATTERN,
+    date_order: str = "text",
     email_domain: str = DEFAULT_EMAIL_DOMAIN,
 ) -> None:
     """Build the ``commits`` of all families; called again, do only what is still missing.
@@ -89,7 +91,7 @@ def migrate_in_waves(
     complete or invisible. A restart keeps the number of waves that the migration began with.
     """
     if not store.has("chains"):
-        prepare(lines, store, target_pattern)
+        prepare(lines, store, target_pattern, date_order)
     progress = store.notes.get("waves") or {"total": n_waves, "complete": 0}
     members = run_per_family(read_chains(store.spark, store.folder).select(*MEMBER_COLUMNS))
     for wave in range(progress["complete"], progress["total"]):
@@ -98,7 +100,7 @@ def migrate_in_waves(
         families = commits.where("commit_seq = 0").selectExpr("run", f"{wave} AS wave")
         with store.release() as release:
             if wave == 0:
-                release.withdraw("commits", "completed_families")
+                release.withdraw(*HISTORY_TABLES)
             release.append("commits", commit_table(describe_commits(commits, email_domain)))
             release.append("completed_families", families)
             release.note("waves", {**progress, "complete": wave + 1})

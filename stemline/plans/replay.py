@@ -23,9 +23,10 @@ from stemline.history.commits import (
     stop_at_orphans,
 )
 from stemline.history.snapshots import assign_archives, snapshots
-from stemline.history.staging import IGNORE_FILE, staged_snapshots
+from stemline.history.staging import IGNORE_FILE, with_ignore_rules
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import cluster
+from stemline.plans.contents import replace_import_streams
 from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize, materialize_and_measure
 from stemline.sinks.store import Release, Store
@@ -35,6 +36,19 @@ MAX_BROADCAST_PATHS = 500_000
 
 MEMBER_COLUMNS = ("base_reference", "chain_id", "seq", "id", "reference", "based_on", *TEXT_COLUMNS)
 
+# Everything that a history may consist of. A new history keeps none of an earlier one's.
+HISTORY_TABLES = (
+    "commits",
+    "branches",
+    "tags",
+    "rejects",
+    "snapshots",
+    "streams",
+    "stream_index",
+    "outcomes",
+    "completed_families",
+)
+
 _WORKING_COLUMNS = ("node", "parent", "opener", "fork", "is_head", "is_repeat")
 
 
@@ -44,13 +58,15 @@ class ReplayOptions:
 
     ``start_archive`` is in force until a version has its own. A chain without a fork point ends its
     run, or starts at the initial commit with ``attach_orphans``. ``apply_ignore_rules`` leaves out
-    of the snapshots what the trees' ``.gitignore`` files keep from being staged.
+    what the trees' ``.gitignore`` files keep from being staged. ``git_streams`` also writes each
+    history as a stream for ``git fast-import``.
     """
 
     start_archive: str | None = None
     email_domain: str = DEFAULT_EMAIL_DOMAIN
     attach_orphans: bool = False
     apply_ignore_rules: bool = False
+    git_streams: bool = False
 
 
 DEFAULT_OPTIONS = ReplayOptions()
@@ -106,8 +122,8 @@ def replay_requests(
     starts = requests.selectExpr("request_id AS run", "start_archive")
     commits, rejects = _commit(lookup(members, starts, ["run"]), files, options, F.col("start_archive"))
     with store.release() as release:
-        release.withdraw("snapshots")
-        _replace_history(release, commits.drop("start_archive"), rejects)
+        _replace_refs(release, commits, rejects)
+        release.replace("commits", commit_table(commits.drop("start_archive")))
         release.replace("outcomes", _outcomes(starts, members, commits, rejects))
 
 
@@ -123,7 +139,7 @@ def _commit(
     one_root_per_run: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The commits of all runs with their texts and archives, and the rejects so far."""
-    keyless = members.where("reference IS NULL").select("run", "id", "reference").distinct()
+    keyless = members.where("reference IS NULL").select("id", "reference").distinct()
     rejects = [refs.reject("null_reference", keyless)]
     commits, matches = side_by_side(
         members.sparkSession,
@@ -149,7 +165,8 @@ def _used_files(files: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _unpack(files: DataFrame, options: ReplayOptions) -> Unpacked:
-    return unpack(files, contents_of=IGNORE_FILE if options.apply_ignore_rules else None).stored()
+    ignore_files = IGNORE_FILE if options.apply_ignore_rules else None
+    return unpack(files, contents_of="" if options.git_streams else ignore_files).stored()
 
 
 def _replace_with_sources(
@@ -159,26 +176,27 @@ def _replace_with_sources(
     unpacked: Unpacked,
     options: ReplayOptions,
 ) -> None:
+    n_files = "coalesce(n_files, 0)"
+    if options.apply_ignore_rules:
+        commits = materialize(with_ignore_rules(commits, unpacked))
+        n_files += " - coalesce(array_size(left_out), 0)"
     sized = lookup(commits, unpacked.tree_sizes.drop("total_bytes"), ["archive"])
     unusable = refs.reject(
         "unusable_archive",
         sized.where("archive IS NOT NULL AND status IS DISTINCT FROM 'ok'"),
         detail="concat(coalesce(status, 'missing'), ': ', archive)",
     )
-    files = snapshots(commits, unpacked.trees)
-    if options.apply_ignore_rules:
-        files = staged_snapshots(files, commits, unpacked)
-    release.withdraw("outcomes")
-    release.replace("snapshots", cluster(files, *COMMIT_KEY))
-    _replace_history(
-        release, commits, rejects.unionByName(unusable), sized.drop("status").fillna({"n_files": 0})
-    )
+    _replace_refs(release, commits, rejects.unionByName(unusable))
+    counted = sized.withColumn("n_files", F.expr(n_files)).drop("status")
+    release.replace("commits", commit_table(counted))
+    release.replace("snapshots", cluster(snapshots(commits, unpacked.trees), *COMMIT_KEY))
+    if options.git_streams:
+        replace_import_streams(release, commits, unpacked)
 
 
-def _replace_history(
-    release: Release, commits: DataFrame, rejects: DataFrame, table: DataFrame | None = None
-) -> None:
-    release.replace("commits", commit_table(commits if table is None else table))
+def _replace_refs(release: Release, commits: DataFrame, rejects: DataFrame) -> None:
+    release.withdraw(*HISTORY_TABLES)
+    release.note("waves", None)
     release.replace("branches", cluster(refs.branches(commits), "run", "chain_id"))
     release.replace("tags", cluster(refs.tags(commits), *COMMIT_KEY))
     release.replace("rejects", rejects)

@@ -2,5 +2,5 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. Queries that write tables put them in the
 session's scratch space; call the jobs in :mod:`stemline.plans` to choose an output folder. The
-``.sql`` files beside the modules restate queries in plain SQL for DuckDB, as a cross-check.
+``*_sql`` modules restate queries in plain SQL for DuckDB, as a cross-check for the tests.
 """

@@ -10,7 +10,7 @@ from stemline.archives.similarity import closest_archives
 from stemline.archives.unpack import unpack
 from stemline.lineage.registry import is_selected, select_versions
 from stemline.operators.joins import lookup
-from stemline.plans.sources_export import blob_usage, store_blobs
+from stemline.plans.contents import blob_usage, store_blobs
 from stemline.queries.inputs import commits_of, published, read_files, scratch_store
 from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
@@ -80,6 +80,12 @@ def archive_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return references.join(matches, "reference", "left").fillna({"n_candidates": 0})
 
 
+def suspect_archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that would be committed with the sources of a longer reference."""
+    lines = read_lines(spark, data_dir)
+    return matching.suspect_matches(select_versions(lines), lines, read_files(spark, data_dir))
+
+
 def unused_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives whose sources reach no commit, and why."""
     lines = read_lines(spark, data_dir)

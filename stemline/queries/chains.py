@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemline.lineage.graph import list_families
+from stemline.lineage.graph import chain_label, list_families
 from stemline.operators.ordering import number_rows
-from stemline.plans.prepare import prepare, prepare_deliveries, prepare_per_target
+from stemline.plans.prepare import prepare_deliveries, prepare_per_target
 from stemline.plans.update import apply_updates
-from stemline.queries.inputs import lineage_of, scratch_store
+from stemline.queries.inputs import lineage_of, prepared_store, scratch_store
 from stemline.sinks.csv_files import write_base_references
-from stemline.sinks.store import Store
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import LINE_KEY, read_table
 
 MEMBER_COLUMNS = ("chain_id", "seq", "base_reference", "id", "reference", "based_on", "creation_date")
 
 
-def prepared_store(spark: SparkSession, data_dir: str) -> Store:
-    """A scratch store that holds the registry, relation, chains and base references."""
-    store = scratch_store(spark, "chains")
-    prepare(read_lines(spark, data_dir), store)
-    return store
-
-
 def build_version_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first stage of a migration and return the members of the stored chains."""
     return prepared_store(spark, data_dir).read("chains").select(*MEMBER_COLUMNS)
@@ -47,6 +39,13 @@ def chains_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per chain with its label, length and ends, without listing any members."""
+    return lineage_of(read_lines(spark, data_dir)).chains.select(
+        "chain_id", "base_reference", chain_label(), "chain_len", "tip_reference"
+    )
+
+
 def chains_by_numeric_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per chain when dates are compared as numbers, so that junk is not the newest."""
     lineage = lineage_of(read_lines(spark, data_dir), "id", date_order="numeric")

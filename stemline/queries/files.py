@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stemline.functions.commit_text import author_name
-from stemline.history import hashing, line_history, snapshots
+from stemline.history import hashing, line_history, snapshots, staging
 from stemline.history.commits import COMMIT_KEY, TEXT_COLUMNS, describe_commits
-from stemline.history.staging import IGNORE_FILE, staged_snapshots
 from stemline.lineage.estimates import repository_sizes
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import cluster
-from stemline.plans.sources_export import store_import_streams
+from stemline.plans.contents import replace_import_streams
 from stemline.queries.inputs import commits_and_sources, published, scratch_store, sourced_commits
 
 
@@ -34,8 +33,14 @@ def commit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_ignore_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file tree of every commit without the new files that its ignore files exclude."""
-    commits, unpacked = commits_and_sources(spark, data_dir, contents_of=IGNORE_FILE)
-    return staged_snapshots(snapshots.snapshots(commits, unpacked.trees), commits, unpacked)
+    commits, unpacked = commits_and_sources(spark, data_dir, contents_of=staging.IGNORE_FILE)
+    return snapshots.snapshots(staging.with_ignore_rules(commits, unpacked), unpacked.trees)
+
+
+def unstaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that ignore rules keep out of each commit, with the deciding pattern."""
+    commits, unpacked = commits_and_sources(spark, data_dir, contents_of=staging.IGNORE_FILE)
+    return staging.unstaged_files(commits, unpacked)
 
 
 def approx_repository_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +101,6 @@ def export_import_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every family's history for ``git fast-import``, and list the streams."""
     commits, unpacked = commits_and_sources(spark, data_dir, *TEXT_COLUMNS, contents_of="")
     store = scratch_store(spark, "streams")
-    store_import_streams(describe_commits(commits), unpacked, store)
+    with store.release() as release:
+        replace_import_streams(release, describe_commits(commits), unpacked)
     return store.read("stream_index")

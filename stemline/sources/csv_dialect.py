@@ -1,10 +1,33 @@
 """The CSV dialect of all files read and written: RFC 4180 quoting, and no cell is altered."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 _COMMON = {
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 READ_OPTIONS = {**_COMMON, "multiLine": True}
-WRITE_OPTIONS = {**_COMMON, "lineSep": "\n", "quoteAll": True}
+WRITE_OPTIONS = {**_COMMON, "quoteAll": True}
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that share one header and one kind of line end, LF or CRLF. All cells are text."""
+    reader = spark.read.options(header=True, enforceSchema=False, **READ_OPTIONS)
+    records = reader.csv(path, inferSchema=False)
+    header = spark.read.text(path, lineSep="\n").first()
+    if not (header and header.value.endswith("\r")):
+        return records
+    # Told that lines end in CRLF, the parser would turn every CRLF inside a cell into LF as well.
+    cells = [f"cell_{n}" for n in range(len(records.columns))]
+    return (
+        records.toDF(*cells)
+        .where(~F.col(cells[0]).eqNullSafe("\r"))
+        .withColumn(cells[-1], F.nullif(F.regexp_replace(cells[-1], r"\r\z", ""), F.lit("")))
+        .toDF(*[name.removesuffix("\r") for name in records.columns])
+    )

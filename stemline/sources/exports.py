@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from stemline.functions import keys
 from stemline.operators.ordering import number_rows
 from stemline.runtime.parallel import side_by_side
-from stemline.sources.csv_dialect import READ_OPTIONS
+from stemline.sources.csv_dialect import read_text_csv
 from stemline.sources.tables import HEADERS, KEY_COLUMNS, REQUIRED_VALUES, SOURCES, text_columns
 
 Exports = Mapping[str, DataFrame]
@@ -46,11 +46,8 @@ def read_csv_exports(spark: SparkSession, folder: str) -> Exports:
     by_header = {header: name for name, header in HEADERS.items()}
 
     def read(source: str) -> DataFrame:
-        path = f"{folder}/{source}_export.csv"
-        reader = spark.read.options(header=True, enforceSchema=False, **READ_OPTIONS)
-        declared = reader.csv(path).schema
-        names = [by_header.get(name, re.sub(r"\W+", "_", name.lower())) for name in declared.names]
-        lines = reader.schema(declared).csv(path)
+        lines = read_text_csv(spark, f"{folder}/{source}_export.csv")
+        names = [by_header.get(name, re.sub(r"\W+", "_", name.lower())) for name in lines.columns]
         if "row_no" in names:
             return lines.toDF(*names).withColumn("row_no", F.expr("bigint(row_no)"))
         placed = lines.select("*", F.input_file_name(), F.monotonically_increasing_id())

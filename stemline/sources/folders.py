@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stemline.operators.decoding import decode_rows
 from stemline.runtime.scratch import materialize_and_measure
-from stemline.sources.tables import SCHEMAS
 
 BYTES_PER_TASK = 128 << 20
 
@@ -27,52 +27,45 @@ def open_folder(folder: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, system)
 
 
-class FileFolder:
-    """Every file below ``folder``, listed by the executors one level of subfolders at a time.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of every file below ``folder``.
+
+    The executors list one level of subfolders at a time. A file is opened only if a query needs
+    its content, so filters and joins on the path cost no reads.
 
     Spark's ``binaryFile`` source would not do: it leaves out empty files and names that start
-    with '_' or '.', and fails on ':' in a name, yet any of these may be a version's archive.
+    with '_' or '.', yet any of these may be a version's archive.
     """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        def list_folders(rows: Iterator[tuple]) -> Iterator[dict]:
-            system = open_folder(folder)
-            for (path,) in rows:
-                for entry in system.get_file_info(fs.FileSelector(path)):
-                    if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                        yield {
-                            "path": entry.path,
-                            "is_folder": not entry.is_file,
-                            "size_bytes": entry.size,
-                            "modified_at": entry.mtime,
-                        }
-
-        levels, total_bytes = [], 0
-        cores = spark.sparkContext.defaultParallelism
-        pending, n_pending = spark.sql("SELECT '' AS path"), 1
-        while n_pending:
-            level, seen = materialize_and_measure(
-                decode_rows(pending.repartition(min(n_pending, cores)), list_folders, _LISTING),
-                n_folders="count_if(is_folder)",
-                n_bytes="coalesce(sum(size_bytes), 0)",
-            )
-            levels.append(level.where("NOT is_folder").drop("is_folder"))
-            pending, n_pending = level.where("is_folder").select("path"), seen["n_folders"]
-            total_bytes += seen["n_bytes"]
-
-        self._folder = folder
-        self._n_tasks = max(cores, total_bytes // BYTES_PER_TASK)
-        self.listing = reduce(DataFrame.unionByName, levels)
-
-    def read(self, listing: DataFrame | None = None) -> DataFrame:
-        """``path``, ``modified_at`` and ``content`` of all files, or of a part of the listing."""
-        folder = self._folder
-
-        def read_files(rows: Iterator[tuple]) -> Iterator[dict]:
-            system = open_folder(folder)
-            for path, modified_at in rows:
-                with system.open_input_stream(path, compression=None) as stream:
-                    yield {"path": path, "modified_at": modified_at, "content": stream.read()}
-
-        wanted = (self.listing if listing is None else listing).select("path", "modified_at")
-        return decode_rows(wanted.repartition(self._n_tasks), read_files, SCHEMAS["archive_files"])
+    system, cores = open_folder(folder), spark.sparkContext.defaultParallelism
+    levels, total_bytes = [], 0
+    pending, n_pending = spark.sql("SELECT '' AS path"), 1
+    while n_pending:
+        level, seen = materialize_and_measure(
+            decode_rows(pending.repartition(min(n_pending, cores)), partial(_list, system), _LISTING),
+            n_folders="count_if(is_folder)",
+            n_bytes="coalesce(sum(size_bytes), 0)",
+        )
+        levels.append(level.where("NOT is_folder").select("path", "modified_at"))
+        pending, n_pending = level.where("is_folder").select("path"), seen["n_folders"]
+        total_bytes += seen["n_bytes"]
+
+    @F.udf("binary", useArrow=True)
+    def content(path: str) -> bytes:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+    n_tasks = max(cores, total_bytes // BYTES_PER_TASK)
+    listing = reduce(DataFrame.unionByName, levels).repartition(n_tasks)
+    return listing.withColumn("content", content("path"))
+
+
+def _list(system: fs.FileSystem, subfolders: Iterator[tuple]) -> Iterator[dict]:
+    for (path,) in subfolders:
+        for entry in system.get_file_info(fs.FileSelector(path)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield {
+                    "path": entry.path,
+                    "is_folder": not entry.is_file,
+                    "size_bytes": entry.size,
+                    "modified_at": entry.mtime,
+                }

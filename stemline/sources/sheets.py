@@ -131,7 +131,7 @@ def read_converted_workbooks(
     """Read the data lines of workbooks that were written as CSV, every cell as text."""
     cells = [f"cell_{n}" for n in range(layout.width)]
     schema = f"{text_columns(['line', *cells])}, delivery_id bigint, source string, part bigint"
-    records = spark.read.schema(schema).options(**READ_OPTIONS, lineSep="\n").csv(folder)
+    records = spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
     lines = records.selectExpr(
         *WORKBOOK, "try_cast(line AS int) AS line_no", f"array({', '.join(cells)}) AS cells"
     )

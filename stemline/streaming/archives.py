@@ -68,10 +68,10 @@ def version_archive_pairs(
 
     def pair_up(store: Store, batch: DataFrame) -> None:
         arrived, span = materialize_and_measure(
-            batch.distinct(), first="min(unix_micros(at))", last="max(unix_micros(at))"
+            batch.distinct(),
+            first="coalesce(min(unix_micros(at)), 0)",
+            last="coalesce(max(unix_micros(at)), 0)",
         )
-        if span["first"] is None:
-            return
         earliest, latest = span["first"] - window, span["last"] + window
         old = stored_like(store, "arrivals", arrived).where(
             f"at BETWEEN timestamp_micros({earliest}L) AND timestamp_micros({latest}L)"

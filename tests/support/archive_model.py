@@ -7,6 +7,7 @@ import io
 import re
 import zipfile
 import zlib
+from pathlib import PurePosixPath
 
 import numpy as np
 
@@ -45,6 +46,24 @@ def common_length(old: list, new: list) -> int:
     return int(row[-1])
 
 
+def ignoring_pattern(tree: dict[str, bytes], path: str) -> str | None:
+    """The line of an ignore file that excludes ``path``. Only plain wildcards are understood."""
+    pieces = path.split("/")
+    for end in range(1, len(pieces) + 1):
+        verdict = None
+        for start in range(end):
+            rules = tree.get("/".join([*pieces[:start], ".gitignore"]), b"").decode().split()
+            for rule in rules:
+                glob = rule.lstrip("!").rstrip("/")
+                glob = glob.lstrip("/") if "/" in glob else f"**/{glob}"
+                fits_kind = end < len(pieces) or not rule.endswith("/")
+                if fits_kind and PurePosixPath(*pieces[start:end]).full_match(glob):
+                    verdict = rule
+        if verdict and not verdict.startswith("!"):
+            return verdict
+    return None
+
+
 class Archive:
     def __init__(self, path: str, content: bytes, modified_at=None):
         self.path, self.size, self.modified_at = path, len(content), modified_at

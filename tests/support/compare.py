@@ -1,9 +1,11 @@
-"""Comparing results as bags of rows."""
+"""Looking at results: as bags of rows, and as physical plans."""
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +16,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def csv_records(folder: Path | str) -> list[list[str]]:
+    """The records of a folder's CSV files, read without Spark in the order of the file names."""
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.reader(file)
+    return records
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     if isinstance(rows, (DataFrame, pa.Table)):
         rows = rows_of(rows)

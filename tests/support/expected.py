@@ -11,7 +11,15 @@ from functools import cached_property
 import pyarrow.parquet as pq
 
 from stemline.sources.tables import HEADERS
-from tests.support.archive_model import Archive, common_length, git_id, lines_of, sha256, tree_id
+from tests.support.archive_model import (
+    Archive,
+    common_length,
+    git_id,
+    ignoring_pattern,
+    lines_of,
+    sha256,
+    tree_id,
+)
 from tests.support.lineage_model import (
     SOURCES,
     Commit,
@@ -250,11 +258,13 @@ class LineageResults(Inputs):
         kept = (line for line in self.lines if line.target and re.search(pattern, line.target))
         yield from Registry(kept).member_rows()
 
-    def chains_of_selector(self, selector: str) -> Rows:
+    def chain_summary(self) -> Rows:
         for number, chain in self.registry.chains.items():
             base = chain[0].reference
-            if base and selector in base:
-                yield number, base, f"{base}_{number}", len(chain), chain[-1].reference
+            yield number, base, f"{base or ''}_{number}", len(chain), chain[-1].reference
+
+    def chains_of_selector(self, selector: str) -> Rows:
+        yield from (row for row in self.chain_summary() if row[1] and selector in row[1])
 
     def chains_per_target(self) -> Rows:
         for target, lines in grouped(self.lines, lambda line: line.target).items():
@@ -461,6 +471,15 @@ class ArchiveResults(Inputs):
             paths = self.candidates.get(reference, [])
             yield reference, min(paths, default=None), len(paths)
 
+    def suspect_archive_matches(self) -> Rows:
+        by_length = sorted(self.references & self.candidates.keys(), key=lambda r: (len(r), r))
+        owners = {path: name for name in by_length for path in self.candidates[name]}
+        for name in self.registry.holders.keys() & self.candidates.keys():
+            paths = self.candidates[name]
+            sound = [path for path in paths if owners[path] == name or name not in owners[path]]
+            if paths[0] not in sound:
+                yield name, paths[0], owners[paths[0]], min(sound, default=None)
+
     def unused_archives(self) -> Rows:
         committed = {commit.reference for commit in self.commits}
         levels = {"other_target": self.references, "not_committed": self.registry.holders}
@@ -489,6 +508,18 @@ class ArchiveResults(Inputs):
         for c in self.commits:
             yield from ((*c.key, path, len(data), sha256(data)) for path, data in c.tree.items())
 
+    def unstaged_files(self) -> Rows:
+        tracked = {None: set()}
+        for commit in self.commits:
+            new_paths = commit.tree.keys() - tracked[commit.parent]
+            left_out = {p: rule for p in new_paths if (rule := ignoring_pattern(commit.tree, p))}
+            tracked[commit] = commit.tree.keys() - left_out.keys()
+            yield from ((*commit.key, *item) for item in left_out.items())
+
+    def snapshot_ignore_rules(self) -> Rows:
+        left_out = {row[:3] for row in self.unstaged_files()}
+        yield from (row for row in self.commit_snapshots() if row[:3] not in left_out)
+
     def commit_file_changes(self) -> Rows:
         for commit in self.version_commits:
             for path, old, new in self.changes(commit):
