@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 
 class Layout:
-    """The folders that member names imply. A folder is written with a closing '/', the top as ''."""
+    """The folders that member names imply. Each ends in '/', and the top is ''."""
 
     def __init__(self, names: Iterable[str]):
         self._names = list(names)

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.archives.unpack import is_archive
+from stemline.lineage.registry import distinct_references
 from stemline.operators.joins import lookup
-from stemline.operators.substrings import join_containing
+from stemline.operators.substrings import Needles
 from stemline.runtime.scratch import materialize
 
 
-def distinct_references(versions: DataFrame) -> DataFrame:
-    return versions.select("reference").where("reference IS NOT NULL").distinct()
+def searchable_references(versions: DataFrame) -> Needles:
+    """The distinct references of ``versions``, ready for being looked for in other texts."""
+    return replace(Needles.of(versions, "reference"), rows=distinct_references(versions))
 
 
-def candidate_paths(references: DataFrame, files: DataFrame) -> DataFrame:
-    """Pair each distinct ``reference`` with every archive ``path`` that contains it anywhere."""
-    return join_containing(files.select("path").where(is_archive()), "path", references, "reference")
+def candidate_paths(references: Needles, files: DataFrame) -> DataFrame:
+    """Pair each reference with every archive ``path`` that contains it anywhere."""
+    return references.found_in(files.select("path").where(is_archive()), "path")
 
 
-def match_archives(versions: DataFrame, files: DataFrame) -> DataFrame:
+def match_archives(references: Needles, files: DataFrame) -> DataFrame:
     """For each reference that has candidates, the smallest as ``archive`` and ``n_candidates``.
 
     Only the paths are read, so an unreadable file can be chosen.
     """
     return (
-        candidate_paths(distinct_references(versions), files)
+        candidate_paths(references, files)
         .groupBy("reference")
         .agg(F.expr("min(path) AS archive"), F.expr("count(*) AS n_candidates"))
     )
@@ -39,7 +43,7 @@ def suspect_matches(versions: DataFrame, lines: DataFrame, files: DataFrame) ->
     path, its ``likely_owner``, extends the one that was looked for. ``better_archive`` is the
     smallest candidate that is not suspect, if there is one.
     """
-    candidates = materialize(candidate_paths(distinct_references(lines), files))
+    candidates = materialize(candidate_paths(searchable_references(lines), files))
     owners = candidates.groupBy("path").agg(
         F.expr("max_by(reference, struct(length(reference), reference)) AS likely_owner")
     )
@@ -64,7 +68,7 @@ def unused_archives(files: DataFrame, references: DataFrame) -> DataFrame:
     An archive is only ever carried forward from a commit that chose it, so the archives in use are
     just those that the committed references choose.
     """
-    candidates = materialize(candidate_paths(references, files))
+    candidates = materialize(candidate_paths(Needles.of(references, "reference"), files))
     chosen = candidates.where("is_committed").groupBy("reference").agg(F.min("path").alias("path"))
     reasons = candidates.groupBy("path").agg(
         F.expr(

@@ -47,7 +47,7 @@ def closest_archives(trees: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     )
     return lookup(named, best, ["name"]).selectExpr(
         "archive",
-        "CASE WHEN name = last THEN best.other WHEN archive = name THEN last ELSE name END AS closest",
+        "if(name = last, best.other, if(archive = name, last, name)) AS closest",
         "if(name = last, best.similarity, 1D) AS similarity",
     )
 

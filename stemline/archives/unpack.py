@@ -105,8 +105,8 @@ def unpack(files: DataFrame, git_ids: bool = False, contents_of: str | None = No
     ``git_ids`` also computes blob and tree ids. ``contents_of`` keeps the bytes of the source
     files whose path ends with it; '' keeps them all.
     """
-    to_open = F.when(is_archive(), F.col("content"))
-    inputs = files.select("path", F.octet_length("content"), to_open).toDF("path", "size", "content")
+    to_open = F.when(is_archive(), F.col("content")).alias("content")
+    inputs = files.select("path", F.octet_length("content").alias("size"), to_open)
     decoder = partial(_decode, git_ids=git_ids, contents_of=contents_of)
     return Unpacked(decode_rows(spread(inputs), decoder, f"{_MANIFEST}, {_CONTENT}"))
 

@@ -14,6 +14,7 @@ from stemline.lineage.registry import DATE_ORDERS, DEFAULT_TARGET_PATTERN
 from stemline.plans import migrate, prepare, replay
 from stemline.plans.update import apply_updates
 from stemline.queries.catalog import QUERIES
+from stemline.runtime.scratch import materialize
 from stemline.runtime.session import build_session
 from stemline.sinks.store import Store
 from stemline.sources.exports import read_csv_exports, read_lines, unite_exports
@@ -43,19 +44,20 @@ def _files(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _replay_options(args: Namespace) -> replay.ReplayOptions:
-    return replay.ReplayOptions(**{f.name: getattr(args, f.name) for f in fields(replay.ReplayOptions)})
+    chosen = {option.name: getattr(args, option.name) for option in fields(replay.ReplayOptions)}
+    return replay.ReplayOptions(**chosen)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
-    store = Store(spark, args.output)
+    store, lines = Store(spark, args.output), _lines(spark, args)
     if args.per_target:
-        prepare.prepare_per_target(_lines(spark, args), store, args.date_order)
+        prepare.prepare_per_target(lines, store, args.date_order)
     else:
-        prepare.prepare(_lines(spark, args), store, args.target_pattern, args.date_order)
+        prepare.prepare(lines, store, args.target_pattern, args.date_order, args.expect_updates)
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> None:
-    store, sheet_rows = Store(spark, args.output), read_deliveries(spark, args.folder)
+    store, sheet_rows = Store(spark, args.output), materialize(read_deliveries(spark, args.folder))
     if args.keep_csv:
         prepare.convert_workbooks(sheet_rows, store)
     prepare.prepare_deliveries(sheet_rows, store, args.target_pattern, args.date_order)
@@ -139,6 +141,7 @@ def build_parser() -> ArgumentParser:
     _add_exports(job)
     _add_selection(job)
     job.add_argument("--per-target", action="store_true", help="every target on its own")
+    job.add_argument("--expect-updates", action="store_true", help="make the first update cheap")
 
     job = command("deliveries", _deliveries, "build the chains of many delivered registries")
     job.add_argument("folder", help="holds <delivery number>/<source>.xls")

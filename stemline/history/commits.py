@@ -6,29 +6,29 @@ chain commits unless an earlier commit's reference equals or contains its own.
 
 That reads like a loop over a growing set, but containment is transitive: a skipped member is itself
 contained in an earlier commit. It is therefore enough to ask whether any earlier *member* contains
-the reference, which is a join, and a run of any size spreads over the whole cluster.
+the reference, which is an aggregation, and a run of any size spreads over the whole cluster.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.functions import commit_text
 from stemline.functions.dates import commit_unix
 from stemline.operators.joins import lookup
-from stemline.operators.ordering import first_rows, number_rows
-from stemline.operators.substrings import join_containing_within
-from stemline.runtime.scratch import materialize
+from stemline.operators.ordering import cluster, first_rows, number_rows
+from stemline.operators.substrings import Needles
+from stemline.runtime.scratch import materialize, materialize_and_measure
 
-# The registry columns that describe_commits() needs.
+# The registry columns that describe_commits() needs, and the columns that it makes of them.
 TEXT_COLUMNS = ("author", "comments", "creation_date")
+COMMIT_TEXTS = ("author_name", "author_email", "message", "commit_unix")
 
 COMMIT_KEY = ["run", "commit_seq"]
 
-_PLACE = ["run", "chain_id", "seq"]
 _VERSION_COLUMNS = ("reference", "id", "pos", "source", "row_no")
 
 
@@ -46,101 +46,126 @@ class History:
     * ``is_orphan`` if the commit has no fork point and was attached to the initial commit;
     * ``is_repeat`` if an earlier commit of the run has the same reference.
 
-    ``skipped`` has each ``reference`` that a run passed over, and the committed one that it is
-    ``hidden_by``.
+    ``skipped`` has each ``reference`` that a run passed over, and the ``node`` that hides it.
     """
 
     commits: DataFrame
     skipped: DataFrame
 
-    @property
-    def version_commits(self) -> DataFrame:
-        return self.commits.where("commit_seq > 0")
 
-
-def replay(members: DataFrame) -> History:
+def replay(members: DataFrame, references: Needles, named_by: str = "run") -> History:
     """Replay chain members (run, chain_id, seq, reference, based_on, ...) without null references.
 
     A version that an earlier chain of its run already holds may be left out of ``members``.
+    ``references`` includes those of all members. In the result a run goes by the ``named_by``
+    column of its first member.
     """
-    same_reference = Window.partitionBy("run", "reference")
-    candidates = materialize(
-        members.withColumn("_rank", F.rank().over(same_reference.orderBy("chain_id")))
-        .where("_rank = 1")
-        .withColumn("is_repeat", F.col("seq") > F.min("seq").over(same_reference))
-        .drop("_rank")
+    members = _with_turns(members)
+    starts = first_rows(members.where("seq = 1"), ["run"], ["chain_id"])
+
+    contested = materialize(_contested(members, references, starts))
+    committing = (
+        lookup(members, contested, ["run", "reference"])
+        .where("_first IS NULL OR _first = _turn OR _trunk = chain_id")
+        .withColumn("is_repeat", F.expr("(_turn > _first_equal) IS TRUE"))
+        .drop("_first", "_first_equal", "_trunk")
     )
-    covered = materialize(_covered(candidates))
-    skipped = covered.where("NOT is_repeat").select("run", "reference", "hidden_by")
-
-    initial = first_rows(candidates.where("seq = 1"), ["run"], ["chain_id"])
-    committing = candidates.join(covered, _PLACE, "left_anti")
-    numbered = number_rows(
-        committing.unionByName(initial.withColumn("seq", F.lit(0))), _PLACE, "node"
+    initial = starts.withColumns({"seq": F.lit(0), "_turn": F.expr("_turn - 1")})
+    made = initial.selectExpr("*", "false AS is_repeat").unionByName(committing)
+    numbered = number_rows(made, ["run", "_turn"], "node")
+
+    hidden = contested.where("_first < _first_equal AND _trunk IS NULL")
+    skipped = lookup(
+        hidden.selectExpr("run", "reference", "_first AS _turn"),
+        numbered.select("run", "_turn", "node"),
+        ["run", "_turn"],
+        "inner",
+    ).drop("_turn")
+
+    placed = lookup(numbered, _branch_nodes(numbered, skipped, named_by), ["run", "chain_id"])
+    commits = _spell_out(materialize(placed.drop("run", "based_on", "_turn")))
+    return History(commits, skipped.drop("run"))
+
+
+def _with_turns(members: DataFrame) -> DataFrame:
+    """Add ``_turn``, one number in the order of chain and seq, which is cheap to aggregate."""
+    members, seen = materialize_and_measure(
+        members, longest="coalesce(max(seq), 0)", last_chain="coalesce(max(chain_id), 0)"
+    )
+    turns_per_chain = seen["longest"] + 1
+    number = "bigint" if (seen["last_chain"] + 1) * turns_per_chain < 2**63 else "decimal(20)"
+    return members.selectExpr("*", f"cast(chain_id AS {number}) * {turns_per_chain} + seq AS _turn")
+
+
+def _spell_out(commits: DataFrame) -> DataFrame:
+    """Derive the columns that need not be stored. The initial commit is no version."""
+    own = [name for name in _VERSION_COLUMNS if name in commits.columns]
+    parent = "if(node = opener, fork, node - 1)"
+    return commits.selectExpr(
+        "_name AS run",
+        "node - _origin AS commit_seq",
+        f"{parent} - _origin AS parent_seq",
+        f"{parent} AS parent",
+        *[f"if(seq = 0, NULL, {name}) AS {name}" for name in own],
+        f"* EXCEPT (_name, _origin, _head, {', '.join(own)})",
+        "opener = _origin AS is_trunk",
+        "node = _head AS is_head",
+        "node = opener AND seq = 1 AS is_orphan",
     )
 
-    own = [name for name in _VERSION_COLUMNS if name in members.columns]
-    commits = (
-        lookup(numbered, _branch_nodes(numbered, skipped), ["run", "chain_id"])
-        .withColumn("parent", F.expr("if(node = opener, fork, node - 1)"))
-        .selectExpr(
-            f"* EXCEPT (_origin, _head, based_on, {', '.join(own)})",
-            *[f"if(seq = 0, NULL, {name}) AS {name}" for name in own],
-            "node - _origin AS commit_seq",
-            "parent - _origin AS parent_seq",
-            "opener = _origin AS is_trunk",
-            "node = _head AS is_head",
-            "node = opener AND seq = 1 AS is_orphan",
+
+def _contested(members: DataFrame, references: Needles, starts: DataFrame) -> DataFrame:
+    """The few references that occur twice in a run, or that an earlier member contains.
+
+    ``_first`` is the turn of the first member that contains the reference, ``_first_equal`` of the
+    first that has it, and ``_trunk`` the trunk's chain_id if the reference lies on it.
+    """
+    holders = members.selectExpr("run", "_turn", "reference AS holder")
+    parts = references.pieces(holders, "holder").where("reference != holder").drop("holder")
+    wholes = members.selectExpr("run", "_turn", "reference", "_turn AS _equal", "chain_id")
+    contested = (
+        wholes.unionByName(parts, allowMissingColumns=True)
+        .groupBy("run", "reference")
+        .agg(
+            F.expr("min(_turn) AS _first"),
+            F.expr("min(_equal) AS _first_equal"),
+            F.expr("max(_equal) AS _last_equal"),
+            F.expr("min(chain_id) AS chain_id"),
         )
+        .where("_first < _last_equal")
     )
-    return History(materialize(commits), skipped)
-
-
-def _covered(candidates: DataFrame) -> DataFrame:
-    """The members off the trunk whose reference an earlier member contains, and the earliest."""
-    trunks = candidates.groupBy("run").agg(F.expr("min(chain_id) AS chain_id"))
-    member = [*_PLACE, "reference", "is_repeat"]
-    later = lookup(candidates.select(*member), trunks, ["run", "chain_id"], "anti")
-    holders = candidates.selectExpr("run", "reference AS holder", "struct(chain_id, seq) AS place")
-    return (
-        join_containing_within(holders, "holder", later, "reference", ["run"])
-        .where("place < struct(chain_id, seq)")
-        .groupBy(*member)
-        .agg(F.expr("min_by(holder, place) AS hidden_by"))
-    )
+    trunks = starts.selectExpr("run", "chain_id", "chain_id AS _trunk")
+    return lookup(contested, trunks, ["run", "chain_id"]).drop("chain_id", "_last_equal")
 
 
-def _branch_nodes(numbered: DataFrame, skipped: DataFrame) -> DataFrame:
+def _branch_nodes(numbered: DataFrame, skipped: DataFrame, named_by: str) -> DataFrame:
     """Per chain, the nodes of its run's initial commit, its opener, its fork point and its head.
 
     The member before a chain's first commit is the one that the commit is based on. The fork point
-    is the first commit of that reference or, if it never committed, of the one that hides it.
+    is the first commit of that reference or, if it never committed, the commit that hides it.
     """
     spans = (
-        numbered.groupBy("run", "chain_id")
+        numbered.groupBy("chain_id", "run")
         .agg(
             F.expr("min(struct(node AS opener, seq, reference AS branch, based_on)) AS first"),
             F.expr("max(node) AS _head"),
         )
         .select("run", "chain_id", "first.*", "_head")
     )
-    stand_ins = skipped.withColumnRenamed("reference", "based_on")
-    wanted = lookup(spans, stand_ins, ["run", "based_on"]).withColumn(
-        "reference", F.coalesce("hidden_by", "based_on")
-    )
-    firsts = numbered.where("seq > 0 AND NOT is_repeat").select("run", "reference", "node")
-    origins = numbered.where("seq = 0").selectExpr("run", "node AS _origin")
-    return lookup(lookup(wanted, firsts, ["run", "reference"]), origins, ["run"]).selectExpr(
-        "run",
-        "chain_id",
-        "branch",
-        "opener",
+    firsts = numbered.where("seq > 0 AND NOT is_repeat").select(*skipped.columns)
+    fork_points = firsts.union(skipped).withColumnRenamed("reference", "based_on")
+    origins = numbered.where("seq = 0").selectExpr("run", "node AS _origin", f"{named_by} AS _name")
+    return lookup(lookup(spans, fork_points, ["run", "based_on"]), origins, ["run"]).selectExpr(
+        "* EXCEPT (seq, based_on, node)",
         "CASE seq WHEN 0 THEN NULL WHEN 1 THEN _origin ELSE node END AS fork",
-        "_origin",
-        "_head",
     )
 
 
+def by_run(rows: DataFrame) -> DataFrame:
+    """Lay out rows that belong to commits for storage, so that single runs are quick to read."""
+    return cluster(rows, ["run"], ["commit_seq"])
+
+
 def stop_at_orphans(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """End each run before its first chain without a fork point.
 

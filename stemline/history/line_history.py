@@ -73,7 +73,7 @@ def line_stats(commits: DataFrame, changes: DataFrame, contents: DataFrame) -> D
 
 
 def blame(changes: DataFrame, contents: DataFrame) -> DataFrame:
-    """Each ``line`` of each text file at a head, with the ``node`` of the commit that introduced it.
+    """Each ``line`` of each text file at a head, with the commit ``node`` that introduced it.
 
     ``changes`` are those on one line of descent per run, such as the trunk.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stemline.history.commits import History, replay
 from stemline.lineage.graph import Lineage, select_families
 from stemline.operators.joins import lookup
-from stemline.operators.substrings import join_containing
+from stemline.operators.ordering import first_rows
+from stemline.operators.substrings import Needles, join_containing
+from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize
 
 
@@ -39,6 +41,24 @@ def run_per_request(members: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(members, selected, ["base_reference"], "inner").drop("base_reference")
 
 
+def replay_members(members: DataFrame, references: Needles) -> History:
+    """Replay stored chain members that have their ``run`` and ``id``."""
+    keyed = without_keyless_chains(members)
+    return replay(first_rows(keyed, ["id", "run"], ["chain_id"]), references)
+
+
 def replay_families(lineage: Lineage) -> History:
     """The history of every family, straight from a lineage and without expanding its chains."""
-    return replay(run_per_family(lineage.first_members(lineage.keyed_chains)))
+    members, references = side_by_side(
+        lineage.links.sparkSession,
+        lambda: lineage.first_members(lineage.keyed_chains),
+        lambda: Needles.of(lineage.links, "reference"),
+    )
+    return replay(members.withColumnRenamed("root", "run"), references, named_by="reference")
+
+
+def replay_selection(lineage: Lineage, selector: str) -> History:
+    """One history of all families whose base reference contains ``selector``, from a lineage."""
+    members = lineage.first_members(select_families(lineage.keyed_chains, selector))
+    run = members.withColumn("run", F.lit(selector)).drop("root")
+    return replay(run, Needles.of(lineage.links, "reference"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemline.history.commits import COMMIT_KEY
+from stemline.history.commits import COMMIT_KEY, by_run
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import fill_forward
@@ -66,10 +66,13 @@ def _with_files(sources: DataFrame, trees: DataFrame) -> DataFrame:
     return found.drop("archive", "left_out")
 
 
-def snapshots(commits: DataFrame, trees: DataFrame) -> DataFrame:
-    """Every file of every commit. Trees stay packed in one row until after the join."""
-    sources = _sources(commits, *COMMIT_KEY).where("archive IS NOT NULL")
-    return _with_files(sources, trees).selectExpr(*COMMIT_KEY, "inline(files)")
+def snapshots(commits: DataFrame, trees: DataFrame, clustered: bool = False) -> DataFrame:
+    """Every file of every commit, ``clustered`` by run if it is to be stored.
+
+    A tree stays packed in one row until after the last shuffle.
+    """
+    packed = _with_files(_sources(commits, *COMMIT_KEY).where("archive IS NOT NULL"), trees)
+    return (by_run(packed) if clustered else packed).selectExpr(*COMMIT_KEY, "inline(files)")
 
 
 def file_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
@@ -78,7 +81,9 @@ def file_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
     Most commits keep their parent's archive and drop out before any file is looked at. For the
     others the two trees meet in one row, so single files are never shuffled.
     """
-    parents = _sources(commits, "node").selectExpr("node AS parent", "struct(* EXCEPT (node)) AS was")
+    parents = _sources(commits, "node").selectExpr(
+        "node AS parent", "struct(* EXCEPT (node)) AS was"
+    )
     children = _sources(commits.where("commit_seq > 0"), *COMMIT_KEY, "node", "parent")
     switches = lookup(children, parents, ["parent"]).where("archive IS DISTINCT FROM was.archive")
     hashes = "map_from_arrays(files.rel_path, files.sha256)"

@@ -56,9 +56,9 @@ def score(examples: DataFrame, store: Store) -> DataFrame:
     stretches = store.read("day_stretches")
     placed = examples
     for bits in STRETCH_BITS:
-        days = stretches.where(f"bits = {bits}").selectExpr("source", "stretch", f"day AS day_{bits}")
+        days = stretches.where(f"bits = {bits}").drop("bits")
         placed = placed.withColumn("stretch", F.shiftright("row_no", bits))
-        placed = lookup(placed, days, ["source", "stretch"])
+        placed = lookup(placed, days, ["source", "stretch"]).withColumnRenamed("day", f"day_{bits}")
     estimates = placed.selectExpr(
         *examples.columns,
         f"coalesce({', '.join(f'day_{bits}' for bits in STRETCH_BITS)}) AS a",

@@ -28,7 +28,7 @@ _LATEST_SHARING = {
 }
 RULES = (*_LATEST_SHARING, "previous_label", "first")
 
-# The label that counting would have given before: '7' before '8', 'AB' before 'AC', 'B' before 'Bx'.
+# The label that comes before in counting: '7' before '8', 'AB' before 'AC', 'B' before 'Bx'.
 _PREVIOUS_LABEL = r"""CASE
     WHEN version RLIKE r'[0-9]\z' THEN concat(
         regexp_replace(version, r'[0-9]+\z', ''),
@@ -42,7 +42,7 @@ _LABEL_SHAPE = "regexp_replace(regexp_replace(coalesce(version, ''), '[A-Z]+', '
 
 
 def label_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have a candidate, with each rule's pick, the ``situation`` and the ``split``."""
+    """The lines that have a candidate, with the rules' picks, ``situation`` and ``split``."""
     versions = materialize(
         lines.where("source != 'study' AND software_pn IS NOT NULL").select(
             *LINE_KEY, "software_pn", "version", "reference", "based_on", "designation"
@@ -59,7 +59,7 @@ def label_lines(lines: DataFrame) -> DataFrame:
         is_candidate = f"debut < row_no AND {column} != reference"
         return found.withColumn(column, F.expr(f"if({is_candidate}, {column}, NULL)")).drop("debut")
 
-    picked = lookup(versions.join(_latest_picks(versions), list(LINE_KEY)), firsts, _PRODUCT)
+    picked = lookup(versions.join(_latest_picks(versions), LINE_KEY), firsts, _PRODUCT)
     picked = picked.withColumn("first", F.expr("nullif(first, reference)"))
     picked = if_candidate(picked, "previous_label", f"concat(software_pn, '-', {_PREVIOUS_LABEL})")
     picked = if_candidate(picked, "answer", "based_on")
@@ -73,7 +73,7 @@ def label_lines(lines: DataFrame) -> DataFrame:
 
 
 def _latest_picks(versions: DataFrame) -> DataFrame:
-    """Per line and rule, the latest earlier reference other than its own among the lines that agree.
+    """Per line and rule, the latest other reference among the earlier lines that agree.
 
     That is the line before it or, if the reference merely repeats, the line before the repeats.
     """
@@ -81,7 +81,7 @@ def _latest_picks(versions: DataFrame) -> DataFrame:
     grouped = versions.selectExpr("*", f"explode(map({shared})) AS (rule, value)").selectExpr(
         *LINE_KEY, "reference", "rule", "to_json(array(rule, source, software_pn, value)) AS peers"
     )
-    ordered = number_rows(grouped, ["peers", "row_no"], "place")
+    ordered = number_rows(grouped, [F.xxhash64("peers"), "peers", "row_no"], "place")
     before = ordered.selectExpr("peers", "place + 1 AS place", "reference AS pick")
     changes = materialize(
         ordered.join(before, ["place", "peers"], "left").withColumn(
@@ -96,7 +96,7 @@ def _latest_picks(versions: DataFrame) -> DataFrame:
 def train(examples: DataFrame, store: Store) -> None:
     """Publish ``predecessor_model``: per situation, the rule that was right most often.
 
-    A rule must beat 'latest' by more than one line, so that rare situations are not learnt by heart.
+    A rule must beat 'latest' by two lines, so that rare situations are not learnt by heart.
     """
     hits = ", ".join(f"count_if(picks[{n}] = answer) + {int(n == 0)}" for n in range(len(RULES)))
     model = (

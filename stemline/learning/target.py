@@ -56,13 +56,14 @@ def train(examples: DataFrame, store: Store) -> None:
         release.replace("target_products", products)
         release.withdraw("target_model")
         if seen["n_products"]:
-            features = _with_features(training, products).selectExpr("features", "double(label) AS label")
-            model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25).fit(features)
+            features = _with_features(training, products)
+            learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25)
+            model = learner.fit(features.selectExpr("features", "double(label) AS label"))
             release.replace_files("target_model", model.save)
 
 
 def score(examples: DataFrame, store: Store) -> DataFrame:
-    """Add the saved model's probability ``score`` and ``predicted``; 0.5 if it had nothing to learn."""
+    """Add ``predicted`` and the saved model's ``score``, 0.5 if it had nothing to learn from."""
     if store.has("target_model"):
         model = LogisticRegressionModel.load(*store.locations("target_model"))
         features = _with_features(examples, store.read("target_products"))
@@ -89,7 +90,9 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def predict_target(lines: DataFrame, store: Store, pattern: str = DEFAULT_TARGET_PATTERN) -> DataFrame:
+def predict_target(
+    lines: DataFrame, store: Store, pattern: str = DEFAULT_TARGET_PATTERN
+) -> DataFrame:
     """Train, score every line with the saved model and publish ``target_evaluation``."""
     examples = label_lines(lines, pattern)
     train(examples, store)

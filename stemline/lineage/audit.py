@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stemline.functions import commit_text
 from stemline.functions.dates import created_on
 from stemline.functions.keys import loose_spelling
-from stemline.lineage.registry import newest_first
+from stemline.lineage.registry import distinct_references, newest_first
 from stemline.operators.edits import join_one_edit_apart
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import first_rows
@@ -75,11 +75,11 @@ def dangling_predecessors(registry: DataFrame, lines: DataFrame) -> DataFrame:
     dangling = lookup(registry.where("based_on IS NOT NULL"), holders, ["based_on"]).where(
         "n_holders IS NULL OR (n_holders = 1 AND based_on = reference)"
     )
-    known = lines.where("reference IS NOT NULL")
-    exact = known.selectExpr("reference AS based_on", "true AS is_known").distinct()
-    loose = known.select(loose_spelling("reference").alias("spelling"), F.lit(True).alias("is_near"))
-    compared = lookup(dangling, exact, ["based_on"]).withColumn("spelling", loose_spelling("based_on"))
-    return lookup(compared, loose.distinct(), ["spelling"]).selectExpr(
+    known = distinct_references(lines)
+    exact = known.selectExpr("reference AS based_on", "true AS is_known")
+    loose = known.select(loose_spelling("reference"), F.lit(True)).toDF("spelling", "is_near")
+    spelt = dangling.withColumn("spelling", loose_spelling("based_on"))
+    return lookup(lookup(spelt, exact, ["based_on"]), loose.distinct(), ["spelling"]).selectExpr(
         "id",
         "reference",
         "based_on",
@@ -94,14 +94,14 @@ def dangling_predecessors(registry: DataFrame, lines: DataFrame) -> DataFrame:
 
 def typo_candidates(registry: DataFrame, lines: DataFrame) -> DataFrame:
     """For each predecessor that no line has as its reference, the references one edit away."""
-    known = materialize(
-        lines.where("reference IS NOT NULL").selectExpr("reference AS candidate").distinct()
-    )
-    named = registry.where("based_on IS NOT NULL").groupBy("based_on").agg(F.expr("count(*) AS n_rows"))
-    unknown = materialize(named.join(known.toDF("based_on"), "based_on", "left_anti"))
+    known = materialize(distinct_references(lines).toDF("candidate"))
+    named = registry.where("based_on IS NOT NULL").groupBy("based_on").count()
+    unknown = named.join(known.toDF("based_on"), "based_on", "left_anti")
     pairs = materialize(join_one_edit_apart(unknown, "based_on", spread(known), "candidate"))
     counts = pairs.groupBy("based_on").agg(F.expr("count(*) AS n_candidates"))
-    return lookup(pairs, counts, ["based_on"]).select("based_on", "candidate", "n_rows", "n_candidates")
+    return lookup(pairs, counts, ["based_on"]).selectExpr(
+        "based_on", "candidate", "count AS n_rows", "n_candidates"
+    )
 
 
 def author_identities(

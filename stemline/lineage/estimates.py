@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stemline.runtime.scratch import materialize
 # 2^14 registers give a standard error of 0.8%. Small sets are counted almost exactly.
 _HLL_PRECISION = 14
 _QUANTILE_ACCURACY = 2_000
+_SPLITS_PER_MERGE = 1_000
 
 FREQUENT_SHARE = 0.002
 
@@ -21,26 +24,25 @@ def distinct_sketch(column: str) -> Column:
     return F.expr(f"hll_sketch_agg({column}, {_HLL_PRECISION})")
 
 
+def _shard() -> Column:
+    """Sketches are merged in two steps, so that no task receives one from every input split."""
+    return F.expr(f"spark_partition_id() div {_SPLITS_PER_MERGE} AS shard")
+
+
 def target_cardinality(lines: DataFrame) -> DataFrame:
     """Rows and estimated distinct references, predecessors and authors, per target and in total."""
     counted = {"n_references": "reference", "n_predecessors": "based_on", "n_authors": "author"}
-    per_target = materialize(
-        lines.groupBy("target").agg(
-            F.expr("count(*) AS n_rows"),
-            *[distinct_sketch(column).alias(name) for name, column in counted.items()],
-        )
+    sketches = materialize(
+        lines.select("target", *counted.values(), _shard())
+        .groupBy("target", "shard")
+        .agg(F.expr("count(*) AS n_rows"), *[distinct_sketch(c).alias(c) for c in counted.values()])
     )
-    total = per_target.agg(
-        F.expr("true AS is_total"),
+    figures = [
         F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-        *[F.hll_union_agg(name).alias(name) for name in counted],
-    )
-    return per_target.unionByName(total, allowMissingColumns=True).selectExpr(
-        "is_total IS NOT NULL AS is_total",
-        "target",
-        "n_rows",
-        *[f"hll_sketch_estimate({name}) AS {name}" for name in counted],
-    )
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(name) for name, c in counted.items()],
+    ]
+    per_target = sketches.groupBy("target").agg(*figures).selectExpr("false AS is_total", "*")
+    return per_target.union(sketches.agg(*figures).selectExpr("true", "NULL", "*"))
 
 
 def release_gaps(registry: DataFrame) -> DataFrame:
@@ -66,12 +68,19 @@ def frequent_predecessors(lines: DataFrame, share: float = FREQUENT_SHARE) -> Da
     The sketch errs by less than a quarter of ``share``, so the cut is made at three quarters. That
     leaves at most 2 / ``share`` values, which are safe to broadcast.
     """
-    n_tracked = round(16 / share)
+    n_reported, n_tracked = ceil(2 / share), ceil(16 / share)
+    merged = f"approx_top_k_combine(sketch, {n_tracked})"
     frequent = materialize(
         lines.where("based_on IS NOT NULL")
+        .select("based_on", _shard())
+        .groupBy("shard")
         .agg(
             F.expr("count(*) AS n_values"),
-            F.expr(f"approx_top_k(based_on, {round(2 / share)}, {n_tracked}) AS top"),
+            F.expr(f"approx_top_k_accumulate(based_on, {n_tracked}) AS sketch"),
+        )
+        .agg(
+            F.expr("sum(n_values) AS n_values"),
+            F.expr(f"approx_top_k_estimate({merged}, {n_reported}) AS top"),
         )
         .selectExpr("n_values", "inline(top)")
         .where(f"count >= 0.75 * {share} * n_values")

@@ -63,12 +63,12 @@ class Lineage:
 
     @cached_property
     def chains(self) -> DataFrame:
-        """One row per chain: ``chain_id``, ``chain_len``, ``base_reference`` and its ``tip``."""
+        """One row per chain: ``chain_id``, ``chain_len``, ``base_reference``, ``root``, ``tip``."""
         names = [f"{name} AS tip_{name}" for name in _NAMING_COLUMNS if name in self.links.columns]
         tips = self.edges.where("is_tip").selectExpr(*self.scope, "node", *names)
         walked = self.ancestry.roots(tips).where(f"depth + 1 >= {MIN_CHAIN_LENGTH}")
         found = self.describe(walked, "root", "reference").selectExpr(
-            "* EXCEPT (node, root, depth, root_reference)",
+            "* EXCEPT (node, depth, root_reference)",
             "node AS tip",
             "int(depth + 1) AS chain_len",
             "root_reference AS base_reference",
@@ -87,34 +87,42 @@ class Lineage:
         places = walks.selectExpr(*kept, "int(chain_len - distance) AS seq", "ancestor AS pos")
         return lookup(places, self.registry, ["pos"])
 
-    def first_members(self, chains: DataFrame | None = None) -> DataFrame:
-        """Each version once, as a member of the first of ``chains`` that holds it.
+    def first_places(self, chains: DataFrame | None = None) -> DataFrame:
+        """Each member's ``pos`` once, with root, chain_id and seq in the first chain that holds it.
 
         Shared ancestors are not repeated on the way, so the cost is linear even where the chains
         themselves are quadratic, as in a deep line in which every version is a tip.
         """
         chains = self.chains if chains is None else chains
-        tips = chains.selectExpr(
-            "base_reference", "chain_id", "tip AS node", "chain_len - 1L AS depth"
-        )
-        places = self.ancestry.fold_descendants(tips, {"chain_id": "min"}).selectExpr(
-            "base_reference", "chain_id", "int(depth + 1) AS seq", "node AS pos"
-        )
-        return places.join(self.registry, "pos")
+        tips = chains.selectExpr("root", "chain_id", "tip AS node", "chain_len - 1L AS depth")
+        firsts = self.ancestry.fold_descendants(tips, {"root": "min", "chain_id": "min"})
+        return firsts.selectExpr("node AS pos", "root", "chain_id", "int(depth + 1) AS seq")
+
+    def first_members(self, chains: DataFrame | None = None) -> DataFrame:
+        """:meth:`first_places` with the registry's columns."""
+        return self.first_places(chains).join(self.registry, "pos")
 
     @cached_property
     def keyed_chains(self) -> DataFrame:
         """The chains in which every member has a reference. Only they can become commits."""
         if not self.has_keyless_rows:
             return self.chains
-        flags = self.edges.selectExpr("node", "reference IS NULL AS keyless")
-        tainted = self.ancestry.fold_ancestors(flags, {"keyless": "max"}).where("keyless")
-        return materialize(self.chains.join(tainted.selectExpr("node AS tip"), "tip", "left_anti"))
+        # Only the first two holders of a reference can be parents, so there are at most two such
+        # rows in a family, and one jump tells whether a chain passes through each.
+        keyless = self.edges.where("reference IS NULL").select("node")
+        named = self.edges.where("based_on IS NULL").selectExpr("parent AS node").distinct()
+        blockers = self.ancestry.roots(named.join(keyless, "node")).toDF("blocker", "root", "depth")
+        tips = self.chains.selectExpr("tip AS node", "root", "chain_len")
+        deeper = lookup(tips, blockers, ["root"], "inner").where("depth < chain_len")
+        blocked = self.ancestry.jump(deeper, "chain_len - 1 - depth").where("ancestor = blocker")
+        keyed = self.chains.where("tip_reference IS NOT NULL")
+        return materialize(keyed.join(blocked.selectExpr("node AS tip"), "tip", "left_anti"))
 
 
 def list_families(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per base reference of ``chains`` (one row each); a null one is listed as ''."""
-    return chains.groupBy(*scope, F.expr("coalesce(base_reference, '') AS base_reference")).agg(
+    name = F.expr("coalesce(base_reference, '') AS base_reference")
+    return chains.groupBy(*scope, "root", name).agg(
         F.expr("min(chain_id) AS first_chain_id"),
         F.expr("count(*) AS n_chains"),
         F.expr("max(chain_len) AS longest_chain"),

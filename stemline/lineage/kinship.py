@@ -38,7 +38,7 @@ def cycles(lineage: Lineage) -> DataFrame:
 
 
 def ancestors(lineage: Lineage) -> DataFrame:
-    """Each version with each of its ancestors. An endless walk stops after one turn of its cycle."""
+    """Each version with each of its ancestors. An endless walk stops before it repeats."""
     turns, seen = materialize_and_measure(
         cycles(lineage).selectExpr("id", "distance + cycle_len - 1 AS steps"),
         most_steps="coalesce(max(steps), 0)",
@@ -53,9 +53,8 @@ def ancestors(lineage: Lineage) -> DataFrame:
 
 def descendant_counts(lineage: Lineage) -> DataFrame:
     """How many versions derive from each one, how many of them are leaves, and how deep they go."""
-    versions = materialize(
-        lineage.rooted().where("root IS NOT NULL").select("node", "parent", "depth", "id", "reference")
-    )
+    finite = lineage.rooted().where("root IS NOT NULL")
+    versions = materialize(finite.select("node", "parent", "depth", "id", "reference"))
     parents = versions.selectExpr("parent AS node", "0L AS is_leaf").distinct()
     values = versions.join(parents, "node", "left").selectExpr(
         "node", "depth", "1L AS n_versions", "coalesce(is_leaf, 1) AS n_leaves", "depth AS deepest"

@@ -36,6 +36,10 @@ def as_versions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("key_digest", F.xxhash64(spelling)).drop(*KEY_PARTS)
 
 
+def distinct_references(lines: DataFrame) -> DataFrame:
+    return lines.select("reference").where("reference IS NOT NULL").distinct()
+
+
 def export_order() -> list[Column]:
     sources = ", ".join(f"'{source}'" for source in SOURCES)
     return [F.expr(f"array_position(array({sources}), source)"), F.col("row_no")]

@@ -114,6 +114,17 @@ class Ancestry:
             f"if(depth < {self.span}, depth, NULL) AS depth",
         )
 
+    def jump(self, starts: DataFrame, steps: str) -> DataFrame:
+        """Add the ``ancestor`` at exactly ``steps``, a SQL expression; null beyond the root."""
+        rows = starts.selectExpr("*", "node AS ancestor")
+        for level in self.levels:
+            hop = f"int(({steps}) div {level.stride} % {FAN_OUT})"
+            rows = level.attach(rows, "ancestor").selectExpr(
+                "* EXCEPT (ancestor, _hops)",
+                f"if({hop} = 0, ancestor, get(_hops, {hop} - 1)) AS ancestor",
+            )
+        return rows
+
     def walks(self, starts: DataFrame, steps: str) -> DataFrame:
         """Repeat each row for every ``ancestor`` at a ``distance`` of 0 up to ``steps``.
 
@@ -134,13 +145,15 @@ class Ancestry:
         """Aggregate, for every node, the ``values`` of itself and of all nodes below it.
 
         ``values`` has ``node``, its ``depth`` and the columns that ``merge`` maps to "min", "max"
-        or "sum"; any other column is a grouping key. Values are merged after every level, so the
-        pairs of ancestor and descendant are never listed. All walks must end.
+        or "sum". They are merged after every second level, so a row never turns into more than 64
+        on the way, however many ancestors it has. All walks must end.
         """
-        keys = [name for name in values.columns if name not in {"node", "depth", *merge}]
-        for level in reversed(self.levels):
-            place = [F.expr("_reached AS node"), F.expr(f"depth - _hop * {level.stride}L AS depth")]
-            values = level.fan_out(values, "node").groupBy(*place, *keys).agg(*_merged(merge))
+        for number, level in reversed(list(enumerate(self.levels))):
+            values = level.fan_out(values, "node").selectExpr(
+                "_reached AS node", f"depth - _hop * {level.stride}L AS depth", *merge
+            )
+            if number % 2 == 0:
+                values = values.groupBy("node").agg(*_merged({"depth": "min", **merge}))
         return values
 
     def fold_ancestors(self, values: DataFrame, merge: Mapping[str, str]) -> DataFrame:

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stemline.runtime.scratch import materialize_and_measure
+
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def join_one_edit_apart(typed: DataFrame, text: str, known: DataFrame, candidate: str) -> DataFrame:
-    """All pairs where one code point inserted, deleted or replaced turns ``text`` into ``candidate``.
+    """Pair ``text`` with each ``candidate`` that is one insertion, deletion or replacement away.
 
     A candidate is keyed by what stands left and right of each of its characters, and by itself. A
-    text asks for a character in place of one of its own, for one in each of its gaps, and for itself
-    without one character. Only true pairs share a key, so no bucket is larger than its result.
+    text asks for a character in place of one of its own, for one in each of its gaps, and for
+    itself less one character. Only true pairs share a key, so no bucket outgrows its result.
     """
 
     def around(column: str, width: int) -> str:
@@ -19,10 +23,14 @@ def join_one_edit_apart(typed: DataFrame, text: str, known: DataFrame, candidate
     def places(frame: DataFrame, column: str) -> DataFrame:
         return frame.selectExpr("*", f"explode(sequence(0, length({column}))) AS _place")
 
+    typed, seen = materialize_and_measure(
+        typed, key_bytes=f"coalesce(sum(3D * (length({text}) + 1) * (length({text}) + 48)), 0)"
+    )
+    strategy = "broadcast" if seen["key_bytes"] <= MAX_BROADCAST_BYTES else "merge"
     offer = f"if(_place < length({candidate}), {around(candidate, 1)}, xxhash64({candidate}))"
     shortened = f"xxhash64(concat(left({text}, _place), substr({text}, _place + 2)))"
     asks = f"array({around(text, 1)}, {around(text, 0)}, {shortened})"
     offered = places(known, candidate).selectExpr(*known.columns, f"{offer} AS _key")
     asked = places(typed, text).selectExpr(*typed.columns, f"explode({asks}) AS _key")
-    pairs = asked.join(offered.hint("merge"), "_key").drop("_key").distinct()
+    pairs = asked.hint(strategy).join(offered, "_key").drop("_key").distinct()
     return pairs.where(f"levenshtein({text}, {candidate}, 1) = 1")

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.operators.joins import lookup
-from stemline.runtime.scratch import materialize
+from stemline.runtime.scratch import materialize_and_measure
 
 # monotonically_increasing_id() holds the row's index in its low bits and the partition above them.
 _INDEX_BITS = 33
 
-FILL_BLOCK_ROWS = 65_536
+FILL_BLOCK_ROWS = 8_192
+CLUSTER_BLOCK = 1_024
 
 
 def number_rows(
@@ -32,13 +33,14 @@ def number_rows(
     of ties and the ``within`` columns free of nulls.
     """
     keys = [*within, *order]
-    stored = materialize(
+    partition = f"int(shiftright({name}, {_INDEX_BITS}))"
+    stored, seen = materialize_and_measure(
         frame.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumn(name, F.monotonically_increasing_id())
+        .withColumn(name, F.monotonically_increasing_id()),
+        is_split=f"max({partition}) > 0",
     )
-    partition = f"int(shiftright({name}, {_INDEX_BITS}))"
-    sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
+    sizes = dict(stored.groupBy(F.expr(partition)).count().collect()) if seen["is_split"] else {}
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     offset = f"from_json('{json.dumps(list(offsets))}', 'array<bigint>')[{partition}]"
     numbered = stored.withColumn(name, F.expr(f"{offset} + {name} % {1 << _INDEX_BITS}"))
@@ -85,12 +87,15 @@ def fill_forward(
     )
 
 
-def cluster(frame: DataFrame, *columns: Column | str) -> DataFrame:
-    """Lay rows out in sorted ranges, so that a filter on the first column skips most files.
+def cluster(frame: DataFrame, by: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """Lay rows out for storage, so that a filter on ``by`` skips most of each file.
 
-    Unlike one folder per value, this gives evenly sized files however skewed the values are.
+    Rows with equal values stay together in blocks of consecutive ``counters``. Unlike one folder
+    per value, this gives evenly sized files however skewed the values are, and unlike a full sort
+    it does not compute the rows twice.
     """
-    return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    blocks = [F.expr(f"{counter} div {CLUSTER_BLOCK}") for counter in counters]
+    return frame.repartition(*by, *blocks).sortWithinPartitions(*by, *counters)
 
 
 def first_rows(

@@ -17,7 +17,7 @@ from stemline.operators.joins import lookup
 from stemline.runtime.scratch import materialize_and_measure
 
 ANCHOR_WIDTH = 6
-MAX_BROADCAST_ANCHORS = 1_000_000
+MAX_BROADCAST_ANCHORS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,8 @@ class Needles:
     """The texts in ``column`` of ``rows``, prepared for being searched for any number of times.
 
     A needle's first characters are its anchor. Pieces are cut only where an anchor occurs, and
-    only to the lengths of the needles that start with it, so needles that share their beginning
-    are never paired with each other's haystacks.
+    only to the lengths of the needles that start with it. That leaves one or two per haystack,
+    however many needles share their beginning.
     """
 
     rows: DataFrame
@@ -36,27 +36,42 @@ class Needles:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Needles:
-        anchors, seen = materialize_and_measure(
-            rows.where(f"{column} IS NOT NULL")
-            .groupBy(F.expr(f"left({column}, {ANCHOR_WIDTH}) AS _anchor"))
-            .agg(F.expr(f"collect_set(length({column})) AS _lengths")),
-            n_anchors="coalesce(sum(size(_lengths)), 0)",
-            widths="collect_set(length(_anchor))",
+        """Shorten the anchors until they fit a broadcast; shorter ones only let more pieces by."""
+        sized = rows.where(f"{column} IS NOT NULL").selectExpr(
+            f"{column} AS _anchor", f"length({column}) AS _length"
+        )
+        for width in range(ANCHOR_WIDTH, -1, -1):
+            grouped = sized.groupBy(F.expr(f"left(_anchor, {width}) AS _anchor"))
+            anchors, seen = materialize_and_measure(
+                grouped.agg(F.expr("collect_set(_length) AS _lengths")),
+                n_entries="coalesce(sum(size(_lengths)), 0)",
+                widths="collect_set(length(_anchor))",
+            )
+            if seen["n_entries"] <= MAX_BROADCAST_ANCHORS:
+                break
+            sized = anchors.withColumn("_length", F.explode("_lengths"))
+        return cls(rows, column, anchors, sorted(seen["widths"]) or [width])
+
+    def pieces(self, haystacks: DataFrame, haystack: str) -> DataFrame:
+        """Repeat each row for every distinct piece of ``haystack`` that may be a needle."""
+        widths = ", ".join(map(str, self.anchor_widths))
+        last_offset = f"length({haystack}) - _length + 1"
+        piece = F.expr(f"substr({haystack}, _offset, _length)")
+        return (
+            haystacks.selectExpr("*", f"explode(array({widths})) AS _length")
+            .where(f"{last_offset} >= 1")
+            .selectExpr("*", f"explode(sequence(1, {last_offset})) AS _offset")
+            .withColumn("_anchor", piece)
+            .join(F.broadcast(self.anchors), "_anchor")
+            .withColumn("_length", F.explode("_lengths"))
+            .withColumn(self.column, piece)
+            .where(f"_offset <= {last_offset} AND instr({haystack}, {self.column}) = _offset")
+            .drop("_anchor", "_lengths", "_length", "_offset")
         )
-        strategy = "broadcast" if seen["n_anchors"] <= MAX_BROADCAST_ANCHORS else "merge"
-        return cls(rows, column, anchors.hint(strategy), sorted(seen["widths"]) or [ANCHOR_WIDTH])
 
     def found_in(self, haystacks: DataFrame, haystack: str, on: Sequence[str] = ()) -> DataFrame:
         """Inner join where column ``haystack`` contains the needle and ``on`` is equal."""
-        widths = f"explode(array({', '.join(map(str, self.anchor_widths))})) AS _length"
-        starts = (
-            _offsets(haystacks.selectExpr("*", widths), haystack)
-            .withColumn("_anchor", F.expr(f"substr({haystack}, _offset, _length)"))
-            .join(self.anchors, "_anchor")
-            .withColumn("_length", F.explode("_lengths"))
-            .where(f"_offset + _length - 1 <= length({haystack})")
-        )
-        return _join_pieces(starts, haystack, self.rows, self.column, on)
+        return lookup(self.pieces(haystacks, haystack), self.rows, [*on, self.column], "inner")
 
 
 def join_containing(
@@ -64,33 +79,3 @@ def join_containing(
 ) -> DataFrame:
     """Inner join where column ``haystack`` contains column ``needle`` and ``on`` is equal."""
     return Needles.of(needles, needle).found_in(haystacks, haystack, on)
-
-
-def join_containing_within(
-    haystacks: DataFrame, haystack: str, needles: DataFrame, needle: str, on: Sequence[str]
-) -> DataFrame:
-    """The same join, for groups ``on`` whose haystacks are barely longer than their needles.
-
-    Knowing which needle lengths occur in the group then leaves only a few pieces per haystack.
-    """
-    lengths = needles.groupBy(*on).agg(F.expr(f"collect_set(length({needle})) AS _lengths"))
-    sized = lookup(haystacks, lengths, on, "inner").withColumn("_length", F.explode("_lengths"))
-    return _join_pieces(_offsets(sized, haystack), haystack, needles, needle, on)
-
-
-def _offsets(sized: DataFrame, haystack: str) -> DataFrame:
-    """One row for every offset at which a piece of ``_length`` characters fits."""
-    return sized.where(f"_length <= length({haystack})").selectExpr(
-        "*", f"explode(sequence(1, length({haystack}) - _length + 1)) AS _offset"
-    )
-
-
-def _join_pieces(
-    starts: DataFrame, haystack: str, needles: DataFrame, needle: str, on: Sequence[str]
-) -> DataFrame:
-    pieces = (
-        starts.withColumn(needle, F.expr(f"substr({haystack}, _offset, _length)"))
-        .where(f"instr({haystack}, {needle}) = _offset")
-        .drop("_anchor", "_lengths", "_length", "_offset")
-    )
-    return lookup(pieces, needles, [*on, needle], "inner")

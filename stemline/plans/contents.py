@@ -13,7 +13,7 @@ from stemline.sinks.store import Release, Store
 
 
 def store_blobs(files: DataFrame, store: Store) -> None:
-    """Publish each distinct source file once in ``blobs``, and where it occurs in ``blob_paths``."""
+    """Publish each distinct source file once in ``blobs``, and its uses in ``blob_paths``."""
     unpacked = unpack(files, git_ids=True, contents_of="").stored()
     with store.release() as release:
         release.replace("blobs", unpacked.contents.select("blob_id", "content"))
@@ -35,6 +35,6 @@ def replace_import_streams(release: Release, commits: DataFrame, unpacked: Unpac
     ``commits`` have their texts and archives, and ``unpacked`` holds all file contents.
     """
     changes = materialize(file_changes(commits, unpacked.trees))
-    commands = fast_import.import_commands(commits, changes, unpacked.contents)
+    commands = materialize(fast_import.import_commands(commits, changes, unpacked.contents))
     release.replace_files("streams", lambda path: fast_import.write_streams(commands, path))
     release.replace("stream_index", fast_import.summarize_streams(commands))

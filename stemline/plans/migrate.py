@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.functions.commit_text import DEFAULT_EMAIL_DOMAIN
-from stemline.history.commits import describe_commits, replay
-from stemline.history.runs import run_per_family, without_keyless_chains
+from stemline.history.commits import describe_commits
+from stemline.history.runs import replay_members, run_per_family, without_keyless_chains
 from stemline.lineage.registry import DEFAULT_TARGET_PATTERN
+from stemline.operators.substrings import Needles
 from stemline.plans.prepare import prepare
 from stemline.plans.replay import (
     DEFAULT_OPTIONS,
@@ -96,7 +97,7 @@ def migrate_in_waves(
     members = run_per_family(read_chains(store.spark, store.folder).select(*MEMBER_COLUMNS))
     for wave in range(progress["complete"], progress["total"]):
         in_wave = members.where(f"pmod(xxhash64(run), {progress['total']}) = {wave}")
-        commits = replay(without_keyless_chains(in_wave)).commits
+        commits = replay_members(in_wave, Needles.of(in_wave, "reference")).commits
         families = commits.where("commit_seq = 0").selectExpr("run", f"{wave} AS wave")
         with store.release() as release:
             if wave == 0:

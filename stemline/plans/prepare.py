@@ -48,22 +48,23 @@ def prepare(
     store: Store,
     target_pattern: str = DEFAULT_TARGET_PATTERN,
     date_order: str = "text",
-) -> Lineage:
+    expect_updates: bool = False,
+) -> None:
     """Publish registry, relation, chains and base references in place of any earlier ones.
 
-    Tips whose walk never ends are set aside in ``endless_tips``. ``memberships`` records the family
-    of every row, which lets later updates relink single families.
+    Tips whose walk never ends are set aside in ``endless_tips``. ``expect_updates`` also records
+    the family of every row in ``memberships``, which the first update must otherwise work out.
     """
     versions = select_versions(lines, target_pattern)
     lineage = Lineage(number_registry(versions, date_order=date_order))
     with store.release() as release:
         _replace_registry(release, lineage.registry, target_pattern, date_order)
         _replace_chains(release, lineage)
-        release.replace("memberships", memberships(lineage))
-    return lineage
+        if expect_updates:
+            release.replace("memberships", memberships(lineage))
 
 
-def prepare_per_target(lines: DataFrame, store: Store, date_order: str = "text") -> Lineage:
+def prepare_per_target(lines: DataFrame, store: Store, date_order: str = "text") -> None:
     """Treat every target as a registry of its own; the tables can be filtered by ``target``."""
     scope = ["target"]
     versions = as_versions(lines.where("target IS NOT NULL"))
@@ -71,7 +72,6 @@ def prepare_per_target(lines: DataFrame, store: Store, date_order: str = "text")
     with store.release() as release:
         _replace_registry(release, lineage.registry, None, date_order)
         _replace_chains(release, lineage)
-    return lineage
 
 
 def prepare_deliveries(
@@ -80,7 +80,7 @@ def prepare_deliveries(
     target_pattern: str = DEFAULT_TARGET_PATTERN,
     date_order: str = "text",
     layout: SheetLayout = STANDARD_LAYOUT,
-) -> Lineage:
+) -> None:
     """Treat every delivery of three workbooks as a registry of its own.
 
     A delivery with a faulty header is listed in ``quarantine`` and does not hold up the others.
@@ -94,7 +94,6 @@ def prepare_deliveries(
         _replace_registry(release, lineage.registry, None, date_order)
         _replace_chains(release, lineage)
         release.replace("quarantine", faulty)
-    return lineage
 
 
 def convert_workbooks(
@@ -122,7 +121,8 @@ def _replace_chains(release: Release, lineage: Lineage) -> None:
     scope = lineage.scope
     families = list_families(lineage.chains, scope)
     release.replace("relation", successor_pages(lineage.links, scope))
-    release.replace("chains", cluster(lineage.members(), *scope, "base_reference", "chain_id", "seq"))
+    members = cluster(lineage.members(), [*scope, "base_reference"], ["chain_id", "seq"])
+    release.replace("chains", members)
     release.replace("endless_tips", lineage.endless_tips())
     release.replace_files(
         "base_references", lambda path: write_base_references(families, path, scope=scope)

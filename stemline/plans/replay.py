@@ -11,17 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemline.archives.matching import match_archives
+from stemline.archives.matching import match_archives, searchable_references
 from stemline.archives.unpack import Unpacked, unpack
 from stemline.functions.commit_text import DEFAULT_EMAIL_DOMAIN
 from stemline.history import refs, runs
-from stemline.history.commits import (
-    COMMIT_KEY,
-    TEXT_COLUMNS,
-    describe_commits,
-    replay,
-    stop_at_orphans,
-)
+from stemline.history.commits import TEXT_COLUMNS, by_run, describe_commits, stop_at_orphans
 from stemline.history.snapshots import assign_archives, snapshots
 from stemline.history.staging import IGNORE_FILE, with_ignore_rules
 from stemline.operators.joins import lookup
@@ -120,7 +114,8 @@ def replay_requests(
     """
     members = runs.run_per_request(_read_members(store, chain_folder), requests)
     starts = requests.selectExpr("request_id AS run", "start_archive")
-    commits, rejects = _commit(lookup(members, starts, ["run"]), files, options, F.col("start_archive"))
+    requested = lookup(members, starts, ["run"])
+    commits, rejects = _commit(requested, files, options, F.col("start_archive"))
     with store.release() as release:
         _replace_refs(release, commits, rejects)
         release.replace("commits", commit_table(commits.drop("start_archive")))
@@ -141,10 +136,11 @@ def _commit(
     """The commits of all runs with their texts and archives, and the rejects so far."""
     keyless = members.where("reference IS NULL").select("id", "reference").distinct()
     rejects = [refs.reject("null_reference", keyless)]
+    references = searchable_references(members)
     commits, matches = side_by_side(
         members.sparkSession,
-        lambda: replay(runs.without_keyless_chains(members)).commits,
-        lambda: materialize(match_archives(members, files)),
+        lambda: runs.replay_members(members, references).commits,
+        lambda: materialize(match_archives(references, files)),
     )
     if not (options.attach_orphans or one_root_per_run):
         commits, refused = stop_at_orphans(commits)
@@ -189,7 +185,7 @@ def _replace_with_sources(
     _replace_refs(release, commits, rejects.unionByName(unusable))
     counted = sized.withColumn("n_files", F.expr(n_files)).drop("status")
     release.replace("commits", commit_table(counted))
-    release.replace("snapshots", cluster(snapshots(commits, unpacked.trees), *COMMIT_KEY))
+    release.replace("snapshots", snapshots(commits, unpacked.trees, clustered=True))
     if options.git_streams:
         replace_import_streams(release, commits, unpacked)
 
@@ -197,14 +193,14 @@ def _replace_with_sources(
 def _replace_refs(release: Release, commits: DataFrame, rejects: DataFrame) -> None:
     release.withdraw(*HISTORY_TABLES)
     release.note("waves", None)
-    release.replace("branches", cluster(refs.branches(commits), "run", "chain_id"))
-    release.replace("tags", cluster(refs.tags(commits), *COMMIT_KEY))
+    release.replace("branches", cluster(refs.branches(commits), ["run"], ["chain_id"]))
+    release.replace("tags", by_run(refs.tags(commits)))
     release.replace("rejects", rejects)
 
 
 def commit_table(commits: DataFrame) -> DataFrame:
     """Commits as they are published: with their tags, sorted by run."""
-    return cluster(refs.with_tags(commits).drop(*_WORKING_COLUMNS), *COMMIT_KEY)
+    return by_run(refs.with_tags(commits).drop(*_WORKING_COLUMNS))
 
 
 def _outcomes(

@@ -75,9 +75,9 @@ def closest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of each reference of the registry, if any, and its number of candidates."""
-    references = matching.distinct_references(select_versions(read_lines(spark, data_dir)))
+    references = matching.searchable_references(select_versions(read_lines(spark, data_dir)))
     matches = matching.match_archives(references, read_files(spark, data_dir))
-    return references.join(matches, "reference", "left").fillna({"n_candidates": 0})
+    return references.rows.join(matches, "reference", "left").fillna({"n_candidates": 0})
 
 
 def suspect_archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:

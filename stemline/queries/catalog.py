@@ -19,9 +19,11 @@ from stemline.queries import (
     replays,
 )
 
+_MODULES = (exports, registry, chains, kinship, history, replays, archives, files, predictions)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (exports, registry, chains, kinship, history, replays, archives, files, predictions)
+    for module in _MODULES
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from stemline.lineage.graph import chain_label, list_families
 from stemline.operators.ordering import number_rows
-from stemline.plans.prepare import prepare_deliveries, prepare_per_target
+from stemline.plans.prepare import prepare, prepare_deliveries, prepare_per_target
 from stemline.plans.update import apply_updates
 from stemline.queries.inputs import lineage_of, prepared_store, scratch_store
 from stemline.sinks.csv_files import write_base_references
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import LINE_KEY, read_table
 
-MEMBER_COLUMNS = ("chain_id", "seq", "base_reference", "id", "reference", "based_on", "creation_date")
+MEMBER_COLUMNS = (
+    "chain_id",
+    "seq",
+    "base_reference",
+    "id",
+    "reference",
+    "based_on",
+    "creation_date",
+)
 
 
 def build_version_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +57,9 @@ def chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def chains_by_numeric_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per chain when dates are compared as numbers, so that junk is not the newest."""
     lineage = lineage_of(read_lines(spark, data_dir), "id", date_order="numeric")
-    return lineage.chains.select("chain_id", "tip_id", "tip_reference", "base_reference", "chain_len")
+    return lineage.chains.select(
+        "chain_id", "tip_id", "tip_reference", "base_reference", "chain_len"
+    )
 
 
 def base_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +68,16 @@ def base_references(spark: SparkSession, data_dir: str) -> DataFrame:
     families = number_rows(list_families(lineage.chains), ["first_chain_id"], "list_no", start=1)
     with scratch_store(spark, "families").release() as release:
         release.replace_files("base_references", lambda path: write_base_references(families, path))
-    versions = lineage.first_members().fillna({"base_reference": ""})
-    sizes = versions.groupBy("base_reference").agg(F.expr("count(*) AS n_versions"))
-    return families.join(sizes, "base_reference").select(
+    sizes = lineage.first_places().groupBy("root").agg(F.expr("count(*) AS n_versions"))
+    return families.join(sizes, "root").select(
         "base_reference", "list_no", "first_chain_id", "n_chains", "n_versions", "longest_chain"
     )
 
 
 def refresh_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chains, relink the families that later exports touch, and return all chains."""
-    store = prepared_store(spark, data_dir)
+    store = scratch_store(spark, "chains")
+    prepare(read_lines(spark, data_dir), store, expect_updates=True)
     apply_updates(store, read_table(spark, data_dir, "export_updates"))
     return store.read("chains").select(
         "tip_source", "tip_row_no", "seq", "base_reference", *LINE_KEY, "reference", "creation_date"

@@ -16,7 +16,8 @@ keyed AS (
     SELECT *,
            CASE
                WHEN source != 'study' THEN software_pn || coalesce('-' || version, '')
-               WHEN regexp_full_match(pref, '[0-9]{1,9}') AND regexp_full_match(number, '[0-9]{1,9}')
+               WHEN regexp_full_match(pref, '[0-9]{1,9}')
+                    AND regexp_full_match(number, '[0-9]{1,9}')
                    THEN (try_cast(pref AS BIGINT) * 1000000 + try_cast(number AS BIGINT))::VARCHAR
            END AS reference,
            coalesce(contains(target, 'SD CT'), false) AS selected,

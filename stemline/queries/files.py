@@ -9,7 +9,6 @@ from stemline.history import hashing, line_history, snapshots, staging
 from stemline.history.commits import COMMIT_KEY, TEXT_COLUMNS, describe_commits
 from stemline.lineage.estimates import repository_sizes
 from stemline.operators.joins import lookup
-from stemline.operators.ordering import cluster
 from stemline.plans.contents import replace_import_streams
 from stemline.queries.inputs import commits_and_sources, published, scratch_store, sourced_commits
 
@@ -28,7 +27,7 @@ def nearest_archived_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete file tree of every commit, sorted by run."""
     commits, unpacked = commits_and_sources(spark, data_dir)
-    return published("snapshots", cluster(snapshots.snapshots(commits, unpacked.trees), *COMMIT_KEY))
+    return published("snapshots", snapshots.snapshots(commits, unpacked.trees, clustered=True))
 
 
 def snapshot_ignore_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,9 @@ def file_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file at every branch head, the version and author that last changed it."""
     commits, unpacked = commits_and_sources(spark, data_dir, "author")
     latest = snapshots.last_changes(commits, snapshots.file_changes(commits, unpacked.trees))
-    return _credited(latest, commits).selectExpr(
-        "run", "branch", "rel_path", "commit_seq AS changed_seq", "reference", "author_name", "distance"
+    credited = _credited(latest, commits).withColumnRenamed("commit_seq", "changed_seq")
+    return credited.select(
+        "run", "branch", "rel_path", "changed_seq", "reference", "author_name", "distance"
     )
 
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stemline.history import reconcile, refs
-from stemline.history.commits import COMMIT_KEY
+from stemline.history.commits import COMMIT_KEY, COMMIT_TEXTS
 from stemline.history.runs import replay_families
 from stemline.lineage.updates import updated_lines
 from stemline.queries.inputs import commits_of, described_commits_of, lineage_of, published
 from stemline.runtime.parallel import side_by_side
 from stemline.sources.exports import read_lines
-from stemline.sources.tables import read_table
-
-TEXTS = ("author_name", "author_email", "message", "commit_unix")
+from stemline.sources.tables import LINE_KEY, read_table
 
 
 def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +22,7 @@ def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author, address, message and time of every commit."""
-    return described_commits_of(read_lines(spark, data_dir)).select(*COMMIT_KEY, *TEXTS)
+    return described_commits_of(read_lines(spark, data_dir)).select(*COMMIT_KEY, *COMMIT_TEXTS)
 
 
 def history_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,7 @@ def substring_skips(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every export line, its commit or where it was lost."""
     lines = read_lines(spark, data_dir)
-    lineage = lineage_of(lines)
+    lineage = lineage_of(lines, *LINE_KEY)
     return reconcile.version_fates(lines, lineage, replay_families(lineage))
 
 

@@ -30,9 +30,8 @@ versions AS MATERIALIZED (
                 WHERE e.run = m.run AND contains(e.reference, m.preceding_reference)),
                0
            ) AS parent_seq,
-           coalesce(author, 'no_author_found') AS author_name,
-           replace(if(is_trunk, lower(author_name), author_name), ' ', '') || '@example.com'
-               AS author_email,
+           author_name,
+           if(is_trunk, lower_mailbox, mailbox) || '@example.com' AS author_email,
            '[' || reference || '] '
                || coalesce(comments, if(is_trunk, 'no_comment_found', 'no_comments_found'))
                AS message,

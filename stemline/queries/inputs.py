@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemline.archives.matching import match_archives
+from stemline.archives.matching import match_archives, searchable_references
 from stemline.archives.unpack import Unpacked, unpack
 from stemline.history.commits import TEXT_COLUMNS, describe_commits
 from stemline.history.runs import replay_families
@@ -56,7 +56,8 @@ def versions_of(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def lineage_of(lines: DataFrame, *columns: str, date_order: str = "text") -> Lineage:
-    return Lineage(with_positions(versions_of(lines, *columns), date_order=date_order))
+    registry = with_positions(versions_of(lines, *columns), date_order=date_order)
+    return Lineage(registry.select("pos", "reference", "based_on", *columns))
 
 
 def commits_of(lines: DataFrame, *columns: str) -> DataFrame:
@@ -74,7 +75,7 @@ def sourced_commits(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     commits, matches = side_by_side(
         spark,
         lambda: commits_of(lines, *columns),
-        lambda: materialize(match_archives(select_versions(lines), files)),
+        lambda: materialize(match_archives(searchable_references(select_versions(lines)), files)),
     )
     return assign_archives(commits, matches)
 

@@ -11,8 +11,8 @@ from stemline.queries.inputs import lineage_of, published
 from stemline.sources.exports import read_lines
 
 
-def _lineage(spark: SparkSession, data_dir: str) -> Lineage:
-    return lineage_of(read_lines(spark, data_dir), "id")
+def _lineage(spark: SparkSession, data_dir: str, *columns: str) -> Lineage:
+    return lineage_of(read_lines(spark, data_dir), "id", *columns)
 
 
 def version_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def descendant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_version_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates for versions that are undated or older than one of their ancestors."""
-    return kinship.repaired_dates(_lineage(spark, data_dir))
+    return kinship.repaired_dates(_lineage(spark, data_dir, "creation_date"))
 
 
 def connected_families(spark: SparkSession, data_dir: str) -> DataFrame:

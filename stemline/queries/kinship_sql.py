@@ -8,7 +8,8 @@ links AS MATERIALIZED (
            (SELECT arg_min(p.id, p.pos) FROM registry p
             WHERE p.reference IS NOT DISTINCT FROM r.based_on AND p.id != r.id) AS parent_id,
            NOT EXISTS (SELECT 1 FROM registry c
-                       WHERE c.based_on IS NOT DISTINCT FROM r.reference AND c.pos < r.pos) AS is_tip
+                       WHERE c.based_on IS NOT DISTINCT FROM r.reference AND c.pos < r.pos)
+               AS is_tip
     FROM registry r
 ),
 steps (id, path, next_id) AS (

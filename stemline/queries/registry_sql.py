@@ -2,11 +2,17 @@
 
 from stemline.queries.exports_sql import WITH_LINES
 
-WITH_REGISTRY = f"""{WITH_LINES},
+# DuckDB's lower() maps single characters. Unicode's two other rules are spelt out for the mailbox.
+WITH_REGISTRY = rf"""{WITH_LINES},
 registry AS (
     SELECT *,
+           coalesce(author, 'no_author_found') AS author_name,
+           replace(author_name, ' ', '') AS mailbox,
+           lower(regexp_replace(replace(mailbox, 'İ', 'i' || chr(775)),
+                                '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS lower_mailbox,
            row_number() OVER (ORDER BY source_rank, row_no) - 1 AS id,
-           row_number() OVER (ORDER BY creation_date DESC NULLS LAST, source_rank, row_no) - 1 AS pos
+           row_number() OVER (ORDER BY creation_date DESC NULLS LAST, source_rank, row_no) - 1
+               AS pos
     FROM lines WHERE selected
 )"""
 
@@ -50,11 +56,11 @@ WHERE NOT EXISTS (SELECT 1 FROM registry o WHERE o.reference = r.based_on AND o.
 
 AUTHOR_IDENTITIES = f"""{WITH_REGISTRY},
 names AS (
-    SELECT coalesce(author, 'no_author_found') AS name,
+    SELECT author_name AS name, lower_mailbox,
            count(*) AS n, min(created_on) AS first_on, max(created_on) AS last_on
     FROM registry GROUP BY ALL
 )
-SELECT lower(replace(name, ' ', '')) || '@example.com' AS email,
+SELECT lower_mailbox || '@example.com' AS email,
        first(name ORDER BY n DESC, name) AS usual_name,
        count(*) AS n_spellings,
        sum(n)::BIGINT AS n_versions,

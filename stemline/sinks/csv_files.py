@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemline.operators.joins import lookup
-from stemline.operators.ordering import cluster
 from stemline.sources.csv_dialect import WRITE_OPTIONS
 from stemline.sources.sheets import STANDARD_LAYOUT, WORKBOOK, SheetLayout, data_lines, header_lines
 
@@ -56,5 +55,5 @@ def write_base_references(
 
     Where there are several registries, each line starts with the ``scope`` that it belongs to.
     """
-    ordered = cluster(families, *scope, *order).select(*scope, "base_reference")
+    ordered = families.orderBy(*scope, *order).select(*scope, "base_reference")
     ordered.write.options(**WRITE_OPTIONS).csv(folder)

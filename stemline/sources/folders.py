@@ -40,8 +40,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     levels, total_bytes = [], 0
     pending, n_pending = spark.sql("SELECT '' AS path"), 1
     while n_pending:
+        subfolders = pending.repartition(min(n_pending, cores))
         level, seen = materialize_and_measure(
-            decode_rows(pending.repartition(min(n_pending, cores)), partial(_list, system), _LISTING),
+            decode_rows(subfolders, partial(_list, system), _LISTING),
             n_folders="count_if(is_folder)",
             n_bytes="coalesce(sum(size_bytes), 0)",
         )

@@ -42,7 +42,7 @@ VALUE_COLUMNS = tuple(name for name in HEADERS if name not in KEY_PARTS)
 REQUIRED_VALUES = ("target", "based_on", "creation_date", "author", "comments")
 
 # What identifies a line across all exports.
-LINE_KEY = ("source", "row_no")
+LINE_KEY = ["source", "row_no"]
 
 
 def text_columns(names: Iterable[str]) -> str:

@@ -6,7 +6,7 @@ import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemline.operators.decoding import decode_rows
@@ -90,6 +90,9 @@ def read_workbook_lines(
     return sheets.export_lines(sheet_rows, checks, layout).drop("delivery_id")
 
 
-def _sheet_columns() -> list:
-    columns = ["0 AS sheet_no", "coalesce(line_no, 0) AS line_no", "coalesce(cells, array(error)) AS cells"]
-    return [F.expr(column) for column in columns]
+def _sheet_columns() -> list[Column]:
+    return [
+        F.expr("0 AS sheet_no"),
+        F.expr("coalesce(line_no, 0) AS line_no"),
+        F.expr("coalesce(cells, array(error)) AS cells"),
+    ]

@@ -28,7 +28,8 @@ def _workbook_stream(content: bytes) -> bytes:
         raise ValueError("not a binary workbook")
     size = 1 << unpack_from("<H", content, 30)[0]
     sectors = memoryview(content)[size:]
-    directory_at, _, small_limit, small_table_at, _, index_at, n_index = unpack_from("<7I", content, 48)
+    directory_at, small_limit, small_table_at = unpack_from("<I4xII", content, 48)
+    index_at, n_index = unpack_from("<II", content, 68)
 
     def numbers(data: bytes) -> list[int]:
         return [number for (number,) in iter_unpack("<I", data)]

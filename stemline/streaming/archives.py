@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stemline.archives.matching import distinct_references
 from stemline.archives.unpack import is_archive, unpack
 from stemline.functions.dates import MICROS_PER_DAY, micros_between, seconds_between
-from stemline.lineage.registry import DEFAULT_TARGET_PATTERN, is_selected
+from stemline.lineage.registry import DEFAULT_TARGET_PATTERN, distinct_references, is_selected
 from stemline.operators.joins import with_keys_in
 from stemline.operators.ordering import first_rows
 from stemline.operators.substrings import Needles, join_containing
@@ -34,9 +33,12 @@ def archive_intake(files: DataFrame, registry: DataFrame, store: Store) -> DataS
         unpacked = unpack(batch).stored()
         seen = stored_like(store, "archives", unpacked.tree_sizes)
         new = materialize(unseen(unpacked.tree_sizes, seen, "archive"))
-        offers = references.found_in(new, "archive").select("reference", *new.columns)
-        held = with_keys_in(stored_like(store, "chosen_archives", offers), offers.select("reference"))
-        chosen = materialize(first_rows(held.unionByName(offers), ["reference"], ["archive"]))
+        # Once stored, the pieces are known to be few, and the registry is scanned but not shuffled.
+        pieces = materialize(references.pieces(new, "archive"))
+        offers = pieces.join(references.rows, "reference")
+        held = stored_like(store, "chosen_archives", offers)
+        rivals = with_keys_in(held, pieces.select("reference")).unionByName(offers)
+        chosen = materialize(first_rows(rivals, ["reference"], ["archive"]))
         paths = new.select("archive")
         with store.release() as release:
             release.append("archives", new)

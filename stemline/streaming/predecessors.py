@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stemline.archives.matching import distinct_references
+from stemline.lineage.registry import distinct_references
 from stemline.operators.joins import lookup, with_keys_in
 from stemline.operators.ordering import first_rows
 from stemline.runtime.scratch import materialize
@@ -43,12 +43,12 @@ def _revise(store: Store, batch: DataFrame) -> None:
     # An update cannot be its own predecessor, so the first two arrivals of a reference are kept.
     mentioned = offered.select("reference").union(claims.select("based_on"))
     earlier = with_keys_in(stored_like(store, "first_arrivals", offered), mentioned)
-    arrivals = materialize(
-        first_rows(earlier.union(offered).distinct(), ["reference"], ["received_at", "update_id"], 2)
-    )
+    offers = earlier.union(offered).distinct()
+    arrivals = materialize(first_rows(offers, ["reference"], ["received_at", "update_id"], 2))
 
     if store.has("predecessors"):
-        improved = with_keys_in(arrivals, fresh.select("update_id")).selectExpr("reference AS based_on")
+        new_arrivals = with_keys_in(arrivals, fresh.select("update_id"))
+        improved = new_arrivals.selectExpr("reference AS based_on")
         open_claims = store.read("predecessors").where("status != 'known'").select(*_CLAIM)
         claims = claims.unionByName(with_keys_in(open_claims, improved)).distinct()
     known = with_keys_in(store.read("known_references"), fresh.selectExpr("based_on AS reference"))

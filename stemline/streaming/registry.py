@@ -48,4 +48,5 @@ def activity_upserts(
         with store.release() as release:
             release.patch("activity", days.select("export_day", "source"), days)
 
-    return into_store(daily_activity(updates, pattern), store, "activity", upsert).outputMode("update")
+    activity = daily_activity(updates, pattern)
+    return into_store(activity, store, "activity", upsert).outputMode("update")

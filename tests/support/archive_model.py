@@ -88,7 +88,9 @@ class Archive:
             self.root = at_depth[0]
         self.members = members
         self.entries = {name: data for name, data in members if not name.endswith("/")}
-        inside = {n[len(self.root) :]: d for n, d in self.entries.items() if n.startswith(self.root)}
+        inside = {
+            n[len(self.root) :]: d for n, d in self.entries.items() if n.startswith(self.root)
+        }
         self.tree = {path: data for path, data in inside.items() if "/.git/" not in f"/{path}/"}
         self.n_inside = len(inside)
         return "ok"

@@ -21,16 +21,19 @@ from stemline.sources.tables import HEADERS, KEY_COLUMNS, SOURCES, VALUE_COLUMNS
 START = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 
 PRODUCTS = ["K70415T", "XK70415T", "0T", "B", "Éa😀", "P 1", "HEAD", "-q", "a/b", "x.lock", "it's"]
-LABELS = [None, "", "A", "A", "AB", "B", "Bx", "1", "12", "2", "C", "D", "E", "a", "1..2", "é", "A "]
+LABELS = [None, "", "A", "A", "AB", "B", "Bx", "1", "12", "2", "C", "D", "E"]
+LABELS += ["a", "1..2", "é", "A "]
 TARGETS = ["SD CT 4"] * 9 + ["SD CT 2", "x SD CT", "SD MX", "LD CT", "sd ct", "OLD CT", None, ""]
 ODD_DATES = [None, "", "TBD", "9999", "4.1e4", "41000", "41000,5", "41000d", " 41000", "41000\n"]
-ODD_DATES += ["-1.5", "NaN", "1e400", "-90000000", "89999999.9", "+.5e5", "41000.", "٤١٠٠٠", "73050.9"]
-AUTHORS = [None, "", "Ann Lee", "ann lee", "AnnLee", "Zoé Du Bois", "İpek ΟΔΟΣ", "Bo Ray", " "]
-COMMENTS = [None, "", "fix", "NULL", " ", 'a, "b"', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\rcr"]
-COMMENTS += ["\n", "\r\n", '"', '""', "#note", "tab\t", "é😀", "﻿mark", "x" * 9000 + "ő" * 9000]
+ODD_DATES += ["-1.5", "NaN", "1e400", "-90000000", "89999999.9", "+.5e5", "41000."]
+ODD_DATES += ["٤١٠٠٠", "73050.9"]
+AUTHORS = [None, "", "Ann Lee", "ann lee", "AnnLee", "Zoé Du Bois", "İpek ΟΔΟΣ", "Bo\xa0Ray", " "]
+COMMENTS = [None, "", "fix", "NULL", " ", 'a, "b"', "back\\", '\\"', "one\ntwo", "one\r\ntwo"]
+COMMENTS += ["cr\rcr", "\n", "\r\n", '"', '""', "#note", "tab\t", "é😀", "﻿mark"]
+COMMENTS += ["x" * 9000 + "ő" * 9000]
 CONTENTS = [b"", b"a\n", b"a\nb\n", b"b\na\nc", b"a\r\nb\r\n", b"\x00\x01", b"caf\xe9\n", b"\n\n"]
 CONTENTS += [b"a\nb\nc\nd\n", b"a\nc\nb\nd\ne\n", b"notice\n"]
-FILE_NAMES = ["a.c", "b.c", "src/a.c", "src/x/y.o", "src.lst", "src-b", "inc/é.h", "out/z.bin", 'q"r']
+FILE_NAMES = 'a.c b.c src/a.c src/x/y.o src.lst src-b inc/é.h out/z.bin q"r'.split()
 
 _TIME = pa.timestamp("us", "UTC")
 _TYPES = {

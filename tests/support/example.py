@@ -10,7 +10,9 @@ _CELLS = ("target", "based_on", "creation_date", "comments", "author")
 
 
 def code_line(row_no: int, product: str, version: str | None, *cells: str | None) -> dict:
-    return {"row_no": row_no, "software_pn": product, "version": version, **dict(zip(_CELLS, cells))}
+    return {
+        "row_no": row_no, "software_pn": product, "version": version, **dict(zip(_CELLS, cells))
+    }
 
 
 def study_line(row_no: int, number: str, *cells: str | None) -> dict:
@@ -23,7 +25,9 @@ def archive_rows(trees: dict[str, dict[str, bytes]]) -> list[dict]:
         {
             "path": f"Sources {reference}.zip",
             "modified_at": START,
-            "content": zipped((f"w/{path}", data) for path, data in (tree | {"1/": b"", "2/": b""}).items()),
+            "content": zipped(
+                (f"w/{path}", data) for path, data in (tree | {"1/": b"", "2/": b""}).items()
+            ),
         }
         for reference, tree in trees.items()
     ]

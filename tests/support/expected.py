@@ -41,8 +41,8 @@ KEY_NAMES["ct_code"] = KEY_NAMES["code"]
 VALUE_NAMES = list(HEADERS)[4:]
 
 
-def shown(line: Line) -> tuple:
-    return line.reference, line.based_on, line.creation_date, line.target, line.author, line.comments
+def shown(r: Line) -> tuple:
+    return r.reference, r.based_on, r.creation_date, r.target, r.author, r.comments
 
 
 class Inputs:
@@ -130,9 +130,10 @@ class Inputs:
     @cached_property
     def workbooks(self) -> dict[tuple, dict[int, list]]:
         first_sheets = (row for row in self.table("sheet_rows") if row["sheet_no"] == 0)
+        sheets = grouped(first_sheets, lambda row: (row["delivery_id"], row["source"]))
         return {
             key: {r["line_no"]: [c or None for c in (r["cells"] + [""] * 18)[:18]] for r in rows}
-            for key, rows in grouped(first_sheets, lambda r: (r["delivery_id"], r["source"])).items()
+            for key, rows in sheets.items()
         }
 
 
@@ -215,7 +216,8 @@ class ExportResults(Inputs):
             if reference and len(rows) > 1:
                 variants = {(r.based_on, r.creation_date, r.author, r.comments) for r in rows}
                 named = {row.based_on for row in rows}
-                yield reference, len(rows), len(variants), len(named), rows[0].id, reference in named
+                counts = (len(rows), len(variants), len(named))
+                yield reference, *counts, rows[0].id, reference in named
 
     def dangling_predecessors(self) -> Rows:
         def loose(text: str) -> bytes:
@@ -593,10 +595,12 @@ class UpdateResults(Inputs):
                 yield *key, line.cells.get("update_id"), *shown(line)
 
     def stream_update_activity(self) -> Rows:
-        for key, updates in grouped(self.updates, lambda u: (u.exported_at.date(), u.source)).items():
+        days = grouped(self.updates, lambda update: (update.exported_at.date(), update.source))
+        for key, updates in days.items():
             delays = [update.received_at - update.exported_at for update in updates]
             n_late = sum(delay > datetime.timedelta(hours=24) for delay in delays)
-            yield *key, len(updates), sum(u.selected for u in updates), n_late, max(delays) // SECOND
+            n_selected = sum(update.selected for update in updates)
+            yield *key, len(updates), n_selected, n_late, max(delays) // SECOND
 
     def stream_predecessor_arrival(self) -> Rows:
         offers = grouped(self.updates, lambda update: update.reference)

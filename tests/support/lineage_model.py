@@ -117,9 +117,9 @@ class Registry:
 
     def member_rows(self) -> list[tuple]:
         return [
-            (number, seq, chain[0].reference, row.id, row.reference, row.based_on, row.creation_date)
+            (number, seq, chain[0].reference, r.id, r.reference, r.based_on, r.creation_date)
             for number, chain in self.chains.items()
-            for seq, row in enumerate(chain, 1)
+            for seq, r in enumerate(chain, 1)
         ]
 
 
@@ -153,7 +153,9 @@ class Commit:
     @property
     def texts(self) -> tuple:
         email = self.row.author_name.replace(" ", "") + "@example.com"
-        comments = self.row.comments or ("no_comment_found" if self.on_trunk else "no_comments_found")
+        comments = self.row.comments or (
+            "no_comment_found" if self.on_trunk else "no_comments_found"
+        )
         return (
             self.row.author_name,
             email.lower() if self.on_trunk else email,

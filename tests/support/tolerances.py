@@ -182,8 +182,8 @@ def predict_predecessor(inputs: Inputs, rows: list[tuple]) -> tuple | None:
             earlier.pop(line.reference, None)
             if earlier:
                 reference, split, predicted = results.pop(line.key)
-                assert (reference, split) == (line.reference, _split(line, line.based_on in earlier))
-                assert predicted in earlier
+                assert split == _split(line, line.based_on in earlier)
+                assert reference == line.reference and predicted in earlier
                 if split == "test":
                     latest = next(reversed(earlier))
                     hits.append((predicted == line.based_on, latest == line.based_on))

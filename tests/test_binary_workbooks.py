@@ -120,6 +120,8 @@ def test_three_workbooks_become_export_lines(spark, tmp_path):
 
     paths[1].write_bytes(b"not a workbook")
     assert_same_rows(
-        check_headers(read_deliveries(spark, str(tmp_path))).select("delivery_id", "source", "status"),
+        check_headers(
+            read_deliveries(spark, str(tmp_path))
+        ).select("delivery_id", "source", "status"),
         [(7, "code", "ok"), (7, "ct_code", "no_header"), (7, "study", "ok")],
     )

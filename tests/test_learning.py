@@ -43,6 +43,7 @@ def test_predecessor(lines, store):
     honest = predict_predecessor(lines, store)
     report = store.read("predecessor_evaluation").first()
     assert report.n_test > 500 and report.accuracy > report.baseline_accuracy + 0.1
-    assert store.read("predecessor_proposals").count() == honest.where("split = 'unlabelled'").count()
+    proposals = store.read("predecessor_proposals")
+    assert proposals.count() == honest.where("split = 'unlabelled'").count()
     misled = predict_predecessor(with_test_cells(lines, "based_on", "software_pn || '-A'"), store)
     assert_same_rows(misled.drop("split"), honest.drop("split"))

@@ -48,7 +48,11 @@ def test_the_example_gives_the_history_worked_out_by_hand(spark, example, store)
     chains = ["P1-A P1-B P1-D 12000345", "P1-A P1-B P1-C", "P1-A P1-B P1-C 12000346"]
     assert_same_rows(
         store.read("chains").select("chain_id", "seq", "reference"),
-        [(n, *member) for n, chain in enumerate(chains, 1) for member in enumerate(chain.split(), 1)],
+        [
+            (n, *member)
+            for n, chain in enumerate(chains, 1)
+            for member in enumerate(chain.split(), 1)
+        ],
     )
     assert dict(rows_of(store.read("relation").select("based_on", "successors"))) == {
         None: ["Q2", "P1-A"],
@@ -102,7 +106,9 @@ def test_faults_are_stored_as_rejects(migrated, awkward):
         if commit.archive and awkward.archives[commit.archive].status != "ok"
     ]
     assert unusable
-    assert_same_rows(migrated.read("rejects").drop("detail"), [*awkward.history_rejects(), *unusable])
+    assert_same_rows(
+        migrated.read("rejects").drop("detail"), [*awkward.history_rejects(), *unusable]
+    )
 
 
 @pytest.mark.parametrize("attach_orphans", [False, True])
@@ -115,7 +121,10 @@ def test_a_chain_without_a_fork_point(spark, migrated, awkward, store, attach_or
     before_stop, stopped_chain = until_orphan(everything)
     assert_same_rows(
         store.read("commits").select("commit_seq", "parent_seq", "reference"),
-        [(c.seq, c.parent_seq, c.reference) for c in (everything if attach_orphans else before_stop)],
+        [
+            (c.seq, c.parent_seq, c.reference)
+            for c in (everything if attach_orphans else before_stop)
+        ],
     )
     stops = store.read("rejects").where("rule = 'no_fork_point'").select("detail")
     assert_same_rows(stops, [] if attach_orphans else [(str(stopped_chain),)])

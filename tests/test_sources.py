@@ -40,7 +40,7 @@ def test_csv_exports_with_workbook_headers_and_windows_line_ends(spark, tmp_path
     rest = "Target,Based On,Creation Date,Author,Comments,Study Number,Shelf No.\r\n"
     files = {
         "code": f'Software P/N,Version,{rest}K1,B,t,,4, ,"a,\r\n""b""",007,\r\nK1,,t,,,,\\,,9\r\n',
-        "ct_code": f"﻿Software P/N,Version,{rest}",
+        "ct_code": f"\ufeffSoftware P/N,Version,{rest}",
         "study": f"Préf,Number,{rest}12,0345,t,,,,NULL,,\r\n",
     }
     for source, text in files.items():
@@ -56,12 +56,18 @@ def test_csv_exports_with_workbook_headers_and_windows_line_ends(spark, tmp_path
     )
 
 
-def test_a_long_workbook_is_cut_into_ordered_files_that_each_have_its_header(spark, awkward, tmp_path):
+def test_a_long_workbook_is_cut_into_ordered_files_that_each_have_its_header(
+    spark, awkward, tmp_path
+):
     folder = tmp_path / "not" / "yet" / "there"
-    write_workbooks(read_table(spark, awkward.data_dir, "sheet_rows"), str(folder), lines_per_file=20)
+    write_workbooks(
+        read_table(spark, awkward.data_dir, "sheet_rows"), str(folder), lines_per_file=20
+    )
     assert_same_rows(read_converted_workbooks(spark, str(folder)), awkward.convert_workbooks())
 
-    sheet = {n: [cell or "" for cell in cells] for n, cells in awkward.workbooks[2, "study"].items()}
+    sheet = {
+        n: [cell or "" for cell in cells] for n, cells in awkward.workbooks[2, "study"].items()
+    }
     for part in (0, 1):
         lines = [[str(n), *sheet[n]] for n in sorted(sheet) if n > 5 and n // 20 == part]
         written = csv_records(folder / "delivery_id=2" / "source=study" / f"part={part}")
@@ -86,7 +92,7 @@ def test_loose_chain_files_are_found_among_foreign_and_damaged_ones(spark, tmp_p
     def write(folder: str, chain_id: int, base: str) -> None:
         spark.sql(
             f"""SELECT '{base}' AS base_reference, {chain_id}L AS chain_id, 2 AS chain_len,
-                       inline(array((1 AS seq, '{base}' AS reference), (2 AS seq, 'tip' AS reference)))"""
+                       stack(2, 1, '{base}', 2, 'tip') AS (seq, reference)"""
         ).write.parquet(str(tmp_path / folder))
 
     write("a", 1, "KT-A")
@@ -106,7 +112,9 @@ def test_loose_chain_files_are_found_among_foreign_and_damaged_ones(spark, tmp_p
 
 def test_member_names_are_utf8_even_without_the_flag(spark):
     plain = zipped([("caf??", b"")])
-    files = [("a.zip", plain.replace(b"??", "é".encode())), ("b.zip", plain.replace(b"??", b"\x82s"))]
+    files = [
+        ("a.zip", plain.replace(b"??", "é".encode())), ("b.zip", plain.replace(b"??", b"\x82s"))
+    ]
     entries = unpack(spark.createDataFrame(files, "path string, content binary")).entries
     assert_same_rows(entries.select("archive", "entry"), [("a.zip", "café"), ("b.zip", "cafés")])
 
@@ -119,6 +127,7 @@ def test_no_damaged_byte_fails_the_job(spark):
         for at in range(len(sound))
         for flip in (0x01, 0xFF)
     ]
-    manifests = unpack(spark.createDataFrame(files, "path string, content binary"), True, "").manifests
+    table = spark.createDataFrame(files, "path string, content binary")
+    manifests = unpack(table, git_ids=True, contents_of="").manifests
     statuses = [row.status for row in manifests.collect()]
     assert len(statuses) == len(files) and set(statuses) == {"ok", "unreadable"}

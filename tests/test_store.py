@@ -73,7 +73,8 @@ def test_a_missing_table_is_named(store):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    shared = configured or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
 
 

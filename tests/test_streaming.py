@@ -47,7 +47,9 @@ def feed(spark, awkward, store, tmp_path):
 def test_registry_upserts(awkward, lines, store, feed):
     store_registry(lines, store)
     feed(registry_upserts, "export_updates")
-    current = registry_with_update_ids(store).select("source", "row_no", "update_id", *SHOWN_COLUMNS)
+    current = registry_with_update_ids(store).select(
+        "source", "row_no", "update_id", *SHOWN_COLUMNS
+    )
     assert_same_rows(current, awkward.stream_registry_upsert())
 
 

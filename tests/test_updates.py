@@ -21,7 +21,7 @@ def updates_of(spark, source: str, *lines: dict):
 
 
 def test_portions_in_any_order_give_the_tables_of_a_fresh_build(spark, awkward, store):
-    prepare(read_lines(spark, awkward.data_dir), store)
+    prepare(read_lines(spark, awkward.data_dir), store, expect_updates=True)
     updates = read_table(spark, awkward.data_dir, "export_updates")
     apply_updates(store, updates.where("update_id >= 25"))
     apply_updates(store, updates.where("update_id < 30"))
@@ -52,9 +52,11 @@ def test_portions_in_any_order_give_the_tables_of_a_fresh_build(spark, awkward,
 def test_untouched_families_are_not_written_again(spark, tmp_path, store):
     prepare(read_lines(spark, write_example(tmp_path)), store)
     apply_updates(store, updates_of(spark, "code", code_line(7, "Q2", "B", "SD CT", "Q2", "40060")))
-    rewritten = spark.read.parquet(f"{store.folder}/chains/release-2-*").select("base_reference")
-    assert_same_rows(rewritten.distinct(), [("Q2",)])
-    assert_same_rows(store.read("chains").groupBy("base_reference").count(), [("P1-A", 11), ("Q2", 2)])
+    rewritten = spark.read.parquet(f"{store.folder}/chains/release-{store.release_number}-*")
+    assert_same_rows(rewritten.select("base_reference").distinct(), [("Q2",)])
+    assert_same_rows(
+        store.read("chains").groupBy("base_reference").count(), [("P1-A", 11), ("Q2", 2)]
+    )
 
 
 def test_respelling_a_key_is_an_update_but_empty_for_null_is_not(spark, tmp_path, store):

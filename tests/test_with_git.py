@@ -27,7 +27,9 @@ pytestmark = pytest.mark.skipif(not shutil.which("git"), reason="needs git")
 
 def git(folder: Path, *arguments: str, data: bytes = b"") -> str:
     isolated = {"PATH": os.environ["PATH"], "GIT_CONFIG_NOSYSTEM": "1"}
-    done = subprocess.run(["git", *arguments], cwd=folder, env=isolated, input=data, capture_output=True)
+    done = subprocess.run(
+        ["git", *arguments], cwd=folder, env=isolated, input=data, capture_output=True
+    )
     assert done.returncode == 0, done.stderr
     return done.stdout.decode().strip()
 
@@ -50,7 +52,9 @@ def awkward_history(spark, awkward):
     return describe_commits(commits), unpacked
 
 
-def test_imported_histories_have_the_predicted_ids(awkward, awkward_history, store, tmp_path, as_if_large):
+def test_imported_histories_have_the_predicted_ids(
+    awkward, awkward_history, store, tmp_path, as_if_large
+):
     with store.release() as release:
         replace_import_streams(release, *awkward_history)
     repositories = import_streams(store, tmp_path)
@@ -59,7 +63,9 @@ def test_imported_histories_have_the_predicted_ids(awkward, awkward_history, sto
     n_compared = 0
     for commit in tagged(awkward.commits):
         tag = f"refs/tags/{commit.reference}"
-        found = git(repositories[commit.run], "rev-parse", f"{tag}^{{tree}}", f"{tag}^{{commit}}").split()
+        found = git(
+            repositories[commit.run], "rev-parse", f"{tag}^{{tree}}", f"{tag}^{{commit}}"
+        ).split()
         tree_id, _, commit_id = ids[commit.key]
         assert found[0] == tree_id
         # Git cannot store a blank name, so the stream replaces it and the id differs from there on.
@@ -82,8 +88,9 @@ def test_ignore_rules_leave_out_what_git_leaves_out(spark, store, tmp_path):
     rules = ["# note", "*.o", "!keep.o", "/top.txt", "out/", "!out/kept", "doc/**/*.pdf", "log?"]
     rules += ["[a-c]x[!0-9]", "[[:digit:]]z", "\\#hash", "space\\ ", "padded  ", "**/gen", "tmp/**"]
     rules += ["!tmp/ok", "a+b", "open[", "crlf\r"]
-    paths = "a.o keep.o s/b.o s/c.o s/x.c s/t/x.c top.txt s/top.txt out/kept s/out doc/a.pdf".split()
-    paths += "doc/x/y/b.pdf s/doc/c.pdf log1 log12 bxy bx1 7z #hash padded s/gen/f tmp/a tmp/ok".split()
+    paths = "a.o keep.o s/b.o s/c.o s/x.c s/t/x.c top.txt s/top.txt out/kept s/out".split()
+    paths += "doc/a.pdf doc/x/y/b.pdf s/doc/c.pdf log1 log12 bxy bx1 7z #hash padded".split()
+    paths += ["s/gen/f", "tmp/a", "tmp/ok"]
     paths += ["space ", "space", "# note", "a+b", "aab", "open[", "crlf", 'q"\\r']
     full = dict.fromkeys(paths, b"new\n")
     full |= {".gitignore": "\n".join(rules).encode(), "s/.gitignore": b"!c.o\n/x.c\n"}
@@ -115,4 +122,5 @@ def test_ignore_rules_leave_out_what_git_leaves_out(spark, store, tmp_path):
         files = git(work, staged, "ls-files", "-z").split("\0")[:-1]
         assert sorted(path for at, path in snapshots if at == seq) == files
         assert n_files[seq] == len(files)
-        assert git(imported, "rev-parse", f"refs/tags/P-{label}^{{tree}}") == git(work, staged, "write-tree")
+        imported_tree = git(imported, "rev-parse", f"refs/tags/P-{label}^{{tree}}")
+        assert imported_tree == git(work, staged, "write-tree")
