@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stemline.archives.unpack import is_archive
 from stemline.functions.commit_text import DEFAULT_EMAIL_DOMAIN
-from stemline.lineage.registry import DATE_ORDERS, DEFAULT_TARGET_PATTERN
+from stemline.learning.creation_day import predict_creation_day
+from stemline.learning.predecessor import predict_predecessor
+from stemline.learning.target import predict_target
+from stemline.lineage.registry import DATE_ORDERS, DEFAULT_TARGET_PATTERN, select_versions
 from stemline.plans import migrate, prepare, replay
 from stemline.plans.update import apply_updates
 from stemline.queries.catalog import QUERIES
@@ -21,8 +24,16 @@ from stemline.sources.exports import read_csv_exports, read_lines, unite_exports
 from stemline.sources.folders import read_folder
 from stemline.sources.tables import SCHEMAS
 from stemline.sources.workbooks import read_deliveries, read_workbook_lines
+from stemline.streaming.archives import archive_intake, version_archive_pairs
 from stemline.streaming.batches import catch_up, read_feed
-from stemline.streaming.registry import registry_upserts
+from stemline.streaming.predecessors import predecessor_arrivals, store_known_references
+from stemline.streaming.registry import activity_upserts, registry_upserts
+
+_MODELS = {
+    "target": predict_target,
+    "day": predict_creation_day,
+    "predecessor": predict_predecessor,
+}
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -86,11 +97,47 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
+    apply_updates(Store(spark, args.output), _table(spark, "export_updates", args.updates))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.output)
-    if args.only_new_files:
-        catch_up(registry_upserts(read_feed(spark, args.updates, "export_updates"), store))
+
+    def feed(table: str) -> DataFrame:
+        return read_feed(spark, f"{args.feeds}/{table}", table, args.files_per_batch)
+
+    def lines() -> DataFrame:
+        if (given := _lines(spark, args)) is None:
+            raise SystemExit(f"the stream {args.job!r} needs --parquet, --csv or --workbooks")
+        return given
+
+    match args.job:
+        case "registry":
+            writer = registry_upserts(feed("export_updates"), store)
+        case "activity":
+            writer = activity_upserts(feed("export_updates"), store, args.target_pattern)
+        case "predecessors":
+            if not store.has("known_references"):
+                store_known_references(lines(), store)
+            writer = predecessor_arrivals(feed("export_updates"), store)
+        case "archives":
+            versions = select_versions(lines(), args.target_pattern)
+            writer = archive_intake(feed("archive_files"), versions, store)
+        case "pairs":
+            feeds = (feed("export_updates"), feed("archive_files"))
+            writer = version_archive_pairs(*feeds, store, args.target_pattern)
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
-        apply_updates(store, _table(spark, "export_updates", args.updates))
+        catch_up(writer)
+
+
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    store = Store(spark, args.output)
+    predictions = _MODELS[args.what](_lines(spark, args), store)
+    with store.release() as release:
+        release.replace(f"{args.what}_predictions", predictions)
+    store.read(f"{args.what}_evaluation").show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -168,7 +215,20 @@ def build_parser() -> ArgumentParser:
 
     job = command("update", _update, "apply later exports to a prepared folder")
     job.add_argument("updates", help="Parquet file or folder of export updates")
-    job.add_argument("--only-new-files", action="store_true", help="read the folder as a stream")
+
+    job = command("stream", _stream, "keep tables current from Parquet files as they arrive")
+    job.add_argument("job", choices=["registry", "activity", "predecessors", "archives", "pairs"])
+    job.add_argument("feeds", help="holds the folders export_updates and archive_files")
+    _add_exports(job, required=False)
+    job.add_argument("--target-pattern", default=DEFAULT_TARGET_PATTERN, metavar="REGEX")
+    job.add_argument("--files-per-batch", type=int, metavar="N")
+    job.add_argument(
+        "--every", help="keep running, as in '5 minutes'; by default catch up and stop"
+    )
+
+    job = command("predict", _predict, "train a model, score all lines and show the test figures")
+    job.add_argument("what", choices=_MODELS)
+    _add_exports(job)
 
     job = command("query", _query, "show a ready-made query, or write it as Parquet")
     job.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")

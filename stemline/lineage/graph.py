@@ -14,8 +14,6 @@ from stemline.operators.joins import lookup
 from stemline.operators.ordering import number_rows
 from stemline.runtime.scratch import materialize, materialize_and_measure
 
-MIN_CHAIN_LENGTH = 2
-
 # The short columns that travel with the links. Long texts stay behind in the registry.
 _NAMING_COLUMNS = ("source", "row_no", "id", "reference")
 _LINK_COLUMNS = ("pos", *_NAMING_COLUMNS, "based_on", "creation_date")
@@ -24,14 +22,15 @@ _LINK_COLUMNS = ("pos", *_NAMING_COLUMNS, "based_on", "creation_date")
 class Lineage:
     """Links and chains of a registry that has ``pos``, ``reference`` and ``based_on``.
 
-    A chain is the walk from a tip along parents to a root, if it ends and has at least two rows.
+    A chain is the walk from a tip along parents to a root, if it ends and has ``min_length`` rows.
     With ``scope``, each value of those columns is a registry of its own. Every table is computed
     when it is first needed and then reused.
     """
 
-    def __init__(self, registry: DataFrame, scope: Sequence[str] = ()):
+    def __init__(self, registry: DataFrame, scope: Sequence[str] = (), min_length: int = 2):
         self.registry = registry
         self.scope = list(scope)
+        self.min_length = min_length
         narrow = registry.select(*scope, *[c for c in _LINK_COLUMNS if c in registry.columns])
         self.links, seen = materialize_and_measure(
             link_versions(narrow, scope), n_keyless="count_if(reference IS NULL)"
@@ -66,7 +65,7 @@ class Lineage:
         """One row per chain: ``chain_id``, ``chain_len``, ``base_reference``, ``root``, ``tip``."""
         names = [f"{name} AS tip_{name}" for name in _NAMING_COLUMNS if name in self.links.columns]
         tips = self.edges.where("is_tip").selectExpr(*self.scope, "node", *names)
-        walked = self.ancestry.roots(tips).where(f"depth + 1 >= {MIN_CHAIN_LENGTH}")
+        walked = self.ancestry.roots(tips).where(f"depth + 1 >= {self.min_length}")
         found = self.describe(walked, "root", "reference").selectExpr(
             "* EXCEPT (node, depth, root_reference)",
             "node AS tip",

@@ -19,6 +19,7 @@ from stemline.plans.replay import (
     commit_table,
     replay_all_families,
 )
+from stemline.runtime.scratch import scratch_scope
 from stemline.sinks.store import Store
 from stemline.sources.chains import read_chains
 
@@ -40,9 +41,11 @@ def migrate(
     if lines is None and files is None:
         raise ValueError("nothing to do: give export lines, archive files or both")
     if lines is not None:
-        prepare(lines, store, target_pattern, date_order)
+        with scratch_scope(store.spark):
+            prepare(lines, store, target_pattern, date_order)
     if files is not None:
-        replay_all_families(store.folder, files, store, options)
+        with scratch_scope(store.spark):
+            replay_all_families(store.folder, files, store, options)
 
 
 def migration_report(store: Store) -> DataFrame:
@@ -92,14 +95,14 @@ def migrate_in_waves(
     complete or invisible. A restart keeps the number of waves that the migration began with.
     """
     if not store.has("chains"):
-        prepare(lines, store, target_pattern, date_order)
+        migrate(store, lines, None, target_pattern, date_order)
     progress = store.notes.get("waves") or {"total": n_waves, "complete": 0}
     members = run_per_family(read_chains(store.spark, store.folder).select(*MEMBER_COLUMNS))
     for wave in range(progress["complete"], progress["total"]):
         in_wave = members.where(f"pmod(xxhash64(run), {progress['total']}) = {wave}")
-        commits = replay_members(in_wave, Needles.of(in_wave, "reference")).commits
-        families = commits.where("commit_seq = 0").selectExpr("run", f"{wave} AS wave")
-        with store.release() as release:
+        with scratch_scope(store.spark), store.release() as release:
+            commits = replay_members(in_wave, Needles.of(in_wave, "reference")).commits
+            families = commits.where("commit_seq = 0").selectExpr("run", f"{wave} AS wave")
             if wave == 0:
                 release.withdraw(*HISTORY_TABLES)
             release.append("commits", commit_table(describe_commits(commits, email_domain)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def last_name(self, glob: str) -> str | None:
+        """The greatest of the names that match."""
+        matches = self._system.globStatus(self._child(glob))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -45,9 +52,22 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a subfolder with a new random name; it is removed when the application ends."""
+    def _create_random_child(self, prefix: str):
         child = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._system.mkdirs(child)
+        return child
+
+    def subfolder_until_exit(self, prefix: str) -> str:
+        """Make a subfolder with a new random name; it is removed when the application ends."""
+        child = self._create_random_child(prefix)
         self._system.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new random name; it is removed at the end of the block."""
+        child = self._create_random_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)

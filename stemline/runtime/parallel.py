@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time and return their results in order.
 
-    The steps inherit the caller's job group, so cancelling the caller cancels them too.
+    They inherit the caller's scratch scope and job group, so cancelling the caller cancels them.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]
 
 

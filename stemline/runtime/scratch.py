@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,14 +37,32 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage that lasts as long as the application."""
+def _own_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _own_folders:
-            _own_folders[key] = Folder(spark, shared).create_temporary("stemline")
-    return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
+            _own_folders[key] = Folder(spark, shared).subfolder_until_exit("stemline")
+        return _own_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage. It lasts as long as the application or the open scope."""
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of the scratch tables made in the block as soon as it ends.
+
+    For steps that publish all that they compute, above all those that repeat without end.
+    """
+    with Folder(spark, _own_folder(spark)).temporary_subfolder("step") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

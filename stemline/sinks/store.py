@@ -23,6 +23,8 @@ from stemline.runtime.parallel import side_by_side
 
 MAX_PATCHES = 6
 
+_PATCH_SIDES = ("keys", "rows")
+
 
 class Store:
     """The published tables of one output folder. One job may write to it at a time."""
@@ -33,10 +35,10 @@ class Store:
         self._releases = Folder(spark, f"{self.folder}/_releases")
 
     def _latest(self) -> dict[str, Any]:
-        names = [name for name in self._releases.names() if name.removesuffix(".json").isdigit()]
-        if not names:
+        name = self._releases.last_name("[0-9]" * 10 + ".json")
+        if not name:
             return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self._releases.read_text(names[-1]))
+        return json.loads(self._releases.read_text(name))
 
     @property
     def release_number(self) -> int:
@@ -104,9 +106,6 @@ class Store:
         return rows
 
 
-_PATCH_SIDES = ("keys", "rows")
-
-
 class Release:
     """The changes that one step makes to a :class:`Store`. Other tables stay as they are."""
 

@@ -12,7 +12,8 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-READ_OPTIONS = {**_COMMON, "multiLine": True}
+# Unless told otherwise, the parser takes a NUL next to a quote for a second escape and drops it.
+READ_OPTIONS = {**_COMMON, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 WRITE_OPTIONS = {**_COMMON, "quoteAll": True}
 
 

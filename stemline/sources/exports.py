@@ -62,14 +62,16 @@ def _read_each(spark: SparkSession, read: Callable[[str], DataFrame]) -> Exports
 
 
 def check_exports(exports: Exports) -> None:
-    """Raise, naming the columns, if one is missing or the non-key columns differ."""
+    """Raise, naming the columns, if one is missing or not text, or the non-key columns differ."""
     problems, values = [], {}
     for source, key in KEY_COLUMNS.items():
-        columns = exports[source].columns if source in exports else []
-        missing = [name for name in ("row_no", *key, *REQUIRED_VALUES) if name not in columns]
-        if missing:
+        types = dict(exports[source].dtypes) if source in exports else {}
+        required = ("row_no", *key, *REQUIRED_VALUES)
+        if missing := [name for name in required if name not in types]:
             problems.append(f"{source} lacks the required columns {missing}")
-        values[source] = set(columns) - {"row_no", *key, *REQUIRED_VALUES}
+        if typed := [name for name in types if name != "row_no" and types[name] != "string"]:
+            problems.append(f"{source} has the columns {typed}, which are not text")
+        values[source] = types.keys() - required
     for source, own in values.items():
         elsewhere = sorted(set().union(*values.values()) - own)
         if elsewhere:

@@ -135,4 +135,5 @@ def read_converted_workbooks(
     lines = records.selectExpr(
         *WORKBOOK, "try_cast(line AS int) AS line_no", f"array({', '.join(cells)}) AS cells"
     )
-    return lines.where("line_no IS NOT NULL")
+    # A folder name cannot tell an empty source from a null one.
+    return lines.where("line_no IS NOT NULL").fillna({"source": ""})

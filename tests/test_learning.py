@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stemline import cli
 from stemline.learning.creation_day import predict_creation_day
 from stemline.learning.predecessor import predict_predecessor
 from stemline.learning.target import predict_target
@@ -31,8 +32,9 @@ def test_target(lines, store):
     assert scores(with_test_cells(lines, "target", "'other'")) == pytest.approx(honest, abs=2e-6)
 
 
-def test_creation_day(lines, store):
-    honest = predict_creation_day(lines, store)
+def test_creation_day(spark, sample, lines, store):
+    cli.main(["predict", "day", f"--parquet={sample.data_dir}", f"--output={store.folder}"], spark)
+    honest = store.read("day_predictions")
     report = store.read("day_evaluation").first()
     assert report.n_test > 500 and report.error_days < report.baseline_error_days / 10
     misled = predict_creation_day(with_test_cells(lines, "creation_date", "'70000'"), store)

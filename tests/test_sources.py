@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from stemline.archives.unpack import unpack
+from stemline.plans.prepare import convert_workbooks
 from stemline.sinks.csv_files import write_workbooks
 from stemline.sources.chains import find_chains
 from stemline.sources.exports import (
@@ -16,7 +18,7 @@ from stemline.sources.exports import (
 )
 from stemline.sources.folders import read_folder
 from stemline.sources.sheets import read_converted_workbooks
-from stemline.sources.tables import read_table
+from stemline.sources.tables import SCHEMAS, read_table
 from tests.support.awkward_data import zipped
 from tests.support.compare import assert_same_rows, csv_records, plan_of
 
@@ -25,9 +27,11 @@ def test_missing_and_differing_columns_are_named(spark, awkward):
     exports = dict(read_parquet_exports(spark, awkward.data_dir))
     exports["study"] = exports["study"].drop("pref", "based_on")
     exports["code"] = exports["code"].withColumnRenamed("site", "plant")
+    exports["ct_code"] = exports["ct_code"].selectExpr("* EXCEPT (version)", "1 AS version")
     with pytest.raises(ExportSchemaError) as raised:
         unite_exports(exports)
     assert "study lacks the required columns ['pref', 'based_on']" in str(raised.value)
+    assert "ct_code has the columns ['version'], which are not text" in str(raised.value)
     assert "ct_code lacks the columns ['plant']" in str(raised.value)
 
 
@@ -74,6 +78,16 @@ def test_a_long_workbook_is_cut_into_ordered_files_that_each_have_its_header(
         assert written == [["Line", *sheet[5]], *lines]
 
 
+def test_any_mix_of_special_signs_survives_the_conversion(spark, store):
+    signs = ["", '"', ",", "\\", "\n", "\r", " ", "\0", "\t", "#", "\ufeff", "\u2028", "😀"]
+    texts = ["".join(mix) for mix in product(signs, repeat=3)]
+    rows = [(1, "", 0, line_no, [text] * 18) for line_no, text in enumerate(["head", *texts], 5)]
+    converted = convert_workbooks(spark.createDataFrame(rows, SCHEMAS["sheet_rows"]), store)
+    assert_same_rows(
+        converted, [(1, "", n, [text or None] * 18) for n, text in enumerate(texts, 6)]
+    )
+
+
 def test_a_folder_gives_every_file_and_opens_only_those_needed(spark, tmp_path):
     files = {"a.zip": b"1", "_b.zip": b"2", ".c/é:1.zip": b"3", "x/y=1/z/empty": b"", "d.gz": b"4"}
     for path, content in files.items():

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from stemline.runtime import scratch
+from stemline.runtime.parallel import side_by_side
 from stemline.sinks import store as store_module
 from stemline.sinks.store import Store
 from tests.support.compare import assert_same_rows
@@ -78,6 +79,18 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def new_table() -> Path:
+        (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path.from_uri(file)
+
+    before = new_table()
+    with scratch.scratch_scope(spark):
+        inside = [new_table(), *side_by_side(spark, new_table)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and new_table().exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,34 +3,25 @@
 from __future__ import annotations
 
 import random
-from functools import partial
 from pathlib import Path
 
 import pytest
 
-from stemline.lineage.registry import select_versions
+from stemline import cli
 from stemline.plans.prepare import store_registry
 from stemline.plans.update import registry_with_update_ids
 from stemline.queries.registry import SHOWN_COLUMNS
 from stemline.sources.exports import read_lines
-from stemline.streaming.archives import archive_intake, version_archive_pairs
-from stemline.streaming.batches import catch_up, read_feed
-from stemline.streaming.predecessors import predecessor_arrivals, store_known_references
-from stemline.streaming.registry import activity_upserts, registry_upserts
 from tests.support.awkward_data import write_table
 from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
-def lines(spark, awkward):
-    return read_lines(spark, awkward.data_dir)
-
-
-@pytest.fixture
-def feed(spark, awkward, store, tmp_path):
-    def run(job, *tables: str) -> None:
+def run_stream(spark, awkward, store, tmp_path):
+    def run(job: str) -> None:
+        options = [f"--parquet={awkward.data_dir}", "--files-per-batch=1"]
         for portions in ((0, 1), (2,)):
-            for table in tables:
+            for table in ("export_updates", "archive_files"):
                 rows = awkward.table(table)
                 random.Random(4).shuffle(rows)
                 for n in portions:
@@ -38,41 +29,38 @@ def feed(spark, awkward, store, tmp_path):
             # As after a crash between publishing a batch and recording it: Spark repeats the batch.
             for record in Path(store.folder).glob("_checkpoints/*/commits/*1*"):
                 record.unlink()
-            streams = [read_feed(spark, str(tmp_path / table), table, 1) for table in tables]
-            catch_up(job(*streams, store=store))
+            cli.main(["stream", job, str(tmp_path), *options, f"--output={store.folder}"], spark)
 
     return run
 
 
-def test_registry_upserts(awkward, lines, store, feed):
-    store_registry(lines, store)
-    feed(registry_upserts, "export_updates")
-    current = registry_with_update_ids(store).select(
-        "source", "row_no", "update_id", *SHOWN_COLUMNS
-    )
+def test_registry_upserts(spark, awkward, store, run_stream):
+    store_registry(read_lines(spark, awkward.data_dir), store)
+    run_stream("registry")
+    columns = ["source", "row_no", "update_id", *SHOWN_COLUMNS]
+    current = registry_with_update_ids(store).select(*columns)
     assert_same_rows(current, awkward.stream_registry_upsert())
 
 
-def test_daily_activity(awkward, store, feed):
-    feed(activity_upserts, "export_updates")
+def test_daily_activity(awkward, store, run_stream):
+    run_stream("activity")
     assert_same_rows(store.read("activity"), awkward.stream_update_activity())
 
 
-def test_predecessor_arrivals(awkward, lines, store, feed):
-    store_known_references(lines, store)
-    feed(predecessor_arrivals, "export_updates")
+def test_predecessor_arrivals(awkward, store, run_stream):
+    run_stream("predecessors")
     statuses = store.read("predecessors").drop("received_at")
     assert_same_rows(statuses, awkward.stream_predecessor_arrival())
 
 
-def test_archive_intake(awkward, lines, store, feed):
-    feed(partial(archive_intake, registry=select_versions(lines)), "archive_files")
+def test_archive_intake(awkward, store, run_stream):
+    run_stream("archives")
     assert_same_rows(store.read("chosen_archives"), awkward.stream_archive_ingest())
     assert_same_rows(store.read("trees"), awkward.archive_trees())
     damaged = [row[:2] for row in awkward.archive_health() if row[1] in ("unreadable", "unsafe")]
     assert_same_rows(store.read("quarantine"), damaged)
 
 
-def test_version_archive_pairs(awkward, store, feed):
-    feed(version_archive_pairs, "export_updates", "archive_files")
+def test_version_archive_pairs(awkward, store, run_stream):
+    run_stream("pairs")
     assert_same_rows(store.read("pairs"), awkward.stream_version_archive_join())
