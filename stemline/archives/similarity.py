@@ -23,13 +23,11 @@ SKETCH_SIZES = (1, 2, 4, 8)
 
 def closest_archives(trees: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``archive``, ``closest`` and ``similarity`` for the ``trees`` with a non-empty file."""
+    contents = "sort_array(array_distinct(filter(files, f -> f.size_bytes > 0).sha256))"
     archives = materialize(
-        trees.selectExpr(
-            "archive",
-            """sort_array(array_distinct(
-                transform(filter(files, f -> f.size_bytes > 0), f -> unhex(f.sha256))
-            )) AS contents""",
-        ).selectExpr("*", "sha2(to_json(contents), 256) AS set_id")
+        trees.selectExpr("archive", f"{contents} AS contents").selectExpr(
+            "*", "unhex(sha2(array_join(contents, ''), 256)) AS set_id"
+        )
     ).where("size(contents) > 0")
 
     # Equal sets are settled first. From here on a set goes by the name of its first archive.

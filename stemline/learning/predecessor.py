@@ -78,10 +78,11 @@ def _latest_picks(versions: DataFrame) -> DataFrame:
     That is the line before it or, if the reference merely repeats, the line before the repeats.
     """
     shared = ", ".join(f"'{rule}', {value}" for rule, value in _LATEST_SHARING.items())
+    peers = "unhex(md5(to_json(array(rule, source, software_pn, value))))"
     grouped = versions.selectExpr("*", f"explode(map({shared})) AS (rule, value)").selectExpr(
-        *LINE_KEY, "reference", "rule", "to_json(array(rule, source, software_pn, value)) AS peers"
+        *LINE_KEY, "reference", "rule", f"{peers} AS peers"
     )
-    ordered = number_rows(grouped, [F.xxhash64("peers"), "peers", "row_no"], "place")
+    ordered = number_rows(grouped, ["peers", "row_no"], "place")
     before = ordered.selectExpr("peers", "place + 1 AS place", "reference AS pick")
     changes = materialize(
         ordered.join(before, ["place", "peers"], "left").withColumn(

@@ -20,6 +20,7 @@ from stemline.sinks.store import Store
 from stemline.sources.tables import LINE_KEY
 
 CATEGORIES = ("source", "hardware", "site", "toolchain", "status")
+FEATURES = [*CATEGORIES, "product_odds"]
 HASHED_FEATURES = 1 << 12
 
 
@@ -30,21 +31,26 @@ def label_lines(lines: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN) -> Data
     return examples.fillna("", list(CATEGORIES)).withColumn("split", split("label IS NOT NULL"))
 
 
-def _with_features(examples: DataFrame, products: DataFrame) -> DataFrame:
+def _with_product_odds(examples: DataFrame, products: DataFrame) -> DataFrame:
     # A training line's own label is taken out of its product's counts, or it would predict itself.
     selected = "coalesce(n_selected, 0) - int(split = 'train' AND label)"
     other = "coalesce(n_other, 0) - int(split = 'train' AND NOT label)"
-    described = lookup(examples, products, ["product"]).selectExpr(
-        "*", f"ln(({selected} + 0.5) / ({other} + 0.5)) AS product_odds"
-    )
-    hasher = FeatureHasher(
-        inputCols=[*CATEGORIES, "product_odds"], outputCol="features", numFeatures=HASHED_FEATURES
+    return lookup(examples, products, ["product"]).selectExpr(
+        "*", f"rint(4 * ln(({selected} + 0.5D) / ({other} + 0.5D))) / 4 AS product_odds"
     )
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     return hasher.transform(described)
 
 
 def train(examples: DataFrame, store: Store) -> None:
-    """Fit on the training lines and publish ``target_model`` and ``target_products``."""
+    """Fit on the training lines and publish ``target_model`` and ``target_products``.
+
+    Lines with equal features and label become one weighted case, so the many passes of the solver
+    read a table that hardly grows with the registry.
+    """
     training = examples.where("split = 'train'")
     products, seen = materialize_and_measure(
         training.groupBy("product").agg(
@@ -56,17 +62,19 @@ def train(examples: DataFrame, store: Store) -> None:
         release.replace("target_products", products)
         release.withdraw("target_model")
         if seen["n_products"]:
-            features = _with_features(training, products)
-            learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25)
-            model = learner.fit(features.selectExpr("features", "double(label) AS label"))
-            release.replace_files("target_model", model.save)
+            described = _with_product_odds(training, products)
+            cases = described.groupBy(*FEATURES, F.expr("double(label) AS label")).count()
+            learner = LogisticRegression(
+                family="binomial", weightCol="count", regParam=1e-3, maxIter=25
+            )
+            release.replace_files("target_model", learner.fit(_with_features(cases)).save)
 
 
 def score(examples: DataFrame, store: Store) -> DataFrame:
     """Add ``predicted`` and the saved model's ``score``, 0.5 if it had nothing to learn from."""
     if store.has("target_model"):
         model = LogisticRegressionModel.load(*store.locations("target_model"))
-        features = _with_features(examples, store.read("target_products"))
+        features = _with_features(_with_product_odds(examples, store.read("target_products")))
         # Sums of floats differ in their last bits from run to run; rounding hides that.
         scored = model.transform(features).withColumn(
             "score", F.round(vector_to_array(F.col("probability"))[1], 6)

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemline.lineage.links import link_versions
+from stemline.lineage.registry import LINKING_COLUMNS
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import number_rows
 from stemline.runtime.scratch import materialize, materialize_and_measure
 
-# The short columns that travel with the links. Long texts stay behind in the registry.
 _NAMING_COLUMNS = ("source", "row_no", "id", "reference")
-_LINK_COLUMNS = ("pos", *_NAMING_COLUMNS, "based_on", "creation_date")
+
+# The short columns that travel with the links. Long texts stay behind in the registry.
+_LINK_COLUMNS = ("pos", "id", *LINKING_COLUMNS)
 
 
 class Lineage:
@@ -74,30 +76,28 @@ class Lineage:
         )
         return number_rows(found, ["tip"], "chain_id", start=1, within=self.scope)
 
-    def members(self, chains: DataFrame | None = None) -> DataFrame:
-        """One row per chain and member, with ``seq`` from 1 at the root and all registry columns.
+    def members(self, chains: DataFrame, rows: DataFrame) -> DataFrame:
+        """One row per member of ``chains``, a selection from :attr:`chains`.
 
-        ``chains`` is a selection from :attr:`chains`, by default all of them.
+        It has its ``seq``, from 1 at the root, and the columns of ``rows`` at its ``pos``.
         """
-        chains = self.chains if chains is None else chains
         tip_key = [name for name in ("tip_source", "tip_row_no") if name in chains.columns]
         kept = ["base_reference", "chain_id", "chain_len", *tip_key]
         walks = self.ancestry.walks(chains.selectExpr(*kept, "tip AS node"), "chain_len - 1")
         places = walks.selectExpr(*kept, "int(chain_len - distance) AS seq", "ancestor AS pos")
-        return lookup(places, self.registry, ["pos"])
+        return lookup(places, rows, ["pos"])
 
-    def first_places(self, chains: DataFrame | None = None) -> DataFrame:
+    def first_places(self, chains: DataFrame) -> DataFrame:
         """Each member's ``pos`` once, with root, chain_id and seq in the first chain that holds it.
 
         Shared ancestors are not repeated on the way, so the cost is linear even where the chains
         themselves are quadratic, as in a deep line in which every version is a tip.
         """
-        chains = self.chains if chains is None else chains
         tips = chains.selectExpr("root", "chain_id", "tip AS node", "chain_len - 1L AS depth")
         firsts = self.ancestry.fold_descendants(tips, {"root": "min", "chain_id": "min"})
         return firsts.selectExpr("node AS pos", "root", "chain_id", "int(depth + 1) AS seq")
 
-    def first_members(self, chains: DataFrame | None = None) -> DataFrame:
+    def first_members(self, chains: DataFrame) -> DataFrame:
         """:meth:`first_places` with the registry's columns."""
         return self.first_places(chains).join(self.registry, "pos")
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from stemline.functions.dates import created_on
 from stemline.lineage.graph import Lineage
 from stemline.lineage.links import with_parents
-from stemline.lineage.registry import DEFAULT_TARGET_PATTERN, is_selected, with_positions
+from stemline.lineage.registry import (
+    DEFAULT_TARGET_PATTERN,
+    LINKING_COLUMNS,
+    is_selected,
+    with_positions,
+)
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.components import connected_components
 from stemline.operators.cycles import find_cycles
@@ -106,11 +111,7 @@ def connected_families(lines: DataFrame) -> DataFrame:
 def bridged_links(lines: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN) -> DataFrame:
     """Link each selected line to its nearest selected ancestor, across lines of other targets."""
     keyed = lines.where("reference IS NOT NULL").select(
-        *LINE_KEY,
-        "reference",
-        "based_on",
-        "creation_date",
-        F.coalesce(is_selected(pattern), F.lit(False)).alias("selected"),
+        *LINKING_COLUMNS, F.coalesce(is_selected(pattern), F.lit(False)).alias("selected")
     )
     linked = materialize(with_parents(with_positions(keyed)).drop("based_on", "creation_date"))
     selected = linked.where("selected")

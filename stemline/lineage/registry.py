@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from stemline.functions.dates import believable_serial
 from stemline.operators.ordering import number_rows
-from stemline.sources.tables import KEY_PARTS, SOURCES
+from stemline.sources.tables import KEY_PARTS, LINE_KEY, SOURCES
 
 # The machine line that is migrated unless another pattern is given.
 DEFAULT_TARGET_PATTERN = "SD CT"
 
 DATE_ORDERS = ("text", "numeric")
 
+# All that it takes to order and link versions. The other columns are several times as large.
+LINKING_COLUMNS = (*LINE_KEY, "reference", "based_on", "creation_date")
+
 
 def is_selected(pattern: str = DEFAULT_TARGET_PATTERN) -> Column:
     """Whether the regular expression occurs in ``target``; null for a line without a target."""
@@ -72,8 +75,15 @@ def with_positions(
     return number_rows(versions, [*scope, *newest_first(date_order)], "pos")
 
 
-def number_registry(
+def number_keys(
     versions: DataFrame, scope: Sequence[str] = (), date_order: str = "text"
 ) -> DataFrame:
-    """Add both ``id`` and ``pos``."""
-    return with_positions(with_ids(versions, scope), scope, date_order)
+    """The :data:`LINKING_COLUMNS` with both ``id`` and ``pos``."""
+    keys = versions.select(*scope, *LINKING_COLUMNS)
+    return with_positions(with_ids(keys, scope), scope, date_order)
+
+
+def with_numbers(versions: DataFrame, keys: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The whole rows of numbered ``keys``."""
+    numbers = [name for name in keys.columns if name not in versions.columns]
+    return versions.join(keys.select(*scope, *LINE_KEY, *numbers), ["row_no", "source", *scope])

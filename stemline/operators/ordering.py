@@ -17,6 +17,7 @@ _INDEX_BITS = 33
 
 FILL_BLOCK_ROWS = 8_192
 CLUSTER_BLOCK = 1_024
+MIN_SORT_ROWS = 20_000
 
 
 def number_rows(
@@ -87,6 +88,14 @@ def fill_forward(
     )
 
 
+def sort_by_number(frame: DataFrame, column: str, n_rows: int) -> DataFrame:
+    """Sort by a gapless row number from 0. Its ranges are known, so nothing has to be sampled."""
+    most = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = min(most, n_rows // MIN_SORT_ROWS + 1)
+    part = F.expr(f"int({column} div {n_rows // n_parts + 1})")
+    return frame.repartitionById(n_parts, part).sortWithinPartitions(column)
+
+
 def cluster(frame: DataFrame, by: Sequence[str], counters: Sequence[str]) -> DataFrame:
     """Lay rows out for storage, so that a filter on ``by`` skips most of each file.
 

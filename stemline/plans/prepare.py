@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stemline.lineage.graph import Lineage, list_families
@@ -9,11 +11,13 @@ from stemline.lineage.links import successor_pages
 from stemline.lineage.registry import (
     DEFAULT_TARGET_PATTERN,
     as_versions,
-    number_registry,
+    number_keys,
     select_versions,
+    with_numbers,
 )
 from stemline.lineage.updates import memberships
-from stemline.operators.ordering import cluster
+from stemline.operators.ordering import cluster, sort_by_number
+from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize
 from stemline.sinks.csv_files import write_base_references, write_workbooks
 from stemline.sinks.store import Release, Store
@@ -38,9 +42,11 @@ def store_registry(
     date_order: str = "text",
 ) -> None:
     """Publish the numbered and sorted ``registry`` of united export lines, and nothing else."""
-    registry = number_registry(select_versions(lines, target_pattern), date_order=date_order)
+    versions = select_versions(lines, target_pattern)
+    keys = number_keys(versions, date_order=date_order)
     with store.release() as release:
-        _replace_registry(release, registry, target_pattern, date_order)
+        _start_afresh(release, date_order, target_pattern)
+        release.replace("registry", _sorted_registry(versions, keys))
 
 
 def prepare(
@@ -55,23 +61,18 @@ def prepare(
     Tips whose walk never ends are set aside in ``endless_tips``. ``expect_updates`` also records
     the family of every row in ``memberships``, which the first update must otherwise work out.
     """
-    versions = select_versions(lines, target_pattern)
-    lineage = Lineage(number_registry(versions, date_order=date_order))
     with store.release() as release:
-        _replace_registry(release, lineage.registry, target_pattern, date_order)
-        _replace_chains(release, lineage)
+        _start_afresh(release, date_order, target_pattern)
+        lineage = _link_into(release, select_versions(lines, target_pattern), date_order)
         if expect_updates:
             release.replace("memberships", memberships(lineage))
 
 
 def prepare_per_target(lines: DataFrame, store: Store, date_order: str = "text") -> None:
     """Treat every target as a registry of its own; the tables can be filtered by ``target``."""
-    scope = ["target"]
-    versions = as_versions(lines.where("target IS NOT NULL"))
-    lineage = Lineage(number_registry(versions, scope, date_order), scope)
     with store.release() as release:
-        _replace_registry(release, lineage.registry, None, date_order)
-        _replace_chains(release, lineage)
+        _start_afresh(release, date_order)
+        _link_into(release, as_versions(lines.where("target IS NOT NULL")), date_order, ["target"])
 
 
 def prepare_deliveries(
@@ -85,14 +86,13 @@ def prepare_deliveries(
 
     A delivery with a faulty header is listed in ``quarantine`` and does not hold up the others.
     """
-    scope = ["delivery_id"]
     checks = materialize(sheets.check_headers(sheet_rows, layout))
-    versions = select_versions(sheets.export_lines(sheet_rows, checks, layout), target_pattern)
-    lineage = Lineage(number_registry(versions, scope, date_order), scope)
+    lines = sheets.export_lines(sheet_rows, checks, layout)
+    versions = materialize(select_versions(lines, target_pattern))
     faulty = checks.where("status != 'ok'").withColumnRenamed("status", "reason")
     with store.release() as release:
-        _replace_registry(release, lineage.registry, None, date_order)
-        _replace_chains(release, lineage)
+        _start_afresh(release, date_order)
+        _link_into(release, versions, date_order, ["delivery_id"])
         release.replace("quarantine", faulty)
 
 
@@ -106,24 +106,38 @@ def convert_workbooks(
     return sheets.read_converted_workbooks(store.spark, folder, layout)
 
 
-def _replace_registry(
-    release: Release, registry: DataFrame, update_pattern: str | None, date_order: str
-) -> None:
-    """``update_pattern`` selects later updates; None marks registries that take no updates."""
+def _start_afresh(release: Release, date_order: str, target_pattern: str | None = None) -> None:
+    """Later updates are selected by ``target_pattern``; without one the store takes none."""
     release.withdraw(*_DERIVED_TABLES)
-    release.replace("registry", registry)
-    release.note("target_pattern", update_pattern)
+    release.note("target_pattern", target_pattern)
     release.note("date_order", date_order)
     release.note("waves", None)
 
 
-def _replace_chains(release: Release, lineage: Lineage) -> None:
-    scope = lineage.scope
-    families = list_families(lineage.chains, scope)
-    release.replace("relation", successor_pages(lineage.links, scope))
-    members = cluster(lineage.members(), [*scope, "base_reference"], ["chain_id", "seq"])
-    release.replace("chains", members)
+def _sorted_registry(versions: DataFrame, keys: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return sort_by_number(with_numbers(versions, keys, scope), "pos", keys.count())
+
+
+def _link_into(
+    release: Release, versions: DataFrame, date_order: str, scope: Sequence[str] = ()
+) -> Lineage:
+    """Only the keys are numbered and linked. The whole rows are sorted and stored meanwhile."""
+    keys = number_keys(versions, scope, date_order)
+
+    def link() -> tuple[Lineage, DataFrame]:
+        lineage = Lineage(keys, scope)
+        return lineage, lineage.chains
+
+    (lineage, chains), registry = side_by_side(
+        keys.sparkSession,
+        link,
+        lambda: release.replace_now("registry", _sorted_registry(versions, keys, scope)),
+    )
+    members, families = lineage.members(chains, registry), list_families(chains, scope)
+    release.replace("chains", cluster(members, [*scope, "base_reference"], ["chain_id", "seq"]))
+    release.replace("relation", successor_pages(keys, scope))
     release.replace("endless_tips", lineage.endless_tips())
     release.replace_files(
         "base_references", lambda path: write_base_references(families, path, scope=scope)
     )
+    return lineage

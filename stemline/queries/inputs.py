@@ -14,15 +14,13 @@ from stemline.history.commits import TEXT_COLUMNS, describe_commits
 from stemline.history.runs import replay_families
 from stemline.history.snapshots import assign_archives
 from stemline.lineage.graph import Lineage
-from stemline.lineage.registry import select_versions, with_ids, with_positions
+from stemline.lineage.registry import LINKING_COLUMNS, select_versions, with_ids, with_positions
 from stemline.plans.prepare import prepare
 from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize, scratch_path
 from stemline.sinks.store import Store
 from stemline.sources.exports import read_lines
-from stemline.sources.tables import LINE_KEY, read_table
-
-_KEY_COLUMNS = (*LINE_KEY, "reference", "based_on", "creation_date")
+from stemline.sources.tables import read_table
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
@@ -50,7 +48,7 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versions_of(lines: DataFrame, *columns: str) -> DataFrame:
     """The selected lines with their keys and ``columns``, which may include ``id``."""
-    wanted = dict.fromkeys(name for name in (*_KEY_COLUMNS, *columns) if name != "id")
+    wanted = dict.fromkeys(name for name in (*LINKING_COLUMNS, *columns) if name != "id")
     versions = select_versions(lines).select(*wanted)
     return with_ids(versions) if "id" in columns else versions
 

@@ -121,6 +121,13 @@ class Release:
         self.withdraw(name)
         self.append(name, rows)
 
+    def replace_now(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table at once and return it, so that other tables can be built from it."""
+        self.replace(name, rows)
+        self.writes.pop()()
+        table = self.state["tables"][name]
+        return self._store._scan(table["schema"], table["parts"])
+
     def replace_files(self, name: str, write: Callable[[str], None]) -> None:
         """Publish an output that is not a Parquet table; ``write`` gets the folder to fill."""
         self.state["tables"][name] = {"parts": [self._plan(name, write)], "patches": []}
