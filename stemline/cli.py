@@ -166,6 +166,7 @@ def _add_archives(parser: ArgumentParser, required: bool = True) -> None:
     archives.add_argument("--archive-table", metavar="PATH", help="Parquet with path and content")
     parser.add_argument("--start-archive", help="in force until a version has its own")
     parser.add_argument("--email-domain", default=DEFAULT_EMAIL_DOMAIN)
+    parser.add_argument("--registry", help="the target or delivery, if the chains have several")
     for flag, effect in (
         ("--attach-orphans", "go on past chains without a fork point"),
         ("--apply-ignore-rules", "leave out what .gitignore files exclude"),
@@ -238,4 +239,9 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(spark or build_session(), args)
+    spark = spark or build_session()
+    args.run(spark, args)
+    if args.output:
+        store = Store(spark, args.output)
+        for table in store.tables:
+            print(table, *store.locations(table), sep="\t")

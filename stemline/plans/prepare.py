@@ -122,6 +122,7 @@ def _link_into(
     release: Release, versions: DataFrame, date_order: str, scope: Sequence[str] = ()
 ) -> Lineage:
     """Only the keys are numbered and linked. The whole rows are sorted and stored meanwhile."""
+    release.note("scope", list(scope))
     keys = number_keys(versions, scope, date_order)
 
     def link() -> tuple[Lineage, DataFrame]:

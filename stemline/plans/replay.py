@@ -24,7 +24,7 @@ from stemline.plans.contents import replace_import_streams
 from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize, materialize_and_measure
 from stemline.sinks.store import Release, Store
-from stemline.sources.chains import read_chains
+from stemline.sources.chains import read_chains, read_prepared
 
 MAX_BROADCAST_PATHS = 500_000
 
@@ -53,7 +53,8 @@ class ReplayOptions:
     ``start_archive`` is in force until a version has its own. A chain without a fork point ends its
     run, or starts at the initial commit with ``attach_orphans``. ``apply_ignore_rules`` leaves out
     what the trees' ``.gitignore`` files keep from being staged. ``git_streams`` also writes each
-    history as a stream for ``git fast-import``.
+    history as a stream for ``git fast-import``. ``registry`` picks one target or delivery from a
+    chain folder that holds several.
     """
 
     start_archive: str | None = None
@@ -61,6 +62,7 @@ class ReplayOptions:
     attach_orphans: bool = False
     apply_ignore_rules: bool = False
     git_streams: bool = False
+    registry: str | int | None = None
 
 
 DEFAULT_OPTIONS = ReplayOptions()
@@ -77,7 +79,7 @@ def replay_family(
 
     Only their chains are read, and only the archives that their commits use are unpacked.
     """
-    members = runs.run_of_selector(_read_members(store, chain_folder), selector)
+    members = runs.run_of_selector(_read_members(store, chain_folder, options), selector)
     commits, rejects = _commit(members, files, options, options.start_archive)
     unpacked = _unpack(_used_files(files, commits), options)
     with store.release() as release:
@@ -88,7 +90,7 @@ def replay_all_families(
     chain_folder: str, files: DataFrame, store: Store, options: ReplayOptions = DEFAULT_OPTIONS
 ) -> None:
     """Replay every family as a history of its own."""
-    members = runs.run_per_family(_read_members(store, chain_folder))
+    members = runs.run_per_family(_read_members(store, chain_folder, options))
     (commits, rejects), unpacked = side_by_side(
         store.spark,
         lambda: _commit(members, files, options, options.start_archive, one_root_per_run=True),
@@ -96,7 +98,8 @@ def replay_all_families(
     )
     prepared = Store(store.spark, chain_folder)
     if prepared.has("endless_tips"):
-        rejects = rejects.unionByName(refs.reject("cycle", prepared.read("endless_tips")))
+        endless_tips = read_prepared(prepared, "endless_tips", options.registry)
+        rejects = rejects.unionByName(refs.reject("cycle", endless_tips))
     with store.release() as release:
         _replace_with_sources(release, commits, rejects, unpacked, options)
 
@@ -112,7 +115,7 @@ def replay_requests(
 
     The table ``outcomes`` tells for each whether it was 'done', 'stopped' or 'empty'.
     """
-    members = runs.run_per_request(_read_members(store, chain_folder), requests)
+    members = runs.run_per_request(_read_members(store, chain_folder, options), requests)
     starts = requests.selectExpr("request_id AS run", "start_archive")
     requested = lookup(members, starts, ["run"])
     commits, rejects = _commit(requested, files, options, F.col("start_archive"))
@@ -122,8 +125,8 @@ def replay_requests(
         release.replace("outcomes", _outcomes(starts, members, commits, rejects))
 
 
-def _read_members(store: Store, chain_folder: str) -> DataFrame:
-    return read_chains(store.spark, chain_folder).select(*MEMBER_COLUMNS)
+def _read_members(store: Store, chain_folder: str, options: ReplayOptions) -> DataFrame:
+    return read_chains(store.spark, chain_folder, options.registry).select(*MEMBER_COLUMNS)
 
 
 def _commit(

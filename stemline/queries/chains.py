@@ -30,6 +30,15 @@ def build_version_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_store(spark, data_dir).read("chains").select(*MEMBER_COLUMNS)
 
 
+def rebuild_for_other_target(
+    spark: SparkSession, data_dir: str, target_pattern: str = "SD MX|^LD CT"
+) -> DataFrame:
+    """Switch a folder from the usual target to another one, and return the chains it then has."""
+    store = prepared_store(spark, data_dir)
+    prepare(read_lines(spark, data_dir), store, target_pattern)
+    return store.read("chains").select(*MEMBER_COLUMNS)
+
+
 def workbooks_to_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for many delivered registries at once, from their raw sheets."""
     store = scratch_store(spark, "deliveries")

@@ -49,8 +49,12 @@ class Store:
         """What jobs recorded along with their tables, such as settings and progress."""
         return self._latest()["notes"]
 
+    @property
+    def tables(self) -> list[str]:
+        return sorted(self._latest()["tables"])
+
     def has(self, name: str) -> bool:
-        return name in self._latest()["tables"]
+        return name in self.tables
 
     def locations(self, name: str) -> list[str]:
         """The folders of a table or file output, leaving aside patches."""
@@ -59,6 +63,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later releases do not affect the DataFrame."""
         table = self._table(name)
+        if "schema" not in table:
+            raise ValueError(f"{name!r} is no Parquet table; its files are in {table['parts']}")
         return self._patched(table["schema"], table["parts"], table["patches"])
 
     def superseded(self) -> list[str]:

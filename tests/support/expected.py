@@ -256,7 +256,7 @@ class LineageResults(Inputs):
     def build_version_chains(self) -> Rows:
         yield from self.registry.member_rows()
 
-    def chains_of_pattern(self, pattern: str) -> Rows:
+    def rebuild_for_other_target(self, pattern="SD MX|^LD CT") -> Rows:
         kept = (line for line in self.lines if line.target and re.search(pattern, line.target))
         yield from Registry(kept).member_rows()
 

@@ -11,6 +11,7 @@ from stemline import cli
 from stemline.plans.migrate import migrate_in_waves, migration_report
 from stemline.plans.prepare import prepare, prepare_deliveries
 from stemline.sinks.store import Store
+from stemline.sources.chains import read_chains
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SOURCES, read_table
 from tests.support.awkward_data import COLUMNS
@@ -154,6 +155,13 @@ def test_faulty_deliveries_are_quarantined_with_the_reason(spark, awkward, store
     )
     assert_same_rows(store.read("registry").select("delivery_id").distinct(), [(1,), (2,), (3,)])
 
+    with pytest.raises(ValueError, match="one registry per delivery_id"):
+        read_chains(spark, store.folder)
+    assert_same_rows(
+        read_chains(spark, store.folder, "2").select("chain_id", "seq"),
+        [row[1:3] for row in awkward.workbooks_to_chains() if row[0] == 2],
+    )
+
 
 def test_an_interrupted_migration_is_finished_without_redoing_anything(spark, awkward, store):
     class DiesBeforeItsThirdRelease(Store):
