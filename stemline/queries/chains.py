@@ -77,7 +77,8 @@ def base_references(spark: SparkSession, data_dir: str) -> DataFrame:
     families = number_rows(list_families(lineage.chains), ["first_chain_id"], "list_no", start=1)
     with scratch_store(spark, "families").release() as release:
         release.replace_files("base_references", lambda path: write_base_references(families, path))
-    sizes = lineage.first_places().groupBy("root").agg(F.expr("count(*) AS n_versions"))
+    versions = lineage.first_places(lineage.chains)
+    sizes = versions.groupBy("root").agg(F.expr("count(*) AS n_versions"))
     return families.join(sizes, "root").select(
         "base_reference", "list_no", "first_chain_id", "n_chains", "n_versions", "longest_chain"
     )
