@@ -25,8 +25,8 @@ class Lineage:
     """Links and chains of a registry that has ``pos``, ``reference`` and ``based_on``.
 
     A chain is the walk from a tip along parents to a root, if it ends and has ``min_length`` rows.
-    With ``scope``, each value of those columns is a registry of its own. Every table is computed
-    when it is first needed and then reused.
+    With ``scope``, each value of those columns is a registry of its own. ``links`` is stored at
+    once, and the other tables when they are first needed.
     """
 
     def __init__(self, registry: DataFrame, scope: Sequence[str] = (), min_length: int = 2):
@@ -119,7 +119,7 @@ class Lineage:
 
 
 def list_families(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per base reference of ``chains`` (one row each); a null one is listed as ''."""
+    """Sum up :attr:`Lineage.chains` by root. A null base reference is listed as ''."""
     name = F.expr("coalesce(base_reference, '') AS base_reference")
     return chains.groupBy(*scope, "root", name).agg(
         F.expr("min(chain_id) AS first_chain_id"),

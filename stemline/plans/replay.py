@@ -1,7 +1,7 @@
 """The second stage of a migration: from stored chains and source archives to stored histories.
 
-Each job publishes ``commits``, ``branches``, ``tags`` and ``rejects``, sorted by run, in place of
-the earlier ones. Faults in the data end up in ``rejects``; they never fail the job.
+Each job publishes ``commits``, ``branches``, ``tags`` and ``rejects``, clustered by run, in place
+of the earlier ones. Faults in the data end up in ``rejects``; they never fail the job.
 """
 
 from __future__ import annotations
@@ -202,7 +202,7 @@ def _replace_refs(release: Release, commits: DataFrame, rejects: DataFrame) -> N
 
 
 def commit_table(commits: DataFrame) -> DataFrame:
-    """Commits as they are published: with their tags, sorted by run."""
+    """Commits as they are published: with their tags, clustered by run."""
     return by_run(refs.with_tags(commits).drop(*_WORKING_COLUMNS))
 
 

@@ -25,7 +25,7 @@ def nearest_archived_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the complete file tree of every commit, sorted by run."""
+    """Store the complete file tree of every commit, clustered by run."""
     commits, unpacked = commits_and_sources(spark, data_dir)
     return published("snapshots", snapshots.snapshots(commits, unpacked.trees, clustered=True))
 

@@ -56,4 +56,4 @@ def write_base_references(
     Where there are several registries, each line starts with the ``scope`` that it belongs to.
     """
     ordered = families.orderBy(*scope, *order).select(*scope, "base_reference")
-    ordered.write.options(**WRITE_OPTIONS).csv(folder)
+    ordered.write.options(**WRITE_OPTIONS).csv(folder, quoteAll=False)

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from stemline import cli
+from stemline.lineage.graph import Lineage, select_families
+from stemline.lineage.registry import number_keys, select_versions
 from stemline.plans.migrate import migrate_in_waves, migration_report
 from stemline.plans.prepare import prepare, prepare_deliveries
 from stemline.sinks.store import Store
@@ -15,7 +17,7 @@ from stemline.sources.chains import read_chains
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SOURCES, read_table
 from tests.support.awkward_data import COLUMNS
-from tests.support.compare import assert_same_rows, csv_records, rows_of
+from tests.support.compare import assert_same_rows, csv_records, plan_of, rows_of
 from tests.support.example import write_example
 from tests.support.lineage_model import history_of, until_orphan
 
@@ -88,6 +90,18 @@ def test_the_example_gives_the_history_worked_out_by_hand(spark, example, store)
     )
 
 
+def test_the_shortest_chain_can_be_chosen(spark, example):
+    keys = number_keys(select_versions(read_lines(spark, example)))
+    chains = Lineage(keys, min_length=1).chains.select("chain_id", "tip_reference", "chain_len")
+    assert_same_rows(chains, [(1, "12000345", 4), (2, "P1-C", 3), (3, "Q2", 1), (4, "12000346", 4)])
+
+
+def test_selecting_a_family_or_a_run_reaches_the_parquet_scan(spark, migrated):
+    chains = select_families(read_chains(spark, migrated.folder), "T-A")
+    assert "StringContains(base_reference,T-A)" in plan_of(chains)
+    assert "EqualTo(run,R-1)" in plan_of(migrated.read("snapshots").where("run = 'R-1'"))
+
+
 def test_passing_through_files_changes_nothing(migrated, awkward):
     assert_same_rows(migration_report(migrated), awkward.migration_report())
     texts = ["author_name", "author_email", "message", "commit_unix"]
