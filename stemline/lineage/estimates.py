@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stemline.functions.dates import believable_day, created_on
 from stemline.lineage.links import with_parents
 from stemline.operators.joins import lookup
-from stemline.runtime.scratch import materialize
+from stemline.runtime.scratch import materialize, materialize_and_measure
 
 # 2^14 registers give a standard error of 0.8%. Small sets are counted almost exactly.
 _HLL_PRECISION = 14
@@ -65,26 +65,21 @@ def release_gaps(registry: DataFrame) -> DataFrame:
 def frequent_predecessors(lines: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The ``based_on`` values with at least ``share`` of all, and none with less than half of it.
 
-    The sketch errs by less than a quarter of ``share``, so the cut is made at three quarters. That
-    leaves at most 2 / ``share`` values, which are safe to broadcast.
+    Each shard of the input reports its commonest values. What the sketches overcount and what the
+    reports leave out are each less than a quarter of ``share``, so the cut is made at three
+    quarters. That leaves at most 2 / ``share`` values, which are safe to broadcast.
     """
-    n_reported, n_tracked = ceil(2 / share), ceil(16 / share)
-    merged = f"approx_top_k_combine(sketch, {n_tracked})"
+    top = f"approx_top_k(based_on, {ceil(8 / share)}, {ceil(16 / share)}) AS top"
+    named = lines.where("based_on IS NOT NULL").select("based_on", _shard())
+    reports, seen = materialize_and_measure(
+        named.groupBy("shard").agg(F.expr("count(*) AS n_values"), F.expr(top)),
+        n_values="coalesce(sum(n_values), 0)",
+    )
     frequent = materialize(
-        lines.where("based_on IS NOT NULL")
-        .select("based_on", _shard())
-        .groupBy("shard")
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.expr(f"approx_top_k_accumulate(based_on, {n_tracked}) AS sketch"),
-        )
-        .agg(
-            F.expr("sum(n_values) AS n_values"),
-            F.expr(f"approx_top_k_estimate({merged}, {n_reported}) AS top"),
-        )
-        .selectExpr("n_values", "inline(top)")
-        .where(f"count >= 0.75 * {share} * n_values")
-        .selectExpr("item AS based_on", "count AS n_estimate")
+        reports.selectExpr("inline(top)")
+        .groupBy(F.expr("item AS based_on"))
+        .agg(F.expr("sum(count) AS n_estimate"))
+        .where(f"n_estimate >= {0.75 * share * seen['n_values']}")
     )
     references = lines.selectExpr("reference AS based_on", "true AS is_version")
     versions = references.join(F.broadcast(frequent), "based_on", "left_semi").distinct()

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
 from __future__ import annotations
 
@@ -6,21 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they affect speed and memory only.
-TUNING = {
+# These can only be set before the session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A job runs more distinct stages than the default cache of 100 generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of keys are small but fan out, so even small partitions are worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Joins hash instead of sorting wherever every partition measures below this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # A job runs more distinct stages than the default cache of 100 generated classes holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The ids of delivered updates are remembered for good, so that state belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +34,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a tuned session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("stemline").config(map={**TUNING, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("stemline").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -52,14 +52,14 @@ def _revise(store: Store, batch: DataFrame) -> None:
         open_claims = store.read("predecessors").where("status != 'known'").select(*_CLAIM)
         claims = claims.unionByName(with_keys_in(open_claims, improved)).distinct()
     known = with_keys_in(store.read("known_references"), fresh.selectExpr("based_on AS reference"))
-    judged = materialize(_judge(claims, known, arrivals))
+    revised = materialize(_with_status(claims, known, arrivals))
 
     with store.release() as release:
         release.patch("first_arrivals", arrivals.select("reference"), arrivals)
-        release.patch("predecessors", judged.select("update_id"), judged)
+        release.patch("predecessors", revised.select("update_id"), revised)
 
 
-def _judge(claims: DataFrame, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _with_status(claims: DataFrame, known: DataFrame, arrivals: DataFrame) -> DataFrame:
     offers = arrivals.groupBy(F.expr("reference AS based_on")).agg(
         F.expr("collect_list(struct(update_id, received_at)) AS offers")
     )
