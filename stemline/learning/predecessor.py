@@ -38,6 +38,12 @@ _PREVIOUS_LABEL = r"""CASE
         THEN concat(left(version, length(version) - 1), char(ascii(right(version, 1)) - 1))
     ELSE regexp_replace(version, r'[^A-Z0-9]+\z', '')
 END"""
+# What ``based_on`` says if it names this product but for case, outer spaces or one wrong character.
+_RESPELT = """if(
+    levenshtein(substring_index(upper(trim(based_on)), '-', 1), upper(software_pn), 1) >= 0,
+    concat(software_pn, regexp_extract(upper(trim(based_on)), '-.*', 0)),
+    NULL
+)"""
 _LABEL_SHAPE = "regexp_replace(regexp_replace(coalesce(version, ''), '[A-Z]+', 'A'), '[0-9]+', '9')"
 
 
@@ -63,12 +69,15 @@ def label_lines(lines: DataFrame) -> DataFrame:
     picked = picked.withColumn("first", F.expr("nullif(first, reference)"))
     picked = if_candidate(picked, "previous_label", f"concat(software_pn, '-', {_PREVIOUS_LABEL})")
     picked = if_candidate(picked, "answer", "based_on")
+    picked = if_candidate(picked, "respelt", f"if(answer IS NULL, {_RESPELT}, NULL)")
     agreement = "transform(picks, pick -> array_position(picks, pick))"
     return (
         picked.selectExpr("*", f"array({', '.join(RULES)}) AS picks")
         .withColumn("situation", F.expr(f"concat(to_json({agreement}), {_LABEL_SHAPE})"))
         .withColumn("split", split("answer IS NOT NULL"))
-        .select(*LINE_KEY, "reference", "based_on", "answer", "picks", "situation", "split")
+        .select(
+            *LINE_KEY, "reference", "based_on", "answer", "respelt", "picks", "situation", "split"
+        )
     )
 
 
@@ -126,7 +135,11 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 
 def predict_predecessor(lines: DataFrame, store: Store) -> DataFrame:
-    """Train and score, and publish ``predecessor_evaluation`` and ``predecessor_proposals``."""
+    """Train and score, and publish ``predecessor_evaluation`` and ``predecessor_proposals``.
+
+    The model never sees what a line names. Where that only just misses a candidate, the proposal
+    shows the candidate as ``respelt`` beside the prediction.
+    """
     examples = materialize(label_lines(lines))
     train(examples, store)
     scored = score(examples, store)
@@ -135,6 +148,6 @@ def predict_predecessor(lines: DataFrame, store: Store) -> DataFrame:
         release.replace("predecessor_evaluation", evaluate(scored))
         release.replace(
             "predecessor_proposals",
-            proposals.select(*LINE_KEY, "reference", "based_on", "predicted_based_on"),
+            proposals.select(*LINE_KEY, "reference", "based_on", "predicted_based_on", "respelt"),
         )
     return scored.select(*LINE_KEY, "reference", "split", "predicted_based_on")

@@ -22,6 +22,7 @@ from stemline.runtime.files import Folder
 from stemline.runtime.parallel import side_by_side
 
 MAX_PATCHES = 6
+MAX_SMALL_PARTS = 30
 
 _PATCH_SIDES = ("keys", "rows")
 
@@ -150,6 +151,17 @@ class Release:
             raise ValueError(f"compact the patched table {name!r} before appending to it")
         table["parts"].append(self._plan(name, rows.write.parquet))
 
+    def append_batch(self, name: str, rows: DataFrame) -> None:
+        """Append one of very many small portions. Now and then the latest ones are merged."""
+        table = self.state["tables"].get(name, {})
+        n_small = table.get("small_parts", 0)
+        is_due = n_small >= MAX_SMALL_PARTS
+        if is_due:
+            rows = self._store._scan(table["schema"], table["parts"][-n_small:]).unionByName(rows)
+            del table["parts"][-n_small:]
+        self.append(name, rows)
+        self.state["tables"][name]["small_parts"] = 0 if is_due else n_small + 1
+
     def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the rows that match ``keys`` by ``rows``, without rewriting the others.
 

@@ -41,9 +41,11 @@ def archive_intake(files: DataFrame, registry: DataFrame, store: Store) -> DataS
         chosen = materialize(first_rows(rivals, ["reference"], ["archive"]))
         paths = new.select("archive")
         with store.release() as release:
-            release.append("archives", new)
-            release.append("trees", with_keys_in(unpacked.tree_files.drop("blob_id"), paths))
-            release.append("quarantine", with_keys_in(unpacked.quarantine, paths.toDF("path")))
+            release.append_batch("archives", new)
+            release.append_batch("trees", with_keys_in(unpacked.tree_files.drop("blob_id"), paths))
+            release.append_batch(
+                "quarantine", with_keys_in(unpacked.quarantine, paths.toDF("path"))
+            )
             release.patch("chosen_archives", chosen.select("reference"), chosen)
 
     return into_store(files.where(is_archive()), store, "archives", take_in)
@@ -85,8 +87,8 @@ def version_archive_pairs(
             lambda: _pairs(old, new, window),
         )
         with store.release() as release:
-            release.append("arrivals", new)
-            release.append("pairs", of_new_versions.unionByName(of_old_versions))
+            release.append_batch("arrivals", new)
+            release.append_batch("pairs", of_new_versions.unionByName(of_old_versions))
 
     return into_store(both, store, "pairs", pair_up)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from struct import pack
 
 import pytest
 
+from stemline import cli
 from stemline.sources.exports import ExportSchemaError
-from stemline.sources.sheets import check_headers
-from stemline.sources.workbooks import read_deliveries, read_workbook_lines, read_workbooks
+from stemline.sources.workbooks import read_workbook_lines, read_workbooks
 from stemline.sources.xls import first_sheet_cells
 from tests.support.compare import assert_same_rows
 
@@ -97,7 +98,7 @@ def test_lines_count_from_the_first_used_cell_and_damage_is_reported(spark, tmp_
     )
 
 
-def test_three_workbooks_become_export_lines(spark, tmp_path):
+def test_three_workbooks_become_export_lines_and_chains(spark, store, tmp_path):
     values = ["Target", "Based On", "Creation Date", "Author", "Comments", "Shelf"]
     code = table(["Software P/N", "Version", *values], ["K1", "A", "SD CT", "", "", "", "", "9"])
     study = table(["Préf", "Number", *values], ["12", "345", "SD CT", "K1-A"])
@@ -118,10 +119,11 @@ def test_three_workbooks_become_export_lines(spark, tmp_path):
     with pytest.raises(ExportSchemaError, match="study: missing_column"):
         read_workbook_lines(spark, *[str(paths[0])] * 3)
 
+    shutil.copytree(tmp_path / "7", tmp_path / "8")
     paths[1].write_bytes(b"not a workbook")
-    assert_same_rows(
-        check_headers(
-            read_deliveries(spark, str(tmp_path))
-        ).select("delivery_id", "source", "status"),
-        [(7, "code", "ok"), (7, "ct_code", "no_header"), (7, "study", "ok")],
-    )
+    cli.main(["deliveries", str(tmp_path), "--keep-csv", f"--output={store.folder}"], spark)
+    quarantine = store.read("quarantine").select("delivery_id", "source", "reason")
+    assert_same_rows(quarantine, [(7, "ct_code", "no_header")])
+    members = store.read("chains").select("delivery_id", "seq", "reference")
+    assert_same_rows(members, [(8, 1, "K1-A"), (8, 2, "12000345")])
+    assert store.has("workbooks")

@@ -10,7 +10,9 @@ from stemline.learning.creation_day import predict_creation_day
 from stemline.learning.predecessor import predict_predecessor
 from stemline.learning.target import predict_target
 from stemline.sources.exports import read_lines
+from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.example import code_line
 
 
 @pytest.fixture
@@ -41,6 +43,24 @@ def test_creation_day(spark, sample, lines, store):
     assert_same_rows(*(result.drop("split", "known_day") for result in (misled, honest)))
 
 
+def test_proposals_are_candidates_and_mend_slips_of_the_pen(spark, store, tmp_path):
+    typed = [("A", None), ("A", None), ("B", "NEW"), ("B", "K10-B"), ("C", " k10-a")]
+    typed += [("D", "K1O-B"), ("E", "k10-f"), ("F", "Z99-A")]
+    lines = [code_line(n, "K10", label, None, named) for n, (label, named) in enumerate(typed)]
+    predict_predecessor(read_lines(spark, write_tables(tmp_path, code_export=lines)), store)
+    assert_same_rows(
+        store.read("predecessor_proposals").select("row_no", "predicted_based_on", "respelt"),
+        [
+            (2, "K10-A", None),
+            (3, "K10-A", None),
+            (4, "K10-B", "K10-A"),
+            (5, "K10-C", "K10-B"),
+            (6, "K10-D", None),
+            (7, "K10-E", None),
+        ],
+    )
+
+
 def test_predecessor(lines, store):
     honest = predict_predecessor(lines, store)
     report = store.read("predecessor_evaluation").first()

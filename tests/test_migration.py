@@ -16,7 +16,7 @@ from stemline.sinks.store import Store
 from stemline.sources.chains import read_chains
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SOURCES, read_table
-from tests.support.awkward_data import COLUMNS
+from tests.support.awkward_data import COLUMNS, write_table
 from tests.support.compare import assert_same_rows, csv_records, plan_of, rows_of
 from tests.support.example import write_example
 from tests.support.lineage_model import history_of, until_orphan
@@ -90,6 +90,21 @@ def test_the_example_gives_the_history_worked_out_by_hand(spark, example, store)
     )
 
 
+def test_requests_are_served_from_one_target_of_many(spark, example, store):
+    requests = [{"request_id": 1, "selector": "M9"}, {"request_id": 2, "selector": "P1"}]
+    write_table(Path(example, "requests.parquet"), "replay_requests", requests)
+    output = f"--output={store.folder}"
+    cli.main(["prepare", f"--parquet={example}", "--per-target", output], spark)
+    arguments = [f"--chains={store.folder}", "--registry=SD MX", output]
+    arguments += [f"--requests={example}/requests.parquet"]
+    cli.main(["replay", *arguments, f"--archive-table={example}/archive_files.parquet"], spark)
+    assert_same_rows(
+        store.read("outcomes"),
+        [(1, "done", 1, None, 2, 1, "M9-B", None), (2, "empty", 0, None, 0, 0, None, None)],
+    )
+    assert_same_rows(store.read("tags").select("run", "tag"), [(1, "M9-A"), (1, "M9-B")])
+
+
 def test_the_shortest_chain_can_be_chosen(spark, example):
     keys = number_keys(select_versions(read_lines(spark, example)))
     chains = Lineage(keys, min_length=1).chains.select("chain_id", "tip_reference", "chain_len")

@@ -59,6 +59,17 @@ def test_patches_replace_by_key_and_survive_being_merged(spark, store, monkeypat
     assert_same_rows(spark.read.parquet(*store.locations("table")), table)
 
 
+def test_small_appends_are_merged_once_and_then_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SMALL_PARTS", 2)
+    folders = []
+    for n in range(6):
+        with store.release() as release:
+            release.append_batch("table", spark.range(n, n + 1))
+        folders.append(store.locations("table"))
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2] and folders[5][0] == folders[2][0]
+    assert_same_rows(store.read("table"), spark.range(6))
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.release() as slower:
         slower.note("writer", "slower")

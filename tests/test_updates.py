@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from stemline import cli
 from stemline.plans.prepare import prepare, store_registry
 from stemline.plans.update import apply_updates
 from stemline.sources.chains import read_chains
@@ -51,7 +52,9 @@ def test_portions_in_any_order_give_the_tables_of_a_fresh_build(spark, awkward,
 
 def test_untouched_families_are_not_written_again(spark, tmp_path, store):
     prepare(read_lines(spark, write_example(tmp_path)), store)
-    apply_updates(store, updates_of(spark, "code", code_line(7, "Q2", "B", "SD CT", "Q2", "40060")))
+    updates = updates_of(spark, "code", code_line(7, "Q2", "B", "SD CT", "Q2", "40060"))
+    updates.write.parquet(f"{tmp_path}/updates")
+    cli.main(["update", f"{tmp_path}/updates", f"--output={store.folder}"], spark)
     rewritten = spark.read.parquet(f"{store.folder}/chains/release-{store.release_number}-*")
     assert_same_rows(rewritten.select("base_reference").distinct(), [("Q2",)])
     assert_same_rows(
