@@ -94,7 +94,6 @@ class _Reader:
         self._page = Page()
         self._current = self._page.elements[0]
         self._open_tags: Counter[str] = Counter()
-        self._paths: dict[tuple, int] = {}
         self._pieces: list[str] = []
         self._n_linked = 0
         self._in_link = False
@@ -121,6 +120,12 @@ class _Reader:
         self._end_block()
         while self._current.parent:
             self._leave()
+        # Columns of a layout often have the same tags, so the one with the title gets its own path.
+        paths: dict[tuple, int] = {}
+        for element in self._page.elements[1:]:
+            step = (element.parent.path, element.tag, element.words, element.holds_title)
+            element.path = paths.setdefault(step, len(paths) + 1)
+        self._page.path_parents += [parent for parent, *_ in paths]
         return self._page
 
     def _end_block(self) -> None:
@@ -136,14 +141,10 @@ class _Reader:
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join([values[name] for name in ("class", "id", "role") if name in values])
         words = frozenset([tag, *map(str.lower, _NAME_WORD.findall(names))])
-        path = self._paths.setdefault((parent.path, tag, words), len(self._paths) + 1)
-        if path == len(self._page.path_parents):
-            self._page.path_parents.append(parent.path)
         self._current = Element(
             tag,
             parent,
-            path,
-            words,
+            words=words,
             hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
             in_article=parent.in_article or tag in ("article", "main"),
             holds_title=tag in ("h1", "main"),

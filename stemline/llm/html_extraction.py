@@ -13,12 +13,13 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stemline.llm.columns import by_block, valid_text_of, with_fields
-from stemline.llm.html_blocks import Element, Page, read_page
+from stemline.llm.html_blocks import Block, Element, Page, read_page
 
 # Elements, roles and words in class names or ids by which a page marks what is not its article.
 ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -41,7 +42,7 @@ INNER_TAGS = HEADINGS | frozenset(
 DECAY = 0.25
 # How much more a path weighs beside the page's title, and again within <article> or <main>.
 ARTICLE_WEIGHT = 6.0
-# A path with more of its text in links is a list of links.
+# A block with more of its text in links is a link, and adds nothing to its path.
 MAX_LINK_SHARE = 0.7
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
@@ -93,7 +94,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     containers = _containers(page)
 
     totals: dict[int, _PathTotals] = defaultdict(_PathTotals)
-    for block in blocks:
+    for block in filterfalse(_is_link, blocks):
         path = totals[block.element.path]
         path.n_blocks += 1
         path.n_chars += len(block.text)
@@ -101,17 +102,21 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         path.n_marks += len(_PUNCTUATION.findall(block.text))
         path.containers.add(containers[block.element])
 
-    prose = {n: t for n, t in totals.items() if t.n_linked <= MAX_LINK_SHARE * t.n_chars}
-    scores = _smooth(prose, page.path_parents)
+    scores = _smooth(totals, page.path_parents)
     least = threshold * max(scores)
+    # Within the article, a linked heading or paragraph is text, and any other link is navigation.
     return " ".join(
         block.text
         for block in blocks
-        if (block.element.path in prose or block.element.tag in HEADINGS)
-        and scores[block.element.path] >= least > 0
+        if scores[block.element.path] >= least > 0
+        and (not _is_link(block) or block.element.tag == "p" or block.element.tag in HEADINGS)
     )
 
 
+def _is_link(block: Block) -> bool:
+    return block.n_linked > MAX_LINK_SHARE * len(block.text)
+
+
 def _smooth(totals: dict[int, _PathTotals], parents: list[int]) -> list[float]:
     """Let each path lend its score to all in its container, and less of it to those further out.
 
