@@ -21,14 +21,16 @@ from stemline.llm.blocks import Texts
 from stemline.llm.columns import by_block, valid_text_of, with_fields
 
 UNDETERMINED = "und"
-EXAMPLES_PER_LANGUAGE = 256
+EXAMPLES_PER_LANGUAGE = 128
 EXCERPT_CHARS = 512
 MAX_LANGUAGES = 500
-LEVEL = 3
+# Lower levels miss too many of the short matches that tell languages apart.
+LEVEL = 6
 # A text is compressed in pieces, so that its end counts as much as its start.
 PIECE_BYTES = 4096
 
-_ONLY_LETTERS = bytes(b if b >= 0x80 or bytes([b]).isalpha() else 0x20 for b in range(256))
+_SPACE = ord(" ")
+_ONLY_LETTERS = bytes(b if b >= 0x80 or bytes([b]).isalpha() else _SPACE for b in range(256))
 
 
 def fit_dictionaries(
@@ -53,7 +55,7 @@ def fit_dictionaries(
     chosen = excerpts.withColumn("place", place).where(F.col("place") <= examples_per_language)
     rows = sorted(chosen.distinct().limit(MAX_LANGUAGES * examples_per_language + 1).collect())
     dictionaries = {
-        lang: b" ".join(_letters(pa.array([" ".join(row.excerpt for row in own)])).data.split())
+        lang: _letters(pa.array([" ".join(row.excerpt for row in own)])).data
         for lang, own in groupby(rows, key=lambda row: row.lang)
     }
     if len(dictionaries) > MAX_LANGUAGES:
@@ -84,7 +86,12 @@ def identify_language(
 def _letters(texts: pa.Array) -> Texts:
     """Case, digits and punctuation say more about a text's kind than about its language."""
     lowered = Texts.of(pc.utf8_lower(texts))
-    return Texts(lowered.data.translate(_ONLY_LETTERS), lowered.offsets)
+    data = lowered.classify(_ONLY_LETTERS)
+    # A space stays only if it follows a letter of the same text.
+    after_letter = np.append(False, data != _SPACE)
+    after_letter[lowered.offsets] = False
+    kept = np.flatnonzero((data != _SPACE) | after_letter[:-1])
+    return Texts(data[kept].tobytes(), np.searchsorted(kept, lowered.offsets))
 
 
 def _compressed_sizes(dictionary: bytes, texts: Texts) -> list[int]:
