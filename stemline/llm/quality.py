@@ -75,7 +75,7 @@ def fit_quality_model(
     pooled = by_block(partial(_pooled_lists, vectors), "features array<float>")
     sample = with_fields(labelled_sample(documents, labels, max_examples), pooled(F.col("text")))
     table = sample.drop("text").toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * DIMENSIONS)
+    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS + 2)
     return QualityModel(vectors, _fit_calibrated(features, table["label"].to_numpy()))
 
 
@@ -90,7 +90,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def fit_word_vectors(documents: DataFrame) -> np.ndarray:
-    """One vector per hash slot, with mean 0 and variance 1 over the words of the corpus."""
+    """One vector per hash slot, centred on the corpus and of one length; zero for unused slots."""
     schema = "batch int, stripe int, sums binary"
     sums = documents.select(valid_text_of().alias("text")).mapInArrow(_sum_contexts, schema)
     # Adding up in two steps bounds what one task reads, however many tasks scan the corpus.
@@ -107,6 +107,7 @@ def fit_word_vectors(documents: DataFrame) -> np.ndarray:
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     vectors -= (shares * vectors).sum(axis=0)
     vectors /= np.sqrt((shares * vectors**2).sum(axis=0) + 1e-6)
+    vectors /= np.sqrt((vectors**2).mean(axis=1, keepdims=True) + 1e-9)
     return (vectors * (counts > 0)).astype(np.float32)
 
 
@@ -154,18 +155,19 @@ def _as_batch(stripes: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
 
 
 def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text, the mean of its word vectors and the mean product of neighbouring ones.
+    """Per text: the mean word vector, the mean likeness of neighbours, and the length of that mean.
 
-    The first says which kinds of words it uses, the second whether like follows like.
+    They say which kinds of words it uses, whether like follows like, and how one-sided it is.
     """
     slots, offsets = _slots(texts)
-    pooled = np.zeros((len(texts), 2, DIMENSIONS))
+    pooled = np.zeros((len(texts), DIMENSIONS + 1))
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
         for first in range(start, end, _POOLED_WORDS):
             run = vectors.take(slots[first : min(first + _POOLED_WORDS + 1, end)], axis=0)
-            pooled[row, 0] += np.einsum("ij->j", run[:_POOLED_WORDS])
-            pooled[row, 1] += np.einsum("ij,ij->j", run[:-1], run[1:])
-    return pooled.reshape(len(texts), -1) / (np.diff(offsets)[:, None] + PRIOR_WORDS)
+            pooled[row, :-1] += np.einsum("ij->j", run[:_POOLED_WORDS])
+            pooled[row, -1] += np.einsum("ij,ij", run[:-1], run[1:]) / DIMENSIONS**0.5
+    pooled /= np.diff(offsets)[:, None] + PRIOR_WORDS
+    return np.column_stack([pooled, np.linalg.norm(pooled[:, :-1], axis=1)])
 
 
 def _pooled_lists(vectors: np.ndarray, texts: pa.Array) -> tuple[list[np.ndarray]]:
