@@ -45,7 +45,7 @@ WEIGHT_DECAY = 0.3
 CUE_PRECISION = 0.9
 # The log-likelihood ratio that a cue needs, outright and as a share of the best in its document.
 MIN_EVIDENCE = 8.0
-MIN_EVIDENCE_SHARE = 0.25
+MIN_EVIDENCE_SHARE = 0.15
 
 _NO_CUE = 0
 _WORD_BYTES = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
@@ -145,6 +145,7 @@ def infer_spans(labelled: DataFrame) -> DataFrame:
         gains = np.log([(1 - precision) / (1 - toxic_share), precision / toxic_share])
         table = (
             labelled.select(valid_text_of().alias("text"), "label")
+            .distinct()
             .mapInArrow(partial(_weigh_cues, gains), "cue long, evidence double")
             .groupBy("cue")
             .agg(F.round(F.sum("evidence"), 6).alias("evidence"))
@@ -225,22 +226,18 @@ def _cues(words: Words) -> np.ndarray:
 
 
 def _weigh_cues(gains: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum, per cue, the gains of the labels of the documents that have it.
-
-    A document counts for more if several of its distinct words have the cue.
-    """
+    """Sum, per cue, the gain of a document's label for each of its distinct words with that cue."""
     for block in in_blocks(batches, "text"):
         words = _words(Texts.of(block["text"]))
         used = np.sort(owners(words.offsets) << 32 | words.codes)
         used = used[run_heads(used)]
+        labels = block["label"].to_numpy()[used >> 32]
+        per_word = np.bincount(used & 0xFFFFFFFF, gains[labels], len(words.vocabulary))
         cues, numbers = np.unique(_cues(words), return_inverse=True)
-        held = np.sort(numbers[used & 0xFFFFFFFF] << 32 | (used >> 32)[:, None], axis=None)
-        heads = np.flatnonzero(run_heads(held))
-        strength = 1 + np.log(np.diff(heads, append=len(held)))
-        labels = block["label"].to_numpy()[held[heads] & 0xFFFFFFFF]
-        evidence = np.bincount(held[heads] >> 32, strength * gains[labels], len(cues))
+        evidence = np.zeros(len(cues))
+        np.add.at(evidence, numbers, per_word[:, None])
         real = cues != _NO_CUE
-        yield pa.RecordBatch.from_pydict({"cue": cues[real], "evidence": evidence[real] * 1.0})
+        yield pa.RecordBatch.from_pydict({"cue": cues[real], "evidence": evidence[real]})
 
 
 def _row_maxima(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
