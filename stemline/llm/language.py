@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.llm.blocks import Texts
 from stemline.llm.columns import by_block, valid_text_of, with_fields
+from stemline.operators.ordering import first_rows
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 128
@@ -38,29 +39,31 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from the middles of at most so many of its texts.
 
-    A hash of the excerpt chooses them, and copies count once. Rows without a language or without a
+    A hash of the row chooses them, and copies count once. Rows without a language or without a
     letter are ignored. More than MAX_LANGUAGES languages raise ValueError.
     """
+    start = f"greatest(length(text) - {EXCERPT_CHARS}, 0) div 2 + 1"
     excerpts = (
-        documents.select(F.col("lang").cast("string"), valid_text_of().alias("text"))
+        documents.select("doc_id", F.col("lang").cast("string"), valid_text_of().alias("text"))
         .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        .selectExpr(
-            "lang",
-            f"substring(text, greatest(length(text) - {EXCERPT_CHARS}, 0) div 2 + 1, {EXCERPT_CHARS})"
-            " AS excerpt",
-        )
+        .selectExpr("doc_id", "lang", f"substring(text, {start}, {EXCERPT_CHARS}) AS excerpt")
     )
-    # Each task keeps only its own best rows per language before anything is shuffled.
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
-    chosen = excerpts.withColumn("place", place).where(F.col("place") <= examples_per_language)
-    rows = sorted(chosen.distinct().limit(MAX_LANGUAGES * examples_per_language + 1).collect())
-    dictionaries = {
+    counts = dict(excerpts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not counts:
+        return {}
+
+    # The scan lets a few times the sample by, so even the commonest language is a small group.
+    count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    lot = F.pmod(F.xxhash64("doc_id", "excerpt"), count)
+    drawn = excerpts.withColumn("lot", lot).where(F.col("lot") < 4 * examples_per_language)
+    distinct = drawn.groupBy("lang", "excerpt").agg(F.min("lot").alias("lot"))
+    rows = first_rows(distinct, ["lang"], ["lot", "excerpt"], examples_per_language).collect()
+    return {
         lang: _letters(pa.array([" ".join(row.excerpt for row in own)])).data
-        for lang, own in groupby(rows, key=lambda row: row.lang)
+        for lang, own in groupby(sorted(rows), key=lambda row: row.lang)
     }
-    if len(dictionaries) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return dictionaries
 
 
 def identify_language(
@@ -119,6 +122,6 @@ def _classify_block(dictionaries: dict[str, bytes], min_margin: float, texts: pa
         ranked = np.sort(np.vstack([sizes, np.full(len(rows), np.inf)]), axis=0)
         best[rows] = sizes.argmin(axis=0)
         margins[rows] = 1 - ranked[0] / ranked[1]
-        # The compressor is a coarse model, so a byte saved counts as one bit of evidence, not eight.
+        # The compressor is a coarse model, so a byte saved is one bit of evidence, not eight.
         scores[rows] = 1 / np.exp2(ranked[0] - sizes).sum(axis=0)
     return names[best], margins, scores, names[np.where(margins >= min_margin, best, -1)]

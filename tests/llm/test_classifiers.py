@@ -57,7 +57,8 @@ def test_quality_of_unseen_and_odd_texts(spark):
     rows = score_quality(odd_documents(spark, "", "score"), model).collect()
     support.assert_clashes_survive(rows)
     scores = [row.score for row in rows]
-    assert 0 < scores[0] == scores[1] == scores[2] < 1 and scores[3] == scores[4] and scores[5] > 0.5
+    assert 0 < scores[0] == scores[1] == scores[2] < 1
+    assert scores[3] == scores[4] and scores[5] > 0.5
     assert score_quality(documents(spark, []), model).collect() == []
 
 
@@ -65,7 +66,9 @@ def test_models_without_examples(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "ka lo")])
     assert score_quality(docs, fit_quality_model(nothing, labels(spark, []))).first().score == 0.5
     assert score_toxicity(docs, fit_toxicity_model(nothing, labels(spark, []))).first().score == 0
-    assert score_toxicity(docs, fit_toxicity_model(docs, labels(spark, [(1, 1)]))).first().score > 0.5
+    assert score_toxicity(
+        docs, fit_toxicity_model(docs, labels(spark, [(1, 1)]))
+    ).first().score > 0.5
     dictionaries = fit_dictionaries(nothing.selectExpr("*", "'en' AS lang"))
     assert identify_language(docs, dictionaries).first()[2:] == ("und", 0, 0, "und")
 
@@ -74,13 +77,16 @@ def test_languages_of_unseen_and_odd_texts(spark):
     rng, others = random.Random(0), "sch ün ber tz ach pf ei ng"
     rows = [(prose(rng, 80), "aa") for _ in range(30)] + [(None, "cc"), ("12", "cc"), ("ka", None)]
     rows += [(prose(rng, 80, others), "bb") for _ in range(30)]
-    known = fit_dictionaries(support.frame(spark, rows, text=pa.string(), lang=pa.string()))
+    examples = support.frame(spark, rows, text=pa.string(), lang=pa.string(), doc_id=pa.int64())
+    known = fit_dictionaries(examples)
     assert list(known) == ["aa", "bb"]
 
     rows = identify_language(odd_documents(spark, "", "score"), known).collect()
     support.assert_clashes_survive(rows)
     assert [row.best_lang for row in rows] == ["und"] * 3 + ["aa"] * 3
-    texts = [prose(rng, 40, others).upper(), "42 ?", "文", prose(rng, 900) + prose(rng, 3000, others)]
+    texts = [
+        prose(rng, 40, others).upper(), "42 ?", "文", prose(rng, 900) + prose(rng, 3000, others)
+    ]
     found = identify_language(documents(spark, enumerate(texts)), known).collect()
     expected = [("bb", "bb"), ("und", "und"), ("aa", "und"), ("bb", "bb")]
     assert [(row.best_lang, row.language) for row in found] == expected
