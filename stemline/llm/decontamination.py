@@ -1,8 +1,8 @@
 """Finding benchmark text in training documents with suffix arrays.
 
 Each task builds word-level suffix arrays over shards of the documents that it scans, and
-binary-searches every suffix of every benchmark item in them. That gives the longest verbatim matches
-and their locations. A document never leaves its task, so the corpus is not shuffled.
+binary-searches every suffix of every benchmark item in them. That gives the longest verbatim
+matches and their locations. A document never leaves its task, so the corpus is not shuffled.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ _ADDED = ("n_words", "n_hit", "matches", "item_ids", "contaminated")
 
 @dataclass(frozen=True)
 class _Items:
-    """Benchmark items end to end. Per position: its word, its item and the least match that counts."""
+    """Items end to end. Per position: its word, its item and the least match that counts."""
 
     ids: pa.Array
     vocabulary: pa.Array
@@ -93,7 +93,9 @@ def mark_contamination(
     if window < 1:
         raise ValueError("window must be positive")
     rows = pack(
-        documents.drop(*_ADDED), {"spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)}
+        documents.drop(*_ADDED), {
+            "spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)
+        }
     )
     for number, portion in enumerate(_portions(benchmark, portion_bytes)):
         # Searching costs as much as sorting once a shard is no larger than the items.
@@ -177,9 +179,8 @@ def _search_shard(items: _Items, texts: pa.Array) -> tuple:
     spans = struct_lists(rows, len(texts), start=starts - offsets[rows], end=ends - offsets[rows])
     table = np.array(sorted(key + found for key, found in best.items()), np.int64).reshape(-1, 4)
     rows, item, position, length = np.ascontiguousarray(table.T)
-    matches = struct_lists(
-        rows, len(texts), item_id=items.ids.take(item), start=position - offsets[rows], n_words=length
-    )
+    ids, starts = items.ids.take(item), position - offsets[rows]
+    matches = struct_lists(rows, len(texts), item_id=ids, start=starts, n_words=length)
     return np.diff(words.offsets), spans, matches
 
 

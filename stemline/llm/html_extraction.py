@@ -35,7 +35,9 @@ ASIDE_WORDS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure an article and are never its container.
 INNER_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
+    """
+    blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul
+    """.split()
 )
 
 # The share of its score that a path passes on for each step out of its container.

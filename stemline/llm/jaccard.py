@@ -7,7 +7,8 @@ in. So only the pairs whose prefixes overlap under *every* one of several orders
 2. The orders put rare shingles first and differ in the rest. A node whose prefix is all its own
    has no partner and leaves the join here, which most do.
 3. Nodes that share a prefix token under the first order meet at that token's *leader*, its
-   smallest node. Near copies share many tokens but few leaders, so their sets move only a few times.
+   smallest node. Near copies share many tokens but few leaders, so their sets move only a few
+   times.
 4. A leader's group is cut into parts of bounded size. A task takes one or two parts, intersects the
    prefix filters of all orders and verifies what is left. Candidate pairs never become rows.
 """
@@ -161,7 +162,7 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _classes_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Per distinct text: its smallest id; and its size, with prefixes and set if it may be linked."""
+    """Per distinct text: its smallest id; and its size, with prefixes and set if it may link."""
     texts = documents.select("doc_id", _digest().alias("digest"), text_of().alias("text"))
     classes, seen = materialize_and_measure(
         texts.groupBy("digest").agg(
@@ -199,7 +200,9 @@ def _drop_copies_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     first_rows: dict[bytes, tuple[int, int]] = {}
     for number, batch in enumerate(batches):
         digests = enumerate(batch["digest"].to_pylist())
-        new = [first_rows.setdefault(digest, (number, row)) == (number, row) for row, digest in digests]
+        new = [
+            first_rows.setdefault(digest, (number, row)) == (number, row) for row, digest in digests
+        ]
         yield batch.filter(pa.array(new, pa.bool_()))
 
 
@@ -253,7 +256,7 @@ def _count_in_block(block: pa.Table, similarity: Similarity, n_buckets: int) ->
 
 
 def _rate_bucket(bucket: pa.Table) -> pa.Table:
-    """Answer each block with a byte per shingle: 0 if one text has it, else about log2 of how many."""
+    """Answer each block with a byte per shingle: log2 of how many texts have it, rounded up."""
     counts = Texts.of(bucket["counts"].combine_chunks())
     tokens = np.frombuffer(Texts.of(bucket["tokens"].combine_chunks()).data, np.uint32)
     keyed = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
@@ -308,7 +311,10 @@ def _members(sets: DataFrame) -> DataFrame:
     )
     leaders = (
         postings.groupBy("token")
-        .agg(F.min("node").alias("leader"), F.expr("count(*) > 1 AND any(place < n_indexed) AS pairs"))
+        .agg(
+            F.min("node").alias("leader"),
+            F.expr("count(*) > 1 AND any(place < n_indexed) AS pairs"),
+        )
         .where("pairs")
     )
     met = lookup(postings.select("token", "node", "weight"), leaders, ["token"], "inner")
@@ -344,7 +350,9 @@ def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     settled = links.where("b = leader").selectExpr("leader", "a AS node", "true AS settled")
     rest = members.where("n_parts > 1 AND node != leader").join(settled, ["leader", "node"], "left")
     rest = materialize(rest.fillna({"settled": False}))
-    return links.union(_verify(_tiles(rest, similarity), sets, similarity, spanning=True)).select("a", "b")
+    return links.union(
+        _verify(_tiles(rest, similarity), sets, similarity, spanning=True)
+    ).select("a", "b")
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -366,7 +374,7 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """The links within each tile. If ``spanning``, each node's link to the smallest that it reaches."""
+    """The links in each tile. If ``spanning``, each node's link to the smallest that it reaches."""
     filled = lookup(tiles, sets.where("shingles IS NOT NULL"), ["node"], "inner")
     tile = ["leader", "low", "high"]
     return decode_rows(

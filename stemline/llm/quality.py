@@ -189,7 +189,9 @@ def _fit_calibrated(features: np.ndarray, labels: np.ndarray) -> Network:
     def miscalibration(log_temperature: np.ndarray) -> tuple[float, np.ndarray]:
         scaled = logits * np.exp(-log_temperature)
         loss, slopes = log_loss(scaled, targets)
-        return loss + float(log_temperature @ log_temperature), 2 * log_temperature - slopes @ scaled
+        return loss + float(
+            log_temperature @ log_temperature
+        ), 2 * log_temperature - slopes @ scaled
 
     temperature = float(np.exp(minimise(miscalibration, np.zeros(1))[0]))
     return replace(_fit_network(features, labels), temperature=temperature)
@@ -208,7 +210,9 @@ def _fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
         loss, slopes = log_loss(network.logits(activations).astype(np.float64), labels)
         slopes = slopes.astype(np.float32)
         back = np.outer(slopes, network.output[:-1]) * (activations > 0)
-        gradient = [(features.T @ back).ravel(), back.sum(axis=0), slopes @ activations, [slopes.sum()]]
+        gradient = [
+            (features.T @ back).ravel(), back.sum(axis=0), slopes @ activations, [slopes.sum()]
+        ]
         decay = WEIGHT_DECAY * weights
         return loss + float(decay @ weights) / 2, np.concatenate(gradient) + decay
 

@@ -74,9 +74,9 @@ def cut_repeats(
     """Cut out of each ``text`` every byte that lies in a repeated window of ``min_bytes`` bytes.
 
     With ``keep_first`` a window counts only if it also occurs earlier, in the order of ``doc_id``
-    and position; otherwise every occurrence counts. Copies may overlap and may lie in the same text,
-    but never span two texts. A run of such bytes stays if it has fewer than ``min_words`` words, and
-    ``whole_characters`` shrinks runs so that what remains is valid UTF-8.
+    and position; otherwise every occurrence counts. Copies may overlap and may lie in the same
+    text, but never span two texts. A run of such bytes stays if it has fewer than ``min_words``
+    words, and ``whole_characters`` shrinks runs so that what remains is valid UTF-8.
 
     Adds ``removed_spans``, the maximal removed runs as half-open byte offsets, and the remaining
     bytes as ``kept``. A null text is empty. A null ``doc_id`` comes last, and different texts with
@@ -86,7 +86,9 @@ def cut_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     keys = {"id": id_order(), "text_hash": F.xxhash64(text_of())}
-    covered = _covered_spans(_pieces(documents, keys, min_bytes), _Search(min_bytes, keep_first, shard_bytes))
+    covered = _covered_spans(
+        _pieces(documents, keys, min_bytes), _Search(min_bytes, keep_first, shard_bytes)
+    )
     per_document = covered.groupBy(*_DOCUMENT).agg(
         F.collect_list(F.struct("start", "end")).alias("covered")
     )
@@ -153,7 +155,9 @@ def _covered_spans(pieces: DataFrame, search: _Search) -> DataFrame:
         found.append(searched.where("data IS NULL").drop("data"))
         if not seen["n_postponed"]:
             break
-        pieces = searched.where("data IS NOT NULL").selectExpr(*_DOCUMENT, "start AS offset", "data")
+        pieces = searched.where("data IS NOT NULL").selectExpr(
+            *_DOCUMENT, "start AS offset", "data"
+        )
     return reduce(DataFrame.unionByName, found)
 
 
@@ -283,7 +287,9 @@ def _search_shard(search: _Search, fragments: list[_Fragment]) -> Iterator[dict]
     windows = np.flatnonzero(repeated)
     starts, ends = merge_spans(windows, windows + search.min_bytes)
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    for row, start, end in zip(rows, (starts - offsets[rows]).tolist(), (ends - offsets[rows]).tolist()):
+    for row, start, end in zip(
+        rows, (starts - offsets[rows]).tolist(), (ends - offsets[rows]).tolist()
+    ):
         fragment = fragments[row]
         yield {
             "id": fragment.id,

@@ -14,7 +14,7 @@ ABSENT = -1
 
 
 class SuffixArray:
-    """The suffixes of a sequence in lexicographic ``order``, as far as their first ``depth`` symbols.
+    """The suffixes of a sequence in lexicographic ``order``, by their first ``depth`` symbols.
 
     Symbols are positive integers, and every text of the shard ends with a SEPARATOR.
     """

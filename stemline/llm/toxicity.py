@@ -125,8 +125,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``toxic_spans``.
 
     A span is a run of words that are more likely toxic than not: half-open code point offsets with
-    the highest marginal in it. A null text and one without words score 0 and have no spans. Each row
-    is judged on its own, repeated or not.
+    the highest marginal in it. A null text and one without words score 0 and have no spans. Each
+    row is judged on its own, repeated or not.
     """
     scorer = by_block(partial(_score_block, model), f"score double, toxic_spans {_TAGGED_SPANS}")
     return with_fields(documents, scorer(valid_text_of()))
@@ -163,8 +163,8 @@ def infer_spans(labelled: DataFrame) -> DataFrame:
 def fit_tagger(annotated: DataFrame, max_segments: int = MAX_SEGMENTS) -> SpanTagger:
     """Train the field on each ``text`` with its toxic ``spans`` of half-open code point offsets.
 
-    Texts are cut into segments of SEGMENT_WORDS words. At most ``max_segments`` distinct ones with a
-    toxic word and as many without are used, chosen by hash. Null spans are no spans.
+    Texts are cut into segments of SEGMENT_WORDS words. At most ``max_segments`` distinct ones with
+    a toxic word and as many without are used, chosen by hash. Null spans are no spans.
     """
     segments = (
         annotated.select(valid_text_of().alias("text"), F.col("spans").cast(_SPANS))
@@ -302,7 +302,9 @@ def _summarise(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     mass = range_sums(marginals**2, offsets)
     density = 100 * mass / (np.diff(offsets) + 100)
-    columns = [_row_maxima(marginals, offsets), np.log1p(mass), np.tanh(density), np.ones(len(mass))]
+    columns = [
+        _row_maxima(marginals, offsets), np.log1p(mass), np.tanh(density), np.ones(len(mass))
+    ]
     # Rounding hides the last bits, which depend on where in a block the text lies.
     return np.stack(columns, axis=1).round(9)
 

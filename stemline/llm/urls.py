@@ -168,4 +168,6 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = lookup(prefixes, rules.distinct(), ["domain", "prefix"], "inner")
     rule = F.concat("domain", "prefix")
     best = F.min(F.struct(-F.length(rule), "verdict", rule.alias("rule")))
-    return fitting.groupBy("node").agg(best.alias("best")).select("node", "best.rule", "best.verdict")
+    return fitting.groupBy("node").agg(best.alias("best")).select(
+        "node", "best.rule", "best.verdict"
+    )

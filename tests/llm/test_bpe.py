@@ -49,8 +49,12 @@ def test_agrees_with_the_tokenizers_library(spark, name):
 
 
 def test_decoding_skips_what_is_no_token(spark):
-    rows = support.frame(spark, [(None,), ([0, None, -5, 10**6, 1],)], token_ids=pa.list_(pa.int32()))
-    assert [row.decoded for row in bpe.decode(rows, queries.load_tokenizer()).collect()] == ["", '! "']
+    rows = support.frame(
+        spark, [(None,), ([0, None, -5, 10**6, 1],)], token_ids=pa.list_(pa.int32())
+    )
+    assert [
+        row.decoded for row in bpe.decode(rows, queries.load_tokenizer()).collect()
+    ] == ["", '! "']
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

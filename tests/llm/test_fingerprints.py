@@ -26,12 +26,16 @@ def test_a_short_text_is_found_in_a_very_long_one(spark):
     texts = [(numbered(-1000, 3000), numbered(0, 200_000))]
     pair = support.frame(spark, texts, a=pa.string(), b=pa.string())
     short, long = sketch(F.col("a")), sketch(F.col("b"))
-    found = pair.select(containment(short, long), containment(long, short), resemblance(short, long))
+    found = pair.select(
+        containment(short, long), containment(long, short), resemblance(short, long)
+    )
     assert found.first() == pytest.approx((3 / 4, 3 / 200, 3 / 201), rel=0.15)
 
 
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
-    first, second, whole = (sketch(F.lit(numbered(*ends))) for ends in [(0, 304), (200, 600), (0, 600)])
+    first, second, whole = (
+        sketch(F.lit(numbered(*ends))) for ends in [(0, 304), (200, 600), (0, 600)]
+    )
     merged, direct = spark.range(1).select(merge(first, second), whole).first()
     assert merged == direct != []
 

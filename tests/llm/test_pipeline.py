@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,8 +30,12 @@ PLANTED = {
 @pytest.fixture
 def tables(spark, tmp_path) -> str:
     marks = [(n, int(n in CLEAN)) for n in range(120)]
-    support.labels(spark, marks).toDF("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
-    documents(spark, [(1, ITEM)]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    support.labels(spark, marks).toDF("doc_id", "quality").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    documents(spark, [(1, ITEM)]).toDF("item_id", "text").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 
@@ -41,7 +44,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tables):
     docs = documents(spark, [*texts.items(), (3, CLEAN[3])])
     docs = support.with_clashes(docs, "score", "kept", "contaminated", "token_ids")
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    effects = [(JUNK, {}), ([200, 201], {}), ([], {203: texts[203].replace(PASSAGE, "")}), ([204], {})]
+    effects = [
+        (JUNK, {}), ([200, 201], {}), ([], {203: texts[203].replace(PASSAGE, "")}), ([204], {})
+    ]
     for (_, stage), (dropped, changed) in zip(corpus_pipeline.STAGES, effects):
         kept = materialize(stage(spark, docs, tables))
         texts = {n: text for n, text in texts.items() if n not in dropped} | changed
