@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from array import array
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,15 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemline.llm.blocks import Texts, Words, offsets_of, ranges, run_heads
+from stemline.llm.blocks import Texts, Words, offsets_of, run_heads
 from stemline.llm.columns import by_block, valid_text_of, with_fields
 
 # The most text that shares one index. Each rank costs a few array operations per index.
-INDEX_BYTES = 8 << 20
-DECODE_TOKENS = 1 << 20
+INDEX_BYTES = 4 << 20
+DECODE_TOKENS = 1 << 18
+
+_SLICE = 1 << 17
 
 # How a byte-level pre-tokenizer splits text unless its file gives a pattern.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -39,7 +42,7 @@ _IN_WIDE_SPACE = bytes(byte in (0x80, 0x81, 0x9A, 0xC2) for byte in range(256))
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A byte-level BPE vocabulary, with or without word-end marks, and its way of splitting text."""
+    """A byte-level BPE vocabulary, with or without word-end marks, and how it splits text."""
 
     pattern: regex.Pattern
     normalizers: tuple[str, ...]
@@ -77,7 +80,8 @@ class Tokenizer:
 
         as_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
         for token, number in ids.items():
-            spellings[number] = token.translate(as_bytes).encode("latin-1") if decoder else token.encode()
+            raw = token.translate(as_bytes).encode("latin-1")
+            spellings[number] = raw if decoder else token.encode()
         for token, number in special_ids.items():
             spellings[number] = token.encode()
         pattern = regex.compile(_split_pattern(spec["pre_tokenizer"]))
@@ -85,7 +89,9 @@ class Tokenizer:
             pattern=pattern,
             normalizers=_normalizers(spec["normalizer"], drops_spaces=not pattern.search(" \n")),
             special_ids=special_ids,
-            byte_ids=np.array([[ids[letter + end] for letter in letters] for end in ("", word_end)]),
+            byte_ids=np.array(
+                [[ids[letter + end] for letter in letters] for end in ("", word_end)]
+            ),
             merges=merges,
             spellings=pa.array(spellings, pa.binary()),
             joiner=b"" if decoder else b" ",
@@ -113,13 +119,18 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the text that ``token_ids`` spell, special tokens included, as ``decoded``.
+    """Add the :func:`decoded_text` of ``token_ids`` as ``decoded``."""
+    return rows.withColumn("decoded", decoded_text(F.col("token_ids"), tokenizer))
+
+
+def decoded_text(token_ids: Column, tokenizer: Tokenizer) -> Column:
+    """The text that a list of ids spells, special tokens included.
 
     If the tokenizer has no decoder, that is its tokens with a space between them. A null list
     decodes to the empty text, and null or unknown ids are skipped.
     """
     decoder = by_block(partial(_decode_block, tokenizer), "decoded string", DECODE_TOKENS)
-    return with_fields(rows, decoder(F.col("token_ids")))
+    return decoder(token_ids).decoded
 
 
 def _require(supported: bool, feature: str) -> None:
@@ -165,7 +176,8 @@ class _PairIndex:
         self._previous = self._next - 2
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(np.flatnonzero(symbols != self._gap))
+        for start in range(0, len(symbols), _SLICE):
+            self._enter(start + np.flatnonzero(symbols[start : start + _SLICE] != self._gap))
 
     def _key(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left * np.int64(self._gap + 1) + right
@@ -189,7 +201,9 @@ class _PairIndex:
             left, right, merged = self._merges[rank].tolist()
             found = np.concatenate(self._positions.pop(rank), dtype=np.int64)
             # Lower ranks may have used up a symbol since the pair was entered.
-            found = found[(self.symbols[found] == left) & (self.symbols[self._next[found]] == right)]
+            found = found[
+                (self.symbols[found] == left) & (self.symbols[self._next[found]] == right)
+            ]
             if not len(found):
                 continue
             if left == right:
@@ -208,15 +222,17 @@ class _PairIndex:
 
 
 def _chunks(texts: Texts) -> Words:
-    """Cut texts where white space begins. No word and no normalisation reaches across such a cut."""
+    """Cut texts where white space begins. No word or normalisation reaches across such a cut."""
     space = texts.classify(_ASCII_SPACE)
     between = space[1:] > space[:-1]
     between[1:] &= texts.classify(_IN_WIDE_SPACE)[:-2] == 0
     return texts.split(between)
 
 
-def _number_words(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, and each chunk as a range of numbers: the special tokens, then the words."""
+def _number_words(
+    tokenizer: Tokenizer, chunks: pa.Array
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, and each chunk as a range of numbers. Special tokens have the lowest."""
     specials = {token: number for number, token in enumerate(tokenizer.special_ids)}
     longest_first = sorted(specials, key=len, reverse=True)
     special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -224,7 +240,7 @@ def _number_words(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[pa.Array, np.
     has_specials = special.search(" ".join(spelt))
 
     words: dict[str, int] = {}
-    numbers, offsets = [], [0]
+    numbers, offsets = array("i"), array("i", [0])
     for chunk in spelt:
         for part in special.split(chunk) if has_specials else (chunk,):
             if part in specials:
@@ -233,7 +249,7 @@ def _number_words(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[pa.Array, np.
             for word in tokenizer.split(part):
                 numbers.append(words.setdefault(word, len(specials) + len(words)))
         offsets.append(len(numbers))
-    return pa.array(list(words), pa.large_string()), np.array(numbers, np.int64), np.array(offsets)
+    return pa.array(list(words), pa.large_string()), np.array(numbers), np.array(offsets)
 
 
 def _encode_words(tokenizer: Tokenizer, words: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -266,6 +282,8 @@ def _decode_block(tokenizer: Tokenizer, lists: pa.ListArray) -> tuple[list[str]]
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = np.flatnonzero((ids >= 0) & (ids < len(tokenizer.spellings)))
     offsets = np.searchsorted(known, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-    tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), tokenizer.spellings.take(ids[known]))
+    tokens = pa.ListArray.from_arrays(
+        offsets.astype(np.int32), tokenizer.spellings.take(ids[known])
+    )
     spelt = pc.binary_join(tokens, tokenizer.joiner).to_pylist()
     return ([text.decode(errors="replace") for text in spelt],)

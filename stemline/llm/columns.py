@@ -6,10 +6,10 @@ with the name of a result is replaced by that result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,18 @@ from stemline.llm.blocks import BLOCK_BYTES, block_slices, value_sizes
 from stemline.operators.joins import lookup
 
 LAST_ID = 2**63 - 1
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen their size itself.
+
+    Spark's default suits narrow rows. With texts, every buffer on the way holds 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_of(column: str = "text") -> Column:
@@ -43,17 +55,22 @@ def by_block(
     The work stays in the task that holds the rows, and its memory follows ``block_size`` and the
     longest value, not the size of the partition.
     """
+    limit_batches(SparkSession.active())
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
-    def compute_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in block_slices(value_sizes(batch), block_size):
-                columns = zip(compute(batch[rows]), fields, strict=True)
-                arrays = [pa.array(values, field.type) for values, field in columns]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+    def compute_block(values: pa.Array) -> pa.Array:
+        columns = zip(compute(values), fields, strict=True)
+        arrays = [pa.array(column, field.type) for column, field in columns]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
+
+    def compute_batch(batch: pa.Array) -> pa.Array:
+        slices = block_slices(value_sizes(batch), block_size)
+        blocks = [compute_block(batch[rows]) for rows in slices]
+        return pa.chunked_array(blocks, pa.struct(fields)).combine_chunks()
 
-    return F.arrow_udf(compute_blocks, result)
+    # Unlike the iterator form, functions of this form share one Python worker per projection.
+    return F.arrow_udf(compute_batch, result)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -64,7 +81,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_results(rows: DataFrame, keys: Mapping[str, Column], results: DataFrame) -> DataFrame:
-    """Add the other columns of ``results``, which has at most one row for each value of ``keys``."""
+    """Add the other columns of ``results``, which has at most one row per value of ``keys``."""
     added = [name for name in results.columns if name not in keys]
     packed = pack(rows.drop(*added), keys)
     return lookup(packed, results, list(keys)).select("row.*", *added)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemline.llm import bpe
-from stemline.llm.columns import text_of
+from stemline.llm.columns import by_block, text_of
 from stemline.llm.decontamination import mark_contamination
 from stemline.llm.html_extraction import extract_main_text
 from stemline.llm.jaccard import Similarity, group_near_duplicates
@@ -64,14 +64,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded and decoded again, with checksums of its ids and of the decoded text."""
+    """Every document encoded and decoded again, with checksums of its ids and decoded text."""
     tokenizer = load_tokenizer()
     documents = spread(read_table(spark, data_dir, "documents"))
-    return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
+    digest = by_block(_digest_ids, "sha256 string", bpe.DECODE_TOKENS)
+    return bpe.encode(documents, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        digest(F.col("token_ids")).sha256.alias("ids_sha256"),
+        F.sha2(bpe.decoded_text(F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
     )
 
 
@@ -118,7 +119,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest language of every document, learned from four in five, and if it is in doubt."""
+    """The likeliest language of every document, learned from four in five, and its margin."""
     documents, held_out = spread(read_table(spark, data_dir, "documents")), in_fold(0, 5)
     return identify_language(documents, fit_dictionaries(documents.where(~held_out))).select(
         "doc_id",
@@ -148,10 +149,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prediction(held_out: Column) -> list[Column]:
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
-    return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")]
+    return [
+        F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")
+    ]
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
+def _digest_ids(lists: pa.Array) -> tuple[list[str]]:
     """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-    return pa.array(digests, pa.string())
+    return ([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],)
