@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stemline.runtime.session import prefer
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left"
@@ -17,6 +19,8 @@ def lookup(
     a side that was just grouped by the join key does not. Joining on the key's hash as well gives
     that side a shuffle of its own. Spark still broadcasts it if it measures small enough.
     """
+    # By default Spark leaves a hot partition whole if splitting it would cost another shuffle.
+    prefer(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
     return (
         facts.selectExpr("*", key_hash)

@@ -6,7 +6,7 @@ the columns they use, and Spark chooses join strategies from its true size.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import threading
 import uuid
 from collections.abc import Iterator
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from stemline.runtime.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Names the folder for a local session without that setting. Otherwise it uses its warehouse.
+LOCAL_FOLDER_VARIABLE = "STEMLINE_LOCAL_SCRATCH"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -33,8 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stemline-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _own_folder(spark: SparkSession) -> str:

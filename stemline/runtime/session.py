@@ -18,7 +18,6 @@ _AT_START = {
 # These apply unless the cluster or the caller has chosen otherwise.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of keys are small but fan out, so even small partitions are worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Joins hash instead of sorting wherever every partition measures below this.
@@ -30,6 +29,12 @@ TUNING = {
 }
 
 
+def prefer(spark: SparkSession, name: str, value: str | int) -> None:
+    """Replace Spark's default for a setting, but not a value that the session has chosen."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

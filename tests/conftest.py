@@ -4,20 +4,24 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from stemline.runtime.session import build_session
 from stemline.sinks.store import Store
 from tests.support.awkward_data import write_awkward_data
+from tests.support.compare import WriteLog, plan_of
 from tests.support.expected import Expected
 
 pytest.register_assert_rewrite("tests.support.tolerances")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
+        # Thousands of tiny jobs never earn back the time of the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that anything that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -48,6 +52,21 @@ def as_if_large(configure) -> None:
     configure({"autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.enabled": False})
 
 
+@pytest.fixture
+def writes(configure, monkeypatch) -> WriteLog:
+    """Record every Parquet table that the test writes, intermediate ones included."""
+    configure({"maxMetadataStringLength": 10_000})
+    log, write = WriteLog(), DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        log.plans.append(plan_of(writer._df))
+        write(writer, path)
+        log.paths.append(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return log
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))

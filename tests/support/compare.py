@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -29,6 +30,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class WriteLog:
+    """The plans and folders of written tables."""
+
+    def __init__(self):
+        self.plans: list[str] = []
+        self.paths: list[str] = []
+
+    def scans_of(self, store, table: str) -> int:
+        return sum(plan.count(f"{store.folder}/{table}/") for plan in self.plans)
+
+    def take_row_count(self) -> int:
+        """The rows written since the last call."""
+        folders, self.paths = self.paths, []
+        files = (
+            file for at in folders for file in Path(at.removeprefix("file:")).rglob("*.parquet")
+        )
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def _bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     if isinstance(rows, (DataFrame, pa.Table)):
         rows = rows_of(rows)
