@@ -2,9 +2,10 @@
 
 Similarity is the Jaccard index of the sets of non-empty file contents. A notice file lies in half
 of all archives and a product's archives all resemble each other, so listing the pairs that share
-something is quadratic. Instead each set goes into a fixed number of buckets and is compared, in
-full, with one member of each: the smallest, which has the least to dilute what the bucket shares.
-The search is approximate, the reported similarity exact.
+something is quadratic. Instead each set starts from a few partners that share a MinHash bucket with
+it, and then tries the neighbours of its neighbours until no set finds a better one (NN-descent:
+Dong, Charikar and Li, 2011). A larger family thus gets more passes. The search is approximate, the
+reported similarity exact.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.operators.joins import lookup
+from stemline.operators.ordering import first_rows
 from stemline.runtime.scratch import materialize
 
 MIN_SIMILARITY = 0.5
 
 PERMUTATIONS = 12
 SKETCH_SIZES = (1, 2, 4, 8)
+# How many neighbours a set remembers from one pass to the next.
+NEIGHBOURS = 6
 
 
 def closest_archives(trees: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -35,11 +39,15 @@ def closest_archives(trees: DataFrame, min_similarity: float = MIN_SIMILARITY) -
         F.expr("min(archive) AS name"), F.expr("max(archive) AS last")
     )
     named = materialize(lookup(archives, twins, ["set_id"]).drop("set_id"))
-    sets = named.where("archive = name").select("name", "contents")
+    sets = materialize(
+        named.where("archive = name").selectExpr(
+            "name", "transform(contents, content -> xxhash64(content)) AS contents"
+        )
+    )
 
-    scored = _score(_candidate_pairs(sets), sets).where(f"similarity >= {min_similarity}")
     best = (
-        scored.selectExpr("stack(2, name, other, other, name) AS (name, other)", "similarity")
+        _neighbours(sets)
+        .where(f"similarity >= {min_similarity}")
         .groupBy("name")
         .agg(F.expr("max(struct(similarity, other)) AS best"))
     )
@@ -50,14 +58,42 @@ def closest_archives(trees: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     )
 
 
-def _candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of set names: each set with the smallest set of each of its buckets.
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Each set's most similar ``other`` sets, refined until no set's best one improves."""
+    known = materialize(
+        _nearest(_score(_first_pairs(sets), sets).withColumn("is_new", F.lit(True)))
+    )
+    while True:
+        # A set that thousands point at introduces only the nearest of them to the others.
+        backward = known.selectExpr("other AS name", "name AS other", "similarity", "is_new")
+        adjacent = known.unionByName(_nearest(backward))
+        steps = adjacent.selectExpr("name", "other AS via", "is_new")
+        onward = adjacent.selectExpr("name AS via", "other", "is_new AS leads_anew")
+        untried = lookup(steps, onward, ["via"], "inner").where("is_new OR leads_anew")
+        offers = _score(untried, sets).withColumn("is_new", F.lit(True))
+        merged = (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(_nearest(offers))
+            .groupBy("name", "other", "similarity")
+            .agg(F.expr("every(is_new) AS is_new"))
+        )
+        known = materialize(_nearest(merged))
+        if first_rows(known, ["name"], [F.desc("similarity"), "is_new"]).where("is_new").isEmpty():
+            return known
+
+
+def _nearest(scored: DataFrame) -> DataFrame:
+    order = [F.desc("similarity"), "is_new", F.xxhash64("name", "other")]
+    return first_rows(scored, ["name"], order, NEIGHBOURS)
+
+
+def _first_pairs(sets: DataFrame) -> DataFrame:
+    """Each set with the smallest set of each of its buckets, which dilutes their share the least.
 
     Only contents that another set has too can lead to it. The buckets are the first few of those
     under several random orders (bottom-k MinHash) and in order of rarity, and all of them together.
     """
     holdings = sets.selectExpr("name", "size(contents) AS size", "explode(contents) AS content")
-    holdings = holdings.withColumn("content", F.xxhash64("content"))
     shared = holdings.groupBy("content").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
     by_rarity = (
         lookup(holdings, shared, ["content"], "inner")
@@ -87,10 +123,19 @@ def _candidate_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _score(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    both = pairs.join(sets, "name").join(sets.toDF("other", "other_contents"), "other")
+    """The ``similarity`` of each distinct pair of different sets, in both directions."""
+    pairs = pairs.where("name != other").selectExpr(
+        "least(name, other) AS name", "greatest(name, other) AS other"
+    )
+    both = lookup(
+        lookup(pairs.distinct(), sets, ["name"]), sets.toDF("other", "other_contents"), ["other"]
+    )
     return both.selectExpr(
         "name",
         "other",
         "size(contents) + size(other_contents) AS n_both",
         "size(array_intersect(contents, other_contents)) AS n_common",
-    ).selectExpr("name", "other", "n_common / (n_both - n_common) AS similarity")
+    ).selectExpr(
+        "stack(2, name, other, other, name) AS (name, other)",
+        "n_common / (n_both - n_common) AS similarity",
+    )
