@@ -8,6 +8,7 @@ changed or deleted; :meth:`Store.superseded` lists what a retention policy may r
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -15,16 +16,21 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stemline.operators.joins import without_keys_in
 from stemline.runtime.files import Folder
 from stemline.runtime.parallel import side_by_side
 
-MAX_PATCHES = 6
+MAX_PATCHES = 30
 MAX_SMALL_PARTS = 30
 
+# The name of every subfolder that a release writes, with the number of that release.
+PART_NAME = "release-([0-9]+)-[0-9a-f]{12}"
+
 _PATCH_SIDES = ("keys", "rows")
+_NO_RELEASE = json.dumps({"number": 0, "tables": {}, "notes": {}})
 
 
 class Store:
@@ -34,12 +40,24 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._releases = Folder(spark, f"{self.folder}/_releases")
+        self._known: dict[str, Any] = {}
+
+    def in_session(self, spark: SparkSession) -> Store:
+        """The same store for another session, such as that of a micro-batch."""
+        twin = copy.copy(self)
+        twin.spark = spark
+        return twin
 
     def _latest(self) -> dict[str, Any]:
-        name = self._releases.last_name("[0-9]" * 10 + ".json")
-        if not name:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self._releases.read_text(name))
+        """Releases are listed only once. They have no gaps, so later ones are found by number."""
+        if not self._known:
+            name = self._releases.last_name("[0-9]" * 10 + ".json")
+            self._known.update(number=int(name[:10]) - 1 if name else 0, text=_NO_RELEASE)
+        number, text = self._known.copy().values()
+        while self._releases.holds(name := _release_file(number + 1)):
+            number, text = number + 1, self._releases.read_text(name)
+        self._known.update(number=number, text=text)
+        return json.loads(text)
 
     @property
     def release_number(self) -> int:
@@ -57,6 +75,13 @@ class Store:
     def has(self, name: str) -> bool:
         return name in self.tables
 
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever the table does; None if there is no such table."""
+        if not self.has(name):
+            return None
+        table = self._table(name)
+        return table["patches"][-1]["rows"] if table["patches"] else table["parts"][-1]
+
     def locations(self, name: str) -> list[str]:
         """The folders of a table or file output, leaving aside patches."""
         return [f"{self.folder}/{part}" for part in self._table(name)["parts"]]
@@ -93,7 +118,7 @@ class Store:
 
     def publish(self, state: dict[str, Any]) -> None:
         """Make written tables visible. Fails if another job has published in the meantime."""
-        self._releases.create_text(f"{state['number']:010d}.json", json.dumps(state, indent=1))
+        self._releases.create_text(_release_file(state["number"]), json.dumps(state, indent=1))
 
     def _table(self, name: str) -> dict[str, Any]:
         tables = self._latest()["tables"]
@@ -106,11 +131,29 @@ class Store:
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _patched(self, schema: str, parts: Sequence[str], patches: Sequence[dict]) -> DataFrame:
-        rows = self._scan(schema, parts)
-        for patch in patches:
-            keys = self._scan(schema, [patch["keys"]]).select(*patch["key_columns"])
-            rows = without_keys_in(rows, keys).unionByName(self._scan(schema, [patch["rows"]]))
-        return rows
+        """The rows whose key no later patch names. More patches do not make the plan longer."""
+        if not patches:
+            return self._scan(schema, parts)
+        key = patches[0]["key_columns"]
+        number = F.regexp_extract("_metadata.file_path", f"/{PART_NAME}/[^/]*$", 1).cast("long")
+        keys, rows = (
+            self._scan(schema, [patch[side] for patch in patches]).withColumn("_release", number)
+            for side in _PATCH_SIDES
+        )
+        if len(patches) > 1:
+            latest = keys.groupBy(F.struct(*key).alias("_key")).agg(
+                F.expr("max(_release) AS _last")
+            )
+            replaced = (F.struct(*key) == F.col("_key")) & F.expr("_release < _last")
+            rows = rows.join(latest, replaced, "left_anti")
+        rows = rows.drop("_release")
+        if not parts:
+            return rows
+        return without_keys_in(self._scan(schema, parts), keys.select(*key)).unionByName(rows)
+
+
+def _release_file(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 class Release:
@@ -124,9 +167,11 @@ class Release:
     def note(self, name: str, value: Any) -> None:
         self.state["notes"][name] = value
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self.withdraw(name)
-        self.append(name, rows)
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a table anew. One that is partitioned into folders can only be replaced again."""
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        self.replace_files(name, writer.parquet)
+        self.state["tables"][name]["schema"] = rows.schema.json()
 
     def replace_now(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table at once and return it, so that other tables can be built from it."""
@@ -166,22 +211,29 @@ class Release:
         """Replace the rows that match ``keys`` by ``rows``, without rewriting the others.
 
         The table takes on the columns of ``rows``, which must be among those that it has. All
-        patches of a table use the same key columns; once there are many, they are merged into one.
+        patches of a table use the same key columns. When MAX_PATCHES of one generation have
+        gathered, they merge into one of the next. So a row is rewritten once per generation, and
+        what a patch costs on average does not grow with all that was patched before.
         """
         table = self.state["tables"].get(name)
         if table is None:
             self.append(name, rows)
             return
-        schema = table["schema"] = rows.schema.json()
-        if len(table["patches"]) >= MAX_PATCHES:
-            first, *later = earlier = table["patches"]
-            earlier_rows = self._store._patched(schema, [first["rows"]], later)
-            earlier_keys = self._store._scan(schema, [patch["keys"] for patch in earlier])
-            rows = without_keys_in(earlier_rows, keys).unionByName(rows)
+        schema, patches = rows.schema.json(), table["patches"]
+        generation, due = 0, []
+        while len(
+            peers := [p for p in patches if p.get("generation", 0) == generation]
+        ) >= MAX_PATCHES:
+            generation, due = generation + 1, peers + due
+        if due:
+            earlier_keys = self._store._scan(schema, [patch["keys"] for patch in due])
+            rows = without_keys_in(self._store._patched(schema, [], due), keys).unionByName(rows)
             keys = earlier_keys.select(*keys.columns).unionByName(keys).distinct()
-            table["patches"] = []
-        table["patches"].append(
+            del patches[-len(due) :]
+        table["schema"] = schema
+        patches.append(
             {
+                "generation": generation,
                 "key_columns": keys.columns,
                 "keys": self._plan(name, keys.write.parquet),
                 "rows": self._plan(name, rows.write.parquet),

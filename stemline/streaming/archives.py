@@ -63,6 +63,8 @@ def version_archive_pairs(
     Spark's own stream-stream join needs equal keys, but here a path contains a reference. So both
     streams are merged, their rows are kept in ``arrivals``, and each batch is joined with itself
     and with the arrivals near it in time. Nothing expires, so late rows find their partners too.
+    Time is cut into periods as long as the window, and the scan skips all but the neighbouring
+    ones.
     """
     window = days * MICROS_PER_DAY
     versions = with_reference(updates).where(is_selected(pattern)).where("reference IS NOT NULL")
@@ -71,15 +73,12 @@ def version_archive_pairs(
     )
 
     def pair_up(store: Store, batch: DataFrame) -> None:
-        arrived, span = materialize_and_measure(
-            batch.distinct(),
-            first="coalesce(min(unix_micros(at)), 0)",
-            last="coalesce(max(unix_micros(at)), 0)",
-        )
-        earliest, latest = span["first"] - window, span["last"] + window
-        old = stored_like(store, "arrivals", arrived).where(
-            f"at BETWEEN timestamp_micros({earliest}L) AND timestamp_micros({latest}L)"
+        arrived, seen = materialize_and_measure(
+            batch.distinct().withColumn("period", F.expr(f"unix_micros(at) div {window + 1}")),
+            periods="collect_set(period)",
         )
+        near = sorted({period + step for period in seen["periods"] for step in (-1, 0, 1)})
+        old = stored_like(store, "arrivals", arrived).where(F.col("period").isin(near))
         new = materialize(arrived.subtract(old))
         of_new_versions, of_old_versions = side_by_side(
             store.spark,
@@ -87,24 +86,20 @@ def version_archive_pairs(
             lambda: _pairs(old, new, window),
         )
         with store.release() as release:
-            release.append_batch("arrivals", new)
+            release.append_batch("arrivals", new.sortWithinPartitions("period"))
             release.append_batch("pairs", of_new_versions.unionByName(of_old_versions))
 
     return into_store(both, store, "pairs", pair_up)
 
 
 def _pairs(with_versions: DataFrame, with_files: DataFrame, window: int) -> DataFrame:
-    """Time is cut into periods as long as the window, so partners lie in neighbouring periods."""
-    period = f"unix_micros(at) div {window + 1}"
     versions = with_versions.where("update_id IS NOT NULL").selectExpr(
         "update_id",
         "reference",
         "at AS exported_at",
-        f"explode(sequence({period} - 1, {period} + 1)) AS period",
-    )
-    files = with_files.where("path IS NOT NULL").selectExpr(
-        "path", "at AS modified_at", f"{period} AS period"
+        "explode(sequence(period - 1, period + 1)) AS period",
     )
+    files = with_files.where("path IS NOT NULL").selectExpr("path", "at AS modified_at", "period")
     lag = ("exported_at", "modified_at")
     return (
         join_containing(files, "path", versions, "reference", on=["period"])

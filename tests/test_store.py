@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from stemline.runtime import scratch
+from stemline.runtime.files import Folder
 from stemline.runtime.parallel import side_by_side
 from stemline.sinks import store as store_module
 from stemline.sinks.store import Store
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 def test_a_failed_release_leaves_every_table_as_it_was(spark, store):
@@ -46,6 +47,11 @@ def test_patches_replace_by_key_and_survive_being_merged(spark, store, monkeypat
         ([None, "c"], [("c", 1)]),
         (["c", "b"], [("b", 2)]),
         ([None], [(None, 2)]),
+        (["z"], []),
+        (["a"], [("a", 4)]),
+        (["z", None], [("z", 2)]),
+        (["b"], []),
+        (["a"], [("a", 5)]),
     ]:
         with store.release() as release:
             release.patch(
@@ -59,6 +65,28 @@ def test_patches_replace_by_key_and_survive_being_merged(spark, store, monkeypat
     assert_same_rows(spark.read.parquet(*store.locations("table")), table)
 
 
+def test_twenty_equal_patches_write_equally_much_and_keep_one_plan(spark, store, writes):
+    written, joins = [], []
+    for n in range(21):
+        rows = spark.range(10 * n, 10 * n + 10, numPartitions=1)
+        with store.release() as release:
+            release.patch("table", rows, rows)
+        written.append(writes.take_row_count())
+        joins.append(plan_of(store.read("table")).count("Join"))
+    assert set(written[1:]) == {20} and set(joins[2:]) == {2}
+    assert_same_rows(store.read("table"), spark.range(210))
+
+
+def test_releases_are_listed_only_once(spark, store, monkeypatch):
+    other = Store(spark, store.folder)
+    assert store.release_number == other.release_number == 0
+    monkeypatch.delattr(Folder, "last_name")
+    for n in range(2):
+        with other.release() as release:
+            release.note("step", n)
+    assert store.in_session(spark).notes == {"step": 1}
+
+
 def test_small_appends_are_merged_once_and_then_left_alone(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_SMALL_PARTS", 2)
     folders = []
@@ -102,6 +130,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert before.exists() and new_table().exists() and not any(file.exists() for file in inside)
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    monkeypatch.delenv(scratch.LOCAL_FOLDER_VARIABLE, raising=False)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "tables"}, sparkContext=context)
+    assert scratch._shared_folder(session) == "tables"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -61,6 +61,8 @@ def test_archive_intake(awkward, store, run_stream):
     assert_same_rows(store.read("quarantine"), damaged)
 
 
-def test_version_archive_pairs(awkward, store, run_stream):
+def test_version_archive_pairs(awkward, store, run_stream, writes):
     run_stream("pairs")
     assert_same_rows(store.read("pairs"), awkward.stream_version_archive_join())
+    scans = [line for plan in writes.plans for line in plan.splitlines() if "/arrivals/" in line]
+    assert scans and all("In(period" in scan.partition("PushedFilters")[2] for scan in scans)
