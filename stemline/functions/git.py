@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stemline.functions.commit_text import NO_AUTHOR
+
 FILE_MODE = "100644"
 FOLDER_MODE = "40000"
 
@@ -25,6 +27,19 @@ _ILLEGAL_NAME = "|".join(
 )
 
 
+def _signable(column: str) -> str:
+    """Git stores no '<', '>' or line feed in a signature, and trims these signs off its ends."""
+    crud = r"[\x00-\x20\\.,:;\x22\x27]+"
+    return rf"regexp_replace(translate({column}, '<>\n', ''), r'\A{crud}|{crud}\z', '')"
+
+
+# SQL for 'name <address> time' of a described commit.
+SIGNATURE = f"""concat(
+    coalesce(nullif({_signable("author_name")}, ''), '{NO_AUTHOR}'),
+    ' <', {_signable("author_email")}, '> ', commit_unix, ' +0000'
+)"""
+
+
 def is_illegal_name(column: str) -> Column:
     return F.col(column).rlike(_ILLEGAL_NAME)
 

@@ -7,8 +7,11 @@ matching lines from Hirschberg's (1975) bisection, so memory stays small for fil
 from __future__ import annotations
 
 import io
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import numpy as np
 
@@ -72,3 +75,33 @@ def origins(old: Lines, new: Lines, offset: int = 0) -> list[int | None]:
         cut = int((_common_lengths(before, first) + backward).argmax())
         middle = origins(before[:cut], first, start) + origins(before[cut:], second, start + cut)
     return [*range(offset, start), *middle, *range(start + len(before), offset + len(old))]
+
+
+class Run(NamedTuple):
+    """Consecutive lines that continue older ones from ``origin`` on, or that ``node`` added."""
+
+    n_lines: int
+    origin: int | None
+    node: int | None = None
+
+
+def as_runs(line_origins: Sequence[int | None]) -> list[Run]:
+    shifts = (None if origin is None else origin - n for n, origin in enumerate(line_origins))
+    sizes = [len(list(equal)) for _, equal in groupby(shifts)]
+    return [Run(size, line_origins[n]) for size, n in zip(sizes, accumulate(sizes, initial=0))]
+
+
+def compose(earlier: Sequence[Run], later: Sequence[Run]) -> Iterator[Run]:
+    """Describe the lines of a later revision in terms of what came before the earlier one."""
+    starts = list(accumulate((run.n_lines for run in earlier), initial=0))
+    for run in later:
+        if run.origin is None:
+            yield run
+            continue
+        line, end = run.origin, run.origin + run.n_lines
+        while line < end:
+            n = bisect_right(starts, line) - 1
+            _, origin, node = earlier[n]
+            size = min(end, starts[n + 1]) - line
+            yield Run(size, None if origin is None else origin + line - starts[n], node)
+            line += size

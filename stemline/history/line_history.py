@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.functions import lines
 from stemline.history.commits import COMMIT_KEY
-from stemline.operators.ancestry import Ancestry
 from stemline.operators.decoding import decode_rows
 from stemline.operators.joins import lookup
-from stemline.operators.ordering import first_rows, number_rows
-from stemline.runtime.scratch import materialize
+from stemline.operators.ordering import number_rows
+from stemline.runtime.scratch import materialize, materialize_and_measure
 
+# How many revisions of a file are folded into one at a time.
+FAN_IN = 256
+
+_ALL_LINES = 2**31 - 1
+_RUNS = "runs array<struct<n_lines: int, origin: int, node: bigint>>"
+_FILE = ["run", "rel_path"]
 _PAIR = ["old_sha256", "new_sha256"]
 _PAIR_SCHEMA = "old_sha256 string, new_sha256 string"
 
@@ -44,8 +51,8 @@ def _count_common(pairs: Iterator[tuple]) -> Iterator[dict]:
 
 def _align(pairs: Iterator[tuple]) -> Iterator[dict]:
     for old_sha256, new_sha256, old, new in pairs:
-        origins = lines.origins(lines.split_lines(old), lines.split_lines(new))
-        yield {"old_sha256": old_sha256, "new_sha256": new_sha256, "origins": origins}
+        runs = lines.as_runs(lines.origins(lines.split_lines(old), lines.split_lines(new)))
+        yield {"old_sha256": old_sha256, "new_sha256": new_sha256, "runs": runs}
 
 
 def line_stats(commits: DataFrame, changes: DataFrame, contents: DataFrame) -> DataFrame:
@@ -72,42 +79,56 @@ def line_stats(commits: DataFrame, changes: DataFrame, contents: DataFrame) -> D
     return versions.join(totals, COMMIT_KEY, "left").fillna(0)
 
 
-def blame(changes: DataFrame, contents: DataFrame) -> DataFrame:
+def blame(changes: DataFrame, contents: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """Each ``line`` of each text file at a head, with the commit ``node`` that introduced it.
 
     ``changes`` are those on one line of descent per run, such as the trunk.
 
-    Every line of every revision of a file is a node whose parent is the line that it continues in
-    the revision before. The root of that walk is where the line came from, so no file's history is
-    replayed in one place. Moves are not followed, and binary files have no lines.
+    A revision is described by runs of lines that it adds or keeps. Such descriptions compose, so
+    they are folded a few revisions at a time, and no file's history is replayed in one place. Moves
+    are not followed, and binary files have no lines.
     """
     texts = materialize(_texts(contents))
-    revisions = number_rows(changes, ["run", "rel_path", "commit_seq"], "revision")
-
-    alignments = decode_rows(
-        _edited_pairs(revisions, texts), _align, f"{_PAIR_SCHEMA}, origins array<int>"
+    revisions = number_rows(changes, ["commit_seq"], "revision", within=_FILE)
+    alignments = decode_rows(_edited_pairs(revisions, texts), _align, f"{_PAIR_SCHEMA}, {_RUNS}")
+    rewritten = f"array(struct({_ALL_LINES} AS n_lines, int(NULL) AS origin, node))"
+    credited = "struct(r.n_lines, r.origin, if(r.origin IS NULL, node, NULL) AS node)"
+    spans, seen = materialize_and_measure(
+        lookup(revisions, alignments, _PAIR).selectExpr(
+            *_FILE,
+            "revision",
+            "new_sha256 AS sha256",
+            f"coalesce(transform(runs, r -> {credited}), {rewritten}) AS runs",
+        ),
+        last="coalesce(max(revision), 0)",
     )
-    continued = materialize(
-        lookup(revisions, alignments, _PAIR, "inner")
-        .selectExpr("revision", "posexplode(origins) AS (place, origin)")
-        .where("origin IS NOT NULL")
-        .selectExpr(
-            "struct(revision, place) AS node",
-            "struct(revision - 1 AS revision, origin AS place) AS parent",
+    last = seen["last"]
+    while last:
+        grouped = spans.selectExpr("*", f"revision div {fan_in} AS span")
+        in_order = grouped.repartition(*_FILE, "span").sortWithinPartitions(*_FILE, "revision")
+        spans = materialize(
+            decode_rows(in_order, _fold_revisions, spans.schema.toNullable().toDDL())
         )
-    )
+        last //= fan_in
 
-    latest = first_rows(revisions, ["run", "rel_path"], [F.desc("revision")])
-    at_head = latest.selectExpr("run", "rel_path", "revision", "new_sha256 AS sha256")
+    per_line = "transform(runs, r -> array_repeat(r.node, least(r.n_lines, n_lines)))"
     charset = "if(is_valid_utf8(string(content)), 'UTF-8', 'ISO-8859-1')"
-    split = rf"slice(split(decode(content, {charset}), '\r?\n'), 1, n_lines)"
-    head_lines = (
-        lookup(at_head, texts, ["sha256"], "inner")
-        .selectExpr("run", "rel_path", "revision", f"posexplode({split}) AS (place, line)")
+    return (
+        lookup(spans, texts, ["sha256"], "inner")
         .selectExpr(
-            "run", "rel_path", "place + 1 AS line_no", "line", "struct(revision, place) AS node"
+            *_FILE,
+            rf"slice(split(decode(content, {charset}), '\r?\n'), 1, n_lines) AS line",
+            f"flatten({per_line}) AS node",
         )
+        .selectExpr(*_FILE, "posexplode(arrays_zip(line, node)) AS (place, blamed)")
+        .selectExpr(*_FILE, "place + 1 AS line_no", "blamed.*")
     )
-    traced = Ancestry.of(continued).roots(head_lines)
-    introduced = traced.selectExpr("run", "rel_path", "line_no", "line", "root.revision")
-    return lookup(introduced, revisions.select("revision", "node"), ["revision"]).drop("revision")
+
+
+def _fold_revisions(revisions: Iterator[tuple]) -> Iterator[dict]:
+    for (run, rel_path, span), group in groupby(revisions, key=itemgetter(0, 1, -1)):
+        runs = None
+        for *_, sha256, own, _ in group:
+            later = [lines.Run(**fields) for fields in own]
+            runs = later if runs is None else list(lines.compose(runs, later))
+        yield {"run": run, "rel_path": rel_path, "revision": span, "sha256": sha256, "runs": runs}

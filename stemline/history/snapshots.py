@@ -133,25 +133,39 @@ def renames(changes: DataFrame) -> DataFrame:
     )
 
 
-def last_changes(commits: DataFrame, changes: DataFrame) -> DataFrame:
+def last_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
     """For every file at every branch head, the ``node`` that last changed it and its distance.
 
-    A path is at the head exactly if its latest change on the way there is not a deletion.
+    Only the files of heads and fork points are looked at. Each was either last changed on its own
+    branch, which a forward fill finds, or is the same file as at that branch's fork point.
     """
-    ancestry = Ancestry.of(commits)
-    heads = commits.where("is_head").select("run", "branch", "node")
-    passed = ancestry.walks(heads.select("node"), str(ancestry.span))
-    edits = changes.selectExpr("node AS ancestor", "rel_path", "new_sha256 IS NOT NULL AS is_kept")
-    latest = (
-        lookup(passed, edits, ["ancestor"], "inner")
-        .groupBy("node", "rel_path")
-        .agg(
-            F.expr("max(ancestor) AS changed"),
-            F.expr("min(distance) AS distance"),
-            F.expr("max_by(is_kept, ancestor) AS is_kept"),
+    forks = commits.where("is_head").selectExpr("explode(array(node, fork)) AS node").distinct()
+    stops = _sources(commits, "node", "opener", "fork", "is_head").join(forks, "node", "left_semi")
+    present = _with_files(stops, trees).selectExpr(
+        "* EXCEPT (files)", "explode(files.rel_path) AS rel_path", "2 * node + 1 AS turn"
+    )
+    edits = file_changes(commits, trees).join(commits.select("node", "opener"), "node")
+    events = present.unionByName(
+        edits.selectExpr("opener", "rel_path", "2 * node AS turn", "node AS changed"),
+        allowMissingColumns=True,
+    )
+    files = materialize(
+        fill_forward(events, "changed", ["opener", "rel_path"], "turn")
+        .where("node IS NOT NULL")
+        .selectExpr(
+            "struct(node AS commit, rel_path) AS node",
+            "if(changed IS NULL, struct(fork AS commit, rel_path), NULL) AS parent",
+            "changed",
+            "is_head",
         )
-        .where("is_kept")
     )
-    return latest.join(heads, "node").selectExpr(
-        "run", "branch", "rel_path", "changed AS node", "int(distance) AS distance"
+    traced = Ancestry.of(files).roots(files.where("is_head").select("node"))
+    origins = files.where("changed IS NOT NULL").selectExpr("node AS root", "changed")
+    latest = lookup(traced, origins, ["root"]).selectExpr("node.*", "changed AS node")
+
+    depths = materialize(Ancestry.of(commits).roots(commits.select("run", "branch", "node")))
+    heads = depths.selectExpr("run", "branch", "node AS commit", "depth AS head_depth")
+    placed = lookup(lookup(latest, heads, ["commit"]), depths.select("node", "depth"), ["node"])
+    return placed.selectExpr(
+        "run", "branch", "rel_path", "node", "int(head_depth - depth) AS distance"
     )

@@ -32,13 +32,20 @@ def label_lines(lines: DataFrame) -> DataFrame:
 def train(examples: DataFrame, store: Store) -> None:
     """Publish the model as the tables ``day_waits`` and ``day_stretches``.
 
-    Exact medians are affordable: they count distinct values, and there are only so many days.
+    Exact medians are affordable: lines are counted per day first, and there are only so many days.
     """
     training = examples.where("split = 'train'")
-    waits = training.agg(
-        F.expr("coalesce(median(filed - known_day), 0) AS until_filed"),
-        F.expr("coalesce(median(shipped - known_day), 0) AS until_shipped"),
-        F.expr(f"coalesce(median(known_day), {UNIX_EPOCH_DAY}) AS usual_day"),
+    measures = "array(filed - known_day, shipped - known_day, known_day)"
+    median = "percentile(if(kind = {}, days, NULL), 0.5, count)".format
+    waits = (
+        training.selectExpr(f"posexplode({measures}) AS (kind, days)")
+        .groupBy("kind", "days")
+        .count()
+        .agg(
+            F.expr(f"coalesce({median(0)}, 0) AS until_filed"),
+            F.expr(f"coalesce({median(1)}, 0) AS until_shipped"),
+            F.expr(f"coalesce({median(2)}, {UNIX_EPOCH_DAY}) AS usual_day"),
+        )
     )
     stretches = (
         training.selectExpr("*", f"explode(array{STRETCH_BITS}) AS bits")

@@ -75,7 +75,7 @@ def _credited(rows: DataFrame, commits: DataFrame) -> DataFrame:
 def file_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file at every branch head, the version and author that last changed it."""
     commits, unpacked = commits_and_sources(spark, data_dir, "author")
-    latest = snapshots.last_changes(commits, snapshots.file_changes(commits, unpacked.trees))
+    latest = snapshots.last_changes(commits, unpacked.trees)
     credited = _credited(latest, commits).withColumnRenamed("commit_seq", "changed_seq")
     return credited.select(
         "run", "branch", "rel_path", "changed_seq", "reference", "author_name", "distance"
@@ -94,7 +94,7 @@ def line_blame(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Git id of every commit, which depends on its tree, its texts and all its ancestors."""
     commits, unpacked = commits_and_sources(spark, data_dir, *TEXT_COLUMNS, git_ids=True)
-    return hashing.commit_ids(hashing.with_tree_ids(describe_commits(commits), unpacked.manifests))
+    return hashing.commit_ids(hashing.with_tree_ids(describe_commits(commits), unpacked))
 
 
 def export_import_streams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def version_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every export line, its commit or where it was lost."""
     lines = read_lines(spark, data_dir)
     lineage = lineage_of(lines, *LINE_KEY)
-    return reconcile.version_fates(lines, lineage, replay_families(lineage))
+    return reconcile.version_fates(lines, lineage, replay_families(lineage).commits)
 
 
 def history_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
