@@ -11,7 +11,7 @@ import io
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,13 @@ from stemline.functions import git
 from stemline.operators.decoding import decode_rows
 from stemline.runtime.parallel import spread
 from stemline.runtime.scratch import materialize
+from stemline.sources.folders import deal_by_size, open_folder
 
 _READ_BYTES = 1 << 20
 
 _MANIFEST = (
     "archive string, status string, size_bytes bigint, n_members bigint, unpacked_bytes bigint, "
-    "root string, tree_id string, entries array<struct<"
+    "checksum string, error string, root string, tree_id string, entries array<struct<"
     "entry: string, rel_path: string, size_bytes: bigint, sha256: string, blob_id: string>>"
 )
 _CONTENT = "sha256 string, blob_id string, content binary"
@@ -102,22 +103,41 @@ class Unpacked:
 def unpack(files: DataFrame, git_ids: bool = False, contents_of: str | None = None) -> Unpacked:
     """Open every archive among ``files`` (path, content). A damaged one never fails the job.
 
+    In place of ``content``, the files of a listing name their ``folder``. The unpacking task then
+    reads them itself, and notes in the manifest their ``checksum`` or the ``error`` that it met.
+
     ``git_ids`` also computes blob and tree ids. ``contents_of`` keeps the bytes of the source
     files whose path ends with it; '' keeps them all.
     """
-    to_open = F.when(is_archive(), F.col("content")).alias("content")
-    inputs = files.select("path", F.octet_length("content").alias("size"), to_open)
+    if "content" in files.columns:
+        to_open = F.when(is_archive(), F.col("content")).alias("content")
+        inputs = spread(files.select("path", F.octet_length("content").alias("size"), to_open))
+    else:
+        to_open = F.when(is_archive(), F.col("folder")).alias("folder")
+        inputs = deal_by_size(files.select("path", "size_bytes", to_open))
     decoder = partial(_decode, git_ids=git_ids, contents_of=contents_of)
-    return Unpacked(decode_rows(spread(inputs), decoder, f"{_MANIFEST}, {_CONTENT}"))
+    return Unpacked(decode_rows(inputs, decoder, f"{_MANIFEST}, {_CONTENT}"))
 
 
 def _decode(rows: Iterator[tuple], git_ids: bool, contents_of: str | None) -> Iterator[dict]:
     emitted: set[str] = set()
+    opened = cache(open_folder)
     for path, size, content in rows:
         manifest = {"archive": path, "size_bytes": size}
         if content is None:
             yield {**manifest, "status": "ignored"}
             continue
+        if isinstance(content, str):
+            try:
+                with opened(content).open_input_stream(path, compression=None) as stream:
+                    content = stream.read()
+            except (FileNotFoundError, PermissionError, IsADirectoryError) as error:
+                # Any other failure may be a passing one, so it fails the task, which is retried.
+                yield {**manifest, "status": "unreadable", "error": str(error)}
+                continue
+            manifest |= {
+                "size_bytes": len(content), "checksum": hashlib.sha256(content).hexdigest()
+            }
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
             members = [_read_member(archive, member, git_ids) for member in archive.infolist()]

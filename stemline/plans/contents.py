@@ -1,15 +1,36 @@
-"""Jobs that publish file contents: a store of distinct blobs, and importable history streams."""
+"""Jobs on file contents: a stock of archives, a store of blobs, and importable history streams."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemline.archives.unpack import Unpacked, unpack
+from stemline.archives.unpack import Unpacked, is_archive, unpack
 from stemline.history.snapshots import file_changes
 from stemline.runtime.scratch import materialize
 from stemline.sinks import fast_import
 from stemline.sinks.store import Release, Store
+from stemline.sources.folders import list_folder
+
+STREAM_TABLES = ("streams", "stream_index", "stream_ranges")
+
+
+def take_stock(folder: str, store: Store) -> None:
+    """Publish the size, checksum and status of every archive below ``folder`` as ``stock``.
+
+    Entries that cannot be listed or read go into ``folder_problems`` with the reason.
+    """
+    listing = list_folder(store.spark, folder)
+    found = unpack(listing.files.where(is_archive())).stored().manifests
+    stock = found.where("error IS NULL").selectExpr(
+        "archive AS path", "size_bytes", "checksum AS sha256", "status"
+    )
+    unread = found.where("error IS NOT NULL").select("archive", "error")
+    with store.release() as release:
+        release.replace("stock", stock)
+        release.replace("folder_problems", listing.problems.union(unread))
 
 
 def store_blobs(files: DataFrame, store: Store) -> None:
@@ -29,12 +50,28 @@ def blob_usage(store: Store) -> DataFrame:
     )
 
 
-def replace_import_streams(release: Release, commits: DataFrame, unpacked: Unpacked) -> None:
-    """Publish a ``git fast-import`` stream per run under ``streams``, listed in ``stream_index``.
+def replace_import_streams(
+    release: Release,
+    commits: DataFrame,
+    unpacked: Unpacked,
+    file_bytes: int = fast_import.FILE_BYTES,
+) -> None:
+    """Publish a ``git fast-import`` stream per run; :func:`read_import_stream` gives one back.
 
+    ``stream_index`` lists the runs, and ``stream_ranges`` where in ``streams`` their bytes lie.
     ``commits`` have their texts and archives, and ``unpacked`` holds all file contents.
     """
     changes = materialize(file_changes(commits, unpacked.trees))
-    commands = materialize(fast_import.import_commands(commits, changes, unpacked.contents))
-    release.replace_files("streams", lambda path: fast_import.write_streams(commands, path))
+    sizes = unpacked.tree_files.select("sha256", "size_bytes").distinct()
+    commands = materialize(fast_import.import_commands(commits, changes, sizes))
+    index = release.replace_now("stream_ranges", fast_import.place_segments(commands, file_bytes))
+    release.replace_files(
+        "streams", lambda path: fast_import.write_streams(commands, index, unpacked.contents, path)
+    )
     release.replace("stream_index", fast_import.summarize_streams(commands))
+
+
+def read_import_stream(store: Store, run: str | int) -> Iterator[bytes]:
+    """The bytes to feed to ``git fast-import`` for one run; none if there is no such run."""
+    (folder,) = store.locations("streams")
+    return fast_import.read_stream(folder, store.read("stream_ranges"), run)

@@ -41,6 +41,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_bytes(self, name: str, start: int, size: int) -> bytes:
+        stream = self._system.open(self._child(name))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all. An existing file is an error."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")

@@ -1,10 +1,15 @@
-"""A nested folder of files as a table."""
+"""A nested folder of files as a table.
+
+Spark's ``binaryFile`` source would not do: it leaves out empty files and names that start with '_'
+or '.', yet any of these may be a version's archive, and it follows links to folders.
+"""
 
 from __future__ import annotations
 
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyarrow import fs
@@ -12,61 +17,114 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemline.operators.decoding import decode_rows
-from stemline.runtime.scratch import materialize_and_measure
+from stemline.operators.ordering import number_rows
+from stemline.runtime.scratch import materialize, materialize_and_measure
 
 BYTES_PER_TASK = 128 << 20
 
-_LISTING = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
+_LISTING = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp, error string"
 
 
-def open_folder(folder: str) -> fs.FileSystem:
-    """The folder as a file system of its own, so that all paths are relative to it."""
-    has_scheme = re.match(r"[a-z][a-z0-9]+:/", folder)
-    location = re.sub(r"\As3a:", "s3:", folder) if has_scheme else os.path.abspath(folder)
-    system, root = fs.FileSystem.from_uri(location)
-    return fs.SubTreeFileSystem(root, system)
+@dataclass(frozen=True)
+class Listing:
+    """What lies below a folder.
 
+    ``files`` has the relative ``path``, ``size_bytes`` and ``modified_at`` of every file, and the
+    ``folder`` in which whoever needs its bytes can open it. ``problems`` has the ``path`` and the
+    ``reason`` of every entry that could not be listed.
+    """
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of every file below ``folder``.
+    files: DataFrame
+    problems: DataFrame
 
-    The executors list one level of subfolders at a time. A file is opened only if a query needs
-    its content, so filters and joins on the path cost no reads.
 
-    Spark's ``binaryFile`` source would not do: it leaves out empty files and names that start
-    with '_' or '.', yet any of these may be a version's archive.
-    """
+def open_folder(folder: str) -> fs.SubTreeFileSystem:
+    """The folder as a file system of its own, so that all paths are relative to it."""
+    system, root = fs.FileSystem.from_uri(_location(folder))
+    return fs.SubTreeFileSystem(root, system)
+
+
+def list_folder(spark: SparkSession, folder: str) -> Listing:
+    """Let the executors list one level of subfolders at a time, without following folder links."""
     system, cores = open_folder(folder), spark.sparkContext.defaultParallelism
-    levels, total_bytes = [], 0
+    if system.get_file_info("").type != fs.FileType.Directory:
+        raise NotADirectoryError(folder)
+    levels = []
     pending, n_pending = spark.sql("SELECT '' AS path"), 1
     while n_pending:
         subfolders = pending.repartition(min(n_pending, cores))
         level, seen = materialize_and_measure(
             decode_rows(subfolders, partial(_list, system), _LISTING),
             n_folders="count_if(is_folder)",
-            n_bytes="coalesce(sum(size_bytes), 0)",
         )
-        levels.append(level.where("NOT is_folder").select("path", "modified_at"))
+        levels.append(level.where("is_folder IS NOT TRUE"))
         pending, n_pending = level.where("is_folder").select("path"), seen["n_folders"]
-        total_bytes += seen["n_bytes"]
 
-    @F.udf("binary", useArrow=True)
-    def content(path: str) -> bytes:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+    # One task must read the names in a flat folder, but all can share the look at each file.
+    named = reduce(DataFrame.union, levels).repartition(cores)
+    entries = materialize(decode_rows(named, partial(_inspect, system), _LISTING))
+    files = entries.where("error IS NULL").select("path", "size_bytes", "modified_at")
+    return Listing(
+        files.withColumn("folder", F.lit(_location(folder))),
+        entries.where("error IS NOT NULL").selectExpr("path", "error AS reason"),
+    )
+
 
-    n_tasks = max(cores, total_bytes // BYTES_PER_TASK)
-    listing = reduce(DataFrame.unionByName, levels).repartition(n_tasks)
-    return listing.withColumn("content", content("path"))
+def deal_by_size(files: DataFrame) -> DataFrame:
+    """Deal listed files out in turn, largest first, so that all tasks get about as many bytes."""
+    ranked = number_rows(files, [F.desc("size_bytes"), "path"], "turn")
+    n_tasks = max(
+        files.sparkSession.sparkContext.defaultParallelism,
+        (ranked.agg(F.sum("size_bytes")).first()[0] or 0) // BYTES_PER_TASK,
+    )
+    return ranked.repartitionById(n_tasks, F.expr(f"int(turn % {n_tasks})")).drop("turn")
+
+
+def _location(folder: str) -> str:
+    has_scheme = re.match(r"[a-z][a-z0-9]+:/", folder)
+    return re.sub(r"\As3a:", "s3:", folder) if has_scheme else os.path.abspath(folder)
 
 
-def _list(system: fs.FileSystem, subfolders: Iterator[tuple]) -> Iterator[dict]:
+def _list(system: fs.SubTreeFileSystem, subfolders: Iterator[tuple]) -> Iterator[dict]:
     for (path,) in subfolders:
-        for entry in system.get_file_info(fs.FileSelector(path)):
-            if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                yield {
-                    "path": entry.path,
-                    "is_folder": not entry.is_file,
-                    "size_bytes": entry.size,
-                    "modified_at": entry.mtime,
-                }
+        try:
+            if isinstance(system.base_fs, fs.LocalFileSystem):
+                yield from _list_mounted(system.base_path, path)
+            else:
+                yield from map(_describe, system.get_file_info(fs.FileSelector(path)))
+        except OSError as error:
+            yield {"path": path, "error": str(error)}
+
+
+def _list_mounted(root: str, folder: str) -> Iterator[dict]:
+    """Only a mounted file system has links, and PyArrow cannot tell them from their targets."""
+    with os.scandir(os.path.join(root, folder).encode()) as entries:
+        for entry in entries:
+            name = entry.name.decode(errors="replace")
+            path = os.path.join(folder, name)
+            if name.encode() != entry.name:
+                yield {"path": path, "error": "the name is not UTF-8"}
+            else:
+                yield {"path": path, "is_folder": entry.is_dir(follow_symlinks=False)}
+
+
+def _inspect(system: fs.FileSystem, entries: Iterator[tuple]) -> Iterator[dict]:
+    for path, _, size_bytes, modified_at, error in entries:
+        entry = {"path": path, "size_bytes": size_bytes, "modified_at": modified_at, "error": error}
+        if size_bytes is None and error is None:
+            try:
+                entry = _describe(system.get_file_info(path))
+            except (OSError, ValueError) as failure:
+                entry["error"] = str(failure)
+        yield entry | {"error": "a link to a folder"} if entry.get("is_folder") else entry
+
+
+def _describe(info: fs.FileInfo) -> dict:
+    faults = {fs.FileType.NotFound: "gone, or a link to nothing", fs.FileType.Unknown: "no file"}
+    return {
+        "path": info.path,
+        "is_folder": info.type == fs.FileType.Directory,
+        "size_bytes": info.size,
+        "modified_at": info.mtime,
+        "error": faults.get(info.type),
+    }

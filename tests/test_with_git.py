@@ -9,14 +9,17 @@ from pathlib import Path
 
 import pytest
 
+from stemline.functions.git import SIGNATURE
 from stemline.history import hashing
 from stemline.history.commits import TEXT_COLUMNS, describe_commits
-from stemline.plans.contents import replace_import_streams
+from stemline.plans.contents import read_import_stream, replace_import_streams
 from stemline.plans.migrate import migrate
-from stemline.plans.replay import ReplayOptions
+from stemline.plans.replay import ReplayOptions, replay_requests
 from stemline.queries.inputs import commits_and_sources, read_files
+from stemline.sinks import fast_import
 from stemline.sinks.store import Store
 from stemline.sources.exports import read_lines
+from stemline.sources.tables import SCHEMAS
 from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.example import archive_rows, code_line
@@ -38,8 +41,7 @@ def import_streams(store: Store, folder: Path) -> dict[str, Path]:
     repositories = {}
     for run, stream in rows_of(store.read("stream_index").select("run", "stream")):
         git(folder, "init", "--bare", stream)
-        parts = sorted(Path(*store.locations("streams"), f"stream={stream}").glob("part-*"))
-        git(folder / stream, "fast-import", data=b"".join(part.read_bytes() for part in parts))
+        git(folder / stream, "fast-import", data=b"".join(read_import_stream(store, run)))
         repositories[run] = folder / stream
     return repositories
 
@@ -53,38 +55,45 @@ def awkward_history(spark, awkward):
 
 
 def test_imported_histories_have_the_predicted_ids(
-    awkward, awkward_history, store, tmp_path, as_if_large
+    awkward, awkward_history, store, tmp_path, monkeypatch, as_if_large
 ):
+    monkeypatch.setattr(fast_import, "SEGMENT_ITEMS", 3)
     with store.release() as release:
-        replace_import_streams(release, *awkward_history)
+        replace_import_streams(release, *awkward_history, file_bytes=100_000)
+    sizes = [file.stat().st_size for file in Path(*store.locations("streams")).glob("*/part-*")]
+    assert 1 < len(sizes) <= sum(sizes) // 100_000 + 1 < len(awkward.registry.runs)
     repositories = import_streams(store, tmp_path)
 
     ids = {row[:2]: row[2:] for row in awkward.commit_ids()}
-    n_compared = 0
     for commit in tagged(awkward.commits):
         tag = f"refs/tags/{commit.reference}"
         found = git(
             repositories[commit.run], "rev-parse", f"{tag}^{{tree}}", f"{tag}^{{commit}}"
         ).split()
         tree_id, _, commit_id = ids[commit.key]
-        assert found[0] == tree_id
-        # Git cannot store a blank name, so the stream replaces it and the id differs from there on.
-        if all(ancestor.row.author_name.strip() for ancestor in commit.lineage()):
-            assert found[1] == commit_id
-            n_compared += 1
-    assert n_compared > 40
+        assert found == [tree_id, commit_id]
+    assert len(tagged(awkward.commits)) > 40
     n_branches = sum(len(git(path, "branch").splitlines()) for path in repositories.values())
     assert n_branches == len(awkward.branches)
 
 
 def test_commit_ids_do_not_depend_on_how_the_work_is_cut(awkward, awkward_history):
     commits, unpacked = awkward_history
-    with_trees = hashing.with_tree_ids(commits, unpacked.manifests)
-    ids = hashing.commit_ids(with_trees, block_commits=3, band_depth=4)
+    with_trees = hashing.with_tree_ids(commits, unpacked)
+    ids = hashing.commit_ids(with_trees, block_width=3, block_depth=4)
     assert_same_rows(ids, awkward.commit_ids())
 
 
-def test_ignore_rules_leave_out_what_git_leaves_out(spark, store, tmp_path):
+def test_signatures_are_trimmed_as_git_trims_them(spark):
+    row = (" .<A>nn\nL.;'", "\\,a@b:", -5)
+    signed = spark.createDataFrame(
+        [row], "author_name string, author_email string, commit_unix long"
+    )
+    assert signed.selectExpr(SIGNATURE).first()[0] == "AnnL <a@b> -5 +0000"
+
+
+@pytest.mark.parametrize("requested", [False, True])
+def test_ignore_rules_leave_out_what_git_leaves_out(spark, store, tmp_path, requested):
     rules = ["# note", "*.o", "!keep.o", "/top.txt", "out/", "!out/kept", "doc/**/*.pdf", "log?"]
     rules += ["[a-c]x[!0-9]", "[[:digit:]]z", "\\#hash", "space\\ ", "padded  ", "**/gen", "tmp/**"]
     rules += ["!tmp/ok", "a+b", "open[", "crlf\r"]
@@ -106,7 +115,11 @@ def test_ignore_rules_leave_out_what_git_leaves_out(spark, store, tmp_path):
     ]
     data = write_tables(tmp_path / "data", code_export=lines, archive_files=archive_rows(trees))
     options = ReplayOptions(apply_ignore_rules=True, git_streams=True)
-    migrate(store, read_lines(spark, data), read_files(spark, data), options=options)
+    files = read_files(spark, data)
+    migrate(store, read_lines(spark, data), None if requested else files, options=options)
+    if requested:
+        request = spark.createDataFrame([(7, "P-", None)], SCHEMAS["replay_requests"])
+        replay_requests(store.folder, files, request, store, options)
     (imported,) = import_streams(store, tmp_path).values()
 
     git(tmp_path, "init", "staged")
