@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemline.history.commits import History, replay
+from stemline.history.commits import TEXT_COLUMNS, History, replay
 from stemline.lineage.graph import Lineage, select_families
 from stemline.operators.joins import lookup
-from stemline.operators.ordering import first_rows
 from stemline.operators.substrings import Needles, join_containing
 from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize
+from stemline.sources.tables import LINE_KEY
+
+_VERSION_COLUMNS = ("base_reference", "id", *LINE_KEY, "reference", "based_on", *TEXT_COLUMNS)
 
 
 def without_keyless_chains(members: DataFrame) -> DataFrame:
@@ -20,6 +24,32 @@ def without_keyless_chains(members: DataFrame) -> DataFrame:
     return lookup(members, keyless, ["chain_id"], "anti")
 
 
+def first_members(chains: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Reduce stored chain members, which repeat shared ancestors, to one row per version.
+
+    Returns each version as it stands in its first chain without a keyless member, with the number
+    of such chains that hold it as ``n_chains``; and the keyless members. The chains are scanned
+    twice, for the texts and for the places, and each scan shrinks before its shuffle.
+    """
+    versions = materialize(
+        chains.selectExpr(
+            *scope, *_VERSION_COLUMNS, "if(reference IS NULL, chain_id, NULL) AS chain_id"
+        ).distinct()
+    )
+    keyless = versions.where("reference IS NULL")
+    places = (
+        lookup(chains, keyless.select(*scope, "chain_id"), [*scope, "chain_id"], "anti")
+        .groupBy(*scope, "id")
+        .agg(
+            F.expr("min(chain_id) AS chain_id"),
+            F.expr("min(seq) AS seq"),
+            F.expr("count(*) AS n_chains"),
+        )
+    )
+    members = materialize(places.join(versions.drop("chain_id"), [*scope, "id"]))
+    return members, keyless.select(*scope, "base_reference", "id", "reference").distinct()
+
+
 def run_per_family(members: DataFrame) -> DataFrame:
     """Every family is a run, named by its base reference."""
     return members.withColumnRenamed("base_reference", "run")
@@ -33,7 +63,7 @@ def run_of_selector(members: DataFrame, selector: str) -> DataFrame:
 
 def run_per_request(members: DataFrame, requests: DataFrame) -> DataFrame:
     """One run for each of the ``requests`` (request_id, selector), named by its id."""
-    families = members.where("seq = 1").select("base_reference").distinct()
+    families = members.select("base_reference").distinct()
     selectors = requests.selectExpr("request_id AS run", "selector")
     selected = materialize(
         join_containing(families, "base_reference", selectors, "selector").drop("selector")
@@ -42,9 +72,8 @@ def run_per_request(members: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def replay_members(members: DataFrame, references: Needles) -> History:
-    """Replay stored chain members that have their ``run`` and ``id``."""
-    keyed = without_keyless_chains(members)
-    return replay(first_rows(keyed, ["id", "run"], ["chain_id"]), references)
+    """Replay :func:`first_members` that have their ``run``."""
+    return replay(members.drop("n_chains"), references)
 
 
 def replay_families(lineage: Lineage) -> History:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import first_rows
 
-RELATION_PAGE_ROWS = 1_000_000
-
 
 def link_key(column: str) -> str:
     """SQL for a join key under which null equals null. Empty text never occurs in a registry."""
@@ -49,25 +47,18 @@ def link_versions(registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def successor_pages(
-    registry: DataFrame, scope: Sequence[str] = (), page_rows: int = RELATION_PAGE_ROWS
-) -> DataFrame:
-    """For each ``based_on``, the references that name it, newest first, nulls and repeats kept.
+def successor_rows(registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The relation with one row per successor, so that no list has to fit into a single value.
 
-    A list is cut into pages that each cover ``page_rows`` positions of the registry, so that a
-    placeholder named by a third of all rows does not become one giant value.
+    ``place`` orders the successors of one ``based_on``, newest first, and means nothing beyond
+    that.
     """
-    return registry.groupBy(*scope, "based_on", F.expr(f"pos div {page_rows} AS page")).agg(
-        F.expr("sort_array(collect_list(struct(pos, reference))).reference AS successors"),
-        F.expr("count(*) AS n_successors"),
-    )
+    return registry.selectExpr(*scope, "based_on", "pos AS place", "reference")
 
 
-def whole_successor_lists(pages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Join the sorted pages into one list per ``based_on``, for readers that need it in one row."""
-    return pages.groupBy(*scope, "based_on").agg(
-        F.expr("flatten(sort_array(collect_list(struct(page, successors))).successors)").alias(
-            "successors"
-        ),
-        F.expr("sum(n_successors) AS n_successors"),
+def successor_lists(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """For each ``based_on``, the references that name it, newest first, nulls and repeats kept."""
+    return rows.groupBy(*scope, "based_on").agg(
+        F.expr("sort_array(collect_list(struct(place, reference))).reference AS successors"),
+        F.expr("count(*) AS n_successors"),
     )

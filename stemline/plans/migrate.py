@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from stemline.functions.commit_text import DEFAULT_EMAIL_DOMAIN
 from stemline.history.commits import describe_commits
-from stemline.history.runs import replay_members, run_per_family, without_keyless_chains
+from stemline.history.runs import (
+    first_members,
+    replay_members,
+    run_per_family,
+    without_keyless_chains,
+)
 from stemline.lineage.registry import DEFAULT_TARGET_PATTERN
 from stemline.operators.substrings import Needles
 from stemline.plans.prepare import prepare
 from stemline.plans.replay import (
     DEFAULT_OPTIONS,
-    HISTORY_TABLES,
-    MEMBER_COLUMNS,
     ReplayOptions,
     commit_table,
+    forget_histories,
     replay_all_families,
 )
 from stemline.runtime.scratch import scratch_scope
@@ -50,6 +54,10 @@ def migrate(
 
 def migration_report(store: Store) -> DataFrame:
     """What each family received, counted from the published tables."""
+    if (store.notes.get("histories") or {}).get("chains", "") != store.version("chains"):
+        raise ValueError(
+            f"{store.folder} holds no histories that were made from its present chains"
+        )
     chains = run_per_family(without_keyless_chains(read_chains(store.spark, store.folder)))
     tallies = {
         "commits": [
@@ -92,19 +100,33 @@ def migrate_in_waves(
 
     Families are dealt into waves by a hash of their name. A wave's commits, its rows in
     ``completed_families`` and the progress note are published in one release, so a family is either
-    complete or invisible. A restart keeps the number of waves that the migration began with.
+    complete or invisible. A restart keeps the number of waves that the migration began with, and
+    raises ValueError if any other setting differs.
     """
     if not store.has("chains"):
         migrate(store, lines, None, target_pattern, date_order)
-    progress = store.notes.get("waves") or {"total": n_waves, "complete": 0}
-    members = run_per_family(read_chains(store.spark, store.folder).select(*MEMBER_COLUMNS))
+    progress = store.notes.get("waves") or {"total": n_waves, "complete": 0, "domain": email_domain}
+    begun = (store.notes["target_pattern"], store.notes["date_order"], progress["domain"])
+    if begun != (wanted := (target_pattern, date_order, email_domain)):
+        raise ValueError(f"{store.folder} was begun with the settings {begun}, not {wanted}")
+    if not store.notes.get("waves"):
+        _deal_into_waves(store, progress)
+
     for wave in range(progress["complete"], progress["total"]):
-        in_wave = members.where(f"pmod(xxhash64(run), {progress['total']}) = {wave}")
+        members = store.read("wave_members").where(f"wave = {wave}").drop("wave")
         with scratch_scope(store.spark), store.release() as release:
-            commits = replay_members(in_wave, Needles.of(in_wave, "reference")).commits
+            commits = replay_members(members, Needles.of(members, "reference")).commits
             families = commits.where("commit_seq = 0").selectExpr("run", f"{wave} AS wave")
-            if wave == 0:
-                release.withdraw(*HISTORY_TABLES)
             release.append("commits", commit_table(describe_commits(commits, email_domain)))
             release.append("completed_families", families)
             release.note("waves", {**progress, "complete": wave + 1})
+
+
+def _deal_into_waves(store: Store, progress: dict) -> None:
+    """Read the chains once and for all, and store each wave's share in a folder of its own."""
+    with scratch_scope(store.spark), store.release() as release:
+        members = run_per_family(first_members(read_chains(store.spark, store.folder))[0])
+        wave = F.expr(f"pmod(xxhash64(run), {progress['total']})")
+        forget_histories(release)
+        release.replace("wave_members", members.withColumn("wave", wave), partition_by=["wave"])
+        release.note("waves", progress)

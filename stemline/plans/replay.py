@@ -6,8 +6,9 @@ of the earlier ones. Faults in the data end up in ``rejects``; they never fail t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +16,20 @@ from stemline.archives.matching import match_archives, searchable_references
 from stemline.archives.unpack import Unpacked, unpack
 from stemline.functions.commit_text import DEFAULT_EMAIL_DOMAIN
 from stemline.history import refs, runs
-from stemline.history.commits import TEXT_COLUMNS, by_run, describe_commits, stop_at_orphans
+from stemline.history.commits import by_run, describe_commits, stop_at_orphans
+from stemline.history.hashing import with_tree_ids
 from stemline.history.snapshots import assign_archives, snapshots
 from stemline.history.staging import IGNORE_FILE, with_ignore_rules
+from stemline.lineage.graph import select_families
 from stemline.operators.joins import lookup
 from stemline.operators.ordering import cluster
-from stemline.plans.contents import replace_import_streams
+from stemline.operators.substrings import Needles
+from stemline.plans.contents import STREAM_TABLES, replace_import_streams
 from stemline.runtime.parallel import side_by_side
-from stemline.runtime.scratch import materialize, materialize_and_measure
+from stemline.runtime.scratch import materialize
 from stemline.sinks.store import Release, Store
 from stemline.sources.chains import read_chains, read_prepared
 
-MAX_BROADCAST_PATHS = 500_000
-
-MEMBER_COLUMNS = ("base_reference", "chain_id", "seq", "id", "reference", "based_on", *TEXT_COLUMNS)
-
 # Everything that a history may consist of. A new history keeps none of an earlier one's.
 HISTORY_TABLES = (
     "commits",
@@ -37,10 +37,12 @@ HISTORY_TABLES = (
     "tags",
     "rejects",
     "snapshots",
-    "streams",
-    "stream_index",
+    *STREAM_TABLES,
     "outcomes",
+    "wave_members",
     "completed_families",
+    "stale_families",
+    "refresh_plan",
 )
 
 _WORKING_COLUMNS = ("node", "parent", "opener", "fork", "is_head", "is_repeat")
@@ -68,6 +70,43 @@ class ReplayOptions:
 DEFAULT_OPTIONS = ReplayOptions()
 
 
+@dataclass(frozen=True)
+class Histories:
+    """Described commits with their archives, those archives unpacked, and what was set aside."""
+
+    commits: DataFrame
+    unpacked: Unpacked
+    rejects: DataFrame
+
+    @classmethod
+    def of(
+        cls, commits: DataFrame, rejects: DataFrame, unpacked: Unpacked, options: ReplayOptions
+    ) -> Histories:
+        if options.apply_ignore_rules:
+            commits = materialize(with_ignore_rules(commits, unpacked))
+        if options.git_streams:
+            commits = materialize(with_tree_ids(commits, unpacked))
+        return cls(commits, unpacked, rejects)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables to publish, by name."""
+        sized = lookup(self.commits, self.unpacked.tree_sizes.drop("total_bytes"), ["archive"])
+        unusable = refs.reject(
+            "unusable_archive",
+            sized.where("archive IS NOT NULL AND status IS DISTINCT FROM 'ok'"),
+            detail="concat(coalesce(status, 'missing'), ': ', archive)",
+        )
+        n_files = "coalesce(n_files, 0)"
+        if "left_out" in sized.columns:
+            n_files += " - coalesce(array_size(left_out), 0)"
+        return {
+            **_ref_tables(self.commits),
+            "commits": commit_table(sized.withColumn("n_files", F.expr(n_files)).drop("status")),
+            "snapshots": snapshots(self.commits, self.unpacked.trees, clustered=True),
+            "rejects": self.rejects.unionByName(unusable),
+        }
+
+
 def replay_family(
     chain_folder: str,
     files: DataFrame,
@@ -79,29 +118,32 @@ def replay_family(
 
     Only their chains are read, and only the archives that their commits use are unpacked.
     """
-    members = runs.run_of_selector(_read_members(store, chain_folder, options), selector)
-    commits, rejects = _commit(members, files, options, options.start_archive)
-    unpacked = _unpack(_used_files(files, commits), options)
+    chains = select_families(read_chains(store.spark, chain_folder, options.registry), selector)
+    members, keyless = runs.first_members(chains)
+    commits, rejects = _commit(runs.run_of_selector(members, selector), keyless, files, options)
+    histories = Histories.of(commits, rejects, unpack_used(files, commits, options), options)
     with store.release() as release:
-        _replace_with_sources(release, commits, rejects, unpacked, options)
+        _replace_histories(release, histories, options)
 
 
 def replay_all_families(
     chain_folder: str, files: DataFrame, store: Store, options: ReplayOptions = DEFAULT_OPTIONS
 ) -> None:
     """Replay every family as a history of its own."""
-    members = runs.run_per_family(_read_members(store, chain_folder, options))
+    prepared = Store(store.spark, chain_folder)
+    chain_version = prepared.version("chains")
+    chains = read_chains(store.spark, chain_folder, options.registry)
     (commits, rejects), unpacked = side_by_side(
-        store.spark,
-        lambda: _commit(members, files, options, options.start_archive, one_root_per_run=True),
-        lambda: _unpack(files, options),
+        store.spark, lambda: commit_families(chains, files, options), lambda: _unpack(
+            files, options
+        )
     )
-    prepared = Store(store.spark, chain_folder)
     if prepared.has("endless_tips"):
         endless_tips = read_prepared(prepared, "endless_tips", options.registry)
         rejects = rejects.unionByName(refs.reject("cycle", endless_tips))
     with store.release() as release:
-        _replace_with_sources(release, commits, rejects, unpacked, options)
+        _replace_histories(release, Histories.of(commits, rejects, unpacked, options), options)
+        release.note("histories", {"chains": chain_version, "options": asdict(options)})
 
 
 def replay_requests(
@@ -113,32 +155,69 @@ def replay_requests(
 ) -> None:
     """Serve ``requests`` (request_id, selector, start_archive) together, each as its own run.
 
-    The table ``outcomes`` tells for each whether it was 'done', 'stopped' or 'empty'.
+    Each gets its sources like any other run, and ``outcomes`` tells whether it was 'done',
+    'stopped' or 'empty'.
     """
-    members = runs.run_per_request(_read_members(store, chain_folder, options), requests)
+    members, keyless = runs.first_members(read_chains(store.spark, chain_folder, options.registry))
     starts = requests.selectExpr("request_id AS run", "start_archive")
-    requested = lookup(members, starts, ["run"])
-    commits, rejects = _commit(requested, files, options, F.col("start_archive"))
+    requested = lookup(runs.run_per_request(members, requests), starts, ["run"])
+    met = runs.run_per_request(keyless, requests)
+    commits, rejects = _commit(requested, met, files, options, F.col("start_archive"))
+    commits = commits.drop("start_archive")
+    histories = Histories.of(commits, rejects, unpack_used(files, commits, options), options)
     with store.release() as release:
-        _replace_refs(release, commits, rejects)
-        release.replace("commits", commit_table(commits.drop("start_archive")))
-        release.replace("outcomes", _outcomes(starts, members, commits, rejects))
+        _replace_histories(release, histories, options)
+        release.replace("outcomes", _outcomes(starts, requested, commits, rejects))
+
 
+def replay_registries(store: Store, email_domain: str = DEFAULT_EMAIL_DOMAIN) -> None:
+    """Replay every family of every target or delivery whose chains are in ``store``.
 
-def _read_members(store: Store, chain_folder: str, options: ReplayOptions) -> DataFrame:
-    return read_chains(store.spark, chain_folder, options.registry).select(*MEMBER_COLUMNS)
+    The histories have no sources. A run never crosses registries, even where references are equal.
+    """
+    scope = store.notes["scope"]
+    members, keyless = runs.first_members(store.read("chains"), scope)
+    named = runs.run_per_family(members).withColumn("run", F.struct(*scope, "run"))
+    history = runs.replay_members(named, Needles.of(members, "reference"))
+    commits = describe_commits(history.commits, email_domain)
+    faults = (("null_reference", keyless), ("cycle", store.read("endless_tips")))
+    rejects = [refs.reject(rule, rows, scope=scope) for rule, rows in faults]
+
+    def by_registry(rows: DataFrame) -> DataFrame:
+        return rows.drop(*scope).selectExpr("run.*", "* EXCEPT (run)")
+
+    with store.release() as release:
+        forget_histories(release)
+        for name, rows in {**_ref_tables(commits), "commits": commit_table(commits)}.items():
+            release.replace(name, by_registry(rows))
+        release.replace("rejects", refs.name_rejects(by_registry(commits), *rejects, scope=scope))
+
+
+def commit_families(
+    chains: DataFrame, files: DataFrame, options: ReplayOptions
+) -> tuple[DataFrame, DataFrame]:
+    """The commits of each family among the stored ``chains``, and the rejects so far."""
+    members, keyless = runs.first_members(chains)
+    return _commit(runs.run_per_family(members), keyless, files, options, one_root_per_run=True)
+
+
+def forget_histories(release: Release) -> None:
+    release.withdraw(*HISTORY_TABLES)
+    release.note("histories", None)
+    release.note("waves", None)
 
 
 def _commit(
     members: DataFrame,
+    keyless: DataFrame,
     files: DataFrame,
     options: ReplayOptions,
-    start_archive: Column | str | None,
+    own_start_archive: Column | None = None,
     one_root_per_run: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The commits of all runs with their texts and archives, and the rejects so far."""
-    keyless = members.where("reference IS NULL").select("id", "reference").distinct()
-    rejects = [refs.reject("null_reference", keyless)]
+    rejects = [refs.reject("null_reference", keyless.select("id", "reference").distinct())]
+    start_archive = options.start_archive if own_start_archive is None else own_start_archive
     references = searchable_references(members)
     commits, matches = side_by_side(
         members.sparkSession,
@@ -153,52 +232,41 @@ def _commit(
     return commits, refs.name_rejects(commits, *rejects)
 
 
-def _used_files(files: DataFrame, commits: DataFrame) -> DataFrame:
-    """Narrow the files down while that takes no shuffle of their bytes; otherwise keep them all."""
-    used, seen = materialize_and_measure(
-        commits.selectExpr("archive AS path").distinct(), n_paths="count(*)"
-    )
-    if seen["n_paths"] > MAX_BROADCAST_PATHS:
+def unpack_used(files: DataFrame, commits: DataFrame, options: ReplayOptions) -> Unpacked:
+    """Unpack just the archives that ``commits`` use."""
+    used = materialize(commits.selectExpr("archive AS path").distinct())
+    return _unpack(_only_parts_with(files, used).join(used, "path", "left_semi"), options)
+
+
+def _only_parts_with(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Of a stored table, scan only the part files whose paths include a wanted one."""
+    try:
+        part = files.metadataColumn("_metadata").file_path
+    except AnalysisException:
         return files
-    return files.join(F.broadcast(used), "path", "left_semi")
+    holding = files.select("path", part.alias("part")).join(wanted, "path", "left_semi")
+    # These are at most the table's file names, which planning the scan has listed anyway.
+    return files.where(part.isin([row.part for row in holding.select("part").distinct().collect()]))
 
 
 def _unpack(files: DataFrame, options: ReplayOptions) -> Unpacked:
     ignore_files = IGNORE_FILE if options.apply_ignore_rules else None
-    return unpack(files, contents_of="" if options.git_streams else ignore_files).stored()
+    return unpack(files, options.git_streams, "" if options.git_streams else ignore_files).stored()
 
 
-def _replace_with_sources(
-    release: Release,
-    commits: DataFrame,
-    rejects: DataFrame,
-    unpacked: Unpacked,
-    options: ReplayOptions,
-) -> None:
-    n_files = "coalesce(n_files, 0)"
-    if options.apply_ignore_rules:
-        commits = materialize(with_ignore_rules(commits, unpacked))
-        n_files += " - coalesce(array_size(left_out), 0)"
-    sized = lookup(commits, unpacked.tree_sizes.drop("total_bytes"), ["archive"])
-    unusable = refs.reject(
-        "unusable_archive",
-        sized.where("archive IS NOT NULL AND status IS DISTINCT FROM 'ok'"),
-        detail="concat(coalesce(status, 'missing'), ': ', archive)",
-    )
-    _replace_refs(release, commits, rejects.unionByName(unusable))
-    counted = sized.withColumn("n_files", F.expr(n_files)).drop("status")
-    release.replace("commits", commit_table(counted))
-    release.replace("snapshots", snapshots(commits, unpacked.trees, clustered=True))
+def _replace_histories(release: Release, histories: Histories, options: ReplayOptions) -> None:
+    forget_histories(release)
+    for name, rows in histories.tables().items():
+        release.replace(name, rows)
     if options.git_streams:
-        replace_import_streams(release, commits, unpacked)
+        replace_import_streams(release, histories.commits, histories.unpacked)
 
 
-def _replace_refs(release: Release, commits: DataFrame, rejects: DataFrame) -> None:
-    release.withdraw(*HISTORY_TABLES)
-    release.note("waves", None)
-    release.replace("branches", cluster(refs.branches(commits), ["run"], ["chain_id"]))
-    release.replace("tags", by_run(refs.tags(commits)))
-    release.replace("rejects", rejects)
+def _ref_tables(commits: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "branches": cluster(refs.branches(commits), ["run"], ["chain_id"]),
+        "tags": by_run(refs.tags(commits)),
+    }
 
 
 def commit_table(commits: DataFrame) -> DataFrame:
@@ -209,7 +277,7 @@ def commit_table(commits: DataFrame) -> DataFrame:
 def _outcomes(
     requests: DataFrame, members: DataFrame, commits: DataFrame, rejects: DataFrame
 ) -> DataFrame:
-    chains = runs.without_keyless_chains(members).where("seq = 1").groupBy("run").count()
+    chains = members.where("seq = 1").groupBy("run").agg(F.sum("n_chains").alias("count"))
     made = (
         commits.where("commit_seq > 0")
         .groupBy("run")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stemline.lineage import audit, estimates
-from stemline.lineage.links import successor_pages, whole_successor_lists
+from stemline.lineage.links import successor_lists, successor_rows
 from stemline.lineage.registry import select_versions, with_positions
 from stemline.plans.prepare import store_registry
 from stemline.plans.update import apply_updates, merge_report
@@ -28,7 +28,7 @@ def build_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def successor_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for every predecessor named, the list of versions based on it, newest first."""
     registry = with_positions(versions_of(read_lines(spark, data_dir)))
-    return published("relation", whole_successor_lists(successor_pages(registry)))
+    return published("relation", successor_lists(successor_rows(registry)))
 
 
 def merge_export_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,16 @@ import pytest
 from stemline import cli
 from stemline.lineage.graph import Lineage, select_families
 from stemline.lineage.registry import number_keys, select_versions
-from stemline.plans.migrate import migrate_in_waves, migration_report
+from stemline.plans import replay
+from stemline.plans.migrate import migrate, migrate_in_waves, migration_report
 from stemline.plans.prepare import prepare, prepare_deliveries
 from stemline.sinks.store import Store
-from stemline.sources.chains import read_chains
+from stemline.sources.chains import read_chains, read_relation
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SOURCES, read_table
 from tests.support.awkward_data import COLUMNS, write_table
 from tests.support.compare import assert_same_rows, csv_records, plan_of, rows_of
-from tests.support.example import write_example
+from tests.support.example import archive_rows, write_example
 from tests.support.lineage_model import history_of, until_orphan
 
 
@@ -57,7 +58,7 @@ def test_the_example_gives_the_history_worked_out_by_hand(spark, example, store)
             for member in enumerate(chain.split(), 1)
         ],
     )
-    assert dict(rows_of(store.read("relation").select("based_on", "successors"))) == {
+    assert dict(rows_of(read_relation(store).select("based_on", "successors"))) == {
         None: ["Q2", "P1-A"],
         "P1-A": ["P1-B"],
         "P1-B": ["P1-D", "P1-C"],
@@ -162,13 +163,18 @@ def test_a_chain_without_a_fork_point(spark, migrated, awkward, store, attach_or
 
 def test_rebuilding_for_another_target_leaves_nothing_stale(spark, example, store):
     lines = read_lines(spark, example)
-    prepare(lines, store)
+    migrate(store, lines, read_table(spark, example, "archive_files"))
     foreign = Path(store.folder, "mine.parquet")
     foreign.write_text("not written by the job")
 
     prepare(lines, store, "SD MX|^LD CT")
-    members = store.read("chains").select("chain_id", "id", "reference")
-    assert_same_rows(members, [(1, 0, "M9-A"), (1, 1, "M9-B")])
+    around = [store.folder, f"{store.folder}/chains", str(Path(store.folder).parent)]
+    for folder in around + store.locations("chains"):
+        members = read_chains(spark, folder).select("chain_id", "id", "reference")
+        assert_same_rows(members, [(1, 0, "M9-A"), (1, 1, "M9-B")])
+    assert not store.has("commits")
+    with pytest.raises(ValueError, match="present chains"):
+        migration_report(store)
     assert csv_records(*store.locations("base_references")) == [["M9-A"]]
 
     prepare(lines, store, "no such target")
@@ -192,10 +198,12 @@ def test_faulty_deliveries_are_quarantined_with_the_reason(spark, awkward, store
     )
 
 
-def test_an_interrupted_migration_is_finished_without_redoing_anything(spark, awkward, store):
-    class DiesBeforeItsThirdRelease(Store):
+def test_an_interrupted_migration_is_finished_without_redoing_anything(
+    spark, awkward, store, writes
+):
+    class DiesInItsSecondWave(Store):
         def publish(self, state):
-            if state["number"] == 3:
+            if state["number"] == 4:
                 raise ConnectionError
             super().publish(state)
 
@@ -205,18 +213,43 @@ def test_an_interrupted_migration_is_finished_without_redoing_anything(spark, aw
     lines = read_lines(spark, awkward.data_dir)
     expected = [(*commit.key, commit.parent_seq, commit.texts[2]) for commit in awkward.commits]
     with pytest.raises(ConnectionError):
-        migrate_in_waves(DiesBeforeItsThirdRelease(spark, store.folder), lines, n_waves=2)
+        migrate_in_waves(DiesInItsSecondWave(spark, store.folder), lines, n_waves=2)
     complete = {run for run, _ in rows_of(store.read("completed_families"))}
     assert set() < complete < set(awkward.registry.runs) and store.superseded()
     assert_same_rows(stored(), [row for row in expected if row[0] in complete])
     chains, first_wave = store.locations("chains"), store.locations("commits")
 
+    for changed in ({"target_pattern": "LD"}, {"date_order": "numeric"}, {"email_domain": "x"}):
+        with pytest.raises(ValueError, match="was begun with"):
+            migrate_in_waves(store, lines, **changed)
     migrate_in_waves(store, lines, n_waves=5)
+    assert writes.scans_of(store, "chains") == 2
+    assert "PartitionFilters: [isnotnull(wave" in plan_of(
+        store.read("wave_members").where("wave = 1")
+    )
     assert_same_rows(stored(), expected)
     assert (store.locations("chains"), store.locations("commits")[:1]) == (chains, first_wave)
 
     cli.main(["resume", f"--parquet={awkward.data_dir}", f"--output={store.folder}"], spark)
-    assert store.release_number == 3
+    assert store.release_number == 4
+
+
+@pytest.mark.parametrize("which", [[], ["--selector=T"], ["--requests={}/replay_requests.parquet"]])
+def test_a_replay_scans_the_stored_chains_twice(spark, migrated, awkward, store, writes, which):
+    arguments = [f"--chains={migrated.folder}", "--archive-table={}/archive_files.parquet", *which]
+    arguments = [argument.format(awkward.data_dir) for argument in arguments]
+    cli.main(["replay", *arguments, f"--output={store.folder}"], spark)
+    assert writes.scans_of(migrated, "chains") == 2
+
+
+def test_only_the_part_files_with_used_archives_are_scanned(spark, tmp_path):
+    for name in "abc":
+        write_table(tmp_path / f"{name}.parquet", "archive_files", archive_rows({name: {}}))
+    commits = spark.sql("SELECT 'Sources b.zip' AS archive")
+    narrowed = replay._only_parts_with(spark.read.parquet(str(tmp_path)), commits.toDF("path"))
+    # Made up for the test: a damaged part, which a scan that opened it would fail on.
+    (tmp_path / "a.parquet").write_bytes(b"?" * (tmp_path / "a.parquet").stat().st_size)
+    assert_same_rows(narrowed.select("path"), commits)
 
 
 def test_a_query_can_be_shown(spark, example, capsys):

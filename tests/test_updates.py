@@ -3,9 +3,13 @@ from __future__ import annotations
 import pytest
 
 from stemline import cli
+from stemline.lineage.links import successor_lists, successor_rows
+from stemline.plans.migrate import migration_report
 from stemline.plans.prepare import prepare, store_registry
+from stemline.plans.refresh import refresh_histories
+from stemline.plans.replay import replay_all_families
 from stemline.plans.update import apply_updates
-from stemline.sources.chains import read_chains
+from stemline.sources.chains import read_chains, read_registry, read_relation
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SCHEMAS, read_table
 from tests.support.awkward_data import START
@@ -24,15 +28,30 @@ def updates_of(spark, source: str, *lines: dict):
 def test_portions_in_any_order_give_the_tables_of_a_fresh_build(spark, awkward, store):
     prepare(read_lines(spark, awkward.data_dir), store, expect_updates=True)
     updates = read_table(spark, awkward.data_dir, "export_updates")
-    apply_updates(store, updates.where("update_id >= 25"))
-    apply_updates(store, updates.where("update_id < 30"))
-    assert apply_updates(store, updates).isEmpty() and store.release_number == 3
+    files = read_table(spark, awkward.data_dir, "archive_files")
+    replay_all_families(store.folder, files, store)
+    for portion in ("update_id >= 25", "update_id < 30"):
+        apply_updates(store, updates.where(portion))
+        with pytest.raises(ValueError, match="present chains"):
+            migration_report(store)
+        refresh_histories(store, files)
+    assert apply_updates(store, updates).isEmpty()
+    archives = f"--archive-table={awkward.data_dir}/archive_files.parquet"
+    cli.main(["refresh", archives, f"--output={store.folder}"], spark)
+    assert store.release_number == 6
+
+    after = awkward.after_updates()
+    assert_same_rows(migration_report(store), after.migration_report())
+    assert_same_rows(store.read("tags"), after.history_tags())
+    assert_same_rows(store.read("snapshots"), after.commit_snapshots())
+    numbered = read_registry(store).select("source", "row_no", "id", "pos")
+    assert_same_rows(numbered, [row[:4] for row in after.build_registry()])
 
     fresh = awkward.updated_registry
     columns = ["chain_id", "seq", "base_reference", "id", "reference", "based_on", "creation_date"]
     assert_same_rows(read_chains(spark, store.folder).select(*columns), fresh.member_rows())
     assert_same_rows(
-        store.read("relation").select("based_on", "successors"),
+        read_relation(store).select("based_on", "successors"),
         [
             (named, [row.reference for row in fresh.rows if row.based_on == named])
             for named in {row.based_on for row in fresh.rows}
@@ -50,6 +69,21 @@ def test_portions_in_any_order_give_the_tables_of_a_fresh_build(spark, awkward,
     assert csv_records(*store.locations("base_references")) == [[base] for base in bases]
 
 
+def test_a_successor_list_is_whole_at_any_position_and_after_a_patch(spark, store):
+    def relation(*rows: tuple):
+        columns = "based_on string, pos long, reference string"
+        return successor_rows(spark.createDataFrame(rows, columns))
+
+    for rows in (
+        relation(("A", 1_000_000, "C"), ("A", 999_999, "B"), ("X", 5, "Y")),
+        relation(("X", 3_000_000, "Y"), ("X", 0, None)),
+    ):
+        with store.release() as release:
+            release.patch("relation", rows.select("based_on"), rows)
+    lists = successor_lists(store.read("relation"))
+    assert_same_rows(lists, [("A", ["B", "C"], 2), ("X", [None, "Y"], 2)])
+
+
 def test_untouched_families_are_not_written_again(spark, tmp_path, store):
     prepare(read_lines(spark, write_example(tmp_path)), store)
     updates = updates_of(spark, "code", code_line(7, "Q2", "B", "SD CT", "Q2", "40060"))
