@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemline.archives.unpack import is_archive
 from stemline.functions.commit_text import DEFAULT_EMAIL_DOMAIN
 from stemline.learning.creation_day import predict_creation_day
 from stemline.learning.predecessor import predict_predecessor
 from stemline.learning.target import predict_target
 from stemline.lineage.registry import DATE_ORDERS, DEFAULT_TARGET_PATTERN, select_versions
 from stemline.plans import migrate, prepare, replay
+from stemline.plans.contents import read_import_stream, take_stock
+from stemline.plans.deliveries import convert_deliveries
+from stemline.plans.refresh import refresh_histories
 from stemline.plans.update import apply_updates
 from stemline.queries.catalog import QUERIES
 from stemline.runtime.scratch import materialize
 from stemline.runtime.session import build_session
 from stemline.sinks.store import Store
 from stemline.sources.exports import read_csv_exports, read_lines, unite_exports
-from stemline.sources.folders import read_folder
+from stemline.sources.folders import list_folder
 from stemline.sources.tables import SCHEMAS
-from stemline.sources.workbooks import read_deliveries, read_workbook_lines
+from stemline.sources.workbooks import read_delivered_files, read_workbook_lines
 from stemline.streaming.archives import archive_intake, version_archive_pairs
 from stemline.streaming.batches import catch_up, read_feed
 from stemline.streaming.predecessors import predecessor_arrivals, store_known_references
@@ -50,7 +53,10 @@ def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def _files(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.archive_folder:
-        return read_folder(spark, args.archive_folder).where(is_archive())
+        listing = list_folder(spark, args.archive_folder)
+        with Store(spark, args.output).release() as release:
+            release.replace("folder_problems", listing.problems)
+        return listing.files
     return _table(spark, "archive_files", args.archive_table) if args.archive_table else None
 
 
@@ -67,11 +73,33 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
         prepare.prepare(lines, store, args.target_pattern, args.date_order, args.expect_updates)
 
 
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    convert_deliveries(read_delivered_files(spark, args.folder), Store(spark, args.output))
+
+
 def _deliveries(spark: SparkSession, args: Namespace) -> None:
-    store, sheet_rows = Store(spark, args.output), materialize(read_deliveries(spark, args.folder))
-    if args.keep_csv:
-        prepare.convert_workbooks(sheet_rows, store)
+    store, converted = Store(spark, args.output), Store(spark, args.folder)
+    if not converted.has("workbooks"):
+        _convert(spark, args)
+        converted = store
+    sheet_rows = materialize(prepare.converted_workbooks(converted))
     prepare.prepare_deliveries(sheet_rows, store, args.target_pattern, args.date_order)
+    if args.replay:
+        replay.replay_registries(store, args.email_domain)
+
+
+def _stock(spark: SparkSession, args: Namespace) -> None:
+    take_stock(args.folder, Store(spark, args.output))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    pieces = read_import_stream(Store(spark, args.history), args.name)
+    if not sum(map(sys.stdout.buffer.write, pieces)):
+        raise SystemExit(f"{args.history} has no stream of the run {args.name!r}")
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    refresh_histories(Store(spark, args.output), _files(spark, args))
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +192,9 @@ def _add_archives(parser: ArgumentParser, required: bool = True) -> None:
     archives = parser.add_mutually_exclusive_group(required=required)
     archives.add_argument("--archive-folder", metavar="DIR", help="ZIP files, at any depth")
     archives.add_argument("--archive-table", metavar="PATH", help="Parquet with path and content")
+
+
+def _add_replay_options(parser: ArgumentParser) -> None:
     parser.add_argument("--start-archive", help="in force until a version has its own")
     parser.add_argument("--email-domain", default=DEFAULT_EMAIL_DOMAIN)
     parser.add_argument("--registry", help="the target or delivery, if the chains have several")
@@ -181,8 +212,9 @@ def build_parser() -> ArgumentParser:
 
     def command(name: str, run, purpose: str) -> ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--output", required=name != "query", metavar="DIR")
-        added.set_defaults(run=run)
+        if name != "export":
+            added.add_argument("--output", required=name != "query", metavar="DIR")
+        added.set_defaults(run=run, output=None)
         return added
 
     job = command("prepare", _prepare, "build the registry and its version chains")
@@ -191,14 +223,19 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--per-target", action="store_true", help="every target on its own")
     job.add_argument("--expect-updates", action="store_true", help="make the first update cheap")
 
-    job = command("deliveries", _deliveries, "build the chains of many delivered registries")
+    job = command("convert", _convert, "turn delivered workbooks into CSV")
     job.add_argument("folder", help="holds <delivery number>/<source>.xls")
+
+    job = command("deliveries", _deliveries, "build the chains of many delivered registries")
+    job.add_argument("folder", help="holds <delivery number>/<source>.xls, or what convert wrote")
     _add_selection(job)
-    job.add_argument("--keep-csv", action="store_true", help="also write the workbooks as CSV")
+    job.add_argument("--replay", action="store_true", help="also build their histories")
+    job.add_argument("--email-domain", default=DEFAULT_EMAIL_DOMAIN)
 
     job = command("replay", _replay, "replay stored chains as commits; by default all families")
     job.add_argument("--chains", required=True, metavar="DIR")
     _add_archives(job)
+    _add_replay_options(job)
     which = job.add_mutually_exclusive_group()
     which.add_argument("--selector", help="one history of the base references that contain this")
     which.add_argument("--requests", metavar="PATH", help="Parquet with one selector per row")
@@ -207,6 +244,14 @@ def build_parser() -> ArgumentParser:
     _add_exports(job, required=False)
     _add_selection(job)
     _add_archives(job, required=False)
+    _add_replay_options(job)
+
+    job = command("export", _export, "print the stream of one run, for piping into git fast-import")
+    job.add_argument("history", help="the output folder of a replay with --git-streams")
+    job.add_argument("name", help="the run: a base reference, a selector or a request id")
+
+    job = command("stock", _stock, "list the archives in a folder with their checksums and status")
+    job.add_argument("folder")
 
     job = command("resume", _resume, "start or continue a migration that runs in waves")
     _add_exports(job)
@@ -217,6 +262,9 @@ def build_parser() -> ArgumentParser:
     job = command("update", _update, "apply later exports to a prepared folder")
     job.add_argument("updates", help="Parquet file or folder of export updates")
 
+    job = command("refresh", _refresh, "bring the histories of an updated folder up to date")
+    _add_archives(job)
+
     job = command("stream", _stream, "keep tables current from Parquet files as they arrive")
     job.add_argument("job", choices=["registry", "activity", "predecessors", "archives", "pairs"])
     job.add_argument("feeds", help="holds the folders export_updates and archive_files")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stemline.lineage.graph import Lineage, list_families
-from stemline.lineage.links import successor_pages
+from stemline.lineage.links import successor_rows
 from stemline.lineage.registry import (
     DEFAULT_TARGET_PATTERN,
     as_versions,
@@ -17,9 +17,16 @@ from stemline.lineage.registry import (
 )
 from stemline.lineage.updates import memberships
 from stemline.operators.ordering import cluster, sort_by_number
+from stemline.plans.replay import forget_histories
 from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize
-from stemline.sinks.csv_files import write_base_references, write_workbooks
+from stemline.sinks.csv_files import (
+    LINES_PER_FILE,
+    line_numbers,
+    workbook_records,
+    write_base_references,
+    write_workbooks,
+)
 from stemline.sinks.store import Release, Store
 from stemline.sources import sheets
 from stemline.sources.sheets import STANDARD_LAYOUT, SheetLayout
@@ -81,10 +88,11 @@ def prepare_deliveries(
     target_pattern: str = DEFAULT_TARGET_PATTERN,
     date_order: str = "text",
     layout: SheetLayout = STANDARD_LAYOUT,
-) -> None:
+) -> DataFrame:
     """Treat every delivery of three workbooks as a registry of its own.
 
     A delivery with a faulty header is listed in ``quarantine`` and does not hold up the others.
+    Returns the export lines of those others, whatever their target.
     """
     checks = materialize(sheets.check_headers(sheet_rows, layout))
     lines = sheets.export_lines(sheet_rows, checks, layout)
@@ -94,16 +102,29 @@ def prepare_deliveries(
         _start_afresh(release, date_order)
         _link_into(release, versions, date_order, ["delivery_id"])
         release.replace("quarantine", faulty)
+    return lines
 
 
 def convert_workbooks(
-    sheet_rows: DataFrame, store: Store, layout: SheetLayout = STANDARD_LAYOUT
-) -> DataFrame:
-    """Publish every workbook as CSV under ``workbooks`` and return the lines read back."""
+    sheet_rows: DataFrame,
+    store: Store,
+    layout: SheetLayout = STANDARD_LAYOUT,
+    lines_per_file: int = LINES_PER_FILE,
+) -> None:
+    """Publish every workbook as CSV under ``workbooks``, with its own header and no other column.
+
+    The line that each record had in its sheet is kept in the table ``workbook_lines``.
+    """
+    records = workbook_records(sheet_rows, layout, lines_per_file)
     with store.release() as release:
-        release.replace_files("workbooks", lambda path: write_workbooks(sheet_rows, path, layout))
+        release.replace_files("workbooks", lambda path: write_workbooks(records, path, layout))
+        release.replace("workbook_lines", line_numbers(records))
+
+
+def converted_workbooks(store: Store, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
+    """What :func:`convert_workbooks` wrote, read back as input for :func:`prepare_deliveries`."""
     (folder,) = store.locations("workbooks")
-    return sheets.read_converted_workbooks(store.spark, folder, layout)
+    return sheets.read_converted_workbooks(folder, store.read("workbook_lines"), layout)
 
 
 def _start_afresh(release: Release, date_order: str, target_pattern: str | None = None) -> None:
@@ -111,7 +132,7 @@ def _start_afresh(release: Release, date_order: str, target_pattern: str | None
     release.withdraw(*_DERIVED_TABLES)
     release.note("target_pattern", target_pattern)
     release.note("date_order", date_order)
-    release.note("waves", None)
+    forget_histories(release)
 
 
 def _sorted_registry(versions: DataFrame, keys: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -136,7 +157,7 @@ def _link_into(
     )
     members, families = lineage.members(chains, registry), list_families(chains, scope)
     release.replace("chains", cluster(members, [*scope, "base_reference"], ["chain_id", "seq"]))
-    release.replace("relation", successor_pages(keys, scope))
+    release.replace("relation", successor_rows(keys, scope))
     release.replace("endless_tips", lineage.endless_tips())
     release.replace_files(
         "base_references", lambda path: write_base_references(families, path, scope=scope)

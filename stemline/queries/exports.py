@@ -9,16 +9,32 @@ from stemline.functions import dates, keys
 from stemline.lineage import audit, estimates
 from stemline.lineage.registry import is_selected
 from stemline.plans import prepare
+from stemline.plans.deliveries import line_report, migrate_deliveries
 from stemline.queries.inputs import scratch_store
 from stemline.sources.exports import read_lines, read_parquet_exports
-from stemline.sources.sheets import check_headers
+from stemline.sources.sheets import check_headers, data_lines
 from stemline.sources.tables import LINE_KEY, read_table
+from stemline.sources.workbooks import decode_deliveries
 
 
 def convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each delivered workbook as CSV and return its data lines as read back."""
-    sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    return prepare.convert_workbooks(sheet_rows, scratch_store(spark, "workbooks"))
+    store = scratch_store(spark, "workbooks")
+    prepare.convert_workbooks(read_table(spark, data_dir, "sheet_rows"), store)
+    return data_lines(prepare.converted_workbooks(store))
+
+
+def decode_binary_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sheet of each binary workbook as lines of cell texts, or why it is unreadable."""
+    lines = decode_deliveries(read_table(spark, data_dir, "workbook_files"))
+    return lines.select("delivery_id", "source", "line_no", "cells", "path", "error")
+
+
+def migrate_binary_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate every delivery of binary workbooks, and tell what became of each of its lines."""
+    store = scratch_store(spark, "deliveries")
+    lines = migrate_deliveries(read_table(spark, data_dir, "workbook_files"), store)
+    return line_report(lines, store)
 
 
 def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

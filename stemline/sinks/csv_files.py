@@ -4,43 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.operators.joins import lookup
 from stemline.sources.csv_dialect import WRITE_OPTIONS
-from stemline.sources.sheets import STANDARD_LAYOUT, WORKBOOK, SheetLayout, data_lines, header_lines
+from stemline.sources.sheets import CSV_FILE, WORKBOOK, SheetLayout, data_lines, header_lines
 
 LINES_PER_FILE = 100_000
 
 
-def write_workbooks(
-    sheet_rows: DataFrame,
-    folder: str,
-    layout: SheetLayout = STANDARD_LAYOUT,
-    lines_per_file: int = LINES_PER_FILE,
-) -> None:
-    """Write each workbook under its own header to ``delivery_id=…/source=…/part=…``.
+def workbook_records(sheet_rows: DataFrame, layout: SheetLayout, lines_per_file: int) -> DataFrame:
+    """The header and data lines of each workbook that has a header, with their file's ``part``.
 
-    The first column, "Line", keeps the line's number in the sheet. A reader cannot split a CSV
-    file whose cells span lines, so a long workbook is cut into parts that each repeat the header.
+    A reader cannot split a CSV file whose cells span lines, so a long workbook is cut into parts
+    that each repeat the header.
     """
-    file_key = [*WORKBOOK, "part"]
     headers = header_lines(sheet_rows, layout)
     lines = lookup(data_lines(sheet_rows, layout), headers, WORKBOOK, "semi")
     part = F.expr(f"line_no div {lines_per_file}")
     parts = lines.unionByName(headers).select(*WORKBOOK, part.alias("part")).distinct()
     records = lines.withColumn("part", part).unionByName(parts.join(headers, WORKBOOK))
+    return records.withColumn("is_repeat", F.col("part") != part)
+
+
+def line_numbers(records: DataFrame) -> DataFrame:
+    """The ``line_no`` of each file's first, second ... ``record``, but for repeated headers."""
+    record = F.row_number().over(Window.partitionBy(*CSV_FILE).orderBy("line_no"))
+    numbered = records.withColumn("record", record).where("NOT is_repeat")
+    return numbered.select(*CSV_FILE, "record", "line_no")
+
+
+def write_workbooks(records: DataFrame, folder: str, layout: SheetLayout) -> None:
+    """Write the cells of the records, in line order, to ``delivery_id=…/source=…/part=…``."""
     (
-        records.repartition(*file_key)
-        .sortWithinPartitions(*file_key, "line_no")
-        .selectExpr(
-            *file_key,
-            f"if(line_no = {layout.header_line}, 'Line', string(line_no)) AS line",
-            *[f"cells[{n}] AS cell_{n}" for n in range(layout.width)],
-        )
-        .write.options(**WRITE_OPTIONS)
-        .partitionBy(*file_key)
+        records.repartition(*CSV_FILE)
+        .sortWithinPartitions(*CSV_FILE, "line_no")
+        .selectExpr(*CSV_FILE, *[f"cells[{n}] AS cell_{n}" for n in range(layout.width)])
+        .write.options(**WRITE_OPTIONS, maxRecordsPerFile=0)
+        .partitionBy(*CSV_FILE)
         .csv(folder)
     )
 

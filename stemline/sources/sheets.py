@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.operators.joins import lookup
@@ -14,6 +14,7 @@ from stemline.sources.exports import with_reference
 from stemline.sources.tables import HEADERS, KEY_COLUMNS, REQUIRED_VALUES, SOURCES, text_columns
 
 WORKBOOK = ["delivery_id", "source"]
+CSV_FILE = [*WORKBOOK, "part"]
 
 
 @dataclass(frozen=True)
@@ -126,14 +127,21 @@ def export_lines(
 
 
 def read_converted_workbooks(
-    spark: SparkSession, folder: str, layout: SheetLayout = STANDARD_LAYOUT
+    folder: str, line_numbers: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Read the data lines of workbooks that were written as CSV, every cell as text."""
+    """Read the CSV files of workbooks as sheet rows: headers and data, all cells as text."""
     cells = [f"cell_{n}" for n in range(layout.width)]
-    schema = f"{text_columns(['line', *cells])}, delivery_id bigint, source string, part bigint"
-    records = spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
-    lines = records.selectExpr(
-        *WORKBOOK, "try_cast(line AS int) AS line_no", f"array({', '.join(cells)}) AS cells"
+    schema = f"{text_columns(cells)}, delivery_id bigint, source string, part bigint"
+    # One task reads a file from start to end, so this id follows the order of its records.
+    in_file = Window.partitionBy(*CSV_FILE).orderBy("read_as")
+    return (
+        line_numbers.sparkSession.read.schema(schema)
+        .options(**READ_OPTIONS)
+        .csv(folder)
+        .withColumn("read_as", F.monotonically_increasing_id())
+        # A folder name cannot tell an empty source from a null one.
+        .fillna({"source": ""})
+        .withColumn("record", F.row_number().over(in_file))
+        .join(line_numbers, [*CSV_FILE, "record"])
+        .selectExpr(*WORKBOOK, "0 AS sheet_no", "line_no", f"array({', '.join(cells)}) AS cells")
     )
-    # A folder name cannot tell an empty source from a null one.
-    return lines.where("line_no IS NOT NULL").fillna({"source": ""})

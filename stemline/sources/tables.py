@@ -58,6 +58,7 @@ SCHEMAS = {
         "delivery_id bigint, source string, sheet_no int, line_no int, cells array<string>"
     ),
     "archive_files": "path string, modified_at timestamp, content binary",
+    "workbook_files": "path string, delivery_id bigint, source string, content binary",
     "replay_requests": "request_id bigint, selector string, start_archive string",
 }
 

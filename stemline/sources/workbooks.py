@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemline.operators.decoding import decode_rows
+from stemline.operators.joins import lookup
+from stemline.runtime.parallel import spread
 from stemline.runtime.scratch import materialize
 from stemline.sources import sheets
 from stemline.sources.exports import ExportSchemaError
@@ -27,7 +29,12 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     ones are left out. A file that cannot be decoded gives a single row with the ``error``. The
     format allows 65,536 rows per sheet, which bounds what a task holds.
     """
-    return decode_rows(files.select("path", "content"), _decode, _LINES)
+    return decode_rows(spread(files.select("path", "content")), _decode, _LINES)
+
+
+def decode_deliveries(files: DataFrame) -> DataFrame:
+    """:func:`decode_workbooks` with the ``delivery_id`` and ``source`` of each file."""
+    return lookup(decode_workbooks(files), files.select("path", *sheets.WORKBOOK), ["path"])
 
 
 def _decode(files: Iterator[tuple]) -> Iterator[dict]:
@@ -48,25 +55,26 @@ def _decode(files: Iterator[tuple]) -> Iterator[dict]:
             yield {"path": path, "line_no": row - top, "cells": cells}
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Decode the workbook at ``path``, or every ``*.xls`` file below it."""
+def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]").load(path)
-    return decode_workbooks(files)
+    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]").load(path)
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks ``<delivery_id>/<source>.xls`` below ``folder`` as sheet rows.
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Decode the workbook at ``path``, or every ``*.xls`` file below it."""
+    return decode_workbooks(_workbook_files(spark, path))
 
-    An unreadable one comes out as a sheet without a header, which quarantines its delivery.
-    """
+
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<delivery_id>/<source>.xls`` below ``folder``, with ``path`` and ``content``."""
     name = r"/([0-9]+)/([^/]+)\.[^./]+\z"
     return (
-        read_workbooks(spark, folder)
+        _workbook_files(spark, folder)
         .select(
+            "path",
             F.regexp_extract("path", name, 1).try_cast("bigint").alias("delivery_id"),
             F.regexp_extract("path", name, 2).alias("source"),
-            *_sheet_columns(),
+            "content",
         )
         .where("delivery_id IS NOT NULL")
     )

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stemline.sources.tables import HEADERS, KEY_COLUMNS, SOURCES, VALUE_COLUMNS
+from tests.support.xls_writer import encode_workbook
 
 START = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 
@@ -48,6 +49,7 @@ COLUMNS = {
     "export_updates": ["update_id", "exported_at", "received_at", "source", "row_no", *HEADERS],
     "sheet_rows": ["delivery_id", "source", "sheet_no", "line_no", "cells"],
     "archive_files": ["path", "modified_at", "content"],
+    "workbook_files": ["path", "delivery_id", "source", "content"],
     "replay_requests": ["request_id", "selector", "start_archive"],
 }
 
@@ -204,6 +206,21 @@ def _sheet_rows(chance: random.Random) -> list[dict]:
     return chance.sample(rows, len(rows))
 
 
+def _workbook_files(sheet_rows: list[dict]) -> list[dict]:
+    """The first sheets as binary files, with a second copy of one, a damaged and an empty file."""
+    sheets = {}
+    for row in sorted(sheet_rows, key=lambda row: (row["delivery_id"], row["source"])):
+        cells = {(row["line_no"], n): text for n, text in enumerate(row["cells"]) if text}
+        if row["sheet_no"] == 0:
+            sheets.setdefault((row["delivery_id"], row["source"]), {}).update(cells)
+    files = [(*key, encode_workbook([cells])) for key, cells in sheets.items()]
+    files += [files[0], (2, "code", b"cut off"), (3, "study", encode_workbook([{}]))]
+    return [
+        dict(zip(COLUMNS["workbook_files"], (f"{-n % 7}/{n}.xls", *file)))
+        for n, file in enumerate(files)
+    ]
+
+
 def write_awkward_data(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     typist = _Typist(chance)
@@ -217,7 +234,8 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
         **{f"{source}_export": chance.sample(rows, len(rows)) for source, rows in exports.items()},
         export_updates=updates,
         archive_files=_archives(typist),
-        sheet_rows=_sheet_rows(chance),
+        sheet_rows=(sheet_rows := _sheet_rows(chance)),
+        workbook_files=_workbook_files(sheet_rows),
         replay_requests=[
             {"request_id": n, "selector": selector, "start_archive": starts[n % 3]}
             for n, selector in enumerate(selectors)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -11,6 +12,7 @@ from functools import cached_property
 import pyarrow.parquet as pq
 
 from stemline.sources.tables import HEADERS
+from stemline.sources.xls import first_sheet_cells
 from tests.support.archive_model import (
     Archive,
     common_length,
@@ -48,10 +50,12 @@ def shown(r: Line) -> tuple:
 class Inputs:
     """The tables of one data folder, and what most queries derive from them."""
 
-    def __init__(self, data_dir: str):
-        self.data_dir = data_dir
+    def __init__(self, data_dir: str, **replaced: list[dict]):
+        self.data_dir, self._replaced = data_dir, replaced
 
     def table(self, name: str) -> list[dict]:
+        if name in self._replaced:
+            return self._replaced[name]
         return pq.read_table(f"{self.data_dir}/{name}.parquet").to_pylist()
 
     @cached_property
@@ -163,7 +167,7 @@ class ExportResults(Inputs):
                 n_lines = sum(number > 5 for number in lines)
                 yield delivery, source, status, len(required - set(names)), n_lines
 
-    def workbooks_to_chains(self) -> Rows:
+    def sound_deliveries(self) -> Iterator[tuple[int, Expected]]:
         for delivery, checks in grouped(self.workbook_schema_check(), lambda row: row[0]).items():
             if any(check[2] != "ok" for check in checks):
                 continue
@@ -174,8 +178,36 @@ class ExportResults(Inputs):
                     by_header = dict(zip(sheet[5], sheet[number]))
                     cells = {name: by_header.get(header) for name, header in HEADERS.items()}
                     lines.append(Line(source, {"row_no": number, **cells}))
-            members = Registry(line for line in lines if line.selected).member_rows()
-            yield from ((delivery, *member) for member in members)
+            own = Expected(self.data_dir, archive_files=[], export_updates=[])
+            own.lines = lines
+            yield delivery, own
+
+    def workbooks_to_chains(self) -> Rows:
+        for delivery, own in self.sound_deliveries():
+            yield from ((delivery, *member) for member in own.build_version_chains())
+
+    def decode_binary_workbooks(self) -> Rows:
+        for path, delivery, source, content in (r.values() for r in self.table("workbook_files")):
+            try:
+                cells = {(row, column): text for row, column, text in first_sheet_cells(content)}
+            except (ValueError, LookupError, struct.error) as error:
+                yield delivery, source, None, None, path, str(error)
+                continue
+            ends = {row: column + 1 for row, column in sorted(cells)}
+            left = min((column for _, column in cells), default=0)
+            for number, row in enumerate(range(min(ends, default=0), max(ends, default=-1) + 1)):
+                texts = [cells.get((row, column), "") for column in range(left, ends.get(row, 0))]
+                yield delivery, source, number, texts, path, None
+
+    def migrate_binary_workbooks(self) -> Rows:
+        decoded = [row for row in self.decode_binary_workbooks() if not row[5]]
+        chosen = {min(r[4] for r in rows) for rows in grouped(decoded, lambda r: r[:2]).values()}
+        names = ("delivery_id", "source", "line_no", "cells")
+        sheet_rows = [dict(zip(names, row), sheet_no=0) for row in decoded if row[4] in chosen]
+        for delivery, own in Expected(self.data_dir, sheet_rows=sheet_rows).sound_deliveries():
+            made = {c.key: (c.parent_seq, c.branch, c.texts[0], *c.texts[2:]) for c in own.commits}
+            for fate in own.version_fates():
+                yield delivery, *fate, *made.get(fate[-2:], [None] * 5)
 
     def version_keys(self) -> Rows:
         for line in self.lines:
@@ -510,14 +542,23 @@ class ArchiveResults(Inputs):
         for c in self.commits:
             yield from ((*c.key, path, len(data), sha256(data)) for path, data in c.tree.items())
 
-    def unstaged_files(self) -> Rows:
+    def unstaged_files(self, commits: list[Commit] | None = None) -> Rows:
         tracked = {None: set()}
-        for commit in self.commits:
+        for commit in self.commits if commits is None else commits:
             new_paths = commit.tree.keys() - tracked[commit.parent]
             left_out = {p: rule for p in new_paths if (rule := ignoring_pattern(commit.tree, p))}
             tracked[commit] = commit.tree.keys() - left_out.keys()
             yield from ((*commit.key, *item) for item in left_out.items())
 
+    def deliver_requested_sources(self) -> Rows:
+        for request_id, selector, start in (r.values() for r in self.table("replay_requests")):
+            commits, _ = until_orphan(history_of(request_id, self.registry.selected_by(selector)))
+            left_out = {row[1:3] for row in self.unstaged_files(self.with_sources(commits, start))}
+            for c in commits[1:]:
+                staged = {p: data for p, data in c.tree.items() if (c.seq, p) not in left_out}
+                sizes = len(staged), sum(map(len, staged.values())), len(c.tree) - len(staged)
+                yield *c.key, c.parent_seq, c.reference, c.archive, *sizes, tree_id(staged)
+
     def snapshot_ignore_rules(self) -> Rows:
         left_out = {row[:3] for row in self.unstaged_files()}
         yield from (row for row in self.commit_snapshots() if row[:3] not in left_out)
@@ -554,7 +595,10 @@ class ArchiveResults(Inputs):
     def commit_ids(self) -> Rows:
         ids = {None: None}
         for commit in self.commits:
-            name, email, message, time = commit.texts
+            *signer, message, time = commit.texts
+            crud = "".join(map(chr, range(33))) + "\\.,:;\"'"
+            name, email = (re.sub("[<>\n]", "", text).strip(crud) for text in signer)
+            name = name or "no_author_found"
             top_id, parent_id = tree_id(commit.tree), ids[commit.parent]
             lines = [f"tree {top_id}", *([f"parent {parent_id}"] if parent_id else [])]
             lines += [f"{role} {name} <{email}> {time} +0000" for role in ("author", "committer")]
@@ -589,6 +633,16 @@ class UpdateResults(Inputs):
             action = next((name for name, applies in actions.items() if applies), other)
             yield run, action, len(old), len(new), common
 
+    def refresh_histories(self) -> Rows:
+        actions = {run: action for run, action, *_ in self.history_refresh_plan()}
+        for run, commit_seq, *rest in self.after_updates().replay_all_families():
+            yield run, commit_seq, actions[run], *rest
+
+    def after_updates(self) -> Expected:
+        updated = Expected(self.data_dir)
+        updated.lines = list(self.updated_lines.values())
+        return updated
+
     def stream_registry_upsert(self) -> Rows:
         for key, line in self.updated_lines.items():
             if line.selected:

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Mapping, Sequence
 from struct import pack
 
-from pyspark import cloudpickle
-
 from stemline.sources import xls
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Sheet = Mapping[tuple[int, int], str]
 
 _RECORD_BYTES = 8_224

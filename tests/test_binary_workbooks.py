@@ -8,10 +8,12 @@ from struct import pack
 import pytest
 
 from stemline import cli
+from stemline.sinks.store import Store
 from stemline.sources.exports import ExportSchemaError
-from stemline.sources.workbooks import read_workbook_lines, read_workbooks
+from stemline.sources.workbooks import decode_workbooks, read_workbook_lines, read_workbooks
 from stemline.sources.xls import first_sheet_cells
 from tests.support.compare import assert_same_rows
+from tests.support.xls_writer import encode_workbook
 
 END = 0xFFFFFFFE
 
@@ -121,9 +123,24 @@ def test_three_workbooks_become_export_lines_and_chains(spark, store, tmp_path):
 
     shutil.copytree(tmp_path / "7", tmp_path / "8")
     paths[1].write_bytes(b"not a workbook")
-    cli.main(["deliveries", str(tmp_path), "--keep-csv", f"--output={store.folder}"], spark)
+    cli.main(["convert", str(tmp_path), f"--output={tmp_path}/csv"], spark)
+    unused = Store(spark, f"{tmp_path}/csv").read("unused_workbooks").drop("path")
+    assert_same_rows(unused, [(7, "ct_code", "not a binary workbook")])
+    cli.main(["deliveries", f"{tmp_path}/csv", "--replay", f"--output={store.folder}"], spark)
     quarantine = store.read("quarantine").select("delivery_id", "source", "reason")
-    assert_same_rows(quarantine, [(7, "ct_code", "no_header")])
+    assert_same_rows(quarantine, [(7, "ct_code", "missing")])
     members = store.read("chains").select("delivery_id", "seq", "reference")
     assert_same_rows(members, [(8, 1, "K1-A"), (8, 2, "12000345")])
-    assert store.has("workbooks")
+    tags = store.read("tags").select("delivery_id", "run", "tag")
+    assert_same_rows(tags, [(8, "K1-A", "K1-A"), (8, "K1-A", "12000345")])
+
+
+def test_a_sheet_of_the_greatest_length_keeps_its_last_cells_in_place(spark):
+    sheet = {(row, 0): f"{row} " + "é€"[row % 2] * 3_000 for row in range(2_000)}
+    content = encode_workbook([sheet | {(65_535, 1): "d"}, {(0, 0): "second sheet"}])
+    assert len(content) > 109 * 128 * 512
+    lines = decode_workbooks(spark.createDataFrame([("a", content)], "path string, content binary"))
+    assert_same_rows(
+        lines.select("line_no", "cells"),
+        [*((n, [sheet[n, 0]] if n < 2_000 else []) for n in range(65_535)), (65_535, ["", "d"])],
+    )

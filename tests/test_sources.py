@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from stemline.archives.unpack import unpack
-from stemline.plans.prepare import convert_workbooks
-from stemline.sinks.csv_files import write_workbooks
+from stemline.plans.prepare import convert_workbooks, converted_workbooks, prepare_deliveries
+from stemline.queries.chains import MEMBER_COLUMNS
+from stemline.runtime.scratch import materialize
 from stemline.sources.chains import find_chains
 from stemline.sources.exports import (
     ExportSchemaError,
@@ -16,9 +17,10 @@ from stemline.sources.exports import (
     read_parquet_exports,
     unite_exports,
 )
-from stemline.sources.folders import read_folder
-from stemline.sources.sheets import read_converted_workbooks
+from stemline.sources.folders import list_folder
+from stemline.sources.sheets import data_lines
 from stemline.sources.tables import SCHEMAS, read_table
+from tests.support.archive_model import sha256
 from tests.support.awkward_data import zipped
 from tests.support.compare import assert_same_rows, csv_records, plan_of
 
@@ -60,46 +62,62 @@ def test_csv_exports_with_workbook_headers_and_windows_line_ends(spark, tmp_path
     )
 
 
-def test_a_long_workbook_is_cut_into_ordered_files_that_each_have_its_header(
-    spark, awkward, tmp_path
+def test_workbooks_become_ordered_files_of_18_columns_from_which_chains_are_built(
+    spark, awkward, store
 ):
-    folder = tmp_path / "not" / "yet" / "there"
-    write_workbooks(
-        read_table(spark, awkward.data_dir, "sheet_rows"), str(folder), lines_per_file=20
-    )
-    assert_same_rows(read_converted_workbooks(spark, str(folder)), awkward.convert_workbooks())
+    convert_workbooks(read_table(spark, awkward.data_dir, "sheet_rows"), store, lines_per_file=20)
+    assert_same_rows(data_lines(converted_workbooks(store)), awkward.convert_workbooks())
 
     sheet = {
         n: [cell or "" for cell in cells] for n, cells in awkward.workbooks[2, "study"].items()
     }
+    folder = Path(*store.locations("workbooks"), "delivery_id=2", "source=study")
     for part in (0, 1):
-        lines = [[str(n), *sheet[n]] for n in sorted(sheet) if n > 5 and n // 20 == part]
-        written = csv_records(folder / "delivery_id=2" / "source=study" / f"part={part}")
-        assert written == [["Line", *sheet[5]], *lines]
+        lines = [sheet[n] for n in sorted(sheet) if n > 5 and n // 20 == part]
+        assert csv_records(folder / f"part={part}") == [sheet[5], *lines] and len(sheet[5]) == 18
+
+    prepare_deliveries(materialize(converted_workbooks(store)), store)
+    members = store.read("chains").select("delivery_id", *MEMBER_COLUMNS)
+    assert_same_rows(members, awkward.workbooks_to_chains())
 
 
 def test_any_mix_of_special_signs_survives_the_conversion(spark, store):
     signs = ["", '"', ",", "\\", "\n", "\r", " ", "\0", "\t", "#", "\ufeff", "\u2028", "😀"]
     texts = ["".join(mix) for mix in product(signs, repeat=3)]
     rows = [(1, "", 0, line_no, [text] * 18) for line_no, text in enumerate(["head", *texts], 5)]
-    converted = convert_workbooks(spark.createDataFrame(rows, SCHEMAS["sheet_rows"]), store)
+    convert_workbooks(spark.createDataFrame(rows, SCHEMAS["sheet_rows"]), store)
+    converted = data_lines(converted_workbooks(store))
     assert_same_rows(
         converted, [(1, "", n, [text or None] * 18) for n, text in enumerate(texts, 6)]
     )
 
 
-def test_a_folder_gives_every_file_and_opens_only_those_needed(spark, tmp_path):
-    files = {"a.zip": b"1", "_b.zip": b"2", ".c/é:1.zip": b"3", "x/y=1/z/empty": b"", "d.gz": b"4"}
+def test_a_folder_gives_every_file_once_and_reports_what_it_cannot_read(spark, tmp_path):
+    files = {"a.zip": b"1", "_b.zip": b"2", ".c/é:1.zip": b"3", "x/y=1/z/e.zip": b"", "d.gz": b"4"}
     for path, content in files.items():
         Path(tmp_path, path).parent.mkdir(parents=True, exist_ok=True)
         Path(tmp_path, path).write_bytes(content)
-    table = read_folder(spark, str(tmp_path))
-    assert_same_rows(table.select("path", "content"), files.items())
-
-    (tmp_path / "d.gz").unlink()
-    wanted = spark.sql("SELECT 'a.zip' AS path")
-    assert_same_rows(table.select("path"), [(path,) for path in files])
-    assert_same_rows(table.join(wanted, "path", "left_semi").select("content"), [(b"1",)])
+    links = {"x/loop.zip": tmp_path, "dead.zip": tmp_path / "none", "self.zip": "self.zip"}
+    for path, target in links.items():
+        Path(tmp_path, path).symlink_to(target)
+    listing = list_folder(spark, str(tmp_path))
+    sizes = [(path, len(content)) for path, content in files.items()]
+    assert_same_rows(listing.files.select("path", "size_bytes"), sizes)
+    assert_same_rows(listing.problems.where("reason != ''").select("path"), zip(links))
+
+    for vanishing in ("a.zip", "d.gz"):
+        Path(tmp_path, vanishing).unlink()
+        del files[vanishing]
+    found = unpack(listing.files).manifests
+    assert_same_rows(
+        found.selectExpr("archive", "status", "checksum", "error IS NOT NULL"),
+        [
+            *((path, "unreadable", sha256(content), False) for path, content in files.items()),
+            ("a.zip", "unreadable", None, True),
+            ("d.gz", "ignored", None, False),
+        ],
+    )
+    assert "EvalPython" not in plan_of(found)
 
 
 def test_loose_chain_files_are_found_among_foreign_and_damaged_ones(spark, tmp_path):
