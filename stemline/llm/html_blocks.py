@@ -18,6 +18,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements whose content is never text of the page.
 SILENT_TAGS = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
+# The tag, and the words in class names or ids, by which a page marks its article.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag closes, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -53,6 +55,7 @@ class Element:
     path: int = 0
     words: frozenset[str] = frozenset()
     hidden: bool = False
+    in_main: bool = False
     in_article: bool = False
     has_children: bool = False
     # Whether an <h1> is its child or in its header; whether one or <main> is anywhere inside.
@@ -60,6 +63,10 @@ class Element:
     holds_title: bool = False
     n_chars: int = 0
 
+    @property
+    def heads_article(self) -> bool:
+        return "header" in self.words and (self.in_main or self.in_article)
+
 
 class Block(NamedTuple):
     element: Element
@@ -146,7 +153,8 @@ class _Reader:
             parent,
             words=words,
             hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
-            in_article=parent.in_article or tag in ("article", "main"),
+            in_main=parent.in_main or tag == "main" or "main" in values.get("role", ""),
+            in_article=parent.in_article or not ARTICLE_WORDS.isdisjoint(words),
             holds_title=tag in ("h1", "main"),
         )
         parent.has_children = True
@@ -164,5 +172,5 @@ class _Reader:
         self._in_link = False
         self._current.n_chars += element.n_chars
         self._current.holds_title |= element.holds_title
-        is_own_header = element.in_article and "header" in element.words
-        self._current.has_title |= element.tag == "h1" or (is_own_header and element.has_title)
+        is_title = element.tag == "h1" or (element.heads_article and element.has_title)
+        self._current.has_title |= is_title

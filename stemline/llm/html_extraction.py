@@ -25,13 +25,15 @@ from stemline.llm.html_blocks import Block, Element, Page, read_page
 ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
 ASIDE_WORDS = frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb
+    ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb
     breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disqus foot footer form gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    copyright dialog disqus foot footer form gdpr modal newsletter notice pager pagination popup
+    promo related replies reply search share sharing side sidebar signup social sponsor sponsored
+    subscribe widget
     """.split()
 )
+# The same for the top of a page, where an <h1> may be the name of the site.
+HEADER_WORDS = frozenset("banner header masthead menu nav navbar navigation toolbar topbar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure an article and are never its container.
 INNER_TAGS = HEADINGS | frozenset(
@@ -40,9 +42,10 @@ INNER_TAGS = HEADINGS | frozenset(
     """.split()
 )
 
-# The share of its score that a path passes on for each step out of its container.
-DECAY = 0.25
-# How much more a path weighs beside the page's title, and again within <article> or <main>.
+# The share of a score that is passed on for each step out of a container, and into a nested one.
+OUTWARD = 0.25
+INWARD = 0.6
+# How much more a path weighs beside the page's title, again within <main> and again in an article.
 ARTICLE_WEIGHT = 6.0
 # A block with more of its text in links is a link, and adds nothing to its path.
 MAX_LINK_SHARE = 0.7
@@ -84,7 +87,7 @@ class _PathTotals:
         spread = math.sqrt(self.n_blocks * len(self.containers))
         length = (self.n_chars - self.n_linked + 1) / spread
         punctuation = 1 + self.n_marks / spread
-        signs = max(container.has_title + container.in_article for container in self.containers)
+        signs = max(each.has_title + each.in_main + each.in_article for each in self.containers)
         return length**0.75 * punctuation**0.25 * ARTICLE_WEIGHT**signs
 
 
@@ -104,7 +107,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         path.n_marks += len(_PUNCTUATION.findall(block.text))
         path.containers.add(containers[block.element])
 
-    scores = _smooth(totals, page.path_parents)
+    scores = _smooth(totals, page.path_parents, {each.path for each in containers.values()})
     least = threshold * max(scores)
     # Within the article, a linked heading or paragraph is text, and any other link is navigation.
     return " ".join(
@@ -119,10 +122,11 @@ def _is_link(block: Block) -> bool:
     return block.n_linked > MAX_LINK_SHARE * len(block.text)
 
 
-def _smooth(totals: dict[int, _PathTotals], parents: list[int]) -> list[float]:
-    """Let each path lend its score to all in its container, and less of it to those further out.
+def _smooth(totals: dict[int, _PathTotals], parents: list[int], nesting: set[int]) -> list[float]:
+    """Let each path lend its score to all in its container, and less to those further off.
 
-    That keeps the headings, lists and short lines of an article. A parent precedes its children.
+    That keeps the headings, lists and short lines of an article. ``nesting`` has the paths of all
+    containers. A parent precedes its children.
     """
     scores = [0.0] * len(parents)
     for path in totals.values():
@@ -130,9 +134,10 @@ def _smooth(totals: dict[int, _PathTotals], parents: list[int]) -> list[float]:
         for container in path.containers:
             scores[container.path] = max(scores[container.path], score)
     for path in range(len(parents) - 1, 0, -1):
-        scores[parents[path]] = max(scores[parents[path]], DECAY * scores[path])
+        scores[parents[path]] = max(scores[parents[path]], OUTWARD * scores[path])
     for path in range(1, len(parents)):
-        scores[path] = max(scores[path], scores[parents[path]])
+        share = (INWARD if parents[path] else OUTWARD) if path in nesting else 1.0
+        scores[path] = max(scores[path], share * scores[parents[path]])
     return scores
 
 
@@ -146,7 +151,7 @@ def _containers(page: Page) -> dict[Element, Element]:
         is_inner = element.tag in INNER_TAGS and not (element.tag == "td" and element.has_children)
         # The body of an article is often wrapped once more, next to its title.
         is_body = parent.has_title and parent is not root and 2 * element.n_chars > parent.n_chars
-        is_section = element.tag == "section" and parent.in_article
+        is_section = element.tag == "section" and (parent.in_article or parent.has_title)
         within = is_inner or is_body or is_section or enclosing[parent].tag == "article"
         enclosing[element] = enclosing[parent] if within else element
         is_line = not element.has_children and parent is not root and element.tag != "article"
@@ -160,17 +165,16 @@ def _asides(page: Page) -> set[Element]:
     apart, in_header = set(), set()
     for element in others:
         # A wrapper such as <div class="with-sidebar"> or <form> may hold the whole article.
-        wraps_article = element.holds_title and 2 * element.n_chars > root.n_chars
-        is_header = "header" in element.words and not wraps_article
+        wraps_page = element.holds_title and 2 * element.n_chars > root.n_chars
         if (
             element.parent in apart
             or element.tag in ASIDE_TAGS
             or element.hidden
-            or (is_header and not element.in_article)
-            or not (wraps_article or ASIDE_WORDS.isdisjoint(element.words))
+            or not (element.holds_title or ASIDE_WORDS.isdisjoint(element.words))
+            or not (wraps_page or element.heads_article or HEADER_WORDS.isdisjoint(element.words))
         ):
             apart.add(element)
-        elif is_header or element.parent in in_header:
+        elif element.heads_article or element.parent in in_header:
             in_header.add(element)
     # Of an article's own header, only the headings are part of its text.
     return apart | {element for element in in_header if element.tag not in HEADINGS}

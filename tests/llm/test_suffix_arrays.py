@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from stemline.llm.suffix_arrays import ABSENT, SEPARATOR, SuffixArray
 
 TEXTS = st.lists(st.lists(st.integers(1, 2), max_size=40), min_size=1, max_size=4)
-# Large symbols leave no room to pack several into a key, so that every round of doubling is used.
+# Large symbols leave no room to pack several into a key, so that every step of doubling is used.
 SCALES = st.sampled_from([1, 2**20, 2**60])
 
 
