@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,16 +129,8 @@ def _decode(rows: Iterator[tuple], git_ids: bool, contents_of: str | None) -> It
             yield {**manifest, "status": "ignored"}
             continue
         if isinstance(content, str):
-            try:
-                with opened(content).open_input_stream(path, compression=None) as stream:
-                    content = stream.read()
-            except (FileNotFoundError, PermissionError, IsADirectoryError) as error:
-                # Any other failure may be a passing one, so it fails the task, which is retried.
-                yield {**manifest, "status": "unreadable", "error": str(error)}
-                continue
-            manifest |= {
-                "size_bytes": len(content), "checksum": hashlib.sha256(content).hexdigest()
-            }
+            content, facts = _read_file(*opened(content), path)
+            manifest |= facts
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
             members = [_read_member(archive, member, git_ids) for member in archive.infolist()]
@@ -159,6 +152,17 @@ def _decode(rows: Iterator[tuple], git_ids: bool, contents_of: str | None) -> It
                 yield {"sha256": entry["sha256"], "blob_id": entry["blob_id"], "content": data}
 
 
+def _read_file(system: fs.FileSystem, root: str, path: str) -> tuple[bytes, dict]:
+    """A listed file's bytes, which are none if it cannot be read, and what to note about it."""
+    try:
+        with system.open_input_stream(root + path, compression=None) as stream:
+            content = stream.read()
+    except (FileNotFoundError, PermissionError) as error:
+        # Any other failure may be a passing one, so it fails the task, which is then retried.
+        return b"", {"error": str(error)}
+    return content, {"size_bytes": len(content), "checksum": hashlib.sha256(content).hexdigest()}
+
+
 def _read_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo, git_ids: bool) -> dict:
     """Hash one member piece by piece; reading it to its end verifies its checksum."""
     sha256 = hashlib.sha256()

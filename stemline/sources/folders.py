@@ -38,23 +38,23 @@ class Listing:
     problems: DataFrame
 
 
-def open_folder(folder: str) -> fs.SubTreeFileSystem:
-    """The folder as a file system of its own, so that all paths are relative to it."""
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The folder's file system, and what to put before a path that is relative to the folder."""
     system, root = fs.FileSystem.from_uri(_location(folder))
-    return fs.SubTreeFileSystem(root, system)
+    return system, root.rstrip("/") + "/"
 
 
 def list_folder(spark: SparkSession, folder: str) -> Listing:
     """Let the executors list one level of subfolders at a time, without following folder links."""
-    system, cores = open_folder(folder), spark.sparkContext.defaultParallelism
-    if system.get_file_info("").type != fs.FileType.Directory:
+    (system, root), cores = open_folder(folder), spark.sparkContext.defaultParallelism
+    if system.get_file_info(root).type != fs.FileType.Directory:
         raise NotADirectoryError(folder)
     levels = []
     pending, n_pending = spark.sql("SELECT '' AS path"), 1
     while n_pending:
         subfolders = pending.repartition(min(n_pending, cores))
         level, seen = materialize_and_measure(
-            decode_rows(subfolders, partial(_list, system), _LISTING),
+            decode_rows(subfolders, partial(_list, system, root), _LISTING),
             n_folders="count_if(is_folder)",
         )
         levels.append(level.where("is_folder IS NOT TRUE"))
@@ -62,7 +62,7 @@ def list_folder(spark: SparkSession, folder: str) -> Listing:
 
     # One task must read the names in a flat folder, but all can share the look at each file.
     named = reduce(DataFrame.union, levels).repartition(cores)
-    entries = materialize(decode_rows(named, partial(_inspect, system), _LISTING))
+    entries = materialize(decode_rows(named, partial(_inspect, system, root), _LISTING))
     files = entries.where("error IS NULL").select("path", "size_bytes", "modified_at")
     return Listing(
         files.withColumn("folder", F.lit(_location(folder))),
@@ -85,20 +85,21 @@ def _location(folder: str) -> str:
     return re.sub(r"\As3a:", "s3:", folder) if has_scheme else os.path.abspath(folder)
 
 
-def _list(system: fs.SubTreeFileSystem, subfolders: Iterator[tuple]) -> Iterator[dict]:
+def _list(system: fs.FileSystem, root: str, subfolders: Iterator[tuple]) -> Iterator[dict]:
     for (path,) in subfolders:
         try:
-            if isinstance(system.base_fs, fs.LocalFileSystem):
-                yield from _list_mounted(system.base_path, path)
+            if isinstance(system, fs.LocalFileSystem):
+                yield from _list_mounted(root, path)
             else:
-                yield from map(_describe, system.get_file_info(fs.FileSelector(path)))
+                found = system.get_file_info(fs.FileSelector(root + path))
+                yield from (_describe(info, root) for info in found)
         except OSError as error:
             yield {"path": path, "error": str(error)}
 
 
 def _list_mounted(root: str, folder: str) -> Iterator[dict]:
     """Only a mounted file system has links, and PyArrow cannot tell them from their targets."""
-    with os.scandir(os.path.join(root, folder).encode()) as entries:
+    with os.scandir((root + folder).encode()) as entries:
         for entry in entries:
             name = entry.name.decode(errors="replace")
             path = os.path.join(folder, name)
@@ -108,21 +109,21 @@ def _list_mounted(root: str, folder: str) -> Iterator[dict]:
                 yield {"path": path, "is_folder": entry.is_dir(follow_symlinks=False)}
 
 
-def _inspect(system: fs.FileSystem, entries: Iterator[tuple]) -> Iterator[dict]:
+def _inspect(system: fs.FileSystem, root: str, entries: Iterator[tuple]) -> Iterator[dict]:
     for path, _, size_bytes, modified_at, error in entries:
         entry = {"path": path, "size_bytes": size_bytes, "modified_at": modified_at, "error": error}
         if size_bytes is None and error is None:
             try:
-                entry = _describe(system.get_file_info(path))
+                entry = _describe(system.get_file_info(root + path), root)
             except (OSError, ValueError) as failure:
                 entry["error"] = str(failure)
         yield entry | {"error": "a link to a folder"} if entry.get("is_folder") else entry
 
 
-def _describe(info: fs.FileInfo) -> dict:
+def _describe(info: fs.FileInfo, root: str) -> dict:
     faults = {fs.FileType.NotFound: "gone, or a link to nothing", fs.FileType.Unknown: "no file"}
     return {
-        "path": info.path,
+        "path": info.path.removeprefix(root),
         "is_folder": info.type == fs.FileType.Directory,
         "size_bytes": info.size,
         "modified_at": info.mtime,

@@ -94,6 +94,7 @@ def test_any_mix_of_special_signs_survives_the_conversion(spark, store):
 
 def test_a_folder_gives_every_file_once_and_reports_what_it_cannot_read(spark, tmp_path):
     files = {"a.zip": b"1", "_b.zip": b"2", ".c/é:1.zip": b"3", "x/y=1/z/e.zip": b"", "d.gz": b"4"}
+    files["K1-A:2.zip"] = b"5"
     for path, content in files.items():
         Path(tmp_path, path).parent.mkdir(parents=True, exist_ok=True)
         Path(tmp_path, path).write_bytes(content)
