@@ -7,6 +7,8 @@ repeated rows is stated by the operator that it calls.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from stemline.llm.queries import MIN_SCORE, in_fold, load_tokenizer, read_table,
 from stemline.llm.repeats import remove_repeats
 from stemline.runtime.parallel import spread
 from stemline.runtime.scratch import materialize
+from stemline.runtime.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
