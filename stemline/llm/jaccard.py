@@ -180,6 +180,7 @@ def _classes_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[Dat
         .mapInArrow(_drop_copies_in_task, "digest binary, text string")
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
         .repartition("block")
+        .dropDuplicates(["block", "digest"])
         .groupBy("block")
     )
     rarities = (
@@ -197,20 +198,18 @@ def _classes_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[Dat
 
 
 def _drop_copies_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first_rows: dict[bytes, tuple[int, int]] = {}
-    for number, batch in enumerate(batches):
-        digests = enumerate(batch["digest"].to_pylist())
-        new = [
-            first_rows.setdefault(digest, (number, row)) == (number, row) for row, digest in digests
-        ]
-        yield batch.filter(pa.array(new, pa.bool_()))
+    sent: set[bytes] = set()
+    for batch in batches:
+        rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist())}
+        new = [row for digest, row in rows.items() if digest not in sent]
+        yield batch.take(pa.array(new, pa.int64()))
+        sent.update(rows)
 
 
 def _shingle_sets(block: pa.Table, width: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct texts of a block in a fixed order, and the sorted shingle hashes of each."""
-    rows = {digest: row for row, digest in enumerate(block["digest"].to_pylist())}
-    digests = sorted(rows)
-    texts = Texts.of(block["text"].take([rows[digest] for digest in digests]).combine_chunks())
+    """The digests of a block's texts in a fixed order, and the sorted shingle hashes of each."""
+    block = block.sort_by("digest")
+    digests, texts = block["digest"].to_pylist(), Texts.of(block["text"].combine_chunks())
     words = texts.lower_ascii().words(texts.classify(_NOT_SPACE))
 
     # Zeros after each text complete its only shingle if it is too short for one.

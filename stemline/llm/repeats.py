@@ -90,13 +90,13 @@ def cut_repeats(
         _pieces(documents, keys, min_bytes), _Search(min_bytes, keep_first, shard_bytes)
     )
     per_document = covered.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("start", "end")).alias("covered")
+        F.collect_set(F.struct("start", "end")).alias("covered")
     )
     whole = text_of("row.text").cast("binary")
     cut = F.arrow_udf(
         _cutter(min_words, whole_characters), f"removed_spans {_SPANS}, kept binary"
     )
-    rows = pack(documents.drop("removed_spans", "kept"), keys).join(per_document, _DOCUMENT, "left")
+    rows = lookup(pack(documents.drop("removed_spans", "kept"), keys), per_document, _DOCUMENT)
     # Texts without a repeat do not travel to Python.
     rows = with_fields(rows, cut(F.when(F.isnotnull("covered"), whole), "covered"))
     return rows.select("row.*", "removed_spans", F.coalesce("kept", whole).alias("kept"))
