@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.llm.blocks import Texts, in_blocks
-from stemline.llm.columns import by_block, valid_text_of, with_fields
+from stemline.llm.columns import by_block, limit_batches, valid_text_of, with_fields
 from stemline.llm.training import labelled_sample, log_loss, minimise, sigmoid, softened
 
 # Words are hashed into a table of fixed size, which bounds what tasks exchange and receive.
 SLOTS = 1 << 15
 DIMENSIONS = 64
 NON_ZEROS = 4
+# Words up to this far apart are compared; a sign may stand between a word and its repeat.
+MAX_LAG = 2
 HIDDEN_UNITS = 24
 WEIGHT_DECAY = 0.3
 # A pooled value counts this many average words too, so that very short texts say little.
@@ -75,7 +77,8 @@ def fit_quality_model(
     pooled = by_block(partial(_pooled_lists, vectors), "features array<float>")
     sample = with_fields(labelled_sample(documents, labels, max_examples), pooled(F.col("text")))
     table = sample.drop("text").toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS + 2)
+    features = table["features"].combine_chunks().flatten().to_numpy()
+    features = features.reshape(-1, DIMENSIONS + 1 + MAX_LAG)
     return QualityModel(vectors, _fit_calibrated(features, table["label"].to_numpy()))
 
 
@@ -91,13 +94,14 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def fit_word_vectors(documents: DataFrame) -> np.ndarray:
     """One vector per hash slot, centred on the corpus and of one length; zero for unused slots."""
+    limit_batches(documents.sparkSession)
     schema = "batch int, stripe int, sums binary"
     sums = documents.select(valid_text_of().alias("text")).mapInArrow(_sum_contexts, schema)
     # Adding up in two steps bounds what one task reads, however many tasks scan the corpus.
     for batch in (F.floor(F.spark_partition_id() / _TASKS_PER_SUM).cast("int"), F.lit(0)):
         sums = sums.withColumn("batch", batch).repartition("batch", "stripe")
         sums = sums.mapInArrow(_add_stripes, schema)
-    table = np.zeros((SLOTS, DIMENSIONS + 1))
+    table = np.zeros((SLOTS, DIMENSIONS + 1), np.float32)
     for row in sums.collect():
         table.reshape(_STRIPES, -1)[row.stripe] = np.frombuffer(row.sums, np.int64)
 
@@ -108,7 +112,7 @@ def fit_word_vectors(documents: DataFrame) -> np.ndarray:
     vectors -= (shares * vectors).sum(axis=0)
     vectors /= np.sqrt((shares * vectors**2).sum(axis=0) + 1e-6)
     vectors /= np.sqrt((vectors**2).mean(axis=1, keepdims=True) + 1e-9)
-    return (vectors * (counts > 0)).astype(np.float32)
+    return vectors * (counts > 0)
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,19 +159,21 @@ def _as_batch(stripes: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
 
 
 def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text: the mean word vector, the mean likeness of neighbours, and the length of that mean.
+    """Per text: the mean word vector, its length, and the mean likeness of words close together.
 
-    They say which kinds of words it uses, whether like follows like, and how one-sided it is.
+    They say which kinds of words it uses, how one-sided it is, and whether like follows like.
     """
     slots, offsets = _slots(texts)
-    pooled = np.zeros((len(texts), DIMENSIONS + 1))
+    sums, likeness = np.zeros((len(texts), DIMENSIONS)), np.zeros((len(texts), MAX_LAG))
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
         for first in range(start, end, _POOLED_WORDS):
-            run = vectors.take(slots[first : min(first + _POOLED_WORDS + 1, end)], axis=0)
-            pooled[row, :-1] += np.einsum("ij->j", run[:_POOLED_WORDS])
-            pooled[row, -1] += np.einsum("ij,ij", run[:-1], run[1:]) / DIMENSIONS**0.5
-    pooled /= np.diff(offsets)[:, None] + PRIOR_WORDS
-    return np.column_stack([pooled, np.linalg.norm(pooled[:, :-1], axis=1)])
+            run = vectors.take(slots[first : min(first + _POOLED_WORDS + MAX_LAG, end)], axis=0)
+            sums[row] += np.einsum("ij->j", run[:_POOLED_WORDS])
+            for lag in range(1, MAX_LAG + 1):
+                later = run[lag : lag + _POOLED_WORDS]
+                likeness[row, lag - 1] += np.einsum("ij,ij", run[: len(later)], later)
+    pooled = np.column_stack([sums, np.linalg.norm(sums, axis=1), likeness / DIMENSIONS**0.5])
+    return pooled / (np.diff(offsets)[:, None] + PRIOR_WORDS)
 
 
 def _pooled_lists(vectors: np.ndarray, texts: pa.Array) -> tuple[list[np.ndarray]]:
