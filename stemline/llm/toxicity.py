@@ -40,6 +40,7 @@ MAX_CUES = 100_000
 SEGMENT_WORDS = 16
 PREFIX_BYTES = range(3, 9)
 WEIGHT_DECAY = 0.3
+CALIBRATION_DECAY = 0.03
 
 # A telling cue is expected to stand in a toxic document this often.
 CUE_PRECISION = 0.9
@@ -115,7 +116,7 @@ def fit_toxicity_model(
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         loss, slopes = log_loss(summaries @ weights, targets)
-        decay = WEIGHT_DECAY * weights
+        decay = CALIBRATION_DECAY * weights
         return loss + float(decay @ weights) / 2, slopes @ summaries + decay
 
     return ToxicityModel(tagger, minimise(objective, np.zeros(summaries.shape[1])))
@@ -175,6 +176,10 @@ def fit_tagger(annotated: DataFrame, max_segments: int = MAX_SEGMENTS) -> SpanTa
         segments.where(kind).orderBy(F.xxhash64("segment"), "tags").limit(max_segments).toArrow()
         for kind in ("tags != 0", "tags = 0")
     )
+    return _maximise_likelihood(table)
+
+
+def _maximise_likelihood(table: pa.Table) -> SpanTagger:
     words = _words(Texts.of(table["segment"].combine_chunks()))
     rows = owners(words.offsets)
     place_in_row = np.arange(len(rows)) - words.offsets[rows]
