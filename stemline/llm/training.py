@@ -56,6 +56,8 @@ def minimise(objective: Objective, start: np.ndarray, max_steps: int = 100) -> n
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
     for _ in range(max_steps):
         step = -_newton_step(gradient, history)
+        # Where the loss is nearly flat, a long step lands among huge weights that are slow to shed.
+        step /= max(np.abs(step).max(), 1.0)
         for _ in range(30):
             new_value, new_gradient = objective(point + step)
             if new_value <= value + 1e-4 * (gradient @ step):
