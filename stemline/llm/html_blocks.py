@@ -17,7 +17,19 @@ BLOCK_TAGS = frozenset(
     """.split()
 )
 # Elements whose content is never text of the page.
-SILENT_TAGS = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
+SILENT_TAGS = (
+    "audio|button|canvas|datalist|iframe|noscript|object|script|select|style|svg|template|textarea"
+    "|title|video"
+)
+# Elements that have no content, and those around the whole page. Neither can set text apart.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+PAGE_TAGS = frozenset("body head html".split())
+# Words in the tag or class of an inline element by which a page marks an advert or a notice.
+INSERT_WORDS = frozenset(
+    """
+    ad ads adsbygoogle advert advertisement adverts consent cookie gdpr newsletter promo sponsored
+    """.split()
+)
 # The tag, and the words in class names or ids, by which a page marks its article.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -42,6 +54,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Generated names such as "css-1ad3f" hold words only by chance.
+_GENERATED = re.compile(r"\d[A-Za-z\d]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -96,6 +110,36 @@ def read_page(html: str) -> Page:
     return reader.finish()
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _name_words(*names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", " ".join(names)))]
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _starts_insert(tag: str, attributes: str) -> bool:
+    is_plain = not attributes and "-" not in tag
+    if is_plain or tag in VOID_TAGS or tag in PAGE_TAGS or attributes.endswith("/"):
+        return False
+    values = _values(attributes)
+    words = _name_words(tag, values.get("class", ""))
+    return _is_hidden(values) or not INSERT_WORDS.isdisjoint(words)
+
+
+@dataclass(slots=True)
+class _Insert:
+    """An open inline element whose text is left out. It ends with its ``parent`` at the latest."""
+
+    tag: str
+    parent: Element
+    depth: int = 1
+
+
 class _Reader:
     def __init__(self):
         self._page = Page()
@@ -104,8 +148,11 @@ class _Reader:
         self._pieces: list[str] = []
         self._n_linked = 0
         self._in_link = False
+        self._insert: _Insert | None = None
 
     def add_text(self, raw: str) -> None:
+        if self._insert:
+            return
         text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
         self._pieces.append(text)
         if self._in_link:
@@ -118,7 +165,9 @@ class _Reader:
                 self._close(tag)
             else:
                 self._open(tag, attributes)
-        elif tag == "a":
+            return
+        self._follow_insert(tag, closing, attributes)
+        if tag == "a":
             self._in_link = not closing and "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
@@ -135,6 +184,15 @@ class _Reader:
         self._page.path_parents += [parent for parent, *_ in paths]
         return self._page
 
+    def _follow_insert(self, tag: str, closing: bool, attributes: str) -> None:
+        if not self._insert:
+            if not closing and _starts_insert(tag, attributes):
+                self._insert = _Insert(tag, self._current)
+        elif tag == self._insert.tag:
+            self._insert.depth += -1 if closing else 1
+            if not self._insert.depth:
+                self._insert = None
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._page.blocks.append(Block(self._current, text, min(self._n_linked, len(text))))
@@ -144,15 +202,17 @@ class _Reader:
     def _open(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in IMPLIED_ENDS.get(tag, ()):
             self._leave()
-        parent = self._current
-        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join([values[name] for name in ("class", "id", "role") if name in values])
-        words = frozenset([tag, *map(str.lower, _NAME_WORD.findall(names))])
+        # What holds the article is a wrapper, whatever it is called.
+        if tag in ("h1", "main"):
+            self._insert = None
+        parent, values = self._current, _values(attributes)
+        names = [values[name] for name in ("class", "id", "role") if name in values]
+        words = frozenset([tag, *_name_words(*names)])
         self._current = Element(
             tag,
             parent,
             words=words,
-            hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
+            hidden=_is_hidden(values),
             in_main=parent.in_main or tag == "main" or "main" in values.get("role", ""),
             in_article=parent.in_article or not ARTICLE_WORDS.isdisjoint(words),
             holds_title=tag in ("h1", "main"),
@@ -170,6 +230,8 @@ class _Reader:
         element, self._current = self._current, self._current.parent
         self._open_tags[element.tag] -= 1
         self._in_link = False
+        if self._insert and self._insert.parent is element:
+            self._insert = None
         self._current.n_chars += element.n_chars
         self._current.holds_title |= element.holds_title
         is_title = element.tag == "h1" or (element.heads_article and element.has_title)
