@@ -1,8 +1,8 @@
 """Threshold-scaled sketches of texts, in built-in Spark functions only.
 
 A sketch keeps every shingle hash that falls into a fixed fraction of the hash range. Its size
-follows the text's, and all sketches sample the same shingles. So the union of sketches is the
-sketch of the union, and a short text can be looked for inside a far longer one.
+follows the text's, and all sketches sample the same shingles. So sketches merge into the sketch of
+the union, and a short text can be looked for inside a far longer one.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
     """The sorted, distinct hashes of a text's word shingles that lie below ``fraction``.
 
     Words are lower-cased and separated by white space. A text with fewer words than a shingle is
-    one shingle. A null text, one without words, and by chance a short one have the empty sketch.
+    one shingle. A text with no hash below the fraction keeps its smallest, so that unrelated short
+    texts do not look alike. Only a null text and one without words have the empty sketch.
     """
     if not 0 < fraction <= 1 or shingle_words < 1:
         raise ValueError("fraction must be in (0, 1] and shingle_words positive")
-    largest = int(fraction * 2**63) - 1
 
     def kept_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
@@ -36,7 +36,7 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
                 F.xxhash64(*[F.get(words, start + step) for step in range(shingle_words)]), 1
             ),
         )
-        kept = F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= largest)))
+        kept = _retain(hashes, fraction)
         return F.when(F.size(words) > 0, kept).otherwise(F.array().cast("array<long>"))
 
     return _let(F.array_remove(F.split(F.lower(text), r"\s"), ""), kept_hashes)
@@ -62,9 +62,9 @@ def resemblance(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(common), F.size(either)), F.lit(1.0))
 
 
-def merge(*sketches: Column) -> Column:
-    """The sketch of the shingles of several texts together."""
-    return F.sort_array(F.array_distinct(F.concat(*sketches)))
+def merge(*sketches: Column, fraction: float = FRACTION) -> Column:
+    """The sketch of the shingles of several texts, from sketches of ``fraction`` or more."""
+    return _retain(F.concat(*sketches), fraction)
 
 
 def add_fingerprints(
@@ -87,6 +87,19 @@ def add_fingerprints(
     return with_fields(rows, both)
 
 
+def _retain(hashes: Column, fraction: float) -> Column:
+    """The sorted, distinct hashes below ``fraction``, or the smallest if there are none."""
+    largest = F.lit(int(fraction * 2**63) - 1)
+
+    def lowest(every: Column) -> Column:
+        return _let(
+            F.greatest(F.array_min(every), largest),
+            lambda limit: F.filter(every, lambda value: value <= limit),
+        )
+
+    return F.sort_array(F.array_distinct(_let(hashes, lowest)))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -33,11 +33,25 @@ def test_a_short_text_is_found_in_a_very_long_one(spark):
 
 
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
-    first, second, whole = (
-        sketch(F.lit(numbered(*ends))) for ends in [(0, 304), (200, 600), (0, 600)]
-    )
-    merged, direct = spark.range(1).select(merge(first, second), whole).first()
-    assert merged == direct != []
+    texts = [
+        (numbered(n, n + cut + 4), numbered(n + cut, n + size), numbered(n, n + size))
+        for n in range(20)
+        for cut, size in [(1, 6), (1, 600), (300, 600)]
+    ]
+    rows = support.frame(spark, texts, a=pa.string(), b=pa.string(), whole=pa.string())
+    merged = merge(sketch(F.col("a")), sketch(F.col("b"), fraction=0.5))
+    found = rows.select(merged, sketch(F.col("whole"))).collect()
+    assert all(both == direct != [] for both, direct in found)
+
+
+def test_unrelated_short_texts_do_not_look_alike(spark):
+    rows = add_fingerprints(documents(spark, [(n, f"short text {n}") for n in range(200)]))
+    other = sketch(F.concat("text", F.lit("0")))
+    found = rows.select(
+        "fingerprint", containment(F.col("sketch"), other), resemblance(F.col("sketch"), other)
+    ).collect()
+    assert len({row.fingerprint for row in found}) == 200
+    assert {row[1:] for row in found} == {(0, 0)}
 
 
 def test_odd_rows(spark):
