@@ -92,11 +92,8 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    rows = pack(
-        documents.drop(*_ADDED), {
-            "spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)
-        }
-    )
+    nothing_found = {"spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)}
+    rows = pack(documents.drop(*_ADDED), nothing_found)
     for number, portion in enumerate(_portions(benchmark, portion_bytes)):
         # Searching costs as much as sorting once a shard is no larger than the items.
         search = by_block(

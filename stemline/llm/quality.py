@@ -195,9 +195,8 @@ def _fit_calibrated(features: np.ndarray, labels: np.ndarray) -> Network:
     def miscalibration(log_temperature: np.ndarray) -> tuple[float, np.ndarray]:
         scaled = logits * np.exp(-log_temperature)
         loss, slopes = log_loss(scaled, targets)
-        return loss + float(
-            log_temperature @ log_temperature
-        ), 2 * log_temperature - slopes @ scaled
+        penalty = float(log_temperature @ log_temperature)
+        return loss + penalty, 2 * log_temperature - slopes @ scaled
 
     temperature = float(np.exp(minimise(miscalibration, np.zeros(1))[0]))
     return replace(_fit_network(features, labels), temperature=temperature)
