@@ -56,6 +56,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Generated names such as "css-1ad3f" hold words only by chance.
 _GENERATED = re.compile(r"\d[A-Za-z\d]*")
+# Parts of names that tell what a wrapper has or lacks, and what an article is filed under.
+_FEATURE = re.compile(r"(?<![A-Za-z])(?:has|no|with|without)[-_A-Z]\S*")
+_TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -118,6 +121,15 @@ def _name_words(*names: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", " ".join(names)))]
 
 
+def _role_words(tag: str, values: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is. "has-comments" does not make it a comment."""
+    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    if tag != "p":
+        names = _FEATURE.sub("", names)
+    words = frozenset([tag, *_name_words(_TOPIC.sub("", names))])
+    return words.union(_name_words(names)) if ARTICLE_WORDS.isdisjoint(words) else words
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
@@ -206,8 +218,7 @@ class _Reader:
         if tag in ("h1", "main"):
             self._insert = None
         parent, values = self._current, _values(attributes)
-        names = [values[name] for name in ("class", "id", "role") if name in values]
-        words = frozenset([tag, *_name_words(*names)])
+        words = _role_words(tag, values)
         self._current = Element(
             tag,
             parent,
