@@ -53,7 +53,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the text that they decode to."""
     tokenizer = load_tokenizer()
-    return bpe.decode(bpe.encode(spread(docs), tokenizer), tokenizer).select(
+    # Encoding and decoding in one task would take two Python workers per core, which then stay.
+    encoded = materialize(bpe.encode(spread(docs), tokenizer).select("doc_id", "token_ids"))
+    return bpe.decode(encoded, tokenizer).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded"
     )
 

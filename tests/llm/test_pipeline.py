@@ -9,6 +9,7 @@ import corpus_pipeline
 from stemline.runtime.scratch import materialize
 from tests.llm import support
 from tests.llm.support import documents, prose
+from tests.support.compare import plan_of
 
 _rng = random.Random(0)
 CLEAN = {n: prose(_rng, 200) for n in range(100)}
@@ -64,3 +65,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tables):
 def test_an_empty_corpus_passes_all_stages(spark, tables):
     documents(spark, []).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, tables).collect() == []
+
+
+def test_no_task_of_the_token_stage_needs_two_python_workers(spark, tables, writes):
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, CLEAN.items()), tables)
+    workers = [plan.count("ArrowEvalPython") for plan in (*writes.plans, plan_of(encoded))]
+    assert max(workers) == 1 and sum(workers) == 2
