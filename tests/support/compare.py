@@ -30,6 +30,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """What computing ``frame`` writes to its shuffles. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        inherited = sum(below(children.apply(n)) for n in range(children.size()))
+        return inherited + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 class WriteLog:
     """The plans and folders of written tables."""
 
