@@ -32,22 +32,23 @@ class _Level:
 
     @classmethod
     def build(cls, jumps: DataFrame, stride: int) -> _Level:
-        """Follow ``jumps`` (node, ancestor at ``stride`` steps) FAN_OUT times."""
-        walked = jumps.toDF("node", "hop_1")
-        for n in range(1, FAN_OUT):
+        """Follow ``jumps`` (node, ancestor at ``stride`` steps) FAN_OUT times, by doubling."""
+        # With the nulls gone beforehand, both sides of a join have one plan and share its shuffles.
+        known = jumps.toDF("node", "hop").where("node IS NOT NULL")
+        walked, length = known.selectExpr("node", "array(hop) AS hops"), 1
+        while length < FAN_OUT:
             # An ended walk joins on its own node, so that nulls do not pile up in one partition.
-            # Whatever it finds there is sliced off below.
-            arrives = F.expr(f"coalesce(hop_{n}, node) = from_{n}")
-            walked = walked.join(jumps.toDF(f"from_{n}", f"hop_{n + 1}"), arrives, "left")
-        hops = ", ".join(f"hop_{n + 1}" for n in range(FAN_OUT))
-        ends = " ".join(f"WHEN hop_{n + 1} IS NULL THEN {n}" for n in range(1, FAN_OUT))
+            # Whatever it finds there is ignored.
+            arrives = F.expr(f"coalesce(get(hops, {length - 1}), node) = _from")
+            goes_on = f"size(hops) = {length} AND _onward IS NOT NULL"
+            walked = walked.join(walked.toDF("_from", "_onward"), arrives, "left").selectExpr(
+                "node", f"if({goes_on}, concat(hops, _onward), hops) AS hops"
+            )
+            length *= 2
         # A walk that outlasts this level and still ends passes a node that is exactly one hop short
         # of a full list. Without such a node, all full lists belong to walks that never end.
         table, seen = materialize_and_measure(
-            walked.selectExpr(
-                "node", f"slice(array({hops}), 1, CASE {ends} ELSE {FAN_OUT} END) AS hops"
-            ),
-            one_short=f"count_if(size(hops) = {FAN_OUT - 1})",
+            walked, one_short=f"count_if(size(hops) = {FAN_OUT - 1})"
         )
         return cls(stride, table, seen["one_short"] > 0)
 
@@ -103,10 +104,13 @@ class Ancestry:
         """Add each node's ``root`` and ``depth``; both are null if its walk never ends."""
         rows = starts.selectExpr("*", "node AS root", "0L AS depth")
         for level in reversed(self.levels):
-            rows = level.attach(rows, "root").selectExpr(
-                "* EXCEPT (root, depth, _hops)",
-                "coalesce(element_at(_hops, -1), root) AS root",
-                f"depth + coalesce(array_size(_hops), 0) * {level.stride}L AS depth",
+            ends = level.table.selectExpr(
+                "node AS root", "element_at(hops, -1) AS _end", "size(hops) AS _n_hops"
+            )
+            rows = rows.join(ends, "root", "left").selectExpr(
+                "* EXCEPT (root, depth, _end, _n_hops)",
+                "coalesce(_end, root) AS root",
+                f"depth + coalesce(_n_hops, 0) * {level.stride}L AS depth",
             )
         return rows.selectExpr(
             "* EXCEPT (root, depth)",

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import pytest
 
+from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
-from tests.support.compare import shuffled_bytes
+from stemline.runtime.scratch import materialize
+from tests.support.compare import assert_same_rows, shuffled_bytes
 
 
 @pytest.fixture(autouse=True)
@@ -21,3 +23,10 @@ def test_lookup_shuffles_little_more_than_a_plain_join(spark):
     dimension = spark.range(30_000).selectExpr("id AS key", "id * 7 AS detail")
     plain = shuffled_bytes(facts.join(dimension, "key", "left"))
     assert shuffled_bytes(lookup(facts, dimension, ["key"])) < 1.2 * plain
+
+
+def test_a_level_of_skip_pointers_takes_three_joins(spark, writes):
+    edges = materialize(spark.range(1, 30).selectExpr("id AS node", "id - 1 AS parent"))
+    rooted = Ancestry.of(edges).roots(edges.select("node"))
+    assert_same_rows(rooted, [(n, 0, n) for n in range(1, 30)])
+    assert [plan.count("- Exchange ") for plan in writes.plans[1:]] == [6, 6]
