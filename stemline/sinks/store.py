@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,6 +156,10 @@ def _release_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", "zstd")
+
+
 class Release:
     """The changes that one step makes to a :class:`Store`. Other tables stay as they are."""
 
@@ -169,7 +173,7 @@ class Release:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table anew. One that is partitioned into folders can only be replaced again."""
-        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        writer = _writer(rows).partitionBy(*partition_by) if partition_by else _writer(rows)
         self.replace_files(name, writer.parquet)
         self.state["tables"][name]["schema"] = rows.schema.json()
 
@@ -194,7 +198,7 @@ class Release:
         table = self.state["tables"].setdefault(name, empty)
         if table["patches"]:
             raise ValueError(f"compact the patched table {name!r} before appending to it")
-        table["parts"].append(self._plan(name, rows.write.parquet))
+        table["parts"].append(self._plan(name, _writer(rows).parquet))
 
     def append_batch(self, name: str, rows: DataFrame) -> None:
         """Append one of very many small portions. Now and then the latest ones are merged."""
@@ -235,8 +239,8 @@ class Release:
             {
                 "generation": generation,
                 "key_columns": keys.columns,
-                "keys": self._plan(name, keys.write.parquet),
-                "rows": self._plan(name, rows.write.parquet),
+                "keys": self._plan(name, _writer(keys).parquet),
+                "rows": self._plan(name, _writer(rows).parquet),
             }
         )
 

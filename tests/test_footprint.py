@@ -5,6 +5,8 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from stemline.operators.ancestry import Ancestry
@@ -18,6 +20,10 @@ def fixed_plans(configure) -> None:
     configure({"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False})
 
 
+def parquet_files(folder: str) -> list[Path]:
+    return sorted(Path(folder.removeprefix("file:")).glob("*.parquet"))
+
+
 def test_lookup_shuffles_little_more_than_a_plain_join(spark):
     facts = spark.range(40_000).selectExpr("id AS key", "id * 3 AS fact")
     dimension = spark.range(30_000).selectExpr("id AS key", "id * 7 AS detail")
@@ -30,3 +36,11 @@ def test_a_level_of_skip_pointers_takes_three_joins(spark, writes):
     rooted = Ancestry.of(edges).roots(edges.select("node"))
     assert_same_rows(rooted, [(n, 0, n) for n in range(1, 30)])
     assert [plan.count("- Exchange ") for plan in writes.plans[1:]] == [6, 6]
+
+
+def test_tables_are_stored_compactly(spark, store, writes):
+    numbers = materialize(spark.range(200_000))
+    assert sum(file.stat().st_size for file in parquet_files(writes.paths[0])) < 20_000
+    with store.release() as release:
+        release.replace("digests", numbers.selectExpr("sha2(string(id), 256) AS digest"))
+    assert sum(file.stat().st_size for file in parquet_files(writes.paths[1])) < 200_000 * 40
