@@ -16,6 +16,7 @@ from stemline.runtime.scratch import materialize
 from stemline.sources.tables import LINE_KEY
 
 _VERSION_COLUMNS = ("base_reference", "id", *LINE_KEY, "reference", "based_on", *TEXT_COLUMNS)
+_KEYLESS_COLUMNS = ("base_reference", "id", "reference")
 
 
 def without_keyless_chains(members: DataFrame) -> DataFrame:
@@ -36,7 +37,10 @@ def first_members(chains: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFra
             *scope, *_VERSION_COLUMNS, "if(reference IS NULL, chain_id, NULL) AS chain_id"
         ).distinct()
     )
-    keyless = versions.where("reference IS NULL")
+    # Stored apart, so that Spark sees how few they are and need not shuffle the chains to them.
+    keyless = materialize(
+        versions.where("reference IS NULL").select(*scope, "chain_id", *_KEYLESS_COLUMNS)
+    )
     places = (
         lookup(chains, keyless.select(*scope, "chain_id"), [*scope, "chain_id"], "anti")
         .groupBy(*scope, "id")
@@ -47,7 +51,7 @@ def first_members(chains: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFra
         )
     )
     members = materialize(places.join(versions.drop("chain_id"), [*scope, "id"]))
-    return members, keyless.select(*scope, "base_reference", "id", "reference").distinct()
+    return members, keyless.select(*scope, *_KEYLESS_COLUMNS).distinct()
 
 
 def run_per_family(members: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from stemline.history import runs
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
 from stemline.runtime.scratch import materialize
@@ -44,3 +45,20 @@ def test_tables_are_stored_compactly(spark, store, writes):
     with store.release() as release:
         release.replace("digests", numbers.selectExpr("sha2(string(id), 256) AS digest"))
     assert sum(file.stat().st_size for file in parquet_files(writes.paths[1])) < 200_000 * 40
+
+
+def test_chains_are_not_shuffled_to_meet_a_few_keyless_ones(spark, configure, writes):
+    configure({"autoBroadcastJoinThreshold": "10k"})
+    texts = ("base_reference", "source", "based_on", "author", "comments", "creation_date")
+    chains = spark.range(20_000).selectExpr(
+        "id",
+        "id AS row_no",
+        "id div 2 AS chain_id",
+        "id % 2 + 1 AS seq",
+        "nullif(string(id), '0') AS reference",
+        *[f"md5(string(id)) AS {name}" for name in texts],
+    )
+    members, keyless = runs.first_members(chains)
+    assert (members.count(), keyless.count()) == (19_998, 1)
+    (join,) = [line for line in writes.plans[-1].splitlines() if "LeftAnti" in line]
+    assert "BroadcastHashJoin" in join
