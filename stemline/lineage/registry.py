@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.functions.dates import believable_serial
@@ -54,10 +54,16 @@ def newest_first(date_order: str = "text") -> list[Column]:
     "text" compares ``creation_date`` as typed, so '9999' and 'TBD' pass for recent dates.
     "numeric" compares believable serials as numbers and treats all others as undated.
     """
+    return [_sort_date(date_order).desc_nulls_last(), *export_order()]
+
+
+def _sort_date(date_order: str) -> Column:
     if date_order not in DATE_ORDERS:
         raise ValueError(f"date_order must be one of {DATE_ORDERS}, not {date_order!r}")
-    date = F.col("creation_date") if date_order == "text" else believable_serial()
-    return [date.desc_nulls_last(), *export_order()]
+    if date_order == "text":
+        return F.col("creation_date")
+    # Spark shuffles anew to group by a floating-point key. This type keeps all of its digits.
+    return believable_serial().cast("decimal(38, 20)")
 
 
 def with_ids(versions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -87,3 +93,26 @@ def with_numbers(versions: DataFrame, keys: DataFrame, scope: Sequence[str] = ()
     """The whole rows of numbered ``keys``."""
     numbers = [name for name in keys.columns if name not in versions.columns]
     return versions.join(keys.select(*scope, *LINE_KEY, *numbers), ["row_no", "source", *scope])
+
+
+def sorted_with_numbers(
+    versions: DataFrame, keys: DataFrame, scope: Sequence[str] = (), date_order: str = "text"
+) -> DataFrame:
+    """The whole rows of :func:`number_keys` in the order of ``pos``, shuffled only once.
+
+    Rows and keys are dealt into the same ranges of the registry's order and meet there.
+    """
+    numbers = [name for name in keys.columns if name not in versions.columns]
+    line = ["row_no", "source", *scope]
+    numbered = keys.select(*line, "creation_date", F.struct(*numbers).alias("_numbers"))
+    same_line = Window.partitionBy(*scope, "_date", "_export", "row_no")
+    return (
+        versions.unionByName(numbered, allowMissingColumns=True)
+        .dropna(subset=line)
+        .withColumns({"_date": _sort_date(date_order), "_export": export_order()[0]})
+        .repartitionByRange(*scope, F.desc_nulls_last("_date"), "_export", "row_no")
+        .withColumn("_found", F.collect_list("_numbers").over(same_line))
+        .where("_numbers IS NULL")
+        .select(*line, *[f"`{name}`" for name in versions.drop(*line).columns], F.inline("_found"))
+        .sortWithinPartitions("pos")
+    )

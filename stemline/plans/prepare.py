@@ -13,10 +13,10 @@ from stemline.lineage.registry import (
     as_versions,
     number_keys,
     select_versions,
-    with_numbers,
+    sorted_with_numbers,
 )
 from stemline.lineage.updates import memberships
-from stemline.operators.ordering import cluster, sort_by_number
+from stemline.operators.ordering import cluster
 from stemline.plans.replay import forget_histories
 from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize
@@ -53,7 +53,7 @@ def store_registry(
     keys = number_keys(versions, date_order=date_order)
     with store.release() as release:
         _start_afresh(release, date_order, target_pattern)
-        release.replace("registry", _sorted_registry(versions, keys))
+        release.replace("registry", sorted_with_numbers(versions, keys, date_order=date_order))
 
 
 def prepare(
@@ -135,25 +135,20 @@ def _start_afresh(release: Release, date_order: str, target_pattern: str | None
     forget_histories(release)
 
 
-def _sorted_registry(versions: DataFrame, keys: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return sort_by_number(with_numbers(versions, keys, scope), "pos", keys.count())
-
-
 def _link_into(
     release: Release, versions: DataFrame, date_order: str, scope: Sequence[str] = ()
 ) -> Lineage:
     """Only the keys are numbered and linked. The whole rows are sorted and stored meanwhile."""
     release.note("scope", list(scope))
     keys = number_keys(versions, scope, date_order)
+    rows = sorted_with_numbers(versions, keys, scope, date_order)
 
     def link() -> tuple[Lineage, DataFrame]:
         lineage = Lineage(keys, scope)
         return lineage, lineage.chains
 
     (lineage, chains), registry = side_by_side(
-        keys.sparkSession,
-        link,
-        lambda: release.replace_now("registry", _sorted_registry(versions, keys, scope)),
+        keys.sparkSession, link, lambda: release.replace_now("registry", rows)
     )
     members, families = lineage.members(chains, registry), list_families(chains, scope)
     release.replace("chains", cluster(members, [*scope, "base_reference"], ["chain_id", "seq"]))

@@ -7,13 +7,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stemline.history import runs
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
+from stemline.plans.prepare import store_registry
 from stemline.runtime.scratch import materialize
+from stemline.sources.exports import read_lines
+from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, shuffled_bytes
+from tests.support.example import code_line
 
 
 @pytest.fixture(autouse=True)
@@ -62,3 +67,22 @@ def test_chains_are_not_shuffled_to_meet_a_few_keyless_ones(spark, configure, wr
     assert (members.count(), keyless.count()) == (19_998, 1)
     (join,) = [line for line in writes.plans[-1].splitlines() if "LeftAnti" in line]
     assert "BroadcastHashJoin" in join
+
+
+def forked_families(spark, folder):
+    """Five families of twenty versions, each of which is a binary tree."""
+    lines = [
+        code_line(n, f"P{n % 5}", str(n // 5), "SD CT", f"P{n % 5}-{n // 10}", str(40_000 + n // 3))
+        for n in range(5, 105)
+    ]
+    return read_lines(spark, write_tables(folder, code_export=lines))
+
+
+@pytest.mark.parametrize("date_order", ["text", "numeric"])
+def test_whole_rows_are_numbered_in_one_shuffle(spark, tmp_path, store, writes, date_order):
+    store_registry(forked_families(spark, tmp_path), store, date_order=date_order)
+    rows = pq.read_table(parquet_files(*store.locations("registry"))).to_pylist()
+    newest_first = sorted(range(5, 105), key=lambda n: (-(n // 3), n))
+    expected = [(pos, n - 5, n) for pos, n in enumerate(newest_first)]
+    assert [(row["pos"], row["id"], row["row_no"]) for row in rows] == expected
+    assert writes.plans[-1].count("Exchange ") == 1
