@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stemline.history import runs
+from stemline.lineage.graph import Lineage
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
 from stemline.plans.prepare import store_registry
@@ -86,3 +87,11 @@ def test_whole_rows_are_numbered_in_one_shuffle(spark, tmp_path, store, writes,
     expected = [(pos, n - 5, n) for pos, n in enumerate(newest_first)]
     assert [(row["pos"], row["id"], row["row_no"]) for row in rows] == expected
     assert writes.plans[-1].count("Exchange ") == 1
+
+
+def test_only_roots_are_read_to_name_the_families(spark, writes):
+    registry = spark.range(9).selectExpr(
+        "id AS pos", "string(id) AS reference", "string(id + 1) AS based_on"
+    )
+    assert_same_rows(Lineage(registry).chains.select("base_reference", "chain_len"), [("8", 9)])
+    assert "IsNull(parent)" in writes.plans[-1]
