@@ -14,7 +14,7 @@ from stemline.history import runs
 from stemline.lineage.graph import Lineage
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
-from stemline.plans.prepare import store_registry
+from stemline.plans.prepare import prepare, store_registry
 from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
 from tests.support.awkward_data import write_tables
@@ -95,3 +95,13 @@ def test_only_roots_are_read_to_name_the_families(spark, writes):
     )
     assert_same_rows(Lineage(registry).chains.select("base_reference", "chain_len"), [("8", 9)])
     assert "IsNull(parent)" in writes.plans[-1]
+
+
+def test_chain_members_are_not_shuffled_once_they_have_their_texts(spark, tmp_path, store, writes):
+    prepare(forked_families(spark, tmp_path), store)
+    (plan,) = [plan for plan in writes.plans if f"{store.folder}/registry/" in plan]
+    assert "Exchange" not in plan.partition("Join")[0]
+    files = parquet_files(*store.locations("chains"))
+    families = [pq.read_table(file)["base_reference"].to_pylist() for file in files]
+    assert sum(map(len, families)) == 5 * (5 * 4 + 5 * 5)
+    assert families == list(map(sorted, families))
