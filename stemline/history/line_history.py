@@ -23,14 +23,19 @@ _ALL_LINES = 2**31 - 1
 _RUNS = "runs array<struct<n_lines: int, origin: int, node: bigint>>"
 _FILE = ["run", "rel_path"]
 _PAIR = ["old_sha256", "new_sha256"]
-_PAIR_SCHEMA = "old_sha256 string, new_sha256 string"
+_PAIR_SCHEMA = "old_sha256 binary, new_sha256 binary"
+
+
+def _as_bytes(rows: DataFrame, *digests: str) -> DataFrame:
+    """Digests make up most of what is shuffled here, and as bytes they are half as long."""
+    return rows.withColumns({name: F.unhex(name) for name in digests})
 
 
 def _texts(contents: DataFrame) -> DataFrame:
     """The contents without a zero byte, with their ``n_lines``."""
     line_feeds = r"length(content) - length(replace(decode(content, 'ISO-8859-1'), '\n'))"
     open_end = "int(length(content) > 0 AND NOT endswith(content, X'0A'))"
-    return contents.where("NOT contains(content, X'00')").selectExpr(
+    return _as_bytes(contents, "sha256").where("NOT contains(content, X'00')").selectExpr(
         "sha256", "content", f"{line_feeds} + {open_end} AS n_lines"
     )
 
@@ -57,7 +62,7 @@ def _align(pairs: Iterator[tuple]) -> Iterator[dict]:
 
 def line_stats(commits: DataFrame, changes: DataFrame, contents: DataFrame) -> DataFrame:
     """Per commit: files changed, how many of them are binary, and lines added and removed."""
-    changes, texts = materialize(changes), materialize(_texts(contents))
+    changes, texts = materialize(_as_bytes(changes, *_PAIR)), materialize(_texts(contents))
     common = decode_rows(
         _edited_pairs(changes, texts), _count_common, f"{_PAIR_SCHEMA}, n_common int"
     )
@@ -89,7 +94,7 @@ def blame(changes: DataFrame, contents: DataFrame, fan_in: int = FAN_IN) -> Data
     are not followed, and binary files have no lines.
     """
     texts = materialize(_texts(contents))
-    revisions = number_rows(changes, ["commit_seq"], "revision", within=_FILE)
+    revisions = number_rows(_as_bytes(changes, *_PAIR), ["commit_seq"], "revision", within=_FILE)
     alignments = decode_rows(_edited_pairs(revisions, texts), _align, f"{_PAIR_SCHEMA}, {_RUNS}")
     rewritten = f"array(struct({_ALL_LINES} AS n_lines, int(NULL) AS origin, node))"
     credited = "struct(r.n_lines, r.origin, if(r.origin IS NULL, node, NULL) AS node)"

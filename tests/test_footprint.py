@@ -10,7 +10,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stemline.history import runs
+from stemline.archives.unpack import unpack
+from stemline.history import line_history, runs, snapshots
 from stemline.lineage.graph import Lineage
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
@@ -19,7 +20,7 @@ from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
 from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, shuffled_bytes
-from tests.support.example import code_line
+from tests.support.example import archive_rows, code_line
 
 
 @pytest.fixture(autouse=True)
@@ -105,3 +106,23 @@ def test_chain_members_are_not_shuffled_once_they_have_their_texts(spark, tmp_pa
     families = [pq.read_table(file)["base_reference"].to_pylist() for file in files]
     assert sum(map(len, families)) == 5 * (5 * 4 + 5 * 5)
     assert families == list(map(sorted, families))
+
+
+def line_of_commits(spark, length: int, *columns: str):
+    return spark.range(length).selectExpr(
+        "'P' AS run", "id AS commit_seq", "id AS node", "nullif(id, 0) - 1 AS parent", *columns
+    )
+
+
+def test_line_histories_store_digests_as_bytes(spark, tmp_path, writes):
+    trees = {"1": {"file": b"a\nb\n"}, "2": {"file": b"a\nc\nd\n"}}
+    data = write_tables(tmp_path, archive_files=archive_rows(trees))
+    unpacked = unpack(spark.read.parquet(f"{data}/archive_files.parquet"), contents_of="").stored()
+    commits = line_of_commits(spark, 3, "concat('Sources ', nullif(id, 0), '.zip') AS archive")
+    changes = snapshots.file_changes(commits, unpacked.trees)
+    stats = line_history.line_stats(commits, changes, unpacked.contents)
+    assert_same_rows(stats, [("P", 1, 1, 0, 2, 0), ("P", 2, 1, 0, 2, 1)])
+    blamed = line_history.blame(changes, unpacked.contents)
+    assert_same_rows(blamed.select("line", "node"), [("a", 1), ("c", 2), ("d", 2)])
+    columns = [column for path in writes.paths[1:] for column in spark.read.parquet(path).dtypes]
+    assert {kind for name, kind in columns if name.endswith("sha256")} == {"binary"}
