@@ -21,16 +21,19 @@ def assign_archives(
     if that lies on another branch. Until the first own archive, ``start_archive`` is in force. The
     initial commit has none.
     """
-    own = lookup(commits, matches.select("reference", "archive"), ["reference"]).selectExpr(
-        "* EXCEPT (archive)",
-        "archive IS NOT NULL AS is_own",
-        "if(archive IS NULL, NULL, struct(commit_seq, archive)) AS _origin",
+    # Only the keys go to the matches. What they find takes its turn just before its commit.
+    own = lookup(commits.select(*COMMIT_KEY, "reference"), matches, ["reference"], "inner")
+    origins = materialize(
+        own.selectExpr("run", "2 * commit_seq AS _turn", "struct(commit_seq, archive) AS _origin")
     )
+    turns = commits.selectExpr("*", "2 * commit_seq + 1 AS _turn").unionByName(origins, True)
     in_force = F.coalesce("_origin.archive", F.lit(start_archive))
     return (
-        fill_forward(own, "_origin", ["run"], "commit_seq")
+        fill_forward(turns, "_origin", ["run"], "_turn")
+        .where("commit_seq IS NOT NULL")
+        .withColumn("is_own", F.expr("_origin.commit_seq <=> commit_seq"))
         .withColumn("archive", F.when(F.expr("commit_seq > 0"), in_force))
-        .selectExpr("* EXCEPT (_origin)", "_origin.commit_seq AS from_seq")
+        .selectExpr("* EXCEPT (_turn, _origin)", "_origin.commit_seq AS from_seq")
     )
 
 

@@ -126,3 +126,17 @@ def test_line_histories_store_digests_as_bytes(spark, tmp_path, writes):
     assert_same_rows(blamed.select("line", "node"), [("a", 1), ("c", 2), ("d", 2)])
     columns = [column for path in writes.paths[1:] for column in spark.read.parquet(path).dtypes]
     assert {kind for name, kind in columns if name.endswith("sha256")} == {"binary"}
+
+
+def test_commit_texts_are_shuffled_once_to_get_their_archives(spark):
+    commits = line_of_commits(
+        spark, 20_000, "string(id) AS reference", "sha2(string(id), 512) AS message"
+    )
+    matches = spark.createDataFrame([("3", "a.zip"), ("9000", "b.zip")], ["reference", "archive"])
+    assigned = snapshots.assign_archives(commits, matches, "start.zip")
+    assert shuffled_bytes(assigned) < 1.5 * shuffled_bytes(commits.repartition("node"))
+    archives = [None] + ["start.zip"] * 2 + ["a.zip"] * 8_997 + ["b.zip"] * 11_000
+    assert_same_rows(
+        assigned.select("commit_seq", "archive", "is_own"),
+        [(n, archive, n in (3, 9_000)) for n, archive in enumerate(archives)],
+    )
