@@ -13,15 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.functions import commit_text
 from stemline.functions.dates import commit_unix
 from stemline.operators.joins import lookup
-from stemline.operators.ordering import cluster, first_rows, number_rows
+from stemline.operators.ordering import cluster, first_rows, number_ranges
 from stemline.operators.substrings import Needles
-from stemline.runtime.scratch import materialize, materialize_and_measure
+from stemline.runtime.scratch import materialize
 
 # The registry columns that describe_commits() needs, and the columns that it makes of them.
 TEXT_COLUMNS = ("author", "comments", "creation_date")
@@ -30,6 +30,7 @@ COMMIT_TEXTS = ("author_name", "author_email", "message", "commit_unix")
 COMMIT_KEY = ["run", "commit_seq"]
 
 _VERSION_COLUMNS = ("reference", "id", "pos", "source", "row_no")
+_MEMBER_KEY = ("run", "_turn", "reference")
 
 
 @dataclass(frozen=True)
@@ -58,21 +59,14 @@ def replay(members: DataFrame, references: Needles, named_by: str = "run") -> Hi
 
     A version that an earlier chain of its run already holds may be left out of ``members``.
     ``references`` includes those of all members. In the result a run goes by the ``named_by``
-    column of its first member.
+    column of its first member. ``members`` is read several times and should be a stored table.
     """
     members = _with_turns(members)
     starts = first_rows(members.where("seq = 1"), ["run"], ["chain_id"])
 
     contested = materialize(_contested(members, references, starts))
-    committing = (
-        lookup(members, contested, ["run", "reference"])
-        .where("_first IS NULL OR _first = _turn OR _trunk = chain_id")
-        .withColumn("is_repeat", F.expr("(_turn > _first_equal) IS TRUE"))
-        .drop("_first", "_first_equal", "_trunk")
-    )
     initial = starts.withColumns({"seq": F.lit(0), "_turn": F.expr("_turn - 1")})
-    made = initial.selectExpr("*", "false AS is_repeat").unionByName(committing)
-    numbered = number_rows(made, ["run", "_turn"], "node")
+    numbered = _number_commits(initial.unionByName(members), _objections(members, contested))
 
     hidden = contested.where("_first < _first_equal AND _trunk IS NULL")
     skipped = lookup(
@@ -89,9 +83,9 @@ def replay(members: DataFrame, references: Needles, named_by: str = "run") -> Hi
 
 def _with_turns(members: DataFrame) -> DataFrame:
     """Add ``_turn``, one number in the order of chain and seq, which is cheap to aggregate."""
-    members, seen = materialize_and_measure(
-        members, longest="coalesce(max(seq), 0)", last_chain="coalesce(max(chain_id), 0)"
-    )
+    seen = members.selectExpr(
+        "coalesce(max(seq), 0) AS longest", "coalesce(max(chain_id), 0) AS last_chain"
+    ).first()
     turns_per_chain = seen["longest"] + 1
     number = "bigint" if (seen["last_chain"] + 1) * turns_per_chain < 2**63 else "decimal(20)"
     return members.selectExpr("*", f"cast(chain_id AS {number}) * {turns_per_chain} + seq AS _turn")
@@ -138,6 +132,33 @@ def _contested(members: DataFrame, references: Needles, starts: DataFrame) -> Da
     return lookup(contested, trunks, ["run", "chain_id"]).drop("chain_id", "_last_equal")
 
 
+def _objections(members: DataFrame, contested: DataFrame) -> DataFrame:
+    """The keys of the members that come too late: ``_is_skipped``, or else a repeat."""
+    keys = members.select(*_MEMBER_KEY, "chain_id")
+    return materialize(
+        lookup(keys, contested, ["run", "reference"], "inner")
+        .withColumn("_is_skipped", F.expr("(_first = _turn OR _trunk = chain_id) IS NOT TRUE"))
+        .where("_is_skipped OR _turn > _first_equal")
+        .select(*_MEMBER_KEY, "_is_skipped")
+    )
+
+
+def _number_commits(members: DataFrame, objections: DataFrame) -> DataFrame:
+    """The members that commit, with ``node`` and ``is_repeat``.
+
+    They meet their objections in the sort that numbers them, so whole rows are shuffled only once.
+    """
+    order = ["run", "_turn"]
+    committing = (
+        members.unionByName(objections, allowMissingColumns=True)
+        .repartitionByRange(*order)
+        .withColumn("_objection", F.max("_is_skipped").over(Window.partitionBy(*_MEMBER_KEY)))
+        .where("_is_skipped IS NULL AND _objection IS NOT TRUE")
+        .selectExpr("* EXCEPT (_is_skipped, _objection)", "_objection IS NOT NULL AS is_repeat")
+    )
+    return number_ranges(committing, order, "node")
+
+
 def _branch_nodes(numbered: DataFrame, skipped: DataFrame, named_by: str) -> DataFrame:
     """Per chain, the nodes of its run's initial commit, its opener, its fork point and its head.
 

@@ -12,9 +12,11 @@ from stemline.lineage.graph import Lineage, select_families
 from stemline.operators.joins import lookup
 from stemline.operators.substrings import Needles, join_containing
 from stemline.runtime.parallel import side_by_side
-from stemline.runtime.scratch import materialize
+from stemline.runtime.scratch import materialize, materialize_and_measure
 from stemline.sources.tables import LINE_KEY
 
+MAX_BROADCAST_KEYLESS = 1_000_000
+
 _VERSION_COLUMNS = ("base_reference", "id", *LINE_KEY, "reference", "based_on", *TEXT_COLUMNS)
 _KEYLESS_COLUMNS = ("base_reference", "id", "reference")
 
@@ -30,28 +32,33 @@ def first_members(chains: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFra
 
     Returns each version as it stands in its first chain without a keyless member, with the number
     of such chains that hold it as ``n_chains``; and the keyless members. The chains are scanned
-    twice, for the texts and for the places, and each scan shrinks before its shuffle.
+    twice, first for the keyless members alone, and the repeats merge before they are shuffled.
     """
-    versions = materialize(
-        chains.selectExpr(
-            *scope, *_VERSION_COLUMNS, "if(reference IS NULL, chain_id, NULL) AS chain_id"
-        ).distinct()
-    )
-    # Stored apart, so that Spark sees how few they are and need not shuffle the chains to them.
-    keyless = materialize(
-        versions.where("reference IS NULL").select(*scope, "chain_id", *_KEYLESS_COLUMNS)
+    keyless = _broadcast_if_few(
+        chains.where("reference IS NULL").select(*scope, "chain_id", *_KEYLESS_COLUMNS).distinct()
     )
-    places = (
+    members = materialize(_merge_repeats(chains, keyless, scope))
+    return members, keyless.select(*scope, *_KEYLESS_COLUMNS).distinct()
+
+
+def _broadcast_if_few(keyless: DataFrame) -> DataFrame:
+    """Store and count the keyless members, so that the chains need not be shuffled to them."""
+    stored, seen = materialize_and_measure(keyless, n="count(*)")
+    return F.broadcast(stored) if seen["n"] <= MAX_BROADCAST_KEYLESS else stored
+
+
+def _merge_repeats(chains: DataFrame, keyless: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return (
         lookup(chains, keyless.select(*scope, "chain_id"), [*scope, "chain_id"], "anti")
-        .groupBy(*scope, "id")
+        .dropna(subset=[*scope, "id"])
+        .groupBy(*scope, *_VERSION_COLUMNS)
         .agg(
             F.expr("min(chain_id) AS chain_id"),
             F.expr("min(seq) AS seq"),
             F.expr("count(*) AS n_chains"),
         )
+        .select(*dict.fromkeys([*scope, "id", "chain_id", "seq", "n_chains", *_VERSION_COLUMNS]))
     )
-    members = materialize(places.join(versions.drop("chain_id"), [*scope, "id"]))
-    return members, keyless.select(*scope, *_KEYLESS_COLUMNS).distinct()
 
 
 def run_per_family(members: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def replay_families(lineage: Lineage) -> History:
     """The history of every family, straight from a lineage and without expanding its chains."""
     members, references = side_by_side(
         lineage.links.sparkSession,
-        lambda: lineage.first_members(lineage.keyed_chains),
+        lambda: materialize(lineage.first_members(lineage.keyed_chains)),
         lambda: Needles.of(lineage.links, "reference"),
     )
     return replay(members.withColumnRenamed("root", "run"), references, named_by="reference")
@@ -92,6 +99,6 @@ def replay_families(lineage: Lineage) -> History:
 
 def replay_selection(lineage: Lineage, selector: str) -> History:
     """One history of all families whose base reference contains ``selector``, from a lineage."""
-    members = lineage.first_members(select_families(lineage.keyed_chains, selector))
+    members = materialize(lineage.first_members(select_families(lineage.keyed_chains, selector)))
     run = members.withColumn("run", F.lit(selector)).drop("root")
     return replay(run, Needles.of(lineage.links, "reference"))

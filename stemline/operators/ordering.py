@@ -34,17 +34,7 @@ def number_rows(
     of ties and the ``within`` columns free of nulls.
     """
     keys = [*within, *order]
-    partition = f"int(shiftright({name}, {_INDEX_BITS}))"
-    stored, seen = materialize_and_measure(
-        frame.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(name, F.monotonically_increasing_id()),
-        is_split=f"max({partition}) > 0",
-    )
-    sizes = dict(stored.groupBy(F.expr(partition)).count().collect()) if seen["is_split"] else {}
-    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    offset = f"from_json('{json.dumps(list(offsets))}', 'array<bigint>')[{partition}]"
-    numbered = stored.withColumn(name, F.expr(f"{offset} + {name} % {1 << _INDEX_BITS}"))
+    numbered = number_ranges(frame.repartitionByRange(*keys), keys, name, start)
     if not within:
         return numbered
     firsts = numbered.groupBy(*within).agg(F.expr(f"min({name}) AS _first"))
@@ -55,6 +45,21 @@ def number_rows(
     )
 
 
+def number_ranges(
+    ranges: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+) -> DataFrame:
+    """:func:`number_rows` for rows that are already range-partitioned by ``order``."""
+    partition = f"int(shiftright({name}, {_INDEX_BITS}))"
+    stored, seen = materialize_and_measure(
+        ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()),
+        is_split=f"max({partition}) > 0",
+    )
+    sizes = dict(stored.groupBy(F.expr(partition)).count().collect()) if seen["is_split"] else {}
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    offset = f"from_json('{json.dumps(list(offsets))}', 'array<bigint>')[{partition}]"
+    return stored.withColumn(name, F.expr(f"{offset} + {name} % {1 << _INDEX_BITS}"))
+
+
 def fill_forward(
     frame: DataFrame,
     column: str,

@@ -160,7 +160,7 @@ def replay_requests(
     """
     members, keyless = runs.first_members(read_chains(store.spark, chain_folder, options.registry))
     starts = requests.selectExpr("request_id AS run", "start_archive")
-    requested = lookup(runs.run_per_request(members, requests), starts, ["run"])
+    requested = materialize(lookup(runs.run_per_request(members, requests), starts, ["run"]))
     met = runs.run_per_request(keyless, requests)
     commits, rejects = _commit(requested, met, files, options, F.col("start_archive"))
     commits = commits.drop("start_archive")

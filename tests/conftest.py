@@ -60,6 +60,7 @@ def writes(configure, monkeypatch) -> WriteLog:
 
     def recording(writer: DataFrameWriter, path: str) -> None:
         log.plans.append(plan_of(writer._df))
+        log.frames.append(writer._df)
         write(writer, path)
         log.paths.append(path)
 

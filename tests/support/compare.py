@@ -42,12 +42,27 @@ def shuffled_bytes(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffles_of(frame: DataFrame, column: str) -> int:
+    """How many shuffles of ``frame`` carry ``column``. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        return carries + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 class WriteLog:
     """The plans and folders of written tables."""
 
     def __init__(self):
         self.plans: list[str] = []
         self.paths: list[str] = []
+        self.frames: list[DataFrame] = []
+
+    def shuffles_of(self, column: str) -> int:
+        return sum(shuffles_of(frame, column) for frame in self.frames)
 
     def scans_of(self, store, table: str) -> int:
         return sum(plan.count(f"{store.folder}/{table}/") for plan in self.plans)

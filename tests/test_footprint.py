@@ -15,12 +15,14 @@ from stemline.history import line_history, runs, snapshots
 from stemline.lineage.graph import Lineage
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
+from stemline.plans.migrate import migrate_in_waves
 from stemline.plans.prepare import prepare, store_registry
 from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
 from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, shuffled_bytes
 from tests.support.example import archive_rows, code_line
+from tests.support.expected import Expected
 
 
 @pytest.fixture(autouse=True)
@@ -151,3 +153,14 @@ def test_trees_are_compared_by_the_bytes_of_their_digests(spark):
     changes = snapshots.file_changes(commits, trees)
     assert shuffled_bytes(changes) < 10_000 * 2 * 64
     assert_same_rows(changes.select("new_sha256"), trees.selectExpr("explode(files.sha256)"))
+
+
+def test_a_wave_shuffles_texts_only_to_merge_number_and_place_them(spark, tmp_path, store, writes):
+    lines = forked_families(spark, tmp_path)
+    prepare(lines, store)
+    writes.frames.clear()
+    migrate_in_waves(store, lines, n_waves=1)
+    # One more shuffle carries only the roots, for the initial commits.
+    assert writes.shuffles_of("comments") == 3 + 1
+    columns = ("run", "commit_seq", "parent_seq", "branch", "chain_id", "id", "reference")
+    assert_same_rows(store.read("commits").select(*columns), Expected(str(tmp_path)).commit_log())
