@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,32 +80,33 @@ def snapshots(commits: DataFrame, trees: DataFrame, clustered: bool = False) ->
     return (by_run(packed) if clustered else packed).selectExpr(*COMMIT_KEY, "inline(files)")
 
 
-def file_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
+def file_changes(
+    commits: DataFrame, trees: DataFrame, key: Sequence[str] = (*COMMIT_KEY, "node")
+) -> DataFrame:
     """The files that each commit adds, modifies or deletes compared with its parent.
 
     Most commits keep their parent's archive and drop out before any file is looked at. For the
     others the two trees meet in one row, so single files are never shuffled. Digests travel as
-    bytes, at half the size of their text.
+    bytes, at half the size of their text. A change names its commit by the columns ``key``.
     """
     parents = _sources(commits.where("archive IS NOT NULL"), "node").selectExpr(
         "node AS parent", "struct(* EXCEPT (node)) AS was"
     )
-    children = _sources(commits.where("commit_seq > 0"), *COMMIT_KEY, "node", "parent")
+    children = _sources(commits.where("commit_seq > 0"), *key, "parent")
     switches = lookup(children, parents, ["parent"]).where("archive IS DISTINCT FROM was.archive")
     compact = "transform(files, f -> struct(f.rel_path AS rel_path, unhex(f.sha256) AS sha256))"
     trees = trees.selectExpr("archive", f"{compact} AS files")
     hashes = "map_from_arrays(files.rel_path, files.sha256)"
-    new = _with_files(switches, trees).selectExpr(*COMMIT_KEY, "node", f"{hashes} AS new", "was.*")
+    new = _with_files(switches, trees).selectExpr(*key, f"{hashes} AS new", "was.*")
     both = _with_files(new, trees).withColumn("old", F.expr(hashes))
     compared = """map_zip_with(
         coalesce(old, map()), coalesce(new, map()), (path, old, new) -> struct(old, new)
     )"""
     return (
-        both.selectExpr(*COMMIT_KEY, "node", f"explode({compared}) AS (rel_path, hash)")
+        both.selectExpr(*key, f"explode({compared}) AS (rel_path, hash)")
         .where("hash.old IS DISTINCT FROM hash.new")
         .selectExpr(
-            *COMMIT_KEY,
-            "node",
+            *key,
             "rel_path",
             """CASE
                 WHEN hash.old IS NULL THEN 'added'
@@ -150,7 +153,7 @@ def last_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
     present = _with_files(stops, trees).selectExpr(
         "* EXCEPT (files)", "explode(files.rel_path) AS rel_path", "2 * node + 1 AS turn"
     )
-    edits = file_changes(commits, trees).join(commits.select("node", "opener"), "node")
+    edits = file_changes(commits, trees, ["node", "opener"])
     events = present.unionByName(
         edits.selectExpr("opener", "rel_path", "2 * node AS turn", "node AS changed"),
         allowMissingColumns=True,
@@ -162,16 +165,35 @@ def last_changes(commits: DataFrame, trees: DataFrame) -> DataFrame:
             "struct(node AS commit, rel_path) AS node",
             "if(changed IS NULL, struct(fork AS commit, rel_path), NULL) AS parent",
             "changed",
+            "opener",
             "is_head",
         )
     )
     traced = Ancestry.of(files).roots(files.where("is_head").select("node"))
-    origins = files.where("changed IS NOT NULL").selectExpr("node AS root", "changed")
-    latest = lookup(traced, origins, ["root"]).selectExpr("node.*", "changed AS node")
-
-    depths = materialize(Ancestry.of(commits).roots(commits.select("run", "branch", "node")))
-    heads = depths.selectExpr("run", "branch", "node AS commit", "depth AS head_depth")
-    placed = lookup(lookup(latest, heads, ["commit"]), depths.select("node", "depth"), ["node"])
-    return placed.selectExpr(
-        "run", "branch", "rel_path", "node", "int(head_depth - depth) AS distance"
+    shifts = _depth_shifts(commits)
+    origins = lookup(files.where("changed IS NOT NULL"), shifts, ["opener"]).selectExpr(
+        "node AS root", "changed", "changed + coalesce(shift, 0) AS level"
+    )
+    latest = lookup(traced, origins, ["root"]).selectExpr("node.*", "changed AS node", "level")
+    heads = lookup(commits.where("is_head"), shifts, ["opener"]).selectExpr(
+        "run", "branch", "node AS commit", "node + coalesce(shift, 0) AS head_level"
+    )
+    return lookup(latest, heads, ["commit"]).selectExpr(
+        "run", "branch", "rel_path", "node", "int(head_level - level) AS distance"
+    )
+
+
+def _depth_shifts(commits: DataFrame) -> DataFrame:
+    """Per ``opener`` off the trunk, the ``shift`` that makes its nodes count on from its fork.
+
+    The nodes of a branch are consecutive, so only branches have to be walked, not single commits.
+    """
+    branches = commits.where("node = opener").select("opener", "fork")
+    forks = commits.selectExpr("node AS fork", "opener AS parent")
+    steps = materialize(
+        lookup(branches, forks, ["fork"], "inner").selectExpr(
+            "opener AS node", "parent", "fork + 1 - opener AS shift"
+        )
     )
+    shifts = Ancestry.of(steps).fold_ancestors(steps, {"shift": "sum"})
+    return materialize(shifts.withColumnRenamed("node", "opener"))

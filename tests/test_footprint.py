@@ -164,3 +164,24 @@ def test_a_wave_shuffles_texts_only_to_merge_number_and_place_them(spark, tmp_pa
     assert writes.shuffles_of("comments") == 3 + 1
     columns = ("run", "commit_seq", "parent_seq", "branch", "chain_id", "id", "reference")
     assert_same_rows(store.read("commits").select(*columns), Expected(str(tmp_path)).commit_log())
+
+
+def test_distances_to_last_changes_take_no_table_of_all_commits(spark, writes):
+    opener, fork = "id div 1000 * 1000", "CASE id div 1000 WHEN 1 THEN 10L WHEN 2 THEN 1500L END"
+    commits = spark.range(3_000).selectExpr(
+        "'P' AS run",
+        "string(id div 1000) AS branch",
+        "id AS commit_seq",
+        "id AS node",
+        f"if(id = {opener}, {fork}, id - 1) AS parent",
+        f"{opener} AS opener",
+        f"{fork} AS fork",
+        "id % 1000 = 999 AS is_head",
+        "if(id > 0, 'a.zip', NULL) AS archive",
+    )
+    trees = spark.sql("SELECT 'a.zip' archive, array(struct('f' rel_path, 'ab' sha256)) files")
+    assert_same_rows(
+        snapshots.last_changes(commits, trees).select("branch", "node", "distance"),
+        [("0", 1, 998), ("1", 1, 1_009), ("2", 1, 1_510)],
+    )
+    assert writes.take_row_count() < 100
