@@ -15,6 +15,7 @@ from stemline.runtime.parallel import side_by_side
 from stemline.runtime.scratch import materialize, materialize_and_measure
 from stemline.sources.tables import LINE_KEY
 
+FAMILY_BUCKETS = 2_000_000
 MAX_BROADCAST_KEYLESS = 1_000_000
 
 _VERSION_COLUMNS = ("base_reference", "id", *LINE_KEY, "reference", "based_on", *TEXT_COLUMNS)
@@ -72,14 +73,30 @@ def run_of_selector(members: DataFrame, selector: str) -> DataFrame:
     return selected.withColumn("run", F.lit(selector)).drop("base_reference")
 
 
-def run_per_request(members: DataFrame, requests: DataFrame) -> DataFrame:
-    """One run for each of the ``requests`` (request_id, selector), named by its id."""
-    families = members.select("base_reference").distinct()
+def requested_members(chains: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`first_members` in one run for each of the ``requests`` (request_id, selector).
+
+    The families that nobody asks for drop out as the chains are scanned.
+    """
+    if_keyless = "if(reference IS NULL, struct(chain_id, id, reference), NULL) AS keyless"
+    outline = materialize(chains.selectExpr("base_reference", if_keyless).distinct())
+    keyless = _broadcast_if_few(
+        outline.where("keyless IS NOT NULL").select("base_reference", "keyless.*")
+    )
+    families = outline.select("base_reference").distinct()
     selectors = requests.selectExpr("request_id AS run", "selector")
     selected = materialize(
         join_containing(families, "base_reference", selectors, "selector").drop("selector")
     )
-    return lookup(members, selected, ["base_reference"], "inner").drop("base_reference")
+
+    def by_request(rows: DataFrame) -> DataFrame:
+        return lookup(rows, selected, ["base_reference"], "inner").drop("base_reference")
+
+    # The buckets always fit a broadcast. A family that only shares one drops out in by_request().
+    bucket = F.expr(f"pmod(xxhash64(base_reference), {FAMILY_BUCKETS})")
+    buckets = F.broadcast(selected.select(bucket.alias("_bucket")).distinct())
+    wanted = chains.join(buckets, bucket == F.col("_bucket"), "left_semi")
+    return by_request(_merge_repeats(wanted, keyless)), by_request(keyless)
 
 
 def replay_members(members: DataFrame, references: Needles) -> History:

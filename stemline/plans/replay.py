@@ -158,10 +158,10 @@ def replay_requests(
     Each gets its sources like any other run, and ``outcomes`` tells whether it was 'done',
     'stopped' or 'empty'.
     """
-    members, keyless = runs.first_members(read_chains(store.spark, chain_folder, options.registry))
+    chains = read_chains(store.spark, chain_folder, options.registry)
+    members, met = runs.requested_members(chains, requests)
     starts = requests.selectExpr("request_id AS run", "start_archive")
-    requested = materialize(lookup(runs.run_per_request(members, requests), starts, ["run"]))
-    met = runs.run_per_request(keyless, requests)
+    requested = materialize(lookup(members, starts, ["run"]))
     commits, rejects = _commit(requested, met, files, options, F.col("start_archive"))
     commits = commits.drop("start_archive")
     histories = Histories.of(commits, rejects, unpack_used(files, commits, options), options)

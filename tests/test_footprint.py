@@ -17,8 +17,10 @@ from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
 from stemline.plans.migrate import migrate_in_waves
 from stemline.plans.prepare import prepare, store_registry
+from stemline.plans.replay import replay_requests
 from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
+from stemline.sources.tables import SCHEMAS, read_table
 from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, shuffled_bytes
 from tests.support.example import archive_rows, code_line
@@ -185,3 +187,19 @@ def test_distances_to_last_changes_take_no_table_of_all_commits(spark, writes):
         [("0", 1, 998), ("1", 1, 1_009), ("2", 1, 1_510)],
     )
     assert writes.take_row_count() < 100
+
+
+def serve_one_request(spark, folder, store, writes) -> None:
+    prepare(forked_families(spark, folder), store)
+    writes.frames.clear()
+    writes.paths.clear()
+    requests = spark.createDataFrame([(7, "P2", "start.zip")], SCHEMAS["replay_requests"])
+    replay_requests(store.folder, read_table(spark, str(folder), "archive_files"), requests, store)
+
+
+def test_families_that_no_request_selects_are_not_copied(spark, tmp_path, store, writes):
+    serve_one_request(spark, tmp_path, store, writes)
+    tables = [pq.read_table(parquet_files(path)) for path in writes.paths]
+    whole = [table for table in tables if "comments" in table.column_names]
+    assert {name[:2] for table in whole for name in table["reference"].to_pylist()} == {"P2"}
+    assert_same_rows(store.read("outcomes").select("status", "n_chains"), [("done", 10)])
