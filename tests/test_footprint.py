@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stemline.archives.unpack import unpack
-from stemline.history import line_history, runs, snapshots
+from stemline.history import hashing, line_history, runs, snapshots
 from stemline.lineage.graph import Lineage
 from stemline.operators.ancestry import Ancestry
 from stemline.operators.joins import lookup
@@ -22,7 +22,7 @@ from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SCHEMAS, read_table
 from tests.support.awkward_data import write_tables
-from tests.support.compare import assert_same_rows, shuffled_bytes
+from tests.support.compare import assert_same_rows, shuffled_bytes, shuffles_of
 from tests.support.example import archive_rows, code_line
 from tests.support.expected import Expected
 
@@ -203,3 +203,12 @@ def test_families_that_no_request_selects_are_not_copied(spark, tmp_path, store,
     whole = [table for table in tables if "comments" in table.column_names]
     assert {name[:2] for table in whole for name in table["reference"].to_pylist()} == {"P2"}
     assert_same_rows(store.read("outcomes").select("status", "n_chains"), [("done", 10)])
+
+
+def test_a_run_that_fits_one_block_is_hashed_in_one_shuffle(spark, writes):
+    texts = [f"md5(string(id)) AS {name}" for name in ("author_name", "author_email", "message")]
+    commits = line_of_commits(spark, 7, *texts, "id AS commit_unix", "sha1(string(id)) AS tree_id")
+    ids = hashing.commit_ids(commits)
+    assert writes.shuffles_of("node") + shuffles_of(ids, "node") == 1
+    assert ids.where("parent_id IS NOT NULL").count() == 6
+    assert_same_rows(ids, hashing.commit_ids(commits, block_width=2, block_depth=3))
