@@ -74,9 +74,10 @@ def run_of_selector(members: DataFrame, selector: str) -> DataFrame:
 
 
 def requested_members(chains: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`first_members` in one run for each of the ``requests`` (request_id, selector).
+    """:func:`first_members` in one run for each of the ``requests``, named by its ``request_id``.
 
-    The families that nobody asks for drop out as the chains are scanned.
+    They carry the request's ``start_archive``. The families that no ``selector`` asks for drop out
+    as the chains are scanned.
     """
     if_keyless = "if(reference IS NULL, struct(chain_id, id, reference), NULL) AS keyless"
     outline = materialize(chains.selectExpr("base_reference", if_keyless).distinct())
@@ -85,9 +86,9 @@ def requested_members(chains: DataFrame, requests: DataFrame) -> tuple[DataFrame
     )
     families = outline.select("base_reference").distinct()
     selectors = requests.selectExpr("request_id AS run", "selector")
-    selected = materialize(
-        join_containing(families, "base_reference", selectors, "selector").drop("selector")
-    )
+    found = join_containing(families, "base_reference", selectors, "selector").drop("selector")
+    starts = requests.selectExpr("request_id AS run", "start_archive")
+    selected = materialize(lookup(found, starts, ["run"]))
 
     def by_request(rows: DataFrame) -> DataFrame:
         return lookup(rows, selected, ["base_reference"], "inner").drop("base_reference")
@@ -96,7 +97,7 @@ def requested_members(chains: DataFrame, requests: DataFrame) -> tuple[DataFrame
     bucket = F.expr(f"pmod(xxhash64(base_reference), {FAMILY_BUCKETS})")
     buckets = F.broadcast(selected.select(bucket.alias("_bucket")).distinct())
     wanted = chains.join(buckets, bucket == F.col("_bucket"), "left_semi")
-    return by_request(_merge_repeats(wanted, keyless)), by_request(keyless)
+    return materialize(by_request(_merge_repeats(wanted, keyless))), by_request(keyless)
 
 
 def replay_members(members: DataFrame, references: Needles) -> History:

@@ -159,15 +159,13 @@ def replay_requests(
     'stopped' or 'empty'.
     """
     chains = read_chains(store.spark, chain_folder, options.registry)
-    members, met = runs.requested_members(chains, requests)
-    starts = requests.selectExpr("request_id AS run", "start_archive")
-    requested = materialize(lookup(members, starts, ["run"]))
+    requested, met = runs.requested_members(chains, requests)
     commits, rejects = _commit(requested, met, files, options, F.col("start_archive"))
     commits = commits.drop("start_archive")
     histories = Histories.of(commits, rejects, unpack_used(files, commits, options), options)
     with store.release() as release:
         _replace_histories(release, histories, options)
-        release.replace("outcomes", _outcomes(starts, requested, commits, rejects))
+        release.replace("outcomes", _outcomes(requests, requested, commits, rejects))
 
 
 def replay_registries(store: Store, email_domain: str = DEFAULT_EMAIL_DOMAIN) -> None:
@@ -291,7 +289,8 @@ def _outcomes(
         "bigint(run) AS run", "bigint(detail) AS stopped_chain_id"
     )
     return (
-        requests.join(chains, "run", "left")
+        requests.selectExpr("request_id AS run")
+        .join(chains, "run", "left")
         .join(made, "run", "left")
         .join(stops, "run", "left")
         .selectExpr(

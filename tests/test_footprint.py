@@ -212,3 +212,10 @@ def test_a_run_that_fits_one_block_is_hashed_in_one_shuffle(spark, writes):
     assert writes.shuffles_of("node") + shuffles_of(ids, "node") == 1
     assert ids.where("parent_id IS NOT NULL").count() == 6
     assert_same_rows(ids, hashing.commit_ids(commits, block_width=2, block_depth=3))
+
+
+def test_members_are_not_shuffled_to_get_their_start_archive(spark, tmp_path, store, writes):
+    serve_one_request(spark, tmp_path, store, writes)
+    members = next(frame for frame in writes.frames if "comments" in frame.columns)
+    assert "start_archive" in members.columns and shuffles_of(members, "comments") == 2
+    assert_same_rows(store.read("outcomes").select("last_archive"), [("start.zip",)])
