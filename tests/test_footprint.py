@@ -6,9 +6,11 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stemline.archives.unpack import unpack
 from stemline.history import hashing, line_history, runs, snapshots
@@ -18,6 +20,7 @@ from stemline.operators.joins import lookup
 from stemline.plans.migrate import migrate_in_waves
 from stemline.plans.prepare import prepare, store_registry
 from stemline.plans.replay import replay_requests
+from stemline.queries.catalog import QUERIES
 from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SCHEMAS, read_table
@@ -219,3 +222,16 @@ def test_members_are_not_shuffled_to_get_their_start_archive(spark, tmp_path, st
     members = next(frame for frame in writes.frames if "comments" in frame.columns)
     assert "start_archive" in members.columns and shuffles_of(members, "comments") == 2
     assert_same_rows(store.read("outcomes").select("last_archive"), [("start.zip",)])
+
+
+def two_versions(folder) -> str:
+    lines = [code_line(n, "P", str(n), "SD CT", f"P-{n - 1}", str(40_000 + n)) for n in (1, 2)]
+    trees = {"P-1": {"file": b"a\nb\n"}, "P-2": {"file": b"a\nc\n"}, "Q-1": {"file": b"unused\n"}}
+    return write_tables(folder, code_export=lines, archive_files=archive_rows(trees))
+
+
+def test_import_commands_are_shuffled_only_to_their_contents_and_files(spark, tmp_path):
+    with patch.object(DataFrameWriter, "text", autospec=True) as write_text:
+        streams = QUERIES["export_import_streams"](spark, two_versions(tmp_path))
+    assert shuffles_of(write_text.call_args.args[0]._df, "command") == 2
+    assert_same_rows(streams.select("n_commits", "n_blobs", "n_edits"), [(3, 2, 2)])
