@@ -36,9 +36,12 @@ def line_numbers(records: DataFrame) -> DataFrame:
 
 
 def write_workbooks(records: DataFrame, folder: str, layout: SheetLayout) -> None:
-    """Write the cells of the records, in line order, to ``delivery_id=…/source=…/part=…``."""
+    """Write the cells of the records, in line order, to ``delivery_id=…/source=…/part=…``.
+
+    The workbooks of a delivery share a task, so its folder is made once and moved into place whole.
+    """
     (
-        records.repartition(*CSV_FILE)
+        records.repartition("delivery_id", "part")
         .sortWithinPartitions(*CSV_FILE, "line_no")
         .selectExpr(*CSV_FILE, *[f"cells[{n}] AS cell_{n}" for n in range(layout.width)])
         .write.options(**WRITE_OPTIONS, maxRecordsPerFile=0)

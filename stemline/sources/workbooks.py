@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stemline.operators.decoding import decode_rows
 from stemline.operators.joins import lookup
-from stemline.runtime.parallel import spread
+from stemline.runtime.parallel import deal_evenly
 from stemline.runtime.scratch import materialize
 from stemline.sources import sheets
 from stemline.sources.exports import ExportSchemaError
@@ -29,7 +29,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     ones are left out. A file that cannot be decoded gives a single row with the ``error``. The
     format allows 65,536 rows per sheet, which bounds what a task holds.
     """
-    return decode_rows(spread(files.select("path", "content")), _decode, _LINES)
+    return decode_rows(deal_evenly(files.select("path", "content")), _decode, _LINES)
 
 
 def decode_deliveries(files: DataFrame) -> DataFrame:

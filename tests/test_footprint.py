@@ -24,6 +24,7 @@ from stemline.queries.catalog import QUERIES
 from stemline.runtime.scratch import materialize
 from stemline.sources.exports import read_lines
 from stemline.sources.tables import SCHEMAS, read_table
+from stemline.sources.workbooks import decode_workbooks
 from tests.support.awkward_data import write_tables
 from tests.support.compare import assert_same_rows, shuffled_bytes, shuffles_of
 from tests.support.example import archive_rows, code_line
@@ -235,3 +236,13 @@ def test_import_commands_are_shuffled_only_to_their_contents_and_files(spark, tm
         streams = QUERIES["export_import_streams"](spark, two_versions(tmp_path))
     assert shuffles_of(write_text.call_args.args[0]._df, "command") == 2
     assert_same_rows(streams.select("n_commits", "n_blobs", "n_edits"), [(3, 2, 2)])
+
+
+def test_the_workbooks_of_one_row_group_are_decoded_on_all_cores(spark, configure):
+    configure({"files.maxPartitionBytes": "1k"})
+    files = spark.range(800, numPartitions=1).selectExpr(
+        "string(id) AS path", "unhex(sha2(string(id), 256)) AS content"
+    )
+    decoded = decode_workbooks(materialize(files)).selectExpr("spark_partition_id() AS task")
+    shares = [count for _, count in decoded.groupBy("task").count().collect()]
+    assert sum(shares) == 800 and max(shares) <= 800 / spark.sparkContext.defaultParallelism + 1
