@@ -63,19 +63,36 @@ def commits_of(lines: DataFrame, *columns: str) -> DataFrame:
     return replay_families(lineage_of(lines, *columns)).commits
 
 
+def _bare_commits(lines: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`commits_of`, but if the long ``comments`` are wanted, all texts are returned apart.
+
+    The commits then name their texts by ``text_no`` and pass all shuffles without them.
+    """
+    if "comments" not in columns:
+        return commits_of(lines, *columns), None
+    registry = with_positions(versions_of(lines, *columns)).selectExpr("*", "pos AS text_no")
+    texts = [name for name in columns if name in TEXT_COLUMNS]
+    keys = registry.select("pos", "reference", "based_on", "text_no", *columns).drop(*texts)
+    return replay_families(Lineage(keys)).commits, registry.select("text_no", *texts)
+
+
+def _with_texts(commits: DataFrame, texts: DataFrame | None) -> DataFrame:
+    return commits if texts is None else commits.join(texts, "text_no").drop("text_no")
+
+
 def described_commits_of(lines: DataFrame) -> DataFrame:
-    return describe_commits(commits_of(lines, *TEXT_COLUMNS))
+    return describe_commits(_with_texts(*_bare_commits(lines, *TEXT_COLUMNS)))
 
 
 def sourced_commits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The commits of every family, each with the archive in force."""
     lines, files = read_lines(spark, data_dir), read_files(spark, data_dir)
-    commits, matches = side_by_side(
+    (commits, texts), matches = side_by_side(
         spark,
-        lambda: commits_of(lines, *columns),
+        lambda: _bare_commits(lines, *columns),
         lambda: materialize(match_archives(searchable_references(select_versions(lines)), files)),
     )
-    return assign_archives(commits, matches)
+    return _with_texts(assign_archives(commits.drop("pos", "chain_id", "seq"), matches), texts)
 
 
 def commits_and_sources(

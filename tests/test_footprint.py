@@ -246,3 +246,9 @@ def test_the_workbooks_of_one_row_group_are_decoded_on_all_cores(spark, configur
     decoded = decode_workbooks(materialize(files)).selectExpr("spark_partition_id() AS task")
     shares = [count for _, count in decoded.groupBy("task").count().collect()]
     assert sum(shares) == 800 and max(shares) <= 800 / spark.sparkContext.defaultParallelism + 1
+
+
+def test_texts_stay_behind_while_old_and_new_histories_are_replayed(spark, tmp_path, writes):
+    plan = QUERIES["history_refresh_plan"](spark, two_versions(tmp_path))
+    assert sum("comments" in frame.columns for frame in writes.frames) == 2
+    assert_same_rows(plan, [("P-1", "keep", 3, 3, 3)])
