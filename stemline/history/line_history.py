@@ -93,8 +93,11 @@ def blame(changes: DataFrame, contents: DataFrame, fan_in: int = FAN_IN) -> Data
     they are folded a few revisions at a time, and no file's history is replayed in one place. Moves
     are not followed, and binary files have no lines.
     """
-    texts = materialize(_texts(contents))
     revisions = number_rows(_as_bytes(changes, *_PAIR), ["commit_seq"], "revision", within=_FILE)
+    revisions = materialize(revisions.drop("commit_seq"))
+    named = revisions.select(F.explode(F.array_compact(F.array(*_PAIR))).alias("digest"))
+    used = named.selectExpr("lower(hex(digest)) AS sha256").distinct()
+    texts = materialize(_texts(contents.join(used, "sha256", "left_semi")))
     alignments = decode_rows(_edited_pairs(revisions, texts), _align, f"{_PAIR_SCHEMA}, {_RUNS}")
     rewritten = f"array(struct({_ALL_LINES} AS n_lines, int(NULL) AS origin, node))"
     credited = "struct(r.n_lines, r.origin, if(r.origin IS NULL, node, NULL) AS node)"

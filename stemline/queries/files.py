@@ -85,8 +85,9 @@ def file_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_blame(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every line at every trunk head, the version and author that introduced it."""
     commits, unpacked = commits_and_sources(spark, data_dir, "author", contents_of="")
-    changes = snapshots.file_changes(commits.where("is_trunk"), unpacked.trees)
-    return _credited(line_history.blame(changes, unpacked.contents), commits).select(
+    trunks = commits.where("is_trunk")
+    changes = snapshots.file_changes(trunks, unpacked.trees)
+    return _credited(line_history.blame(changes, unpacked.contents), trunks).select(
         "run", "rel_path", "line_no", "line", "commit_seq", "reference", "author_name"
     )
 

@@ -252,3 +252,13 @@ def test_texts_stay_behind_while_old_and_new_histories_are_replayed(spark, tmp_p
     plan = QUERIES["history_refresh_plan"](spark, two_versions(tmp_path))
     assert sum("comments" in frame.columns for frame in writes.frames) == 2
     assert_same_rows(plan, [("P-1", "keep", 3, 3, 3)])
+
+
+def test_blame_copies_only_the_contents_that_its_changes_name(spark, tmp_path, writes):
+    files = read_table(spark, two_versions(tmp_path), "archive_files")
+    unpacked = unpack(files, contents_of="").stored()
+    commits = line_of_commits(spark, 3, "concat('Sources P-', nullif(id, 0), '.zip') AS archive")
+    blamed = line_history.blame(snapshots.file_changes(commits, unpacked.trees), unpacked.contents)
+    assert_same_rows(blamed.select("line", "node"), [("a", 1), ("c", 2)])
+    (texts,) = [frame for frame in writes.frames if "n_lines" in frame.columns]
+    assert texts.count() == 2
