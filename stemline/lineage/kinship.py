@@ -50,7 +50,8 @@ def ancestors(lineage: Lineage) -> DataFrame:
     )
     ancestry = lineage.ancestry.spanning(seen["most_steps"] + 1)
     starts = lineage.edges.where("parent IS NOT NULL").select("node", "id", "reference")
-    pairs = ancestry.walks(starts.join(turns, "id", "left"), f"coalesce(steps, {ancestry.span})")
+    limited = materialize(starts.join(turns, "id", "left"))
+    pairs = ancestry.walks(limited, f"coalesce(steps, {ancestry.span})")
     return lineage.describe(pairs.where("distance > 0"), "ancestor", "id", "reference").selectExpr(
         "id", "ancestor_id", "reference", "ancestor_reference", "int(distance) AS distance"
     )

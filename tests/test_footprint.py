@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from unittest.mock import patch
 
@@ -116,6 +117,29 @@ def test_chain_members_are_not_shuffled_once_they_have_their_texts(spark, tmp_pa
     assert families == list(map(sorted, families))
 
 
+def test_whole_rows_take_little_more_room_in_a_shuffle_than_stored(spark, tmp_path, store, writes):
+    chance = random.Random(1)
+    words = [chance.randbytes(4).hex() for _ in range(300)]
+    lines = [
+        code_line(n, f"P{n // 3}", str(n % 3), "SD CT", f"P{n // 3}-0", str(40_000 + n % 3))
+        | {"comments": " ".join(chance.choices(words, k=150))}
+        for n in range(6_000)
+    ]
+    prepare(read_lines(spark, write_tables(tmp_path, code_export=lines)), store)
+    stored = sum(file.stat().st_size for file in parquet_files(*store.locations("registry")))
+    registry, chains = [frame for frame in writes.frames if "comments" in frame.columns]
+    assert shuffled_bytes(registry) < 1.4 * stored and shuffled_bytes(chains) < 1.4 * stored
+    assert (store.read("registry").count(), store.read("chains").count()) == (6_000, 8_000)
+
+
+def test_short_walks_are_not_shuffled_to_the_long_strides(spark):
+    edges = materialize(spark.range(1, 100).selectExpr("id AS node", "id - 1 AS parent"))
+    starts = materialize(spark.range(5_000).selectExpr("50L AS node", "md5(string(id)) AS name"))
+    walks = Ancestry.of(edges).walks(starts, "if(name < '01', 50, 1)").where("distance = 1")
+    assert shuffled_bytes(walks) < 1.5 * shuffled_bytes(starts.repartition("node"))
+    assert_same_rows(walks.select("name", "ancestor"), starts.selectExpr("name", "49"))
+
+
 def line_of_commits(spark, length: int, *columns: str):
     return spark.range(length).selectExpr(
         "'P' AS run", "id AS commit_seq", "id AS node", "nullif(id, 0) - 1 AS parent", *columns
